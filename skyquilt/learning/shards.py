@@ -1,0 +1,148 @@
+"""Training examples, cut into shards of bounded size over which each pass is one Spark job."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyquilt.functions.expressions import quotient
+from skyquilt.learning.network import Model
+from skyquilt.operators.arrow_maps import map_cubes, to_arrow
+from skyquilt.schemas import TRAIN
+from skyquilt.workspace import pin
+
+_MIN_SHARD_ROWS = 100
+_MAX_SHARD_ROWS = 16_384
+_MAX_SHARD_VALUES = 16 << 20
+# No task, nor the caller, adds up more partial results than this.
+FAN_IN = 32
+
+Sums = list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class Features:
+    """How a stack of images becomes the inputs of a model, and the shape and type of one input."""
+
+    shape: tuple[int, ...]
+    dtype: str = "uint16"
+    extract: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+    def of(self, cubes: DataFrame, keep: Sequence[str] = ("image_prefix",)) -> DataFrame:
+        """The columns ``keep`` and the packed ``features`` of the sound cubes."""
+
+        def pack(images: np.ndarray) -> Iterator[dict]:
+            yield {"features": [values.tobytes() for values in self.extract(images).astype(self.dtype)]}
+
+        return map_cubes(cubes, pack, "features binary", keep=keep)
+
+    def unpack(self, packed: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(packed.to_pylist()), self.dtype).reshape(-1, *self.shape)
+
+
+@dataclass(frozen=True)
+class Shard:
+    """The examples that one task holds."""
+
+    number: int
+    set_names: np.ndarray
+    inputs: np.ndarray
+    targets: np.ndarray
+
+    def part(self, set_name: str) -> tuple[np.ndarray, np.ndarray]:
+        chosen = self.set_names == set_name
+        return self.inputs[chosen], self.targets[chosen]
+
+
+def _add_up(partials: Iterable[tuple[int, bytes]]) -> Sums:
+    """Adds in the order of the shards, so that the sums do not depend on which task ended first."""
+    ordered = (pickle.loads(sums) for _, sums in sorted(partials))
+    return reduce(lambda first, second: [a + b for a, b in zip(first, second)], ordered)
+
+
+def _merge(partials: pa.Table) -> pa.Table:
+    numbers = partials["shard"].to_pylist()
+    merged = _add_up(zip(numbers, partials["sums"].to_pylist()))
+    return pa.table({"shard": [numbers[0] // FAN_IN], "sums": [pickle.dumps(merged)]})
+
+
+class Shards:
+    """Examples (``image_prefix``, ``set_name``, ``targets``, ``features``), spread evenly by their key.
+
+    The shards are checkpointed, so a lost executor costs only a re-read, and cached within a ``with`` block.
+    """
+
+    def __init__(self, examples: DataFrame, features: Features, n_targets: int = 1, n_shards: int | None = None):
+        examples = pin(examples.select("image_prefix", "set_name", "targets", "features"))
+        self.features, self.n_targets = features, n_targets
+        self.n_shards = n_shards or self._shards_for(examples)
+        self.rows = pin(examples.repartition(self.n_shards, "image_prefix").sortWithinPartitions("image_prefix"))
+
+    def _shards_for(self, examples: DataFrame) -> int:
+        count, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+        most_rows = max(1, min(_MAX_SHARD_ROWS, _MAX_SHARD_VALUES // math.prod(self.features.shape)))
+        return max(1, min(cores, count // _MIN_SHARD_ROWS), math.ceil(count / most_rows))
+
+    def __enter__(self) -> Self:
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.rows.unpersist()
+
+    def total(self, compute: Callable[[Shard], Sums]) -> Sums:
+        """Run ``compute`` on every shard and add up the arrays that it returns, in a tree if there are many."""
+        features, n_targets = self.features, self.n_targets
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                rows = pa.concat_batches(held)
+                targets = rows["targets"].flatten().to_numpy().astype(np.float32).reshape(-1, n_targets)
+                set_names = rows["set_name"].to_numpy(zero_copy_only=False)
+                shard = Shard(rows["shard"][0].as_py(), set_names, features.unpack(rows["features"]), targets)
+                yield pa.record_batch({"shard": [shard.number], "sums": [pickle.dumps(compute(shard))]})
+
+        schema, remaining = "shard bigint, sums binary", self.n_shards
+        partials = self.rows.withColumn("shard", F.spark_partition_id()).mapInArrow(run, schema)
+        while remaining > FAN_IN:
+            partials = partials.groupBy(quotient(F.col("shard"), FAN_IN)).applyInArrow(_merge, schema)
+            remaining = math.ceil(remaining / FAN_IN)
+        if results := partials.collect():
+            return _add_up(results)
+        no_inputs = np.empty((0, *features.shape), features.dtype)
+        return compute(Shard(0, np.empty(0, object), no_inputs, np.empty((0, n_targets), np.float32)))
+
+    def training_profile(self) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and population std, over the training set, of each band or feature on the inputs' last axis."""
+
+        def sums(shard: Shard) -> Sums:
+            values = shard.part(TRAIN)[0].reshape(-1, shard.inputs.shape[-1]).T.astype(np.float64, order="C")
+            return [np.array(values.shape[1]), values.sum(axis=1), np.square(values).sum(axis=1)]
+
+        count, total, squares = self.total(sums)
+        means = total / max(count, 1)
+        variances = squares / max(count, 1) - means**2
+        return means, np.sqrt(np.where(variances > 1e-13 * means**2, variances, 0))
+
+    def predict(self, models: Mapping[str, Model], set_name: str | None = None) -> DataFrame:
+        """One row per example and model, with ``experiment_name`` and ``probabilities`` in place of its features."""
+        features = self.features
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inputs, rows = features.unpack(batch["features"]), batch.drop_columns(["features"])
+                for name, model in models.items():
+                    outputs = to_arrow(model.predict(inputs), pa.list_(pa.float64()), len(rows))
+                    named = rows.append_column("experiment_name", pa.repeat(name, len(rows)))
+                    yield named.append_column("probabilities", outputs)
+
+        examples = self.rows if set_name is None else self.rows.where(F.col("set_name") == set_name)
+        returns = f"{examples.drop('features').schema.toDDL()}, experiment_name string, probabilities array<double>"
+        return examples.mapInArrow(score, returns)
