@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyquilt.workspace import pin
+from skyquilt.workspace import pin, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.skyquilt.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 # At most this many keys are split. Any other key holds less than 1/1000 of the rows.
 _MAX_HOT_KEYS = 1000
+# Pieces are placed by hash, so they must be small for tasks to get about equally many rows.
+_PIECES_PER_TASK = 8
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -35,8 +37,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    rows_per_task = rows.count() // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
-    pieces = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_pieces"))
+    piece_size = rows.count() // (_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)) + 1
+    pieces = rows.groupBy(*on).agg(F.ceil(F.count("*") / piece_size).cast("int").alias("_pieces"))
     hot = F.broadcast(pin(pieces.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS)))
     n_pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition, unlike a hash of the row, also separates exact copies, and a retry keeps it.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import count_at_most
+from skyquilt.workspace import shuffle_tasks
 
 _ROWS_PER_RANGE = 2_000_000
 _MAX_RANGES = 1 << 14
@@ -20,8 +21,7 @@ _SAMPLES_PER_RANGE = 16
 def _range_number(rows: DataFrame, sort_key: Sequence[Column | str]) -> Column:
     """An expression that never falls along ``sort_key`` and divides ``rows`` about evenly."""
     count = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = min(max(4 * tasks, count // _ROWS_PER_RANGE), _MAX_RANGES)
+    n_ranges = min(max(4 * shuffle_tasks(rows.sparkSession), count // _ROWS_PER_RANGE), _MAX_RANGES)
     parts = [F.col(part) if isinstance(part, str) else part for part in sort_key]
     key = F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)])
 

@@ -18,7 +18,7 @@ from skyquilt.operators.versions import latest
 from skyquilt.sources.csv_files import save_csv
 from skyquilt.sources.sinks import report, save_parquet, save_with_rejects
 from skyquilt.sources.tables import Data, load, load_vocabulary
-from skyquilt.workspace import output_folder
+from skyquilt.workspace import output_folder, shuffle_tasks
 
 
 def patch_metadata_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -69,8 +69,7 @@ def metadata_csv_reload(
         F.array("binarized_labels").alias("binarized_labels"),
         F.array("has_cloud_and_shadow").alias("has_cloud_and_shadow_target"),
     )
-    n_files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return save_csv(table.repartition(n_files, "image_prefix"), f"{out}/metadata")
+    return save_csv(table.repartition(n_files or shuffle_tasks(spark), "image_prefix"), f"{out}/metadata")
 
 
 def class_flag_counts(spark: SparkSession, data: Data) -> DataFrame:

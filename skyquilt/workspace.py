@@ -26,6 +26,10 @@ def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str
     return f"{shared_root(spark)}/skyquilt/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that several steps read."""
     shared_root(rows.sparkSession)
