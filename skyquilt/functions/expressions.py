@@ -31,16 +31,3 @@ def rows_of(*records: dict[str, object]) -> Column:
     """A generator that turns each input row into one output row per record of columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
     return F.inline(F.array(*structs))
-
-
-def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many elements of a sorted array are at or below ``value``, found by binary search."""
-    steps = literal([1 << power for power in reversed(range(max_length.bit_length()))], "array<int>")
-
-    def search(given: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(ascending, found + step - 1) <= given, found + step).otherwise(found)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return bind(value, search)

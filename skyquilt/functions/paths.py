@@ -64,6 +64,11 @@ def original_patch(key: Column) -> Column:
     return F.regexp_replace(key, rf"({'|'.join(filter(None, VARIANT_SUFFIXES))})\z", "")
 
 
+def scene_of(key: Column) -> Column:
+    """The scene of a patch, whose key reads ``SCENE_COLUMN_ROW``."""
+    return F.regexp_replace(key, r"(_[^_]*){2}\z", "")
+
+
 def image_path(folder: str, name: Column, extension: str) -> Column:
     return F.concat(F.lit(f"{folder}/"), name, F.lit(f".{extension}"))
 

@@ -1,9 +1,8 @@
-"""Checks of pixel cubes, and the value mappings that treat all bands alike."""
+"""Checks of pixel cubes, given as the columns ``height``, ``width`` and ``pixels``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import bind, quotient
 from skyquilt.schemas import BANDS, MAX_VALUE
 
 
@@ -26,43 +25,3 @@ def has_side(side: int) -> Column:
 
 def value_sum(pixels: Column) -> Column:
     return F.aggregate(pixels, F.lit(0).cast("bigint"), lambda total, value: total + value)
-
-
-def window_to_8bit(pixels: Column, low: int, high: int) -> Column:
-    """Clip to ``low..high`` and cut that window into 256 equal steps."""
-    if not 0 <= low < high <= MAX_VALUE:
-        raise ValueError(f"The window {low}..{high} must rise and lie within 0..{MAX_VALUE}.")
-
-    def step(value: Column) -> Column:
-        clipped = F.least(F.greatest(value, F.lit(low)), F.lit(high))
-        return quotient((clipped - low) * 256, high - low + 1).cast("int")
-
-    return F.transform(pixels, step)
-
-
-def ceiling_to_8bit(pixels: Column, ceiling: Column) -> Column:
-    """Scale so that 0 stays 0 and ``ceiling`` and above become 255."""
-    return F.transform(pixels, lambda value: F.least(quotient(value * 255, ceiling).cast("int"), F.lit(255)))
-
-
-def bounds_to_8bit(pixels: Column, low: Column, high: Column) -> Column:
-    """Spread ``low..high-1`` over 0..255 and clip the rest; null unless ``low`` is below ``high``."""
-
-    def spread(bounds: Column) -> Column:
-        def step(value: Column) -> Column:
-            inside = quotient((value - bounds["low"]) * 255, bounds["high"] - bounds["low"] - 1).cast("int")
-            return F.when(value >= bounds["high"], 255).when(value <= bounds["low"], 0).otherwise(inside)
-
-        return F.when(bounds["low"] < bounds["high"], F.transform(pixels, step))
-
-    return bind(F.struct(low.alias("low"), high.alias("high")), spread)
-
-
-def stretch_to_unit_range(pixels: Column) -> Column:
-    """Stretch to the nearest whole numbers in 0..255, then scale those to [-1, 1]."""
-    low = F.array_min(pixels)
-    span = F.greatest(F.array_max(pixels) - low, F.lit(1))
-    return bind(
-        F.struct(low.alias("low"), span.alias("span")),
-        lambda own: F.transform(pixels, lambda value: F.rint((value - own["low"]) * 255 / own["span"]) / 127.5 - 1),
-    )

@@ -146,7 +146,7 @@ class Model:
         """Z-scores in the precision of the parameters. An input that does not vary gives 0."""
         precision = self.parameters.dtype
         # Tiled to a whole example, the constants give NumPy long inner loops.
-        means, stds = (np.broadcast_to(values, inputs.shape[1:]).astype(precision, order="C") for values in (self.means, self.stds))
+        means, stds = (np.full(inputs.shape[1:], values, precision) for values in (self.means, self.stds))
         return (inputs.astype(precision) - means) / np.where(stds > 0, stds, np.inf)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:

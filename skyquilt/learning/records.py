@@ -19,7 +19,7 @@ from skyquilt.schemas import TRAIN, VALIDATION
 from skyquilt.sources.storage import Folder
 
 # All predictions go to this table. A record names it, and repeats a few of each set for a first look.
-PREDICTIONS_TABLE = "predictions.parquet"
+PREDICTIONS_TABLE = "predictions"
 _EXCERPT_ROWS = 32
 
 
@@ -43,11 +43,8 @@ def _class_curve(tally: Tally) -> dict[str, str]:
     }
 
 
-def load_checkpoint_model(folder: Folder, name: str) -> Model:
-    """The best model that the run ``name`` saved, ready for scoring."""
-    content = folder.read(f"models/{name}.npz")
-    if content is None:
-        raise LookupError(f"There is no checkpoint of {name!r}.")
+def checkpoint_model(content: bytes) -> Model:
+    """The model in a checkpoint file, ready for scoring."""
     saved = np.load(io.BytesIO(content))
     layers = tuple(Layer(**{**layer, "shape": tuple(layer["shape"])}) for layer in json.loads(str(saved["layers"])))
     return Model(layers, saved["state"][0], saved["means"], saved["stds"], int(saved["side"]))

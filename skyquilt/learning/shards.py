@@ -21,8 +21,9 @@ from skyquilt.workspace import pin
 _MIN_SHARD_ROWS = 100
 _MAX_SHARD_ROWS = 16_384
 _MAX_SHARD_VALUES = 16 << 20
-# No task, nor the caller, adds up more partial results than this.
+# No task, nor the caller, adds up more partial results than this, or more bytes of them.
 FAN_IN = 32
+MERGE_BYTES = 512 << 20
 
 Sums = list[np.ndarray]
 
@@ -67,10 +68,16 @@ def _add_up(partials: Iterable[tuple[int, bytes]]) -> Sums:
     return reduce(lambda first, second: [a + b for a, b in zip(first, second)], ordered)
 
 
-def _merge(partials: pa.Table) -> pa.Table:
-    numbers = partials["shard"].to_pylist()
-    merged = _add_up(zip(numbers, partials["sums"].to_pylist()))
-    return pa.table({"shard": [numbers[0] // FAN_IN], "sums": [pickle.dumps(merged)]})
+def _merge(group: tuple[pa.Scalar], partials: pa.Table) -> pa.Table:
+    merged = _add_up(zip(partials["shard"].to_pylist(), partials["sums"].to_pylist()))
+    return pa.table({"shard": [group[0].as_py()], "sums": [pickle.dumps(merged)]})
+
+
+def shard_count(candidates: DataFrame, features: Features) -> int:
+    """Enough shards to keep all cores busy and each shard in memory, were every candidate row an example."""
+    count, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
+    most_rows = max(1, min(_MAX_SHARD_ROWS, _MAX_SHARD_VALUES // math.prod(features.shape)))
+    return max(1, min(cores, count // _MIN_SHARD_ROWS), math.ceil(count / most_rows))
 
 
 class Shards:
@@ -79,16 +86,10 @@ class Shards:
     The shards are checkpointed, so a lost executor costs only a re-read, and cached within a ``with`` block.
     """
 
-    def __init__(self, examples: DataFrame, features: Features, n_targets: int = 1, n_shards: int | None = None):
-        examples = pin(examples.select("image_prefix", "set_name", "targets", "features"))
-        self.features, self.n_targets = features, n_targets
-        self.n_shards = n_shards or self._shards_for(examples)
-        self.rows = pin(examples.repartition(self.n_shards, "image_prefix").sortWithinPartitions("image_prefix"))
-
-    def _shards_for(self, examples: DataFrame) -> int:
-        count, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-        most_rows = max(1, min(_MAX_SHARD_ROWS, _MAX_SHARD_VALUES // math.prod(self.features.shape)))
-        return max(1, min(cores, count // _MIN_SHARD_ROWS), math.ceil(count / most_rows))
+    def __init__(self, examples: DataFrame, features: Features, n_shards: int, n_targets: int = 1):
+        self.features, self.n_shards, self.n_targets = features, n_shards, n_targets
+        rows = examples.select("image_prefix", "set_name", "targets", "features")
+        self.rows = pin(rows.repartition(n_shards, "image_prefix").sortWithinPartitions("image_prefix"))
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -97,8 +98,11 @@ class Shards:
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
 
-    def total(self, compute: Callable[[Shard], Sums]) -> Sums:
-        """Run ``compute`` on every shard and add up the arrays that it returns, in a tree if there are many."""
+    def total(self, compute: Callable[[Shard], Sums], result_bytes: int = 1) -> Sums:
+        """Run ``compute`` on every shard and add up the arrays that it returns, in a tree if they are many or large."""
+        fan_in = min(FAN_IN, MERGE_BYTES // result_bytes)
+        if fan_in < 2:
+            raise ValueError(f"{result_bytes} bytes are too much to exchange with every task in every pass.")
         features, n_targets = self.features, self.n_targets
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +115,9 @@ class Shards:
 
         schema, remaining = "shard bigint, sums binary", self.n_shards
         partials = self.rows.withColumn("shard", F.spark_partition_id()).mapInArrow(run, schema)
-        while remaining > FAN_IN:
-            partials = partials.groupBy(quotient(F.col("shard"), FAN_IN)).applyInArrow(_merge, schema)
-            remaining = math.ceil(remaining / FAN_IN)
+        while remaining > fan_in:
+            grouped = partials.withColumn("parent", quotient(F.col("shard"), fan_in)).groupBy("parent")
+            partials, remaining = grouped.applyInArrow(_merge, schema), math.ceil(remaining / fan_in)
         if results := partials.collect():
             return _add_up(results)
         no_inputs = np.empty((0, *features.shape), features.dtype)

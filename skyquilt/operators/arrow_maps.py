@@ -1,9 +1,11 @@
 """The two ways in which rows reach Python: cubes as NumPy stacks, and files one by one. Neither shuffles."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,17 +33,23 @@ def to_arrow(values: object, data_type: pa.DataType, rows: int) -> pa.Array:
 
 
 def sound_stacks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers and pixels of the sound cubes of a batch, in stacks of one size each."""
+    """The row numbers and pixels of the sound cubes in a batch of full-shaped ones, in stacks of one size each."""
+    pixels = batch["pixels"]
+    flat, starts = pixels.values.fill_null(-1).to_numpy(), pixels.offsets.to_numpy()
     sizes = batch["height"].to_numpy().astype(np.int64) << 32 | batch["width"].to_numpy()
     for size in np.unique(sizes).tolist():
         shape = (*divmod(size, 1 << 32), len(BANDS))
-        alike, step = np.flatnonzero(sizes == size), max(1, STACK_VALUES // int(np.prod(shape)))
-        for start in range(0, len(alike), step):
-            rows = alike[start : start + step]
-            values = batch["pixels"].take(rows).flatten().fill_null(-1).to_numpy().reshape(len(rows), -1)
+        alike, step = np.flatnonzero(sizes == size), max(1, STACK_VALUES // math.prod(shape))
+        cube_from = sliding_window_view(flat, math.prod(shape))
+        for first in range(0, len(alike), step):
+            rows = alike[first : first + step]
+            values = cube_from[starts[rows]]
+            # Read as unsigned, a negative value is too large as well.
             sound = values.view(np.uint32).max(axis=1) <= MAX_VALUE
-            if sound.any():
-                yield rows[sound], values[sound].reshape(-1, *shape)
+            if not sound.all():
+                rows, values = rows[sound], values[sound]
+            if len(rows):
+                yield rows, values.reshape(-1, *shape)
 
 
 def map_cubes(
@@ -84,7 +92,8 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], returns
     fields = to_arrow_schema(schema)
 
     def as_batch(made: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*made), fields)], schema=fields)
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*made), fields)]
+        return pa.record_batch(columns, schema=fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, size = [], 0

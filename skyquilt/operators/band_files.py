@@ -36,7 +36,8 @@ def file_moments(versions: DataFrame, decode: Decoder = decode_tiff) -> DataFram
 
     def measure(image_prefix: str, band: str | None, modified_at: int, payload: bytes | None) -> Iterator[tuple]:
         plane = decode(payload)
-        figures = [None] * 5 if plane is None else [plane.size, *map(int, moments(plane.astype(np.int64).ravel()).values())]
+        sums = {} if plane is None else {"n_pixels": plane.size, **moments(plane.astype(np.int64).ravel())}
+        figures = map(sums.get, ("n_pixels", "total", "squares", "low", "high"))
         yield image_prefix, band, modified_at, *figures
 
     measured = expand_rows(
@@ -72,8 +73,9 @@ def assemble_cubes(band_files: DataFrame, decode: Decoder = decode_tiff) -> Data
 
     # A file without content becomes an empty one, so that null can stand for a missing band.
     content = F.coalesce("payload", F.lit(b""))
-    newest = [F.max_by(content, F.when(F.col("band") == band, F.col("modified_at"))).alias(f"b{band}") for band in BANDS]
-    return expand_rows(visible_versions(band_files).groupBy("image_prefix").agg(*newest), stack, f"{CUBE}, problem string")
+    newest = [F.max_by(content, F.when(F.col("band") == band, F.col("modified_at"))).alias(band) for band in BANDS]
+    patches = visible_versions(band_files).groupBy("image_prefix").agg(*newest)
+    return expand_rows(patches, stack, f"{CUBE}, problem string")
 
 
 def complete_cubes(band_files: DataFrame, decode: Decoder = decode_tiff) -> DataFrame:

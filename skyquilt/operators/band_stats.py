@@ -152,20 +152,19 @@ def value_counts(cubes: DataFrame, flag: str) -> DataFrame:
                 np.add.at(counts.reshape(-1), (images + first_cell[flags[rows]]).ravel(), 1)
         cells = np.nonzero(counts)
         columns = [cells[0], np.array(BANDS)[cells[1]], cells[2].astype(np.int32), counts[cells]]
-        yield pa.record_batch(columns, names=[flag, "band", "value", "n"])
+        yield pa.record_batch(columns, names=[flag, "band", "value", "n_pixels"])
 
     needed = cubes.where(has_full_shape()).select(flag, "height", "width", "pixels")
-    partial = needed.mapInArrow(count, f"{flag} bigint, band string, value int, n bigint")
-    return partial.groupBy(flag, "band", "value").agg(F.sum("n").alias("n"))
+    partial = needed.mapInArrow(count, f"{flag} bigint, band string, value int, n_pixels bigint")
+    return partial.groupBy(flag, "band", "value").agg(F.sum("n_pixels").alias("n_pixels"))
 
 
 def quartiles(counts: DataFrame, *by: str) -> DataFrame:
     """Exact box-plot figures from ``value_counts``, in which no group has more than 65,536 rows."""
     group = Window.partitionBy(*by)
-    share = F.sum("n").over(group.orderBy("value")) / F.sum("n").over(group)
+    n_pixels = F.sum("n_pixels")
+    shares = counts.withColumn("share", n_pixels.over(group.orderBy("value")) / n_pixels.over(group))
     cuts = [F.min(F.when(F.col("share") >= quarter / 4, F.col("value"))).alias(f"q{quarter}") for quarter in (1, 2, 3)]
-    return (
-        counts.withColumn("share", share)
-        .groupBy(*by)
-        .agg(F.sum("n").alias("n_pixels"), F.min("value").alias("min_value"), *cuts, F.max("value").alias("max_value"))
+    return shares.groupBy(*by).agg(
+        n_pixels.alias("n_pixels"), F.min("value").alias("min_value"), *cuts, F.max("value").alias("max_value")
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import count_at_most, literal
+from skyquilt.functions.expressions import literal
 from skyquilt.operators.joins import lookup_join
-from skyquilt.operators.ordering import running_totals
+from skyquilt.operators.ordering import count_own_cuts, running_totals
 from skyquilt.workspace import pin
 
 # The quantile sketch misplaces a threshold by at most one part in this many of a group's rows.
@@ -16,8 +16,10 @@ _SKETCH_ACCURACY = 1000
 
 def exact_curves(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point per group and distinct score, for predicting 1 at or above that ``threshold``."""
-    scored = predictions.select(*by, F.col("y_prob").alias("threshold"), "y_actual")
-    ties = scored.groupBy(*by, "threshold").agg(F.count("*").alias("n_tied"), F.sum("y_actual").alias("n_tied_true"))
+    scored = predictions.select(
+        *by, F.col("y_prob").alias("threshold"), F.lit(1).alias("n_tied"), F.col("y_actual").alias("n_tied_true")
+    )
+    ties = scored.groupBy(*by, "threshold").agg(*[F.sum(name).alias(name) for name in ("n_tied", "n_tied_true")])
     amounts = {"n_predicted": F.col("n_tied"), "n_true": F.col("n_tied_true")}
     return running_totals(ties, amounts, by=by, order=[-F.col("threshold")], spread_like=scored).select(
         *by,
@@ -47,13 +49,17 @@ def compact_curves(predictions: DataFrame, by: Sequence[str], n_points: int) ->
     cuts = pin(predictions.groupBy(*by).agg(F.percentile_approx("y_prob", shares, _SKETCH_ACCURACY).alias("cuts")))
 
     # A prediction is counted at the last point that it reaches, or at -1 if it lies below them all.
-    last_reached = count_at_most(F.col("cuts"), F.col("y_prob"), n_points) - 1
-    placed = lookup_join(predictions, cuts, by).select(*by, last_reached.alias("point_no"), "y_actual")
+    reached = count_own_cuts(lookup_join(predictions, cuts, by), "reached", F.col("y_prob"), F.col("cuts"), n_points)
+    placed = reached.select(*by, (F.col("reached") - 1).alias("point_no"), "y_actual")
     points = cuts.select(*by, F.posexplode("cuts").alias("point_no", "threshold"))
     counted = (
         placed.unionByName(points, allowMissingColumns=True)
         .groupBy(*by, "point_no")
-        .agg(F.max("threshold").alias("threshold"), F.count("y_actual").alias("n"), F.count_if(F.col("y_actual") == 1).alias("hits"))
+        .agg(
+            F.max("threshold").alias("threshold"),
+            F.count("y_actual").alias("n"),
+            F.count_if(F.col("y_actual") == 1).alias("hits"),
+        )
     )
 
     group = Window.partitionBy(*by)

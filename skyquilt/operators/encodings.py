@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyquilt.functions.paths import escape_name, file_name, image_path, name_between, unescape_name
+from skyquilt.functions.paths import escape_name, file_name, image_path, name_between, scene_of, unescape_name
 from skyquilt.imaging.codecs import compress_plane, decode_npy, decompress_plane, encode_npy, encode_png
 from skyquilt.operators.arrow_maps import expand_rows, map_cubes
 from skyquilt.schemas import BANDS
@@ -43,11 +43,18 @@ def npy_arrays(files: DataFrame) -> DataFrame:
     return expand_rows(files.select(key.alias("image_prefix"), "payload"), decode, returns)
 
 
+def npy_cubes(files: DataFrame) -> DataFrame:
+    """Files of shape height x width x 3 as rows of the cube table."""
+    key, sides = F.col("image_prefix"), F.when(F.size("shape") == 3, F.col("shape"))
+    height, width = sides[0].alias("height"), sides[1].alias("width")
+    return npy_arrays(files).select(key, scene_of(key).alias("scene"), height, width, "pixels")
+
+
 def pack_bands(cubes: DataFrame) -> DataFrame:
     """Each sound cube as its ``image_name`` and one losslessly compressed value per band."""
 
     def pack(images: np.ndarray) -> Iterator[dict]:
-        yield {name: [compress_plane(plane) for plane in images[..., place]] for place, name in enumerate(PACKED_COLUMNS)}
+        yield {name: list(map(compress_plane, images[..., place])) for place, name in enumerate(PACKED_COLUMNS)}
 
     packed = map_cubes(cubes, pack, ", ".join(f"{name} binary" for name in PACKED_COLUMNS))
     return packed.withColumnRenamed("image_prefix", "image_name")

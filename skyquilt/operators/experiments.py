@@ -68,7 +68,7 @@ _NAME_ENDING = (
 
 
 def _versions(files: DataFrame, start: str, ending: str) -> DataFrame:
-    named = files.select(name_between(F.col("file_path"), start, ending).alias("name"), "file_path", "modified_at", "body")
+    named = files.withColumn("name", name_between(F.col("file_path"), start, ending))
     return named.where(F.col("file_path").startswith(start) & F.col("name").isNotNull())
 
 
@@ -81,9 +81,10 @@ def read_fields(versions: DataFrame, fields: Mapping[str, FieldReader], required
     """Add the given fields of ``body``, and a ``problem`` if it is no JSON object or lacks a required key."""
     record = F.col("_record")
     lacking = F.concat_ws(", ", *[F.when(~is_present(record[key]), key) for key in required])
-    problem = F.when(record.isNull(), "not a JSON object").otherwise(F.concat(F.lit("lacks "), F.nullif(lacking, F.lit(""))))
+    incomplete = F.concat(F.lit("lacks "), F.nullif(lacking, F.lit("")))
+    problem = F.when(record.isNull(), "not a JSON object").otherwise(incomplete).alias("problem")
     parsed = versions.withColumn("_record", parse_object(F.col("body"), dict.fromkeys([*fields, *required])))
-    return parsed.select(*versions.columns, *[read(record[key]).alias(key) for key, read in fields.items()], problem.alias("problem"))
+    return parsed.select(*versions.columns, *[read(record[key]).alias(key) for key, read in fields.items()], problem)
 
 
 def current_records(
@@ -126,7 +127,8 @@ def trials(experiment_files: DataFrame) -> DataFrame:
         )
 
     def candidate(trial: Column) -> Column:
-        return F.when((trial["status"] == "ok") & trial["loss"].isNotNull(), F.struct(trial["loss"], trial["ordinal"].alias("ordinal")))
+        succeeded = (trial["status"] == "ok") & trial["loss"].isNotNull()
+        return F.when(succeeded, F.struct(trial["loss"], trial["ordinal"].alias("ordinal")))
 
     fields = {"trials": lambda value: F.transform(as_elements(value), read_trial)}
     searches = latest(read_fields(_versions(experiment_files, "searches/", ".json"), fields).drop("body"), "name")

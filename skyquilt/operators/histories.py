@@ -29,7 +29,8 @@ def joined_curves(experiment_files: DataFrame) -> DataFrame:
     """Per experiment and metric, the curves of all its sessions end to end."""
     versions = read_fields(record_versions(experiment_files), {"history": as_curves})
     sessions = versions.select("name", "modified_at", "history").dropDuplicates(["name", "modified_at"])
-    curves = sessions.select("name", "modified_at", F.explode("history").alias("metric", "curve")).where(F.size("curve") > 0)
+    metrics = sessions.select("name", "modified_at", F.explode("history").alias("metric", "curve"))
+    curves = metrics.where(F.size("curve") > 0)
     return curves.groupBy(F.col("name").alias("experiment_name"), "metric").agg(
         F.count("*").cast("int").alias("n_sessions"),
         F.sum(F.size("curve")).cast("int").alias("n_epochs"),

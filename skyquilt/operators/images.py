@@ -1,4 +1,8 @@
-"""Per-cube transformations that depend on band or position. Each is one pass without a shuffle."""
+"""Per-cube transformations. Each is one pass without a shuffle.
+
+Even the simple ones run on Arrow batches: Spark interprets ``transform`` element by element, outside generated
+code, which takes three to five times as long as the way through NumPy.
+"""
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -6,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyquilt.imaging.geometry import FLIP_AXES, flip, resize, rotate
 from skyquilt.imaging.radiometry import band_planes, restyle_to_8bit
@@ -37,6 +42,58 @@ def normalize(
     return map_cubes(cubes, process, "normalized array<double>", keep=keep)
 
 
+def _own_range(images: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each image's least and greatest value, and its values as one row of distances from the least."""
+    values = images.reshape(len(images), -1)
+    low = values.min(axis=1)
+    return low, values.max(axis=1), values - low[:, None]
+
+
+def stretch_to_unit_range(cubes: DataFrame) -> DataFrame:
+    """Stretch each cube to the nearest whole numbers in 0..255, then scale those to [-1, 1]."""
+
+    def stretch(images: np.ndarray) -> Iterator[dict]:
+        low, high, above = _own_range(images)
+        yield {"scaled": np.rint(above * 255 / np.maximum(high - low, 1)[:, None]) / 127.5 - 1}
+
+    return map_cubes(cubes, stretch, "scaled array<double>")
+
+
+def own_bounds_to_8bit(cubes: DataFrame) -> DataFrame:
+    """Spread each cube's values below its greatest over 0..255; the greatest gives 255, a constant cube null."""
+
+    def spread(images: np.ndarray) -> Iterator[dict]:
+        low, high, above = _own_range(images)
+        mapped = np.minimum(above * 255 // np.maximum(high - low - 1, 1)[:, None], 255)
+        yield {"lower_bound": low, "upper_bound": high, "mapped": mapped}
+
+    result = map_cubes(cubes, spread, "lower_bound int, upper_bound int, mapped array<int>")
+    return result.withColumn("mapped", F.when(F.col("lower_bound") < F.col("upper_bound"), F.col("mapped")))
+
+
+def window_to_8bit(cubes: DataFrame, low: int, high: int) -> DataFrame:
+    """Clip to ``low..high`` and cut that window into 256 equal steps."""
+    if not 0 <= low < high <= MAX_VALUE:
+        raise ValueError(f"The window {low}..{high} must rise and lie within 0..{MAX_VALUE}.")
+
+    def cut(images: np.ndarray) -> Iterator[dict]:
+        yield {"mapped": (images.clip(low, high) - low) * 256 // (high - low + 1)}
+
+    return map_cubes(cubes, cut, "mapped array<int>")
+
+
+def ceilings_to_8bit(cubes: DataFrame, ceilings: Sequence[int]) -> DataFrame:
+    """One row per cube and ``optical_max``, scaled so that 0 stays 0 and that ceiling and above become 255."""
+    if min(ceilings) <= 0:
+        raise ValueError("An optical maximum must be positive.")
+
+    def scale(images: np.ndarray) -> Iterator[dict]:
+        for ceiling in ceilings:
+            yield {"optical_max": ceiling, "mapped": np.minimum(images * 255 // ceiling, 255)}
+
+    return map_cubes(cubes, scale, "optical_max int, mapped array<int>")
+
+
 def brightness_previews(cubes: DataFrame, profile: BandProfile, previews: Mapping[str, tuple[float, int]]) -> DataFrame:
     """One signed 8-bit column per entry (headroom, level) of ``previews``.
 

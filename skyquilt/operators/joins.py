@@ -1,8 +1,13 @@
-"""Joins that spare the large side a shuffle when they safely can, and survive hot keys when they cannot."""
+"""Joins that spare the large side a shuffle when they safely can, and have another way when they cannot.
+
+The small side is checkpointed and measured first. It is broadcast only if it is no larger than the setting
+``spark.skyquilt.broadcastBytes``; the planner's estimate is not trusted with that.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.workspace import pin, shuffle_tasks
@@ -13,28 +18,56 @@ _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _MAX_HOT_KEYS = 1000
 # Pieces are placed by hash, so they must be small for tasks to get about equally many rows.
 _PIECES_PER_TASK = 8
+# A key filter has at most this many 64-bit words. With more keys per word it would let most rows pass.
+_MAX_FILTER_WORDS = 1 << 22
+_MAX_KEYS_PER_WORD = 24
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Measures the rows, as JSON text, instead of trusting the planner's estimate."""
+def _measure(rows: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether they are small enough, as JSON text, to be broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return count, (size or 0) <= limit
+
+
+def _filter_place(key: str, n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter to which a key belongs, and the three bits that it sets in that word."""
+    # A shift uses only the lowest six bits of its distance.
+    distances = [F.shiftright(F.hash(key), start) for start in (0, 6, 12)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances]
+    return F.pmod(F.xxhash64(key), F.lit(n_words)), reduce(lambda first, second: first.bitwiseOR(second), bits)
 
 
-def small_side(rows: DataFrame) -> DataFrame:
-    """``rows`` for use in a join: broadcast if their measured size allows it, else left to be shuffled."""
-    pinned = pin(rows)
-    return F.broadcast(pinned) if _fits_broadcast(pinned) else pinned
+def join_wide(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner, left, left_semi or left_anti join for ``wide`` rows that are costly to shuffle, such as cubes.
+
+    If ``narrow`` is too large to broadcast, a Bloom filter of its keys, whose size is fixed, is broadcast instead.
+    Only the wide rows that pass it are then shuffled into the exact join.
+    """
+    narrow = pin(narrow)
+    count, fits = _measure(narrow)
+    if fits:
+        return wide.join(F.broadcast(narrow), on, how)
+    if count > _MAX_KEYS_PER_WORD * _MAX_FILTER_WORDS:
+        return wide.join(narrow, on, how)
+
+    word, bits = _filter_place(on, min(count // 4 + 1, _MAX_FILTER_WORDS))
+    words = narrow.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    key_filter, passes = F.broadcast(pin(words)), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    joined = wide.join(key_filter, passes, "left_semi").join(narrow, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(wide.join(key_filter, passes, "left_anti"), allowMissingColumns=True)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, with a ``lookup`` that has one row per key.
+    """An inner or left join of ``rows``, in which one key may be very frequent, with one ``lookup`` row per key.
 
     A lookup too large to broadcast is shuffled, and each hot key is spread over tasks by its share of the rows.
     """
     on, lookup = list(on), pin(lookup)
-    if _fits_broadcast(lookup):
+    _, fits = _measure(lookup)
+    if fits:
         return rows.join(F.broadcast(lookup), on, how)
 
     piece_size = rows.count() // (_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)) + 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.functions.labels import cloud_label
-from skyquilt.operators.joins import small_side
+from skyquilt.operators.joins import join_wide
 from skyquilt.schemas import CLOUD_LIST, SNOW_LIST
 
 QUALITY_FLAGS = {"has_snow": SNOW_LIST, "has_cloud_and_shadow": CLOUD_LIST}
@@ -36,7 +36,7 @@ def with_cloud_label(patches: DataFrame, key_lists: DataFrame, name: str = "clas
 def with_cloud_flag_on_cubes(cubes: DataFrame, key_lists: DataFrame, name: str) -> DataFrame:
     """Add the cloud flag to rows so wide that it pays to measure the list in order to spare them a shuffle."""
     listed = keys_on(key_lists, CLOUD_LIST).withColumn(name, F.lit(1))
-    return cubes.join(small_side(listed), "image_prefix", "left").fillna(0, [name]).select(*cubes.columns, name)
+    return join_wide(cubes, listed, "image_prefix", "left").fillna(0, [name]).select(*cubes.columns, name)
 
 
 def audit_lists(key_lists: DataFrame, patches: DataFrame) -> DataFrame:

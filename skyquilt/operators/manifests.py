@@ -40,7 +40,8 @@ def memberships(split_rows: DataFrame, subsets: Mapping[str, Column]) -> DataFra
 
 def class_sizes(patches: DataFrame) -> dict[str, int]:
     """The number of cloudy and of clear patches."""
-    return patches.agg(*[F.count_if(F.col("class_label") == name).alias(name) for name in (CLOUDY, CLEAR)]).first().asDict()
+    counts = [F.count_if(F.col("class_label") == name).alias(name) for name in (CLOUDY, CLEAR)]
+    return patches.agg(*counts).first().asDict()
 
 
 def draw_classes(patches: DataFrame, quotas: Mapping[str, int | None], seed: int) -> DataFrame:
@@ -98,17 +99,19 @@ def audit_manifests(split_rows: DataFrame, patches: DataFrame, key_lists: DataFr
         "n_unknown": lines_where(has_patch & F.col("known").isNull()),
         "n_wrong_label": lines_where(has_patch & (F.col("class_label") != F.col("expected"))),
     }
-    totals = checked.groupBy("dataset").agg(F.sum(copies).alias("n_lines"), *[n.alias(name) for name, n in faults.items()])
+    counts = {"n_lines": F.sum(copies), **faults}
+    totals = checked.groupBy("dataset").agg(*[count.alias(name) for name, count in counts.items()])
     return totals.withColumn("ok", F.greatest(*faults) == 0)
 
 
 def overlaps(split_rows: DataFrame) -> DataFrame:
     """The patches that a dataset has in more than one set, variants and copies counted as their patch."""
+    named_sets = [F.when(F.bool_or(F.col("set_name") == name), name) for name in sorted(SETS)]
     return (
         usable_lines(split_rows)
         .groupBy("dataset", original_patch(F.col("image_prefix")).alias("image_prefix"))
         .agg(
-            F.array_compact(F.array(*[F.when(F.bool_or(F.col("set_name") == name), name) for name in sorted(SETS)])).alias("set_names"),
+            F.array_compact(F.array(*named_sets)).alias("set_names"),
             F.count("*").alias("n_lines"),
             F.min("line_no").alias("first_line_no"),
         )

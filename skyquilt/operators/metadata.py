@@ -32,7 +32,9 @@ def parse_bodies(files: DataFrame, all_fields: bool = False) -> DataFrame:
     if all_fields:
         sides = [as_number(member(record["bounds"], side)).alias(side) for side in _BOUNDS]
         columns += [as_text(record[name]).alias(name) for name in _TEXT_FIELDS]
-        columns += [F.struct(*sides).alias("bounds"), other_members(F.col("body"), _DECLARED).alias("other_fields")]
+        has_others = F.size(F.array_except(F.json_object_keys("body"), F.lit(list(_DECLARED)))) > 0
+        others = F.when(has_others, other_members(F.col("body"), _DECLARED))
+        columns += [F.struct(*sides).alias("bounds"), others.alias("other_fields")]
     parsed = files.withColumn("_record", parse_object(F.col("body"), _DECLARED if all_fields else ["labels"]))
     return parsed.select(*files.drop("body").columns, *columns)
 
@@ -40,7 +42,8 @@ def parse_bodies(files: DataFrame, all_fields: bool = False) -> DataFrame:
 def patch_versions(metadata_files: DataFrame) -> DataFrame:
     """Every version of every ``K/K_labels_metadata.json``, with K as ``image_prefix``."""
     path = F.col("file_path")
-    return metadata_files.where(is_metadata_path(path)).select(top_folder(path).alias("image_prefix"), "modified_at", "body")
+    files = metadata_files.where(is_metadata_path(path))
+    return files.select(top_folder(path).alias("image_prefix"), "modified_at", "body")
 
 
 def patch_keys(metadata_files: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def confusion(predictions: DataFrame, by: Sequence[str], threshold: float = scor
         for number, (name, (actual, predicted)) in enumerate(_CELLS.items(), start=1)
     ]
     counted = predictions.groupBy(*by).agg(*cell_counts(threshold))
-    return counted.select(*by, rows_of(*cells), ((tp + tn) / size).alias("accuracy"), ((fn + fp) / size).alias("misclass"))
+    accuracy, misclass = ((tp + tn) / size).alias("accuracy"), ((fn + fp) / size).alias("misclass")
+    return counted.select(*by, rows_of(*cells), accuracy, misclass)
 
 
 def record_fields(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,7 +90,8 @@ def above_cuts(predictions: DataFrame, by: Sequence[str], cuts_pct: Sequence[int
             F.count_if(above & (actual == 1)).alias("n_true"),
         )
 
-    counted = predictions.groupBy(*by).agg(F.sum(actual).alias("n_positives"), F.array(*map(tally, cuts_pct)).alias("cuts"))
+    tallies = F.array(*map(tally, cuts_pct))
+    counted = predictions.groupBy(*by).agg(F.sum(actual).alias("n_positives"), tallies.alias("cuts"))
     points = counted.select(*by, "n_positives", F.inline("cuts")).where(F.col("n_predicted") > 0)
     figures = [
         {"stat_name": name, "threshold": F.col("threshold"), "stat_value": F.try_divide(100 * F.col("n_true"), whole)}
@@ -103,7 +105,10 @@ def histograms(rows: DataFrame, value: str, by: Sequence[str], bins: int = 10) -
     axis = F.col("axis")
     axes = rows.groupBy(*by).agg(scores.histogram_axis(F.min(value), F.max(value), bins).alias("axis"))
     binned = lookup_join(rows.select(*by, value), axes, by).select(
-        *by, axis["start"].alias("start"), axis["width"].alias("bin_width"), scores.histogram_bin(F.col(value), axis, bins).alias("bin")
+        *by,
+        axis["start"].alias("start"),
+        axis["width"].alias("bin_width"),
+        scores.histogram_bin(F.col(value), axis, bins).alias("bin"),
     )
     counts = F.array(*[F.count_if(F.col("bin") == number) for number in range(bins)])
     counted = binned.groupBy(*by, "start", "bin_width").agg(counts.alias("counts"))

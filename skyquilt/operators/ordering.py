@@ -5,31 +5,64 @@ size along (group, order). Each range is summed up on its own, and a group that
 earlier ranges hold. The cuts are constants of the plan, so a retried task sorts its rows into the same ranges.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import count_at_most
+from skyquilt.functions.expressions import literal
 from skyquilt.workspace import shuffle_tasks
 
 _ROWS_PER_RANGE = 2_000_000
+_RANGES_PER_TASK = 8
 _MAX_RANGES = 1 << 14
 _SAMPLES_PER_RANGE = 16
 
 
-def _range_number(rows: DataFrame, sort_key: Sequence[Column | str]) -> Column:
-    """An expression that never falls along ``sort_key`` and divides ``rows`` about evenly."""
+def _binary_search(
+    rows: DataFrame, name: str, value: Column, n_cuts: int, probe: Callable[[Column, int], Column]
+) -> DataFrame:
+    """One projection per halving, which keeps the search inside generated code.
+
+    ``probe(found, step)`` gives the cut at index ``found + step - 1``, or null beyond the last.
+    """
+    found, searched = F.col(name), rows.withColumn(name, F.lit(0))
+    for step in (1 << power for power in reversed(range(n_cuts.bit_length()))):
+        searched = searched.withColumn(name, found + F.when(probe(found, step) <= value, step).otherwise(0))
+    return searched
+
+
+def count_cuts(rows: DataFrame, name: str, value: Column, cuts: Sequence, cut_type: str) -> DataFrame:
+    """Add ``name``: how many of the ascending constants ``cuts`` are at or below ``value``."""
+
+    def probe(found: Column, step: int) -> Column:
+        # Each halving can meet only every (2 * step)th cut, so the plan holds each constant once.
+        reachable = literal(cuts[step - 1 :: 2 * step], f"array<{cut_type}>")
+        return F.get(reachable, F.shiftright(found, step.bit_length()))
+
+    return _binary_search(rows, name, value, len(cuts), probe)
+
+
+def count_own_cuts(rows: DataFrame, name: str, value: Column, cuts: Column, max_cuts: int) -> DataFrame:
+    """Like ``count_cuts``, for an ascending array that each row brings along."""
+    return _binary_search(rows, name, value, max_cuts, lambda found, step: F.get(cuts, found + (step - 1)))
+
+
+def _range_finder(rows: DataFrame, sort_key: Sequence[Column | str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``_range``, which never falls along ``sort_key`` and divides ``rows`` about evenly."""
     count = rows.count()
-    n_ranges = min(max(4 * shuffle_tasks(rows.sparkSession), count // _ROWS_PER_RANGE), _MAX_RANGES)
+    n_ranges = min(max(_RANGES_PER_TASK * shuffle_tasks(rows.sparkSession), count // _ROWS_PER_RANGE), _MAX_RANGES)
     parts = [F.col(part) if isinstance(part, str) else part for part in sort_key]
     key = F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)])
 
-    sample = rows.select(key.alias("key")).sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(count, 1)), seed=0)
+    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(count, 1))
+    sample = rows.sample(fraction, seed=0).select(key.alias("key"))
     stride = F.ceil(F.count("*") / n_ranges)
-    chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % stride == 0)
-    cuts = F.from_json(F.lit(sample.agg(F.to_json(chosen)).first()[0]), f"array<{sample.dtypes[0][1]}>")
-    return count_at_most(cuts, key, n_ranges)
+    chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place > 0) & (place % stride == 0))
+    # A key of nulls lies below all others. As the only cut, it keeps the range a column that Spark can join on.
+    cuts = json.loads(sample.agg(F.to_json(chosen)).first()[0]) or [{}]
+    return lambda table: count_cuts(table, "_range", key, cuts, sample.dtypes[0][1])
 
 
 def running_totals(
@@ -42,36 +75,36 @@ def running_totals(
 ) -> DataFrame:
     """Add, per name in ``amounts``, its sum up to each row and, as ``NAME_overall``, over the row's group.
 
-    ``order`` ascends and must tell the rows of a group apart. ``rows`` is read several times, so pin it if it
-    is costly, or pass as ``spread_like`` a cheaper table with the same spread of ``by`` and ``order``.
+    ``order`` ascends and must tell the rows of a group apart. ``rows`` is read four times, so pin it if it is
+    costly. If it sums up a cheaper table with the same columns, pass that as ``spread_like`` for three of them.
     """
-    by = list(by)
-    ranged = rows.withColumn("_range", _range_number(rows if spread_like is None else spread_like, [*by, *order]))
+    by, source = list(by), rows if spread_like is None else spread_like
+    locate = _range_finder(source, [*by, *order])
+    group_key = F.struct(F.lit(0).alias("_all"), *by)
 
     # One row per range and group; a window over a group now sees at most one row per range.
-    cells = ranged.groupBy(F.struct(F.lit(0).alias("_all"), *by).alias("_group"), F.col("_range").alias("_cell"))
-    cells = cells.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    group = Window.partitionBy("_group").orderBy("_cell")
+    cells = locate(source).groupBy("_range", *by).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    group = Window.partitionBy("_group").orderBy("_range")
     whole, earlier = (group.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, -1))
-    carried = cells.select(
+    carried = cells.withColumn("_group", group_key).select(
         "_group",
-        "_cell",
+        F.col("_range").alias("_cell"),
         F.count("*").over(whole).alias("_cells"),
         *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in amounts],
         *[F.sum(name).over(whole).alias(f"_overall_{name}") for name in amounts],
-    ).where("_cells > 1")
+    )
 
     inside = Window.partitionBy("_range", *by).orderBy(*order)
     so_far, all_of = (inside.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-    local = ranged.select(
+    local = locate(rows).select(
         "*",
         *[F.sum(amount).over(so_far).alias(f"_so_far_{name}") for name, amount in amounts.items()],
         *[F.sum(amount).over(all_of).alias(f"_local_{name}") for name, amount in amounts.items()],
     )
 
-    # Each cut divides at most one group, so ``carried`` has at most 2 * _MAX_RANGES rows.
-    same_cell = (F.col("_range") == F.col("_cell")) & (F.struct(F.lit(0).alias("_all"), *by) == F.col("_group"))
-    return local.join(F.broadcast(carried), same_cell, "left").select(
+    # Each cut divides at most one group, so the divided groups have at most 2 * _MAX_RANGES cells.
+    divided = F.broadcast(carried.where("_cells > 1"))
+    return local.join(divided, (F.col("_range") == F.col("_cell")) & (group_key == F.col("_group")), "left").select(
         *rows.columns,
         *[(F.col(f"_so_far_{name}") + F.coalesce(f"_earlier_{name}", F.lit(0))).alias(name) for name in amounts],
         *[F.coalesce(f"_overall_{name}", f"_local_{name}").alias(f"{name}_overall") for name in amounts],

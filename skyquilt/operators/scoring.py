@@ -1,45 +1,62 @@
-"""Applying trained models to cubes and to classification requests. A model travels to the tasks, not the reverse."""
+"""Applying trained models to cubes and to classification requests, in the tasks that read them."""
 
-from collections.abc import Iterator
+import json
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import bind, finite
-from skyquilt.functions.json_fields import parse_whole
 from skyquilt.functions.pixels import has_side
-from skyquilt.learning.network import Model
+from skyquilt.learning.network import Model, layer_outputs
 from skyquilt.operators.arrow_maps import map_cubes
 from skyquilt.schemas import BANDS, MAX_VALUE
 
+# A feature map whose values differ by no more than this holds only rounding noise.
+_FLAT = 1e-9
 
-def score_cubes(cubes: DataFrame, *models: Model) -> DataFrame:
+
+def score_cubes(cubes: DataFrame, *models: Model, keep: Sequence[str] = ("image_prefix",)) -> DataFrame:
     """Per sound cube of the models' size, ``probabilities``: the outputs of all models, one after another."""
     (side,) = {model.side for model in models}
 
     def score(images: np.ndarray) -> Iterator[dict]:
         yield {"probabilities": np.hstack([model.predict(images) for model in models])}
 
-    return map_cubes(cubes.where(has_side(side)), score, "probabilities array<double>")
+    return map_cubes(cubes.where(has_side(side)), score, "probabilities array<double>", keep=keep)
 
 
-def request_values(body: Column, side: int) -> Column:
-    """The numbers of a request's ``image``, flat or nested; null unless they fill a ``side`` x ``side`` cube."""
+def feature_maps(cubes: DataFrame, model: Model) -> DataFrame:
+    """One row per sound cube and filter of each convolution: its output as a picture with mean 128 and std 64."""
 
-    def flattened(rows: Column) -> Column:
-        def is_full(row: Column) -> Column:
-            return (F.array_size(row) == side) & F.forall(row, lambda pixel: F.array_size(pixel) == len(BANDS))
+    def draw(images: np.ndarray) -> Iterator[dict]:
+        outputs = layer_outputs(model.layers, model.parameters, model.standardise(images))
+        for layer_no, (layer, (_, maps)) in enumerate(zip(model.layers, outputs), start=1):
+            if layer.kind == "conv":
+                planes = np.ascontiguousarray(maps.transpose(3, 0, 1, 2)).reshape(maps.shape[3], len(maps), -1)
+                means, varies = planes.mean(axis=2, keepdims=True), np.ptp(planes, axis=2, keepdims=True) > _FLAT
+                scores = (planes - means) / np.where(varies, planes.std(axis=2, keepdims=True), np.inf)
+                place = {"layer_no": layer_no, "height": maps.shape[1], "width": maps.shape[2]}
+                for filter_no, (mean, plane) in enumerate(zip(means[..., 0], (scores * 64 + 128).clip(0, 255))):
+                    yield {**place, "filter_no": filter_no, "mean_activation": mean, "plane": plane}
 
-        return F.when(F.forall(rows, is_full), F.flatten(F.flatten(rows)))
+    returns = "layer_no int, filter_no int, height int, width int, mean_activation double, plane array<int>"
+    return map_cubes(cubes.where(has_side(model.side)), draw, returns)
 
-    def checked(values: Column) -> Column:
-        complete = (F.array_size(values) == side * side * len(BANDS)) & F.array_contains(values, float("nan")).isNotNull()
-        return F.when(complete & finite(F.array_min(values)).isNotNull() & finite(F.array_max(values)).isNotNull(), values)
 
-    nested = bind(parse_whole(body, "struct<image array<array<array<double>>>>")["image"], flattened)
-    return bind(F.coalesce(nested, parse_whole(body, "struct<image array<double>>")["image"]), checked)
+def _request_image(body: bytes | None, shape: tuple[int, ...]) -> list[int] | None:
+    """The values of a request's ``image``; None unless it is an array of numbers, flat or nested as ``shape``."""
+    try:
+        image = np.array(json.loads(body)["image"], dtype=object)
+        values = image.ravel().tolist()
+        if image.shape in (shape, (math.prod(shape),)) and set(map(type, values)) <= {int, float}:
+            # Like a cast to unsigned 16 bits: fractions are cut off and the rest wraps around.
+            return [int(value) & MAX_VALUE for value in values]
+    except (TypeError, ValueError, KeyError, OverflowError, RecursionError):
+        pass
+    return None
 
 
 def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
@@ -48,13 +65,14 @@ def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            valid = batch["body"].is_valid().to_numpy(zero_copy_only=False)
-            # Like a cast to unsigned 16 bits: fractions are cut off and the rest wraps around.
-            images = np.trunc(batch["body"].flatten().to_numpy()).reshape(-1, *shape) % (MAX_VALUE + 1)
-            probability = np.zeros(batch.num_rows)
-            probability[valid] = model.predict(images)[:, 0]
-            answered = batch.drop_columns(["body"]).append_column("success", pa.array(valid))
-            yield answered.append_column("is_cloud_probability", pa.array(probability, mask=~valid))
+            # Equal bodies in a batch are read and scored once.
+            bodies = batch["body"].dictionary_encode()
+            images = [_request_image(body, shape) for body in bodies.dictionary.to_pylist()]
+            valid, scores = np.array([image is not None for image in images], bool), np.zeros(len(images))
+            scores[valid] = model.predict(np.reshape(list(filter(None, images)), (-1, *shape)))[:, 0]
+            probability = pa.array(scores, mask=~valid).take(bodies.indices)
+            answered = batch.drop_columns(["body"]).append_column("success", probability.is_valid())
+            yield answered.append_column("is_cloud_probability", probability)
 
     returns = f"{requests.drop('body').schema.toDDL()}, success boolean, is_cloud_probability double"
-    return requests.withColumn("body", request_values(F.col("body"), model.side)).mapInArrow(answer, returns)
+    return requests.withColumn("body", F.col("body").cast("binary")).mapInArrow(answer, returns)

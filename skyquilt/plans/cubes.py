@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyquilt.functions.paths import scene_of
 from skyquilt.functions.pixels import has_full_shape, is_sound, value_sum
 from skyquilt.imaging.codecs import decode_tiff
 from skyquilt.operators.band_files import Decoder, assemble_cubes, complete_cubes
-from skyquilt.operators.joins import small_side
+from skyquilt.operators.joins import join_wide
 from skyquilt.schemas import BANDS, MAX_VALUE, TABLES
 from skyquilt.sources.keyed_table import KeyedTable
 from skyquilt.sources.sinks import save_with_rejects
@@ -44,8 +45,7 @@ def merge_cubes(store: KeyedTable, cubes: DataFrame) -> DataFrame:
     judged = pin(compared.select(*cubes.columns, outcome.alias("outcome")))
     changes = judged.where(F.col("outcome") != "unchanged")
     if not changes.isEmpty():
-        # A patch key is its scene, followed by a column and a row.
-        store.upsert(changes.withColumn("scene", F.regexp_replace("image_prefix", r"(_[^_]*){2}\z", "")))
+        store.upsert(changes.withColumn("scene", scene_of(F.col("image_prefix"))))
     return judged.select("image_prefix", "outcome")
 
 
@@ -58,17 +58,17 @@ def cube_store_merge(spark: SparkSession, data: Data, out_dir: str | None = None
     """
     store = cube_store(spark, output_folder(spark, out_dir, "cube_store_merge"))
     if not store.is_started():
-        store.start(load(spark, data, "patch_cubes"))
+        store.overwrite(load(spark, data, "patch_cubes"))
     outcomes = merge_cubes(store, complete_cubes(load(spark, data, "band_files")))
-    merged = store.read().join(small_side(outcomes), "image_prefix", "left")
+    merged = join_wide(store.read(), outcomes, "image_prefix", "left")
     return merged.select("image_prefix", F.coalesce("outcome", F.lit("kept")).alias("outcome"), *_CONTENT)
 
 
 def cube_diff(spark: SparkSession, data: Data) -> DataFrame:
     """Compare sound stored cubes, position by position, with the band files delivered for the same patches."""
     delivered = pin(complete_cubes(load(spark, data, "band_files")))
-    wanted = small_side(delivered.select("image_prefix"))
-    stored = load(spark, data, "patch_cubes").join(wanted, "image_prefix", "left_semi").where(is_sound())
+    wanted = delivered.select("image_prefix")
+    stored = pin(join_wide(load(spark, data, "patch_cubes"), wanted, "image_prefix", "left_semi")).where(is_sound())
     new, size = F.col("new"), F.col("height") * F.col("width")
 
     def agrees(position: Column) -> Column:

@@ -16,8 +16,7 @@ from skyquilt.operators.manifests import MANIFEST_COLUMNS
 from skyquilt.operators.metadata import labelled_patches, patch_keys
 from skyquilt.operators.ordering import row_numbers
 from skyquilt.schemas import CLEAR, CLOUD_LIST, CLOUDY, SETS, TEST, TRAIN, TRAIN_LIST, VARIANT_SUFFIXES
-from skyquilt.sources.csv_files import save_csv
-from skyquilt.sources.sinks import report
+from skyquilt.sources.sinks import overwrite_csv, report
 from skyquilt.sources.tables import Data, load
 from skyquilt.workspace import output_folder, pin
 
@@ -77,7 +76,8 @@ def balanced_dataset_build(
     drawn = pin(manifests.draw_classes(patches, {CLOUDY: size, CLEAR: size}, seed))
     manifests.require_partition(drawn, 2 * size)
     dataset = drawn.withColumn("image_uri", image_path(image_folder, F.col("image_prefix"), "png"))
-    save_csv(dataset.select(*MANIFEST_COLUMNS), f"{output_folder(spark, out_dir, 'balanced_dataset_build')}/manifest")
+    out = output_folder(spark, out_dir, "balanced_dataset_build")
+    overwrite_csv(dataset.select(*MANIFEST_COLUMNS), f"{out}/manifest")
     return dataset.select("image_prefix", *MANIFEST_COLUMNS)
 
 
@@ -114,7 +114,7 @@ def balanced_dataset_extend(
 
     require_clean_rows(extended.select(*MANIFEST_COLUMNS), kept.count() + sizes[CLOUDY] + n_clear)
     report(kept.where(F.col("known").isNull()).select("image_prefix", "set_name"), f"{out}/unknown_patches")
-    save_csv(extended.select(*MANIFEST_COLUMNS), f"{out}/manifest")
+    overwrite_csv(extended.select(*MANIFEST_COLUMNS), f"{out}/manifest")
     return extended
 
 
@@ -136,7 +136,7 @@ def augmented_dataset_manifest(
     expanded = with_variants(originals).withColumn("image_uri", uri).select("image_prefix", "suffix", *MANIFEST_COLUMNS)
     n_keys, n_test = originals.agg(F.count("*"), F.count_if(F.col("set_name") == TEST)).first()
     require_clean_rows(expanded.select("image_prefix", "suffix"), len(VARIANT_SUFFIXES) * (n_keys - n_test) + n_test)
-    save_csv(expanded.select(*MANIFEST_COLUMNS), f"{out}/manifest")
+    overwrite_csv(expanded.select(*MANIFEST_COLUMNS), f"{out}/manifest")
     return expanded
 
 

@@ -4,25 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.functions.paths import is_metadata_path, is_patch_file, top_folder, visible_band
+from skyquilt.operators.joins import join_wide
 from skyquilt.operators.key_lists import with_cloud_flag_on_cubes
 from skyquilt.operators.publishing import published_files
 from skyquilt.operators.versions import latest
 from skyquilt.schemas import BANDS
 from skyquilt.sources.archives import npz_cubes, tar_members
 from skyquilt.sources.loose_files import write_files
-from skyquilt.sources.sinks import save_with_rejects
+from skyquilt.sources.sinks import read_accepted, save_with_rejects
 from skyquilt.sources.tables import Data, load
+from skyquilt.sources.writes import current_folders
 from skyquilt.workspace import output_folder
 
 
 def archive_extract(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Unpack the delivered tar archives into a table of their files.
 
-    Writes ``members``, with the bytes unchanged; archives that cannot be read to their end give no files and
-    are listed among its rejects. A rerun replaces the table. Returns each file's place, size and SHA-256.
+    Adds them to ``members``, with the bytes unchanged; a rerun unpacks only the archives that the table lacks.
+    Archives that cannot be read to their end give no files and are listed among its rejects. One task unpacks
+    each archive, which may take up to 2 GB. Returns each file's place, size and SHA-256.
     """
-    out = output_folder(spark, out_dir, "archive_extract")
-    members = save_with_rejects(tar_members(load(spark, data, "archive_files")), f"{out}/members")
+    table = f"{output_folder(spark, out_dir, 'archive_extract')}/members"
+    archives = load(spark, data, "archive_files")
+    if current_folders(spark, table):
+        unpacked = read_accepted(spark, table, "archive_name string").distinct()
+        archives = join_wide(archives, unpacked, "archive_name", "left_anti")
+    members = save_with_rejects(tar_members(archives), table, overwrite=False)
     return members.select(
         "archive_name",
         "member_no",

@@ -15,11 +15,11 @@ from skyquilt.operators.metadata import PATCH_TABLE, current_metadata, metadata_
 from skyquilt.operators.publishing import published_files
 from skyquilt.schemas import CUBE, TRAIN_LIST
 from skyquilt.sources.archives import MEMBERS, tar_members
-from skyquilt.sources.csv_files import read_csv, save_csv
+from skyquilt.sources.csv_files import read_csv
 from skyquilt.sources.loose_files import write_files
-from skyquilt.sources.sinks import read_accepted, report, save_parquet, save_with_rejects
-from skyquilt.sources.storage import is_finished
+from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet, read_accepted, report, save_with_rejects
 from skyquilt.sources.tables import Data, load, load_vocabulary
+from skyquilt.sources.writes import current_folders
 from skyquilt.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ _NORMALIZED = (
 
 
 class _Stages:
-    """Each stage writes the folder of its name, last of all its outputs, and reads only earlier stages' folders."""
+    """Each stage writes the table of its name, last of all its outputs, and reads only earlier stages' tables."""
 
     def __init__(self, spark: SparkSession, data: Data, out: str):
         self.spark, self.data, self.out = spark, data, out
@@ -46,43 +46,46 @@ class _Stages:
             "normalized": self.normalize_images,
         }
 
-    def extract(self, folder: str) -> None:
-        save_with_rejects(tar_members(load(self.spark, self.data, "archive_files")), folder)
+    def extract(self, table: str) -> None:
+        save_with_rejects(tar_members(load(self.spark, self.data, "archive_files")), table)
 
-    def publish(self, folder: str) -> None:
-        save_csv(write_files(published_files(self._files(), self._files()), self.out), folder)
+    def publish(self, table: str) -> None:
+        overwrite_csv(write_files(published_files(self._files(), self._files()), self.out), table)
 
-    def describe_patches(self, folder: str) -> None:
+    def describe_patches(self, table: str) -> None:
         parsed = current_metadata(self._files(), all_fields=True).withColumn("problem", metadata_problem())
         patches = save_with_rejects(parsed, f"{self.out}/parsed_metadata")
         key_lists = load(self.spark, self.data, "key_lists")
         unmatched = quality_lists(key_lists).dropna().distinct().join(patches, "image_prefix", "left_anti")
         report(unmatched, f"{self.out}/unmatched_flag_keys")
-        save_csv(patch_table(patches, key_lists, load_vocabulary(self.spark, self.data)), folder)
+        overwrite_csv(patch_table(patches, key_lists, load_vocabulary(self.spark, self.data)), table)
 
-    def stack_bands(self, folder: str) -> None:
-        save_with_rejects(assemble_cubes(self._files()), folder)
+    def stack_bands(self, table: str) -> None:
+        save_with_rejects(assemble_cubes(self._files()), table)
 
-    def measure_training_set(self, folder: str) -> None:
+    def measure_training_set(self, table: str) -> None:
         listed = keys_on(load(self.spark, self.data, "key_lists"), TRAIN_LIST)
         training = self._patches().join(listed, "image_prefix", "left_semi")
-        save_csv(band_statistics(cube_moments(self._cubes()).join(training, "image_prefix", "left_semi")), folder)
+        overwrite_csv(band_statistics(cube_moments(self._cubes()).join(training, "image_prefix", "left_semi")), table)
 
-    def normalize_images(self, folder: str) -> None:
-        bands = sorted(read_csv(self.spark, self._output_of("band_stats"), STATISTICS_TABLE).collect())
+    def normalize_images(self, table: str) -> None:
+        bands = sorted(self._csv("band_stats", STATISTICS_TABLE).collect())
         means, stds = (np.array([band[name] for band in bands]) for name in ("mean", "std"))
         columns = ["image_prefix", "labels", *QUALITY_FLAGS]
         cubes = self._cubes().join(self._patches().select(*columns), "image_prefix")
         if bands and stds.all():
-            save_parquet(normalize(cubes, means, stds, keep=columns), folder)
+            overwrite_parquet(normalize(cubes, means, stds, keep=columns), table)
         else:
-            save_parquet(cubes.select(*columns, F.lit(None).cast("array<double>").alias("normalized")), folder)
+            overwrite_parquet(cubes.select(*columns, F.lit(None).cast("array<double>").alias("normalized")), table)
 
     def _output_of(self, stage: str) -> str:
-        folder = f"{self.out}/{stage}"
-        if not is_finished(self.spark, folder):
-            raise FileNotFoundError(f"Stage {stage!r} is switched off, and {folder} holds no finished output.")
-        return folder
+        table = f"{self.out}/{stage}"
+        if not current_folders(self.spark, table):
+            raise FileNotFoundError(f"Stage {stage!r} is switched off, and {table} holds no finished output.")
+        return table
+
+    def _csv(self, stage: str, schema: str) -> DataFrame:
+        return read_csv(self.spark, current_folders(self.spark, self._output_of(stage)), schema)
 
     def _files(self) -> DataFrame:
         """The extracted files as an arrival log, in which a file's place in the deliveries tells its version."""
@@ -94,7 +97,7 @@ class _Stages:
         )
 
     def _patches(self) -> DataFrame:
-        return read_csv(self.spark, self._output_of("metadata"), PATCH_TABLE)
+        return self._csv("metadata", PATCH_TABLE)
 
     def _cubes(self) -> DataFrame:
         return read_accepted(self.spark, self._output_of("cubes"), CUBE)
@@ -118,10 +121,8 @@ def archive_etl(
     if unknown := set(stages) - set(known):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose among {list(known)}.")
     for name, run in known.items():
-        if name in stages and is_finished(spark, f"{out}/{name}"):
+        if name in stages and current_folders(spark, f"{out}/{name}"):
             log.info("Stage %s is finished already.", name)
         elif name in stages:
             run(f"{out}/{name}")
-    if not is_finished(spark, f"{out}/normalized"):
-        return spark.createDataFrame([], _NORMALIZED)
-    return spark.read.schema(_NORMALIZED).parquet(f"{out}/normalized")
+    return spark.read.schema(_NORMALIZED).parquet(*current_folders(spark, f"{out}/normalized"))

@@ -15,7 +15,7 @@ from skyquilt.operators import curves, metrics
 from skyquilt.operators.metadata import labelled_patches
 from skyquilt.operators.ordering import row_numbers
 from skyquilt.schemas import TEST, TRAIN, VALIDATION
-from skyquilt.sources.csv_files import save_csv
+from skyquilt.sources.sinks import overwrite_csv
 from skyquilt.sources.tables import Data, load, load_vocabulary
 from skyquilt.workspace import output_folder, pin
 
@@ -112,4 +112,4 @@ def experiment_results_table(spark: SparkSession, data: Data, out_dir: str | Non
     results = pin(figures.join(precisions, "experiment_name", "left").drop("n_positives", "n_thresholds"))
     best_first = F.coalesce(-F.col("accuracy_valid"), F.lit(1.0))
     ranked = row_numbers(results, "rank_no", order=[best_first, "experiment_name"], start=1).drop("group_size")
-    return save_csv(ranked, f"{output_folder(spark, out_dir, 'experiment_results_table')}/results")
+    return overwrite_csv(ranked, f"{output_folder(spark, out_dir, 'experiment_results_table')}/results")

@@ -167,7 +167,7 @@ def evaluation_record_merge(spark: SparkSession, data: Data, out_dir: str | None
     if not store.is_started():
         versions = experiments.read_fields(experiments.record_versions(load(spark, data, "experiment_files")), {})
         readable = latest(versions, "name").where(F.col("problem").isNull())
-        store.start(readable.withColumnRenamed("name", "experiment_name"))
+        store.overwrite(readable.withColumnRenamed("name", "experiment_name"))
 
     validation = load(spark, data, "predictions").where(is_usable() & (F.col("set_name") == VALIDATION))
     fresh = record_fields(validation, ["experiment_name"])

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import count_at_most, literal, quotient
+from skyquilt.functions.expressions import literal, quotient
 from skyquilt.functions.pixels import is_sound, value_sum
 from skyquilt.operators.band_files import complete_cubes
 from skyquilt.operators.band_stats import cube_moments
 from skyquilt.operators.encodings import image_files, npy_arrays, pack_bands, unpack_bands
 from skyquilt.operators.expectations import require_same_rows
 from skyquilt.operators.images import split_planes
-from skyquilt.operators.ordering import row_numbers
+from skyquilt.operators.ordering import count_cuts, row_numbers
 from skyquilt.schemas import BANDS
-from skyquilt.sources.loose_files import read_files, write_files
-from skyquilt.sources.sinks import save_parquet
+from skyquilt.sources.loose_files import read_small_files, write_files
+from skyquilt.sources.sinks import overwrite_parquet
 from skyquilt.sources.storage import make_folder, matching_paths
 from skyquilt.sources.tables import Data, load
+from skyquilt.sources.writes import current_folders
 from skyquilt.workspace import output_folder, pin, pin_as_table
 
 
@@ -36,7 +37,7 @@ def npy_export_reload(spark: SparkSession, data: Data, out_dir: str | None = Non
     cubes = load(spark, data, "patch_cubes")
     make_folder(spark, f"{out}/npy_image_files")
     write_files(image_files(cubes, "npy", "npy_image_files", F.col("image_prefix")), out)
-    reloaded = pin(npy_arrays(read_files(spark, f"{out}/npy_image_files", "*.npy")))
+    reloaded = pin(npy_arrays(read_small_files(spark, f"{out}/npy_image_files", "*.npy")))
     shape = F.array("height", "width", F.lit(len(BANDS))).alias("shape")
     require_same_rows(cubes.where(is_sound()).select("image_prefix", shape, "pixels"), reloaded, "no value changed")
     return reloaded
@@ -45,11 +46,11 @@ def npy_export_reload(spark: SparkSession, data: Data, out_dir: str | None = Non
 def compressed_band_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Pack each complete patch into one Parquet row of three compressed bands, and read them back unchanged.
 
-    Replaces the table ``compressed_bands``, and returns what it decodes to, one row per band.
+    Overwrites the table ``compressed_bands``, and returns what it decodes to, one row per band.
     """
     out = output_folder(spark, out_dir, "compressed_band_table")
     cubes = pin(complete_cubes(load(spark, data, "band_files")))
-    decoded = unpack_bands(save_parquet(pack_bands(cubes), f"{out}/compressed_bands"))
+    decoded = unpack_bands(overwrite_parquet(pack_bands(cubes), f"{out}/compressed_bands"))
     require_same_rows(split_planes(cubes).withColumnRenamed("image_prefix", "image_name"), decoded, "no value changed")
     return decoded
 
@@ -64,10 +65,10 @@ def cube_shard_store(spark: SparkSession, data: Data, out_dir: str | None = None
     cubes = load(spark, data, "patch_cubes").where(is_sound())
     numbered = row_numbers(pin(cubes.select("image_prefix")), "place", order=["image_prefix"])
     starts = numbered.where(F.col("place") % (quotient(F.col("group_size"), n_shards) + 1) == 0)
-    first_keys = literal(sorted(row.image_prefix for row in starts.collect()), "array<string>")
+    first_keys = sorted(row.image_prefix for row in starts.collect())
 
-    sharded = cubes.withColumn("shard_no", count_at_most(first_keys, F.col("image_prefix"), n_shards) - 1).select(
-        F.concat(F.lit("imgs_"), F.get(first_keys, "shard_no")).alias("shard_name"),
+    sharded = count_cuts(cubes, "shard_no", F.col("image_prefix"), first_keys[1:], "string").select(
+        F.concat(F.lit("imgs_"), F.get(literal(first_keys, "array<string>"), "shard_no")).alias("shard_name"),
         "shard_no",
         "image_prefix",
         "height",
@@ -75,7 +76,7 @@ def cube_shard_store(spark: SparkSession, data: Data, out_dir: str | None = None
         F.lit(list(BANDS)).alias("bands"),
         "pixels",
     )
-    stored = save_parquet(sharded, f"{out}/shards", "shard_name")
+    stored = overwrite_parquet(sharded, f"{out}/shards", "shard_name")
     return (
         cube_moments(stored, keep=("shard_no", "shard_name", "image_prefix"))
         .groupBy("shard_no", "shard_name")
@@ -92,7 +93,7 @@ def flat_image_chunks(
 ) -> DataFrame:
     """Publish the complete patches, in key order, as named datasets of flat vectors for later jobs.
 
-    Publishing replaces ``chunks`` as a whole, which withdraws the datasets of earlier runs. Later jobs use
+    Publishing overwrites ``chunks`` as a whole, which withdraws the datasets of earlier runs. Later jobs use
     ``published_chunks`` and ``read_chunk``. Returns each published vector's place, length and sum.
     """
     out = output_folder(spark, out_dir, "flat_image_chunks")
@@ -104,7 +105,7 @@ def flat_image_chunks(
         quotient(place, block_size).alias("block_no"),
         F.col("pixels").alias("vector"),
     )
-    return save_parquet(chunks, f"{out}/chunks", "dataset_name").select(
+    return overwrite_parquet(chunks, f"{out}/chunks", "dataset_name").select(
         "image_prefix",
         "dataset_name",
         "block_no",
@@ -115,9 +116,11 @@ def flat_image_chunks(
 
 def published_chunks(spark: SparkSession, out_dir: str) -> list[str]:
     """The names of the datasets that ``flat_image_chunks`` last published in ``out_dir``."""
-    names = [path.rpartition("=")[2] for path in matching_paths(spark, f"{out_dir}/chunks/dataset_name=*")]
+    folders = current_folders(spark, f"{out_dir}/chunks")
+    names = [path.rpartition("=")[2] for folder in folders for path in matching_paths(spark, f"{folder}/*=*")]
     return sorted(names, key=lambda name: (len(name), name))
 
 
 def read_chunk(spark: SparkSession, out_dir: str, dataset_name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/chunks/dataset_name={dataset_name}")
+    (folder,) = current_folders(spark, f"{out_dir}/chunks")
+    return spark.read.parquet(f"{folder}/dataset_name={dataset_name}")

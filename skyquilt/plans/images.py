@@ -6,13 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyquilt.functions.pixels import bounds_to_8bit, ceiling_to_8bit, is_sound, stretch_to_unit_range, window_to_8bit
 from skyquilt.imaging.geometry import flip_and_rotate
 from skyquilt.operators import images
 from skyquilt.operators.augmentation import Augmentation, augment_epochs, augment_variants
 from skyquilt.operators.band_stats import BandProfile, cube_moments
 from skyquilt.operators.encodings import image_files
-from skyquilt.operators.joins import small_side
+from skyquilt.operators.joins import join_wide
 from skyquilt.operators.key_lists import keys_on
 from skyquilt.operators.manifests import assignments
 from skyquilt.schemas import TRAIN_LIST
@@ -27,10 +26,6 @@ PREVIEWS = {"preview": (0.7, 255), "cloud_preview": (0.75, 256)}
 NETWORK_RATIO = Fraction(224, 120)
 
 
-def _sound_cubes(spark: SparkSession, data: Data) -> DataFrame:
-    return load(spark, data, "patch_cubes").where(is_sound())
-
-
 def normalize_cubes(
     spark: SparkSession, data: Data, *, processor: images.ImageProcessor = images.standardise
 ) -> DataFrame:
@@ -47,7 +42,7 @@ def normalize_cubes(
 
 def minmax_network_input(spark: SparkSession, data: Data) -> DataFrame:
     """Stretch each cube over its own range and scale it to [-1, 1], as pretrained networks expect."""
-    return _sound_cubes(spark, data).select("image_prefix", stretch_to_unit_range(F.col("pixels")).alias("scaled"))
+    return images.stretch_to_unit_range(load(spark, data, "patch_cubes"))
 
 
 def resize_bicubic(spark: SparkSession, data: Data, *, ratio: Fraction | str = NETWORK_RATIO) -> DataFrame:
@@ -74,21 +69,17 @@ def plane_rescale(spark: SparkSession, data: Data) -> DataFrame:
 
 def lookup_8bit(spark: SparkSession, data: Data) -> DataFrame:
     """Map each cube to 8 bits between its own least and greatest value. A constant cube maps to null."""
-    bounds = {"lower_bound": F.array_min("pixels"), "upper_bound": F.array_max("pixels")}
-    mapped = bounds_to_8bit(F.col("pixels"), *map(F.col, bounds))
-    return _sound_cubes(spark, data).withColumns(bounds).select("image_prefix", *bounds, mapped.alias("mapped"))
+    return images.own_bounds_to_8bit(load(spark, data, "patch_cubes"))
 
 
 def display_window_8bit(spark: SparkSession, data: Data, *, low: int = 100, high: int = 4000) -> DataFrame:
     """Convert all cubes to 8 bits through one display window, so that equal values look alike everywhere."""
-    return _sound_cubes(spark, data).select("image_prefix", window_to_8bit(F.col("pixels"), low, high).alias("mapped"))
+    return images.window_to_8bit(load(spark, data, "patch_cubes"), low, high)
 
 
 def optical_max_8bit(spark: SparkSession, data: Data, *, maxima: Sequence[int] = (2000, 4095)) -> DataFrame:
     """Convert all cubes to 8 bits by a fixed optical maximum, once for each choice of it."""
-    cubes = _sound_cubes(spark, data).withColumn("optical_max", F.explode(F.lit(list(maxima))))
-    mapped = ceiling_to_8bit(F.col("pixels"), F.col("optical_max"))
-    return cubes.select("image_prefix", "optical_max", mapped.alias("mapped"))
+    return images.ceilings_to_8bit(load(spark, data, "patch_cubes"), maxima)
 
 
 def flip_variants(spark: SparkSession, data: Data) -> DataFrame:
@@ -108,8 +99,8 @@ def epoch_augmentation(
 
     Pass another ``augmentation`` to change the images in a different way on the same draws.
     """
-    training = small_side(keys_on(load(spark, data, "key_lists"), TRAIN_LIST))
-    cubes = load(spark, data, "patch_cubes").drop("scene").join(training, "image_prefix", "left_semi")
+    training = keys_on(load(spark, data, "key_lists"), TRAIN_LIST)
+    cubes = join_wide(load(spark, data, "patch_cubes").drop("scene"), training, "image_prefix", "left_semi")
     changed = augment_epochs(cubes, epochs, seed, augmentation=augmentation)
     return changed.select("epoch", "image_prefix", "flip_mode", "angle", "pixels")
 
@@ -124,7 +115,7 @@ def augmented_image_export(
     """
     out = output_folder(spark, out_dir, "augmented_image_export")
     wanted = assignments(load(spark, data, "split_rows"), dataset).drop("class_label")
-    cubes = load(spark, data, "patch_cubes").drop("scene").join(small_side(wanted), "image_prefix")
+    cubes = join_wide(load(spark, data, "patch_cubes").drop("scene"), wanted, "image_prefix")
     variants, name_parts = augment_variants(cubes, seed), ("image_prefix", "suffix")
     written = write_files(image_files(variants, "png", "augmented", F.concat(*name_parts), keep=name_parts), out)
     report(wanted.join(written, "image_prefix", "left_anti"), f"{out}/missing_cubes")

@@ -15,8 +15,7 @@ from skyquilt.operators.metadata import (
     patch_table,
 )
 from skyquilt.operators.versions import latest
-from skyquilt.sources.csv_files import save_csv
-from skyquilt.sources.sinks import report, save_parquet, save_with_rejects
+from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet, report, save_with_rejects
 from skyquilt.sources.tables import Data, load, load_vocabulary
 from skyquilt.workspace import output_folder, shuffle_tasks
 
@@ -32,7 +31,7 @@ def patch_metadata_table(spark: SparkSession, data: Data, out_dir: str | None =
     key_lists = load(spark, data, "key_lists")
     parsed = current_metadata(load(spark, data, "metadata_files"), all_fields=True)
     patches = save_with_rejects(parsed.withColumn("problem", metadata_problem()), f"{out}/parsed_metadata")
-    table = save_csv(patch_table(patches, key_lists, load_vocabulary(spark, data)), f"{out}/metadata")
+    table = overwrite_csv(patch_table(patches, key_lists, load_vocabulary(spark, data)), f"{out}/metadata")
     report(flag_shortfalls(key_lists, table), f"{out}/flag_differences")
     return table.drop(*patches.drop("image_prefix", "labels").columns)
 
@@ -41,7 +40,7 @@ def metadata_hash_table(spark: SparkSession, data: Data, out_dir: str | None = N
     """Collect all metadata files, wherever they lie, with a hash of their labels that ignores their order.
 
     The patch key comes from the file's name. Labels stay as written, and are null if they are invalid.
-    Replaces the Parquet table ``metadata``, which keeps all JSON fields.
+    Overwrites the Parquet table ``metadata``, which keeps all JSON fields.
     """
     path = F.col("file_path")
     files = load(spark, data, "metadata_files").where(path.endswith(METADATA_ENDING) & ~is_resource_fork(path))
@@ -50,7 +49,7 @@ def metadata_hash_table(spark: SparkSession, data: Data, out_dir: str | None = N
         .withColumn("image_prefix", name_between(file_name(path), "", METADATA_ENDING))
         .withColumn("label_hash", label_set_hash(F.col("labels")))
     )
-    stored = save_parquet(table, f"{output_folder(spark, out_dir, 'metadata_hash_table')}/metadata")
+    stored = overwrite_parquet(table, f"{output_folder(spark, out_dir, 'metadata_hash_table')}/metadata")
     return stored.select("file_path", "image_prefix", "labels", "label_hash", "acquired")
 
 
@@ -69,7 +68,7 @@ def metadata_csv_reload(
         F.array("binarized_labels").alias("binarized_labels"),
         F.array("has_cloud_and_shadow").alias("has_cloud_and_shadow_target"),
     )
-    return save_csv(table.repartition(n_files or shuffle_tasks(spark), "image_prefix"), f"{out}/metadata")
+    return overwrite_csv(table.repartition(n_files or shuffle_tasks(spark), "image_prefix"), f"{out}/metadata")
 
 
 def class_flag_counts(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,21 +1,26 @@
-"""Scoring with the saved models, and the timings of the scoring service."""
+"""Scoring with the saved models, and the timings of the scoring service.
+
+A model name is one in the table of saved models, or the path of a .npz checkpoint that a training job wrote.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyquilt.functions.expressions import finite, rows_of
 from skyquilt.functions.scores import THRESHOLD, clipped_score, predicted_class
+from skyquilt.operators.augmentation import augment_epochs
 from skyquilt.operators.curves import average_precisions
-from skyquilt.operators.joins import lookup_join, small_side
+from skyquilt.operators.joins import join_wide, lookup_join
 from skyquilt.operators.key_lists import with_flags
-from skyquilt.operators.manifests import usable_lines
+from skyquilt.operators.manifests import assignments, usable_lines
 from skyquilt.operators.metrics import summary
-from skyquilt.operators.scoring import answer_requests, score_cubes
-from skyquilt.schemas import CLOUD_LIST
-from skyquilt.sources.csv_files import save_csv
+from skyquilt.operators.scoring import answer_requests, feature_maps, score_cubes
+from skyquilt.schemas import CLOUD_LIST, TABLES
 from skyquilt.sources.models import load_model
+from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet
 from skyquilt.sources.tables import Data, load, load_vocabulary
 from skyquilt.workspace import output_folder, pin
 
@@ -59,6 +64,12 @@ def land_cover_decode(
     )
 
 
+def _score_rows(name_column: str, model_names: Sequence[str]) -> Column:
+    """Unfolds the ``probabilities`` of several cloud models into one row each, with its name and ``y_prob``."""
+    scores = F.col("probabilities")
+    return rows_of(*[{name_column: name, "y_prob": scores[place]} for place, name in enumerate(model_names)])
+
+
 def saved_model_evaluation(
     spark: SparkSession,
     data: Data,
@@ -73,18 +84,49 @@ def saved_model_evaluation(
     Writes ``evaluation`` as CSV.
     """
     lines = usable_lines(load(spark, data, "split_rows"), dataset).select("image_prefix", "set_name")
-    named = small_side(lines.select("image_prefix").distinct())
-    cubes = load(spark, data, "patch_cubes").join(named, "image_prefix", "left_semi")
+    named = lines.select("image_prefix").distinct()
+    cubes = join_wide(load(spark, data, "patch_cubes"), named, "image_prefix", "left_semi")
     scored = score_cubes(cubes, *[load_model(spark, data, name) for name in model_names])
     truths = with_flags(scored, load(spark, data, "key_lists"), {"y_actual": CLOUD_LIST})
-    by_model = [{"model_name": name, "y_prob": F.col("probabilities")[place]} for place, name in enumerate(model_names)]
-    unclipped = lookup_join(lines, truths, ["image_prefix"]).select("set_name", "y_actual", rows_of(*by_model))
+    by_model = _score_rows("model_name", model_names)
+    unclipped = lookup_join(lines, truths, ["image_prefix"]).select("set_name", "y_actual", by_model)
     predictions = pin(unclipped.withColumn("y_prob", clipped_score()))
 
     by = ["model_name", "set_name"]
     table = summary(predictions, by).join(average_precisions(predictions, by), by)
     folder = f"{output_folder(spark, out_dir, 'saved_model_evaluation')}/evaluation"
-    return save_csv(table.select(*by, "n_rows", "accuracy", "log_loss", "average_precision_score"), folder)
+    return overwrite_csv(table.select(*by, "n_rows", "accuracy", "log_loss", "average_precision_score"), folder)
+
+
+def dataset_predictions(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    *,
+    model_names: Sequence[str] = ("cloud_linear", "cloud_convnet"),
+    dataset: str = "large",
+    repeats: int = 2,
+    probability: float = 0.5,
+    seed: int = 0,
+) -> DataFrame:
+    """Score a dataset with the saved cloud models under random augmentation, as input for the evaluation jobs.
+
+    Each patch is scored ``repeats`` times, flipped and turned anew with the given ``probability``; all models see
+    the same images. Overwrites the Parquet table ``predictions``.
+    """
+    members = assignments(load(spark, data, "split_rows"), dataset).drop("class_label")
+    truths = with_flags(members, load(spark, data, "key_lists"), {"y_actual": CLOUD_LIST})
+    cubes = join_wide(load(spark, data, "patch_cubes").drop("scene"), truths, "image_prefix")
+    models = [load_model(spark, data, name) for name in model_names]
+    scored = score_cubes(augment_epochs(cubes, repeats, seed, probability), *models, keep=truths.columns)
+    predictions = scored.select("*", _score_rows("experiment_name", model_names))
+    table = f"{output_folder(spark, out_dir, 'dataset_predictions')}/predictions"
+    return overwrite_parquet(predictions.select(*StructType.fromDDL(TABLES["predictions"]).names), table)
+
+
+def convnet_activations(spark: SparkSession, data: Data, *, model_name: str = "cloud_convnet") -> DataFrame:
+    """Show what each filter of the saved convolutional model sees in every patch, as mid-grey 8-bit pictures."""
+    return feature_maps(load(spark, data, "patch_cubes"), load_model(spark, data, model_name))
 
 
 def request_scoring(spark: SparkSession, data: Data, *, model_name: str = "cloud_linear") -> DataFrame:
@@ -104,7 +146,7 @@ def _request_shares(spark: SparkSession, data: Data) -> DataFrame:
 
 def request_profile(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Show what share of each scoring request went to inference and to preprocessing. Writes ``profile`` as CSV."""
-    return save_csv(_request_shares(spark, data), f"{output_folder(spark, out_dir, 'request_profile')}/profile")
+    return overwrite_csv(_request_shares(spark, data), f"{output_folder(spark, out_dir, 'request_profile')}/profile")
 
 
 def request_timing_summary(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,7 +7,8 @@ WITH epochs AS (
     ) WHERE v IS NOT NULL
 ), judged AS (
     SELECT *, CASE stop_rule
-                  WHEN 'best' THEN coalesce(v > max(v) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+                  WHEN 'best'
+                  THEN coalesce(v > max(v) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
                   ELSE v > lag(v) OVER run
               END AS improves
     FROM epochs WINDOW run AS (PARTITION BY name, stop_rule ORDER BY epoch)

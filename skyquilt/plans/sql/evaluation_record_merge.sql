@@ -4,7 +4,8 @@ WITH fresh AS (
            2 * sum(y_pred * y_actual) / greatest(sum(y_pred + y_actual), 1) AS f1,
            printf('{"data": [[%d, %d], [%d, %d]], "shape": [2, 2], "dtype": "int64"}',
                   count(*) FILTER (y_actual = 0 AND y_pred = 0), count(*) FILTER (y_actual = 0 AND y_pred = 1),
-                  count(*) FILTER (y_actual = 1 AND y_pred = 0), count(*) FILTER (y_actual = 1 AND y_pred = 1)) AS matrix
+                  count(*) FILTER (y_actual = 1 AND y_pred = 0),
+                  count(*) FILTER (y_actual = 1 AND y_pred = 1)) AS matrix
     FROM used WHERE set_name = 'VALIDATION' GROUP BY experiment_name
 ), stored AS (
     SELECT name AS experiment_name, document FROM record_versions WHERE is_latest AND document IS NOT NULL

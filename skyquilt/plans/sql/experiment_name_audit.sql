@@ -6,7 +6,8 @@ SELECT name AS experiment_name, parts.rate::DOUBLE AS name_rate, parts.optimizer
            AS optimizer_matches
 FROM (
     SELECT *, regexp_extract(
-        name, '_lr_(\d*\.?\d+(?:[eE][+-]?\d+)?)_optimizer_([A-Za-z]+)_(\d{4}_\d\d?_\d\d?)$', ['rate', 'optimizer', 'day']
+        name, '_lr_(\d*\.?\d+(?:[eE][+-]?\d+)?)_optimizer_([A-Za-z]+)_(\d{4}_\d\d?_\d\d?)$',
+        ['rate', 'optimizer', 'day']
     ) AS parts
     FROM record_versions WHERE is_latest
 )

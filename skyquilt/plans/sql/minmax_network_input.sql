@@ -1,6 +1,7 @@
 -- uses: sound_cubes, cube_values
 SELECT image_prefix,
-       list((whole + (2 * rest > span OR (2 * rest = span AND whole % 2 = 1))::INT) / 127.5e0 - 1 ORDER BY place) AS scaled
+       list((whole + (2 * rest > span OR (2 * rest = span AND whole % 2 = 1))::INT) / 127.5e0 - 1 ORDER BY place)
+           AS scaled
 FROM (
     SELECT *, (v - low) * 255 // span AS whole, (v - low) * 255 % span AS rest
     FROM cube_values

@@ -5,7 +5,8 @@ SELECT image_prefix, n_files, n_bytes, last_modified,
        ) AS missing_bands,
        has_metadata
 FROM (
-    SELECT split_part(file_path, '/', 1) AS image_prefix, count(*) AS n_files, coalesce(sum(size), 0)::BIGINT AS n_bytes,
+    SELECT split_part(file_path, '/', 1) AS image_prefix, count(*) AS n_files,
+           coalesce(sum(size), 0)::BIGINT AS n_bytes,
            max(modified_at) AS last_modified, list(image) AS images, bool_or(is_metadata) AS has_metadata
     FROM (
         SELECT file_path, modified_at, octet_length(payload) AS size, file_path AS image, false AS is_metadata

@@ -1,5 +1,6 @@
 WITH searches AS (
-    SELECT file_path[10:-6] AS search_name, CASE WHEN json_valid(body) THEN json_extract(body, '$.trials[*]') END AS trials
+    SELECT file_path[10:-6] AS search_name,
+           CASE WHEN json_valid(body) THEN json_extract(body, '$.trials[*]') END AS trials
     FROM experiment_files WHERE starts_with(file_path, 'searches/') AND ends_with(file_path, '.json')
     QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC) = 1
 ), flat AS (

@@ -19,14 +19,13 @@ from skyquilt.operators.band_stats import (
     standardised_moments,
     value_counts,
 )
-from skyquilt.operators.joins import lookup_join, small_side
+from skyquilt.operators.joins import join_wide, lookup_join
 from skyquilt.operators.key_lists import keys_on, with_cloud_flag_on_cubes, with_flags
 from skyquilt.operators.manifests import keyed_lines, memberships
 from skyquilt.operators.ordering import row_numbers
 from skyquilt.operators.sampling import picks
 from skyquilt.schemas import BANDS, CLEAR, CLOUD_LIST, CLOUDY, TRAIN, TRAIN_LIST
-from skyquilt.sources.csv_files import save_csv
-from skyquilt.sources.sinks import compute_once
+from skyquilt.sources.sinks import compute_once, overwrite_csv
 from skyquilt.sources.tables import Data, load
 from skyquilt.workspace import output_folder, pin
 
@@ -54,7 +53,7 @@ def train_band_stats(spark: SparkSession, data: Data, out_dir: str | None = None
     """
     training = keys_on(load(spark, data, "key_lists"), TRAIN_LIST)
     measured = cube_moments(load(spark, data, "patch_cubes")).join(training, "image_prefix", "left_semi")
-    return save_csv(band_statistics(measured), f"{output_folder(spark, out_dir, 'train_band_stats')}/band_stats")
+    return overwrite_csv(band_statistics(measured), f"{output_folder(spark, out_dir, 'train_band_stats')}/band_stats")
 
 
 def image_band_stats(spark: SparkSession, data: Data) -> DataFrame:
@@ -128,11 +127,16 @@ def pixel_totals(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def pixel_quartiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Give the exact box-plot figures of each band's values, for cloudy and for clear patches."""
+def pixel_value_counts(spark: SparkSession, data: Data) -> DataFrame:
+    """Count how often each value occurs in each band, for cloudy and for clear patches: their full histograms."""
     cubes = with_cloud_flag_on_cubes(load(spark, data, "patch_cubes"), load(spark, data, "key_lists"), "cloudy")
     cloud_class = F.when(F.col("cloudy") == 1, "has_cloud").otherwise("no_cloud")
-    return quartiles(value_counts(cubes, "cloudy").withColumn("cloud_class", cloud_class), "cloud_class", "band")
+    return value_counts(cubes, "cloudy").select(cloud_class.alias("cloud_class"), "band", "value", "n_pixels")
+
+
+def pixel_quartiles(spark: SparkSession, data: Data) -> DataFrame:
+    """Give the exact box-plot figures of each band's values, for cloudy and for clear patches."""
+    return quartiles(pixel_value_counts(spark, data), "cloud_class", "band")
 
 
 def sampled_band_stats(
@@ -149,7 +153,7 @@ def sampled_band_stats(
     def sound_picks(candidates: DataFrame) -> DataFrame:
         population = candidates.select("image_prefix").join(training, "image_prefix", "left_semi")
         drawn = picks(population, "image_prefix", n_picks + n_picks // 4 + 10, seed)
-        measured = cube_moments(cubes.join(small_side(drawn), "image_prefix"), keep=("pick_no",))
+        measured = cube_moments(join_wide(cubes, drawn, "image_prefix"), keep=("pick_no",))
         return pin(measured.orderBy("pick_no").limit(n_picks))
 
     measured = sound_picks(cubes)

@@ -34,9 +34,3 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
     stored = StructType([StructField(field.name, StringType()) if _is_nested(field) else field for field in fields])
     parsed = {field.name: F.from_json(field.name, field.dataType) for field in fields if _is_nested(field)}
     return csv_reader(spark, stored).option("mode", "FAILFAST").load(paths).withColumns(parsed)
-
-
-def save_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write one CSV file with a header per partition of ``rows``, and return the written table."""
-    csv_writer(rows).mode("overwrite").save(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)

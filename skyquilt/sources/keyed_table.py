@@ -1,32 +1,27 @@
 """Upserts into plain Parquet that cost as much as the change, not as much as the table.
 
-A table is a folder of numbered Parquet writes: a ``full`` one, and the ``changes`` since. A write counts
-once Spark has marked it finished, and nothing is rewritten in place, so a stopped job loses no row.
-Writes older than the newest ``full`` one are no longer read; expiring them is left to the table's owner.
+Changed rows are added as a write of their own, and reading keeps the newest row of each key. Nothing is
+rewritten in place, so a stopped job loses no row.
 """
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyquilt.operators.joins import small_side
+from skyquilt.operators.joins import join_wide
 from skyquilt.operators.versions import latest
-from skyquilt.sources.storage import matching_paths
-
-
-class _Write(NamedTuple):
-    version: int
-    is_full: bool
-    folder: str
+from skyquilt.sources.writes import Write, current_writes, last_number, new_folder
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``: the one with the greatest ``newest_by`` or, without that, the last one written."""
+    """One row per ``key``: the one with the greatest ``newest_by`` or, without that, the last one written.
+
+    When ``compact_after`` writes have gathered, they are merged into one.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,60 +31,46 @@ class KeyedTable:
     compact_after: int = 32
 
     def is_started(self) -> bool:
-        return bool(self._writes())
+        return last_number(self.spark, self.folder) >= 0
 
-    def start(self, rows: DataFrame) -> None:
-        """Give an empty table its first content."""
-        self._write(rows, 0, "full")
+    def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
+        self._write(rows, new_folder(self.spark, self.folder, number=version))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Add or replace rows, at most one per key. A ``version`` that the table already has is skipped."""
-        writes = self._writes()
-        newest = writes[-1].version if writes else -1
-        if version is not None and version <= newest:
+        writes = current_writes(self.spark, self.folder)
+        if writes and version is not None and version <= writes[-1].number:
             return
         if len(writes) >= self.compact_after:
-            self._write(self.read(), newest, "full")
-        self._write(changes, newest + 1 if version is None else version, "changes")
+            self.overwrite(self.read(), writes[-1].number)
+        self._write(changes, new_folder(self.spark, self.folder, overwrite=False, number=version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before version ``before`` was written."""
-        writes = self._writes(before)
+        writes = current_writes(self.spark, self.folder, before)
         if len(writes) <= 1:
             return self._scan(writes).drop("_version")
         # Only rows whose key changed are shuffled; the bulk of the table streams past.
         base, changes = self._scan(writes[:1]), self._scan(writes[1:])
-        changed_keys = small_side(changes.select(self.key).distinct())
+        changed_keys = changes.select(self.key).distinct()
         if self.newest_by is not None:
-            changes = changes.unionByName(base.join(changed_keys, self.key, "left_semi"))
-        untouched = base.join(changed_keys, self.key, "left_anti").drop("_version")
+            changes = changes.unionByName(join_wide(base, changed_keys, self.key, "left_semi"))
+        untouched = join_wide(base, changed_keys, self.key, "left_anti").drop("_version")
         return untouched.unionByName(self._newest(changes))
 
     def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the given keys only."""
-        rows = self._scan(self._writes(before)).join(small_side(keys.select(self.key)), self.key, "left_semi")
-        return self._newest(rows)
+        """Like ``read``, for the given distinct keys only."""
+        rows = self._scan(current_writes(self.spark, self.folder, before))
+        return self._newest(join_wide(rows, keys.select(self.key), self.key, "left_semi"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = F.struct(self.newest_by, "_version") if self.newest_by else F.col("_version")
         return latest(rows, self.key, by=order).drop("_version")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[Write]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(write.folder).withColumn("_version", F.lit(write.version)) for write in writes]
+        parts = [reader.parquet(write.folder).withColumn("_version", F.lit(write.number)) for write in writes]
         return reduce(DataFrame.unionByName, parts or [reader.parquet().withColumn("_version", F.lit(0))])
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        columns = self._scan([]).drop("_version").columns
-        rows.select(*columns).write.parquet(f"{self.folder}/{version:09d}-{kind}-{uuid.uuid4().hex[:8]}")
-
-    def _writes(self, before: int | None = None) -> list[_Write]:
-        """The finished writes that make up the table, oldest first."""
-        writes = []
-        for marker in matching_paths(self.spark, f"{self.folder}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            if before is None or int(version) < before:
-                writes.append(_Write(int(version), kind == "full", folder))
-        writes.sort()
-        return writes[max((place for place, write in enumerate(writes) if write.is_full), default=0) :]
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.select(*StructType.fromDDL(self.schema).names).write.parquet(folder)

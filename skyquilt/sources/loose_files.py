@@ -13,6 +13,7 @@ from skyquilt.sources.storage import Folder, make_folder, qualified
 from skyquilt.workspace import pin
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLITS_PER_TASK = 64
 
 
 def read_files(
@@ -32,6 +33,12 @@ def read_files(
     )
 
 
+def read_small_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``read_files`` for files of a patch's size, of which Spark would give a task only a few dozen."""
+    files = read_files(spark, folder, pattern)
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
 def _entry_name(spark: SparkSession, folder: str) -> Column:
     """NAME, for a row read from ``NAME.csv``, ``NAME/...`` or ``column=NAME/...`` in ``folder``."""
     depth = len(re.split("/+", qualified(spark, folder)))

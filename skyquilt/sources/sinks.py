@@ -1,60 +1,61 @@
-"""Writers for result tables and for the reports that go with them."""
+"""Writers for result tables and for the reports that go with them. Each returns what it wrote, as read back."""
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyquilt.sources.csv_files import csv_writer, read_csv, save_csv
-from skyquilt.sources.storage import is_finished
+from skyquilt.sources.csv_files import csv_writer, read_csv
+from skyquilt.sources.storage import exists
+from skyquilt.sources.writes import current_folders, new_folder
 
 log = logging.getLogger(__name__)
 
 
-def save_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table in ``folder``, all partitions of it, and return the written table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+def overwrite_parquet(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
+    folder = new_folder(rows.sparkSession, table)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def save_with_rejects(rows: DataFrame, folder: str) -> DataFrame:
-    """Write, in one pass, the rows with a ``problem`` apart from the others, and return the others.
+def overwrite_csv(rows: DataFrame, table: str) -> DataFrame:
+    """Write one CSV file with a header per partition of ``rows``."""
+    folder = new_folder(rows.sparkSession, table)
+    csv_writer(rows).save(folder)
+    return read_csv(rows.sparkSession, folder, rows.schema)
 
-    They go to the subfolders ``status=rejected`` and ``status=accepted``.
+
+def save_with_rejects(rows: DataFrame, table: str, *, overwrite: bool = True) -> DataFrame:
+    """Write, in one pass, the rows with a ``problem`` apart from the others, and return the table's others.
+
+    They go, as Parquet, to the subfolders ``status=rejected`` and ``status=accepted``.
     """
-    observation = Observation()
+    spark = rows.sparkSession
+    folder = new_folder(spark, table, overwrite=overwrite)
     status = F.when(F.col("problem").isNull(), "accepted").otherwise("rejected")
-    observed = rows.observe(observation, F.count("problem").alias("rejected"))
-    save_parquet(observed.withColumn("status", status), folder, "status")
-    _announce(observation.get.get("rejected"), f"{folder}/status=rejected")
-    return read_accepted(rows.sparkSession, folder, rows.drop("problem").schema)
+    rows.withColumn("status", status).write.parquet(folder, partitionBy="status")
+    if exists(spark, rejects := f"{folder}/status=rejected"):
+        count = spark.read.schema(rows.schema).parquet(rejects).count()
+        log.warning("%d rejected row(s) are kept in %s", count, rejects)
+    return read_accepted(spark, table, rows.drop("problem").schema)
 
 
-def read_accepted(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_accepted(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """The rows without a problem that ``save_with_rejects`` wrote."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
-    return spark.read.schema(fields.add("status", "string")).parquet(folder).where("status = 'accepted'").drop("status")
-
-
-def report(findings: DataFrame, folder: str) -> int:
-    """Write findings that do not stop a job as CSV, and log and return their number."""
-    observation = Observation()
-    csv_writer(findings.observe(observation, F.count("*").alias("rows"))).mode("overwrite").save(folder)
-    count = observation.get.get("rows", 0)
-    _announce(count, folder)
-    return count
+    folders = [f"{folder}/status=accepted" for folder in current_folders(spark, table)]
+    return spark.read.schema(schema).parquet(*[folder for folder in folders if exists(spark, folder)])
 
 
-def _announce(count: int | None, folder: str) -> None:
-    if count:
-        log.warning("%d finding(s) are listed in %s", count, folder)
+def report(findings: DataFrame, table: str) -> None:
+    """Write findings that do not stop a job as CSV, and log their number."""
+    if count := overwrite_csv(findings, table).count():
+        log.warning("%d finding(s) are listed in %s", count, table)
 
 
-def compute_once(spark: SparkSession, folder: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The CSV table in ``folder``, which is computed and written first unless an earlier run finished it."""
-    if is_finished(spark, folder):
-        return read_csv(spark, folder, schema)
-    return save_csv(compute(), folder)
+def compute_once(spark: SparkSession, table: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A CSV table that is computed and written first, unless an earlier run finished it."""
+    if folders := current_folders(spark, table):
+        return read_csv(spark, folders, schema)
+    return overwrite_csv(compute(), table)

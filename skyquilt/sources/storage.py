@@ -31,11 +31,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
@@ -45,6 +40,7 @@ class Folder:
     """A folder whose files appear whole or not at all. It can be handed to tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._known_parent = None
         scheme, _, rest = qualified(spark, path).partition(":")
         if scheme == "file":
             self._fs, self._root = arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -65,10 +61,12 @@ class Folder:
             # Object stores show an upload only once it is complete.
             self._put(path, content)
             return
-        # Spark's readers skip names with this ending, should a lost task leave its draft behind.
-        draft = f"{self._root}/_drafts/{uuid.uuid4().hex}._COPYING_"
-        for parent in map(posixpath.dirname, (draft, path)):
+        # Readers skip hidden names, should a lost task leave its draft behind.
+        parent = posixpath.dirname(path)
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+        if parent != self._known_parent:
             self._fs.create_dir(parent)
+            self._known_parent = parent
         self._put(draft, content)
         self._fs.move(draft, path)
 

@@ -1,0 +1,19 @@
+"""Made-up cubes, for trying a cluster's throughput before real data is there."""
+
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from skyquilt.operators.arrow_maps import expand_rows
+from skyquilt.schemas import BANDS, TABLES
+
+
+def random_cubes(spark: SparkSession, count: int, side: int = 120, limit: int = 4000, seed: int = 0) -> DataFrame:
+    """A cube table whose values are uniform in ``0..limit-1``. A cube depends only on its number and the seed."""
+
+    def make(number: int) -> Iterator[tuple]:
+        pixels = np.random.default_rng([seed, number]).integers(limit, size=side * side * len(BANDS), dtype=np.int32)
+        yield f"random_0_{number}", "random", side, side, pixels
+
+    return expand_rows(spark.range(count), make, TABLES["patch_cubes"])

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.functions.labels import Vocabulary
+from skyquilt.operators.encodings import npy_cubes
 from skyquilt.schemas import TABLES
-from skyquilt.sources.loose_files import read_files, read_key_lists, read_manifests
+from skyquilt.sources.keyed_table import KeyedTable
+from skyquilt.sources.loose_files import read_files, read_key_lists, read_manifests, read_small_files
+from skyquilt.sources.sinks import read_accepted
+from skyquilt.sources.storage import matching_paths
+from skyquilt.sources.writes import current_folders
 
 MAX_CLASSES = 10_000
 
@@ -17,8 +22,8 @@ MAX_CLASSES = 10_000
 class Locations:
     """Table NAME lies at ``root/NAME.parquet`` unless ``elsewhere`` names another place for it.
 
-    A place that does not end in ``.parquet`` is a folder of ordinary files: archives, TIFF or JSON files,
-    headerless key lists or CSV manifests, according to the table.
+    A place that does not end in ``.parquet`` is either a table that one of the jobs wrote, or a folder of
+    ordinary files: archives, TIFF, JSON or .npy files, headerless key lists or CSV manifests, as fits the table.
     """
 
     root: str
@@ -38,11 +43,18 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     location = locate(data, table)
     if location.endswith(".parquet"):
         return spark.read.schema(TABLES[table]).parquet(location)
+    if folders := current_folders(spark, location):
+        if matching_paths(spark, f"{folders[0]}/status=*"):
+            return read_accepted(spark, location, TABLES[table])
+        return KeyedTable(spark, location, TABLES[table], "image_prefix").read()
+    if table == "patch_cubes":
+        return npy_cubes(read_small_files(spark, location, "*.npy"))
     if table == "key_lists":
         return read_key_lists(spark, location)
     if table == "split_rows":
         return read_manifests(spark, location)
-    return _as_file_table(read_files(spark, location), table)
+    read = read_files if table == "archive_files" else read_small_files
+    return _as_file_table(read(spark, location), table)
 
 
 def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: int = 8 << 30) -> DataFrame:
@@ -58,7 +70,8 @@ def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: in
 def _as_file_table(files: DataFrame, table: str) -> DataFrame:
     is_json = F.col("file_path").endswith(".json")
     if table == "band_files":
-        return files.where(~is_json).select("file_path", F.lit(None).cast("string").alias("scene"), "modified_at", "payload")
+        no_scene = F.lit(None).cast("string").alias("scene")
+        return files.where(~is_json).select("file_path", no_scene, "modified_at", "payload")
     if table in ("metadata_files", "experiment_files"):
         return files.where(is_json).select("file_path", "modified_at", F.col("payload").cast("string").alias("body"))
     if table == "archive_files":

@@ -8,8 +8,8 @@ from skyquilt.operators.scoring import answer_requests
 from skyquilt.operators.versions import latest
 from skyquilt.sources.keyed_table import KeyedTable
 from skyquilt.sources.models import load_model
-from skyquilt.sources.sinks import save_parquet
 from skyquilt.sources.tables import Data, load, load_stream, load_vocabulary
+from skyquilt.sources.writes import last_number, new_folder
 from skyquilt.streaming.runner import append_to_table, first_arrivals, run
 from skyquilt.workspace import output_folder
 
@@ -33,7 +33,7 @@ def stream_metadata_ingest(
     their bodies in ``quarantine``.
     """
     out = output_folder(spark, out_dir, "stream_metadata_ingest")
-    vocabulary = load_vocabulary(spark, data)
+    vocabulary, quarantine = load_vocabulary(spark, data), f"{out}/quarantine"
 
     def ingest(versions: DataFrame, batch_no: int) -> None:
         session, is_valid = versions.sparkSession, F.col("labels").isNotNull()
@@ -41,7 +41,8 @@ def stream_metadata_ingest(
         parsed = parsed.withColumn("content", F.when(~is_valid, F.col("content"))).persist()
         try:
             invalid = parsed.where(~is_valid).select("image_prefix", "modified_at", F.col("content").alias("body"))
-            save_parquet(invalid.distinct(), f"{out}/quarantine/batch_no={batch_no}")
+            if batch_no > last_number(session, quarantine):
+                invalid.distinct().write.parquet(new_folder(session, quarantine, overwrite=False, number=batch_no))
             newest = latest(parsed.where(is_valid).drop("content"), "image_prefix")
             changes = enrich(newest, load(session, data, "key_lists"), vocabulary)
             ingested_patches(session, out).upsert(changes, batch_no)

@@ -157,13 +157,14 @@ def restyle(plane: np.ndarray, mean: Decimal, std: Decimal) -> np.ndarray:
     return np.vectorize(cut.get)(plane).clip(0, 255)
 
 
-def model_output(model: dict, image: np.ndarray) -> float:
-    values = (image - model["band_means"]) / model["band_stds"]
+def layer_values(model: dict, image: np.ndarray) -> list[np.ndarray]:
+    values, outputs = (image - model["band_means"]) / model["band_stds"], []
     for layer in model["layers"]:
         shape = layer["shape"]
         if layer["kind"] == "pool":
             rows, columns = (range(0, side - 1, 2) for side in values.shape[:2])
             values = np.array([[values[y : y + 2, x : x + 2].max(axis=(0, 1)) for x in columns] for y in rows])
+            outputs.append(values)
             continue
         weights = np.reshape(layer["weights"], (-1, shape[-1]))
         if layer["kind"] == "dense":
@@ -173,7 +174,12 @@ def model_output(model: dict, image: np.ndarray) -> float:
             values = [[values[y : y + shape[0], x : x + shape[1]].ravel() @ weights for x in columns] for y in rows]
         values = np.array(values) + layer["bias"]
         values = values if layer is model["layers"][-1] else values.clip(0)
-    return 1 / (1 + math.exp(-values[0]))
+        outputs.append(values)
+    return outputs
+
+
+def model_output(model: dict, image: np.ndarray) -> float:
+    return 1 / (1 + math.exp(-layer_values(model, image)[-1][0]))
 
 
 def log_loss(truths: list[int], scores: list[float]) -> float:

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone far from UTC shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -89,13 +89,23 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def parquet_rows(folder: Path) -> list[dict]:
-    return pq.read_table(folder, partitioning=None).to_pylist()
+def newest(table: Path) -> Path:
+    """The folder of a table's last finished write."""
+    return max(table.glob("*/_SUCCESS")).parent
 
 
-def csv_rows(folder: Path) -> list[dict]:
-    """The CSV files of a folder as text, read by another reader than the library's."""
-    return duckdb.read_csv(f"{folder}/*.csv", header=True, all_varchar=True, sep=",").to_arrow_table().to_pylist()
+def parquet_rows(table: Path, partition: str = "") -> list[dict]:
+    return pq.read_table(newest(table) / partition, partitioning=None).to_pylist()
+
+
+def rejects(table: Path) -> list[dict]:
+    return parquet_rows(table, "status=rejected")
+
+
+def csv_rows(table: Path) -> list[dict]:
+    """A CSV table as text, read by another reader than the library's."""
+    files = duckdb.read_csv(f"{newest(table)}/*.csv", header=True, all_varchar=True, sep=",")
+    return files.to_arrow_table().to_pylist()
 
 
 def file_states(folder: Path) -> dict[str, int]:

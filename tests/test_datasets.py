@@ -34,7 +34,8 @@ def assert_split_fairly(rows: list[dict], cloudy: set[str]) -> None:
 
 
 def assert_manifest_written(folder, rows: list[dict]) -> None:
-    assert_same(csv_rows(folder), [{name: row[name] for name in ("set_name", "image_uri", "class_label")} for row in rows])
+    lines = [{name: row[name] for name in ("set_name", "image_uri", "class_label")} for row in rows]
+    assert_same(csv_rows(folder), lines)
 
 
 @pytest.mark.parametrize("job", RANDOM_JOBS)
@@ -97,7 +98,8 @@ def test_extended_dataset_keeps_assignments_and_adds_equal_classes(spark, data,
     lines, rows = brute_force.first_lines(data, "small"), rows_of(datasets.balanced_dataset_extend(spark, data, out))
     kept = [(row["image_prefix"], row["set_name"], row["class_label"]) for row in rows if row["origin"] == "kept"]
     assert sorted(kept) == sorted(
-        (key, line["set_name"], line["class_label"] or (CLOUDY if key in cloudy else CLEAR)) for key, line in lines.items()
+        (key, line["set_name"], line["class_label"] or (CLOUDY if key in cloudy else CLEAR))
+        for key, line in lines.items()
     )
     added = [row for row in rows if row["origin"] == "added"]
     keys, candidates = {row["image_prefix"] for row in added}, patches - lines.keys()
@@ -147,7 +149,8 @@ def test_loading_reports_unmatched_lines_and_incomplete_datasets(spark, awkward,
     loaded = Counter(row["dataset"] for row in rows_of(datasets.training_set_load(spark, awkward, out)))
     unmatched = Counter(row["dataset"] for row in csv_rows(out / "unmatched_lines"))
     assert loaded + unmatched == {name: len(brute_force.usable_lines(awkward, name)) for name in ("small", "large")}
-    incomplete = {row["dataset"]: sum(int(row[name]) for name in SHARES) for row in csv_rows(out / "incomplete_datasets")}
+    balances = csv_rows(out / "incomplete_datasets")
+    incomplete = {row["dataset"]: sum(int(row[name]) for name in SHARES) for row in balances}
     assert incomplete == loaded
 
 

@@ -6,10 +6,17 @@ import pytest
 
 from skyquilt.plans.evaluation import approx_precision_recall
 from skyquilt.plans.experiments import evaluation_record_merge, experiment_catalog, record_store
-from skyquilt.plans.serving import convnet_batch_scoring, land_cover_decode, saved_model_evaluation
+from skyquilt.plans.images import epoch_augmentation
+from skyquilt.plans.serving import (
+    convnet_activations,
+    convnet_batch_scoring,
+    dataset_predictions,
+    land_cover_decode,
+    saved_model_evaluation,
+)
 from tests import brute_force
 from tests.awkward import CLASSES, finished_record
-from tests.helpers import assert_same, at, csv_rows, file_states, parquet_rows, rows_of, table_rows, write_tables
+from tests.helpers import assert_same, at, csv_rows, file_states, rejects, rows_of, table_rows, write_tables
 
 
 def saved_model(data: str, name: str) -> dict:
@@ -19,7 +26,8 @@ def saved_model(data: str, name: str) -> dict:
 def assert_compact_curves(rows: list[dict], data: str) -> None:
     groups = defaultdict(list)
     for row in table_rows(data, "predictions"):
-        if row["set_name"] == "TEST" and row["y_actual"] in (0, 1) and row["y_prob"] is not None and 0 <= row["y_prob"] <= 1:
+        has_score = row["y_prob"] is not None and 0 <= row["y_prob"] <= 1
+        if row["set_name"] == "TEST" and row["y_actual"] in (0, 1) and has_score:
             groups[row["experiment_name"]].append((row["y_actual"], row["y_prob"]))
     points = {(row["experiment_name"], row["point_no"]): row for row in rows}
     assert len(rows) == len(points) == 100 * len(groups)
@@ -75,6 +83,39 @@ def test_saved_model_evaluation_equals_brute_force(spark, data, out):
     assert len(csv_rows(out / "evaluation")) == len(expected)
 
 
+def test_dataset_predictions_score_the_augmented_images(spark, awkward):
+    lines, cloudy = brute_force.first_lines(awkward, "large"), brute_force.keys_on(awkward, "cloud_and_shadow")
+    keys, rows = lines.keys() & brute_force.sound_cubes(awkward, 16), rows_of(dataset_predictions(spark, awkward))
+    assert sorted(row["image_prefix"] for row in rows) == sorted(list(keys) * 4)
+    # The patches on the training list get the same draws here as in an epoch of training.
+    images = [image for image in rows_of(epoch_augmentation(spark, awkward)) if image["image_prefix"] in keys]
+    expected = [
+        {
+            "experiment_name": name,
+            "set_name": lines[image["image_prefix"]]["set_name"],
+            "image_prefix": image["image_prefix"],
+            "y_actual": int(image["image_prefix"] in cloudy),
+            "y_prob": brute_force.model_output(saved_model(awkward, name), np.reshape(image["pixels"], (16, 16, 3))),
+        }
+        for name in ("cloud_linear", "cloud_convnet")
+        for image in images
+    ]
+    listed = brute_force.keys_on(awkward, "train")
+    assert_same([row for row in rows if row["image_prefix"] in listed], expected)
+
+
+def test_activations_equal_brute_force(spark, awkward):
+    model, cubes = saved_model(awkward, "cloud_convnet"), brute_force.sound_cubes(awkward, 16)
+    outputs = {key: brute_force.layer_values(model, cube) for key, cube in cubes.items()}
+    rows = rows_of(convnet_activations(spark, awkward))
+    assert len({(row["image_prefix"], row["layer_no"], row["filter_no"]) for row in rows}) == len(cubes) * (4 + 5)
+    for row in rows:
+        values = outputs[row["image_prefix"]][row["layer_no"] - 1][..., row["filter_no"]]
+        scores = (values - values.mean()) / values.std() if values.std() > 1e-9 else 0 * values
+        assert (row["height"], row["width"]) == values.shape and row["mean_activation"] == pytest.approx(values.mean())
+        assert np.abs(row["plane"] - (scores.ravel() * 64 + 128).clip(0, 255) + 0.5).max() <= 0.500001
+
+
 def test_unknown_model_is_named_in_the_error(spark, awkward):
     with pytest.raises(LookupError, match="missing_model"):
         convnet_batch_scoring(spark, awkward, model_name="missing_model")
@@ -88,7 +129,7 @@ def test_each_class_may_have_its_own_threshold(spark, awkward):
 
 def test_catalog_tells_why_it_set_a_record_aside(spark, awkward, out):
     experiment_catalog(spark, awkward, out)
-    problems = {row["file_path"]: row["problem"] for row in parquet_rows(out / "catalog/status=rejected")}
+    problems = {row["file_path"]: row["problem"] for row in rejects(out / "catalog")}
     assert problems["models/cut_off_metadata.json"] == problems["models/array_metadata.json"] == "not a JSON object"
     assert problems["models/null_key_metadata.json"] == "lacks y_pred_train"
 
@@ -96,7 +137,8 @@ def test_catalog_tells_why_it_set_a_record_aside(spark, awkward, out):
 def test_record_of_a_diverged_run_stays_readable(spark, tmp_path):
     body = json.dumps(finished_record("run", loss=float("nan"), history={"loss": [1.0, float("inf")]}))
     data = write_tables(tmp_path, experiment_files=[("models/run_metadata.json", at(0), body)])
-    assert [(row["experiment_name"], row["loss"]) for row in rows_of(experiment_catalog(spark, data))] == [("run", None)]
+    (record,) = rows_of(experiment_catalog(spark, data))
+    assert (record["experiment_name"], record["loss"]) == ("run", None)
 
 
 def test_merge_keeps_other_fields_and_a_second_one_writes_nothing(spark, tmp_path, out):

@@ -19,7 +19,8 @@ from tests.helpers import assert_same, csv_rows, cube_row, reordered, rows_of, t
 
 def test_rotation_equals_brute_force(spark, awkward):
     cubes, rows = brute_force.sound_cubes(awkward), rows_of(images.rotate_images(spark, awkward))
-    assert sorted((row["image_prefix"], row["angle"]) for row in rows) == [(k, a) for k in sorted(cubes) for a in (37, 200)]
+    turns = sorted((row["image_prefix"], row["angle"]) for row in rows)
+    assert turns == [(key, angle) for key in sorted(cubes) for angle in (37, 200)]
     for row in rows:
         expected = brute_force.rotate(cubes[row["image_prefix"]], row["angle"])
         np.testing.assert_allclose(row["rotated"], expected.ravel(), atol=1e-8)

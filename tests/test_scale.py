@@ -3,16 +3,24 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyquilt.imaging.codecs import decode_tiff
 from skyquilt.jobs import all_jobs, duckdb_statements
-from skyquilt.operators.joins import lookup_join
+from skyquilt.operators.joins import join_wide, lookup_join
 from skyquilt.operators.ordering import row_numbers, running_totals
+from skyquilt.plans.cubes import cube_assembly
 from tests.helpers import assert_same, rows_of, run_sql
 
 # Jobs that return rows even for empty tables, and how many.
-ROWS_WITHOUT_INPUT = {"pixel_totals": 1, "request_timing_summary": 5, "class_flag_counts": 6, "hyperparameter_search": 50}
+ROWS_WITHOUT_INPUT = {
+    "pixel_totals": 1,
+    "request_timing_summary": 5,
+    "class_flag_counts": 6,
+    "hyperparameter_search": 50,
+}
 
 
 def plan_of(result: DataFrame, capsys) -> str:
@@ -37,21 +45,24 @@ def fixed_partitions(spark):
 def skewed(spark) -> DataFrame:
     """Rows of which one group holds over half, with values crowded near zero, and a null group."""
     group = F.when(F.col("id") % 5 < 3, "hot").when(F.col("id") % 5 == 3, (F.col("id") % 997).cast("string"))
-    return spark.range(0, 60_000, numPartitions=16).select("id", group.alias("group"), F.pow(0.9999, "id").alias("value"))
+    value = F.pow(0.9999, "id")
+    return spark.range(0, 60_000, numPartitions=16).select("id", group.alias("group"), value.alias("value"))
 
 
 @pytest.mark.parametrize("by", [["group"], []])
 def test_running_totals_equal_a_plain_window_and_split_the_hot_group(spark, fixed_partitions, by):
     rows, group, amount = skewed(spark), Window.partitionBy(*by), F.col("id") % 7
     summed = running_totals(rows, {"sum": amount}, by=by, order=["value"])
-    expected = rows.withColumns({"sum": F.sum(amount).over(group.orderBy("value")), "sum_overall": F.sum(amount).over(group)})
+    windows = {"sum": group.orderBy("value"), "sum_overall": group}
+    expected = rows.withColumns({name: F.sum(amount).over(window) for name, window in windows.items()})
     assert summed.toArrow().sort_by("id").to_pydict() == expected.toArrow().sort_by("id").to_pydict()
     assert largest_task_share(summed) < 0.3
 
 
 def test_row_numbers_follow_code_points(spark):
     keys = ["", "A", "a", "é", "～", "\U0001f600", 'quo"te', "nul\x00"]
-    numbered = row_numbers(spark.createDataFrame([(key,) for key in keys], "key string"), "place", order=["key"], start=1)
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    numbered = row_numbers(rows, "place", order=["key"], start=1)
     assert sorted((row.place, row.key) for row in numbered.collect()) == list(enumerate(sorted(keys), start=1))
 
 
@@ -60,10 +71,29 @@ def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark, without_b
     rows = skewed(spark)
     lookup = rows.groupBy("group").count().where(F.col("group") != "3")
     joined = lookup_join(rows, lookup, ["group"], how)
-    assert joined.toArrow().sort_by("id").to_pydict() == rows.join(lookup, "group", how).toArrow().sort_by("id").to_pydict()
+    plain = rows.join(lookup, "group", how)
+    assert joined.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
     assert largest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_wide_join_stays_exact_behind_its_key_filter(spark, without_broadcasts, capsys, how):
+    wide = spark.range(30_000).select(F.nullif("id", F.lit(7)).cast("string").alias("key"), "id")
+    narrow = spark.range(0, 40_000, 20).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), F.lit(1))
+    joined, plain = join_wide(wide, narrow, "key", how), wide.join(narrow, "key", how)
+    assert re.search(r"(?s)SortMergeJoin.*BroadcastHashJoin LeftSemi", plan_of(joined, capsys))
+    assert joined.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
+
+
+def test_job_gives_the_same_when_tasks_fail_and_are_retried(spark, supplied):
+    def flaky_decode(payload: bytes | None):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure of a first attempt")
+        return decode_tiff(payload)
+
+    assert_same(cube_assembly(spark, supplied, decode=flaky_decode), rows_of(cube_assembly(spark, supplied)))
+
+
 @pytest.mark.parametrize("name", ["batch_moments", "pixel_quartiles", "score_histograms", "training_set_load"])
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward, without_broadcasts, name):
     assert_same(all_jobs()[name](spark, awkward), run_sql(awkward, duckdb_statements()[name]))

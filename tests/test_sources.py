@@ -5,18 +5,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyquilt.__main__ import main
+from skyquilt.operators.band_stats import band_statistics, cube_moments
+from skyquilt.plans.cubes import cube_assembly, cube_store_merge
 from skyquilt.plans.datasets import training_set_load
 from skyquilt.plans.deliveries import archive_extract
+from skyquilt.plans.exports import npy_export_reload
 from skyquilt.plans.patches import metadata_csv_reload, metadata_hash_table, patch_metadata_table
-from skyquilt.plans.statistics import pixel_totals
-from skyquilt.sources.csv_files import save_csv
+from skyquilt.plans.statistics import image_band_stats, pixel_totals
 from skyquilt.sources.keyed_table import KeyedTable
 from skyquilt.sources.loose_files import write_files
+from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet
+from skyquilt.sources.synthetic import random_cubes
 from skyquilt.sources.tables import Locations
+from skyquilt.sources.writes import current_folders
 from skyquilt.streaming.totals import stream_band_totals
 from skyquilt.workspace import output_folder, pin
 from tests.awkward import CLASSES, band_members, metadata_path
-from tests.helpers import assert_same, csv_rows, file_states, parquet_rows, rows_of, tar, write_tables
+from tests.helpers import assert_same, csv_rows, file_states, newest, parquet_rows, rejects, rows_of, tar, write_tables
 
 
 @pytest.fixture
@@ -51,15 +56,45 @@ def test_jobs_read_folders_of_ordinary_files(spark, loose):
     assert tuple(archive_extract(spark, loose).first())[:4] == ("one.tar", 1, "a.txt", 4)
 
 
+def test_written_cubes_are_input_for_other_jobs(spark, awkward, out):
+    def statistics(place) -> list[dict]:
+        return rows_of(image_band_stats(spark, Locations(awkward, {"patch_cubes": place})))
+
+    npy_export_reload(spark, awkward, out)
+    assert_same(statistics(out / "npy_image_files"), rows_of(image_band_stats(spark, awkward)))
+    for job, table in ((cube_assembly, "cubes"), (cube_store_merge, "cube_store")):
+        job(spark, awkward, out).write.parquet(str(out / f"{table}.parquet"))
+        assert_same(statistics(out / table), statistics(out / f"{table}.parquet"))
+
+
+def test_failed_overwrite_keeps_the_last_table_and_no_write_removes_a_file(spark, out):
+    overwrite_parquet(spark.range(3), str(out))
+    (out / "notes.txt").write_text("not the library's")
+    before = file_states(out)
+    with pytest.raises(Exception, match="made-up failure"):
+        overwrite_parquet(spark.range(5).where(F.raise_error("made-up failure").isNull()), str(out))
+    assert spark.read.parquet(*current_folders(spark, str(out))).count() == 3
+    overwrite_parquet(spark.range(5), str(out))
+    assert spark.read.parquet(*current_folders(spark, str(out))).count() == 5
+    assert before.items() <= file_states(out).items()
+
+
+def test_random_cubes_are_sound_and_uniform(spark):
+    bands = band_statistics(cube_moments(random_cubes(spark, 20))).collect()
+    assert [(band.n_patches, band.min_value, band.max_value) for band in bands] == [(20, 0, 3999)] * 3
+    assert [band.mean for band in bands] == pytest.approx([1999.5] * 3, abs=11)
+
+
 def test_patch_table_is_written_with_all_fields_and_its_reports(spark, awkward, out):
     patch_metadata_table(spark, awkward, out)
     written = {row["image_prefix"]: row for row in csv_rows(out / "metadata")}
     assert json.loads(written["S_0_1"]["bounds"]) == {"west": 1, "north": 2.5, "east": 3, "south": 4}
     assert json.loads(written["S_0_1"]["other_fields"]) == {"orbit": [1]}
     assert written["odd_fields"]["remarks"] == 'a\r\nb,"c"'
-    quarantined = {row["image_prefix"] for row in parquet_rows(out / "parsed_metadata/status=rejected")}
+    quarantined = {row["image_prefix"] for row in rejects(out / "parsed_metadata")}
     assert {"spoilt", "null_body", "number_label"} <= quarantined and not quarantined & written.keys()
-    differences = {row["list_name"]: (row["list_length"], row["flag_total"]) for row in csv_rows(out / "flag_differences")}
+    reported = csv_rows(out / "flag_differences")
+    differences = {row["list_name"]: (row["list_length"], row["flag_total"]) for row in reported}
     assert differences == {"cloud_and_shadow": ("21", "12"), "seasonal_snow": ("6", "5")}
 
 
@@ -72,7 +107,7 @@ def test_hash_table_is_replaced_and_keeps_all_fields(spark, supplied, awkward, o
 
 def test_reloaded_table_comes_from_several_files_with_headers(spark, supplied, out):
     metadata_csv_reload(spark, supplied, out, n_files=3)
-    headers = [path.read_text().partition("\n")[0] for path in (out / "metadata").glob("*.csv")]
+    headers = [path.read_text().partition("\n")[0] for path in newest(out / "metadata").glob("*.csv")]
     assert headers == ["image_prefix,labels,binarized_labels,has_cloud_and_shadow_target"] * 3
 
 
@@ -81,7 +116,7 @@ def test_csv_round_trip_is_exact(spark, out):
     numbers = [0.1 + 0.2, None, float("inf"), float("-inf"), float("nan"), 5e-324]
     rows = [(text, place, numbers[place % 6], [text]) for place, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "text string, place int, number double, texts array<string>")
-    assert_same(save_csv(table, str(out)), rows_of(table))
+    assert_same(overwrite_csv(table, str(out)), rows_of(table))
 
 
 def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
@@ -98,7 +133,7 @@ def test_keyed_table_stays_right_across_compactions(spark, out):
         expected |= {key: max(age, expected.get(key, 0)) for key, age in rows}
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
         assert dict(map(tuple, table.read(before=version).collect())) == before
-    assert len(list(out.glob("*-full-*"))) == 2 and len(list(out.glob("*-changes-*"))) == 7
+    assert len(list(out.glob("*-full-*"))) == 2 and len(list(out.glob("*-added-*"))) == 7
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -112,7 +147,7 @@ def test_command_line_runs_a_job_with_settings(spark, awkward, tmp_path, out, mo
     monkeypatch.setattr("skyquilt.__main__.get_session", lambda master, settings: spark)
     places = ["--data", awkward, "--out", str(out), "--result", str(tmp_path / "rows")]
     main(["balanced_dataset_build", *places, "--set", "per_class=2", "--set", "image_folder=store://mine"])
-    assert len(parquet_rows(tmp_path / "rows")) == 4
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 4
     assert all(row["image_uri"].startswith("store://mine/") for row in csv_rows(out / "manifest"))
     with pytest.raises(SystemExit):
         main(["split_audit", "--set", "no_such_setting=1"])

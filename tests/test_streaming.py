@@ -44,7 +44,8 @@ def test_band_totals_equal_brute_force(spark, data):
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_with_late_and_repeated_rows_lose_and_repeat_nothing(spark, awkward, tmp_path, out, name):
     table, folder = STREAMS[name], tmp_path / "tables"
-    data = write_tables(folder, **{other: tuples(awkward, other) for other in ("key_lists", "land_classes", "saved_models")})
+    static = {other: tuples(awkward, other) for other in ("key_lists", "land_classes", "saved_models")}
+    data = write_tables(folder, **static)
     rows = tuples(awkward, table)
     random.Random(0).shuffle(rows)
     for batch_no, delivery in enumerate((rows[::3], rows[1::3] + rows[::6], rows[2::3] + rows[:9])):
@@ -79,4 +80,5 @@ def test_progress_is_reported_and_checkpoints_are_counted(spark, supplied, out):
     rows = rows_of(stream_upload_progress(spark, supplied, out, files_per_checkpoint=5))
     assert all(row["checkpoints_passed"] == len(range(5, row["total_files"], 5)) for row in rows)
     progress = json.loads((out / "progress.json").read_text())
-    assert (progress["files"], progress["bytes"]) == tuple(sum(row[name] for row in rows) for name in ("n_files", "n_bytes"))
+    assert progress["files"] == sum(row["n_files"] for row in rows)
+    assert progress["bytes"] == sum(row["n_bytes"] for row in rows)

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from skyquilt.learning.logistic import fit_logistic
 from skyquilt.learning.network import Layer, gradient, layer_outputs
-from skyquilt.learning.records import load_checkpoint_model
 from skyquilt.learning.shards import FAN_IN, Features, Shards
 from skyquilt.plans import training
 from skyquilt.plans.evaluation import classification_metrics
 from skyquilt.plans.experiments import experiment_catalog, experiment_name_audit, trial_table
 from skyquilt.plans.patches import patch_metadata_table
-from skyquilt.sources.storage import Folder
+from skyquilt.plans.serving import convnet_batch_scoring
 from skyquilt.sources.tables import Locations
 from tests import brute_force
 from tests.helpers import assert_same, csv_rows, cube_row, rows_of, table_rows, write_tables
@@ -23,7 +22,8 @@ def examples(data: str, side: int | None = 16) -> list[tuple]:
     """Key, set, truth and cube of each cloud example, in key order."""
     cubes, cloudy = brute_force.sound_cubes(data, side), brute_force.keys_on(data, "cloud_and_shadow")
     lines = brute_force.first_lines(data, "large")
-    return [(key, lines[key]["set_name"], int(key in cloudy), cubes[key]) for key in sorted(lines.keys() & cubes.keys())]
+    keys = sorted(lines.keys() & cubes.keys())
+    return [(key, lines[key]["set_name"], int(key in cloudy), cubes[key]) for key in keys]
 
 
 def in_key_order(result) -> list[dict]:
@@ -58,7 +58,8 @@ def test_gradient_equals_finite_differences():
 
     slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
     assert np.abs(slopes[:20]).max() > 0.01
-    np.testing.assert_allclose(gradient(layers, parameters, inputs, targets, np.random.default_rng(1)), slopes, atol=1e-6)
+    computed = gradient(layers, parameters, inputs, targets, np.random.default_rng(1))
+    np.testing.assert_allclose(computed, slopes, atol=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -73,7 +74,8 @@ def test_gradient_equals_finite_differences():
 def test_classifier_learns_and_keeps_its_best_epoch(spark, data_root, out, scale, job, patience, max_epochs, side):
     data = str(data_root / scale)
     rows = in_key_order(job(spark, data, out))
-    assert [(row["image_prefix"], row["set_name"], row["y_actual"]) for row in rows] == [e[:3] for e in examples(data, side)]
+    known = [example[:3] for example in examples(data, side)]
+    assert [(row["image_prefix"], row["set_name"], row["y_actual"]) for row in rows] == known
     assert all(0 <= row["y_prob"] <= 1 and row["y_pred"] == (row["y_prob"] >= 0.5) for row in rows)
     for set_name in ("TRAIN", "VALIDATION", "TEST"):
         assert sum(row["set_name"] == set_name for row in rows) < 100 or accuracy(rows, set_name) >= 0.7
@@ -105,16 +107,16 @@ def test_restart_keeps_the_saved_epochs_unless_told_to_start_afresh(spark, suppl
 
 def test_training_output_is_input_for_the_other_jobs(spark, supplied, out):
     rows = in_key_order(training.convnet_train(spark, supplied, out, max_epochs=2))
-    written = Locations(str(out), {"experiment_files": str(out)})
+    written = Locations(supplied, {"experiment_files": out, "predictions": out / "predictions"})
     (record,) = rows_of(experiment_catalog(spark, written))
     measured = {row["set_name"]: row for row in rows_of(classification_metrics(spark, written))}
     for figure in ("accuracy", "f1_score"):
         assert record[f"{figure}_valid"] == pytest.approx(measured["VALIDATION"][figure])
     assert record["train_loss"] == pytest.approx(measured["TRAIN"]["log_loss"], rel=1e-5)
 
-    model = load_checkpoint_model(Folder(spark, str(out)), "cloud_convnet")
-    scores = model.predict(np.array([example[3] for example in examples(supplied)]))
-    np.testing.assert_allclose(scores[:, 0], [row["y_prob"] for row in rows], atol=1e-5)
+    scored = rows_of(convnet_batch_scoring(spark, supplied, model_name=f"{out}/models/cloud_convnet.npz"))
+    scores = {row["image_prefix"]: row["y_prob"] for row in scored}
+    assert all(scores[row["image_prefix"]] == pytest.approx(row["y_prob"], abs=1e-5) for row in rows)
 
 
 def test_search_reports_and_records_every_trial(spark, data_root, out):
@@ -176,7 +178,7 @@ def numbered_shards(spark, n_shards: int) -> Shards:
         pixels.alias("pixels"),
     )
     features = Features((1, 1, 3))
-    return Shards(features.of(cubes, keep=cubes.columns[:3]), features, n_shards=n_shards)
+    return Shards(features.of(cubes, keep=cubes.columns[:3]), features, n_shards)
 
 
 def test_sums_over_many_shards_go_through_a_tree(spark):
