@@ -74,8 +74,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     pieces = rows.groupBy(*on).agg(F.ceil(F.count("*") / piece_size).cast("int").alias("_pieces"))
     hot = F.broadcast(pin(pieces.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS)))
     n_pieces = F.coalesce("_pieces", F.lit(1))
-    # The input partition, unlike a hash of the row, also separates exact copies, and a retry keeps it.
-    salted = rows.withColumn("_source", F.spark_partition_id()).join(hot, on, "left")
-    salted = salted.withColumn("_salt", F.pmod("_source", n_pieces)).drop("_source", "_pieces")
+    # The input partition separates even exact copies. Unlike a random salt, this one is the same in a retry.
+    spread = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    salt = F.pmod("_spread", n_pieces).cast("int")
+    salted = spread.join(hot, on, "left").withColumn("_salt", salt).drop("_spread", "_pieces")
     repeated = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
     return salted.join(repeated.drop("_pieces"), [*on, "_salt"], how).drop("_salt")

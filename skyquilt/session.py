@@ -13,8 +13,6 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster or the caller has chosen another value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A 120x120 cube takes 170 KB, so Spark's 4,096 rows would make scan batches of 700 MB.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Lets a task write accepted and rejected rows, or a few shards, without sorting pixels first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The streams remember every file that they have seen, which outgrows the heap.

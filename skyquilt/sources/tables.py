@@ -17,6 +17,9 @@ from skyquilt.sources.writes import current_folders
 
 MAX_CLASSES = 10_000
 
+_IMAGE_TABLES = ("archive_files", "band_files", "patch_cubes")
+SCAN_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -40,6 +43,13 @@ def locate(data: Data, table: str) -> str:
 
 
 def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """A table with its declared schema.
+
+    Spark's default of 4,096 rows per scan batch takes gigabytes per task for 120x120 cubes, and no reader option
+    changes it. So loading images lowers it for the session, unless the session has a value of its own.
+    """
+    if table in _IMAGE_TABLES and spark.conf.get(SCAN_BATCH_SETTING, None) is None:
+        spark.conf.set(SCAN_BATCH_SETTING, 256)
     location = locate(data, table)
     if location.endswith(".parquet"):
         return spark.read.schema(TABLES[table]).parquet(location)

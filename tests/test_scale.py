@@ -12,6 +12,7 @@ from skyquilt.jobs import all_jobs, duckdb_statements
 from skyquilt.operators.joins import join_wide, lookup_join
 from skyquilt.operators.ordering import row_numbers, running_totals
 from skyquilt.plans.cubes import cube_assembly
+from skyquilt.sources.tables import SCAN_BATCH_SETTING, load
 from tests.helpers import assert_same, rows_of, run_sql
 
 # Jobs that return rows even for empty tables, and how many.
@@ -110,6 +111,15 @@ def test_per_cube_jobs_do_not_shuffle(spark, supplied, capsys, name):
     assert "Exchange" not in plan_of(all_jobs()[name](spark, supplied), capsys)
 
 
+def test_loading_images_bounds_scan_batches_unless_the_session_has_its_own_size(spark, supplied):
+    for own, expected in ((None, "256"), ("1000", "1000")):
+        session = spark.newSession()
+        if own:
+            session.conf.set(SCAN_BATCH_SETTING, own)
+        load(session, supplied, "patch_cubes")
+        assert session.conf.get(SCAN_BATCH_SETTING) == expected
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, supplied, capsys):
     plan = plan_of(all_jobs()["operating_points"](spark, supplied), capsys)
     assert "EqualTo(set_name,TEST)" in plan and "image_prefix" not in plan
