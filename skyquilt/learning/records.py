@@ -69,6 +69,11 @@ class RunStore:
             run.best_epoch, run.best_state = run.last_epoch, saved["state"]
             run.started_at = float(saved["started_at"])
 
+    def checkpoint(self, run: Run) -> None:
+        if time.monotonic() - run.saved_at >= self.schedule.seconds_between_saves:
+            self.save(run)
+            run.saved_at = time.monotonic()
+
     def save(self, run: Run, **more_fields: object) -> None:
         """Save the run's best model, with all that a restart needs in one file, and then its record."""
         content = io.BytesIO()

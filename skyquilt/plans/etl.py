@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyquilt.operators.band_files import assemble_cubes
 from skyquilt.operators.band_stats import STATISTICS_TABLE, band_statistics, cube_moments
 from skyquilt.operators.images import normalize
+from skyquilt.operators.joins import join_wide
 from skyquilt.operators.key_lists import QUALITY_FLAGS, keys_on, quality_lists
 from skyquilt.operators.metadata import PATCH_TABLE, current_metadata, metadata_problem, patch_table
 from skyquilt.operators.publishing import published_files
@@ -72,7 +73,7 @@ class _Stages:
         bands = sorted(self._csv("band_stats", STATISTICS_TABLE).collect())
         means, stds = (np.array([band[name] for band in bands]) for name in ("mean", "std"))
         columns = ["image_prefix", "labels", *QUALITY_FLAGS]
-        cubes = self._cubes().join(self._patches().select(*columns), "image_prefix")
+        cubes = join_wide(self._cubes(), self._patches().select(*columns), "image_prefix")
         if bands and stds.all():
             overwrite_parquet(normalize(cubes, means, stds, keep=columns), table)
         else:

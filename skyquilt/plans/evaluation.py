@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyquilt.functions.expressions import rows_of
 from skyquilt.functions.scores import THRESHOLD, has_score, is_usable, predicted_class
 from skyquilt.operators import curves, metrics
+from skyquilt.operators.joins import lookup_join
 from skyquilt.operators.metadata import labelled_patches
 from skyquilt.operators.ordering import row_numbers
 from skyquilt.schemas import TEST, TRAIN, VALIDATION
@@ -72,19 +73,13 @@ def score_histograms(spark: SparkSession, data: Data, *, bins: int = 10) -> Data
 
 def actual_vs_predicted_by_class(spark: SparkSession, data: Data) -> DataFrame:
     """Set actual against predicted cloud counts in the test set, per experiment and land-cover class."""
-    # Summed per patch first, a patch that was scored many times enters the join as one row per experiment.
-    per_patch = (
-        _predictions(spark, data, TEST)
-        .groupBy("experiment_name", "image_prefix")
-        .agg(F.count("*").alias("n_rows"), F.sum("y_actual").alias("actual"), F.sum(predicted_class()).alias("pred"))
-    )
     known = load_vocabulary(spark, data).known(F.col("labels"))
     classes = labelled_patches(load(spark, data, "metadata_files")).select("image_prefix", known.alias("classes"))
     per_class = (
-        per_patch.join(classes, "image_prefix")
+        lookup_join(_predictions(spark, data, TEST), classes, ["image_prefix"])
         .withColumn("class_name", F.explode("classes"))
         .groupBy("experiment_name", "class_name")
-        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "actual", "pred")])
+        .agg(F.count("*").alias("n_rows"), F.sum("y_actual").alias("actual"), F.sum(predicted_class()).alias("pred"))
     )
     series = [{"series": name, "n_rows": F.col("n_rows"), "n_cloud": F.col(name)} for name in ("actual", "pred")]
     return per_class.select("experiment_name", "class_name", rows_of(*series))

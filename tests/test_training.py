@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyquilt.learning.logistic import fit_logistic
 from skyquilt.learning.network import Layer, gradient, layer_outputs
+from skyquilt.learning.search import SearchSpace
 from skyquilt.learning.shards import FAN_IN, Features, Shards
 from skyquilt.plans import training
 from skyquilt.plans.evaluation import classification_metrics
@@ -139,6 +140,20 @@ def test_search_reports_and_records_every_trial(spark, data_root, out):
     assert len(list((out / "models").glob("*.npz"))) == 50
 
 
+def test_trials_that_train_side_by_side_equal_trials_that_train_alone(spark, supplied):
+    settings = {"max_epochs": 9, "batch_size": 32, "monitor": "loss"}
+    space = SearchSpace(1e-4, 1e-2, ("SGD",))
+    for trial in rows_of(training.hyperparameter_search(spark, supplied, n_trials=3, space=space, **settings)):
+        alone = training.sgd_classifier_train(spark, supplied, learning_rate=trial["learning_rate"], **settings)
+        scores = [row["y_prob"] for row in in_key_order(alone) if row["set_name"] == "VALIDATION"]
+        np.testing.assert_allclose(trial["valid_scores"], scores, atol=1e-5)
+
+
+def test_search_can_train_convolutional_networks(spark, awkward):
+    trials = rows_of(training.hyperparameter_search(spark, awkward, kind="convnet", n_trials=4, max_epochs=2))
+    assert [trial["epochs_trained"] for trial in trials] == [2] * 4 and len({trial["loss"] for trial in trials}) == 4
+
+
 def test_logistic_scores_satisfy_the_optimality_conditions(spark, data, out):
     rows, known = in_key_order(training.logistic_cloud_classifier(spark, data, out)), examples(data)
     assert [(row["image_prefix"], row["set_name"], row["y_actual"]) for row in rows] == [e[:3] for e in known]
