@@ -3,6 +3,7 @@
 import io
 import struct
 import zlib
+from tokenize import TokenError
 
 import numpy as np
 
@@ -11,6 +12,9 @@ _WIDTH, _HEIGHT, _BITS, _COMPRESSION, _STRIP_OFFSET, _SAMPLES, _SAMPLE_FORMAT =
 _SHORT, _LONG = 3, 4
 _PLAIN_UINT16 = {_BITS: 16, _COMPRESSION: 1, _SAMPLES: 1, _SAMPLE_FORMAT: 1}
 
+# NumPy reads a .npy header as Python source, so damage shows in many ways.
+_DAMAGED_NPY = (ValueError, TypeError, SyntaxError, TokenError, EOFError, OverflowError, MemoryError)
+
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PNG_TRUECOLOUR, _PNG_FILTER_UP = 2, 2
 
@@ -60,7 +64,7 @@ def decode_npy(payload: bytes) -> np.ndarray | None:
     """The whole-number array in a .npy file; None for a damaged file or other content."""
     try:
         values = np.lib.format.read_array(io.BytesIO(payload), allow_pickle=False)
-    except (ValueError, EOFError):
+    except _DAMAGED_NPY:
         return None
     return values if values.dtype.kind in "iu" else None
 

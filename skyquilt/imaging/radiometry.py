@@ -1,4 +1,4 @@
-"""Per-band sums of image stacks, and the exact shift of a band to another mean and spread."""
+"""Per-band sums of image stacks, and exact changes of their range, mean and spread."""
 
 from fractions import Fraction
 
@@ -23,6 +23,12 @@ def moments(planes: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def unit_range(images: np.ndarray) -> np.ndarray:
+    """Stretch each image to the nearest whole numbers in 0..255, halves to even, then scale those to [-1, 1]."""
+    above = images - images.min(axis=(1, 2, 3), keepdims=True)
+    return np.rint(above * 255 / np.maximum(above.max(axis=(1, 2, 3), keepdims=True), 1)) / 127.5 - 1
+
+
 def restyle_to_8bit(planes: np.ndarray, mean: Fraction, variance: Fraction) -> np.ndarray:
     """Give each (image, position) plane a new mean and variance, clip to 0..255 and cut toward zero.
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyquilt.functions.paths import escape_name, file_name, image_path, name_between, scene_of, unescape_name
+from skyquilt.functions.paths import file_name, image_path, name_between, scene_of, unescape_name
 from skyquilt.imaging.codecs import compress_plane, decode_npy, decompress_plane, encode_npy, encode_png
 from skyquilt.operators.arrow_maps import expand_rows, map_cubes
 from skyquilt.schemas import BANDS
@@ -27,7 +27,7 @@ def image_files(
         yield {"payload": [encode(image) for image in images]}
 
     files = map_cubes(cubes, to_files, "payload binary", keep=keep)
-    return files.withColumn("target_path", image_path(folder, escape_name(name), file_type))
+    return files.withColumn("target_path", image_path(folder, name, file_type))
 
 
 def npy_arrays(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.imaging.geometry import FLIP_AXES, flip, resize, rotate
-from skyquilt.imaging.radiometry import band_planes, restyle_to_8bit
+from skyquilt.imaging.radiometry import band_planes, restyle_to_8bit, unit_range
 from skyquilt.operators.arrow_maps import map_cubes
 from skyquilt.operators.band_stats import BandProfile
 from skyquilt.schemas import BANDS, MAX_VALUE
@@ -42,19 +42,11 @@ def normalize(
     return map_cubes(cubes, process, "normalized array<double>", keep=keep)
 
 
-def _own_range(images: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each image's least and greatest value, and its values as one row of distances from the least."""
-    values = images.reshape(len(images), -1)
-    low = values.min(axis=1)
-    return low, values.max(axis=1), values - low[:, None]
-
-
 def stretch_to_unit_range(cubes: DataFrame) -> DataFrame:
-    """Stretch each cube to the nearest whole numbers in 0..255, then scale those to [-1, 1]."""
+    """Each cube ``scaled`` over its own range to [-1, 1], in 256 steps."""
 
     def stretch(images: np.ndarray) -> Iterator[dict]:
-        low, high, above = _own_range(images)
-        yield {"scaled": np.rint(above * 255 / np.maximum(high - low, 1)[:, None]) / 127.5 - 1}
+        yield {"scaled": unit_range(images)}
 
     return map_cubes(cubes, stretch, "scaled array<double>")
 
@@ -63,9 +55,10 @@ def own_bounds_to_8bit(cubes: DataFrame) -> DataFrame:
     """Spread each cube's values below its greatest over 0..255; the greatest gives 255, a constant cube null."""
 
     def spread(images: np.ndarray) -> Iterator[dict]:
-        low, high, above = _own_range(images)
-        mapped = np.minimum(above * 255 // np.maximum(high - low - 1, 1)[:, None], 255)
-        yield {"lower_bound": low, "upper_bound": high, "mapped": mapped}
+        values = images.reshape(len(images), -1)
+        low, high = values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True)
+        mapped = np.minimum((values - low) * 255 // np.maximum(high - low - 1, 1), 255)
+        yield {"lower_bound": low[:, 0], "upper_bound": high[:, 0], "mapped": mapped}
 
     result = map_cubes(cubes, spread, "lower_bound int, upper_bound int, mapped array<int>")
     return result.withColumn("mapped", F.when(F.col("lower_bound") < F.col("upper_bound"), F.col("mapped")))

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyquilt.operators.band_files import assemble_cubes
+from skyquilt.imaging.codecs import decode_tiff
+from skyquilt.operators.band_files import Decoder, assemble_cubes
 from skyquilt.operators.band_stats import STATISTICS_TABLE, band_statistics, cube_moments
 from skyquilt.operators.images import normalize
 from skyquilt.operators.joins import join_wide
@@ -31,11 +33,14 @@ _NORMALIZED = (
 )
 
 
+@dataclass(frozen=True)
 class _Stages:
     """Each stage writes the table of its name, last of all its outputs, and reads only earlier stages' tables."""
 
-    def __init__(self, spark: SparkSession, data: Data, out: str):
-        self.spark, self.data, self.out = spark, data, out
+    spark: SparkSession
+    data: Data
+    out: str
+    decode: Decoder
 
     def in_order(self) -> dict[str, Callable[[str], None]]:
         return {
@@ -62,7 +67,7 @@ class _Stages:
         overwrite_csv(patch_table(patches, key_lists, load_vocabulary(self.spark, self.data)), table)
 
     def stack_bands(self, table: str) -> None:
-        save_with_rejects(assemble_cubes(self._files()), table)
+        save_with_rejects(assemble_cubes(self._files(), self.decode), table)
 
     def measure_training_set(self, table: str) -> None:
         listed = keys_on(load(self.spark, self.data, "key_lists"), TRAIN_LIST)
@@ -105,7 +110,12 @@ class _Stages:
 
 
 def archive_etl(
-    spark: SparkSession, data: Data, out_dir: str | None = None, *, stages: Collection[str] = DEFAULT_STAGES
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    *,
+    stages: Collection[str] = DEFAULT_STAGES,
+    decode: Decoder = decode_tiff,
 ) -> DataFrame:
     """Turn tar archives into a flagged patch table, cubes, training band statistics and normalised images.
 
@@ -118,7 +128,7 @@ def archive_etl(
     ``normalized`` is null if no such patch is on the training list, or if a band does not vary among those.
     """
     out = output_folder(spark, out_dir, "archive_etl")
-    known = _Stages(spark, data, out).in_order()
+    known = _Stages(spark, data, out, decode).in_order()
     if unknown := set(stages) - set(known):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose among {list(known)}.")
     for name, run in known.items():

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import literal, quotient
+from skyquilt.functions.paths import escape_name
 from skyquilt.functions.pixels import is_sound, value_sum
-from skyquilt.operators.band_files import complete_cubes
+from skyquilt.imaging.codecs import decode_tiff
+from skyquilt.operators.band_files import Decoder, complete_cubes
 from skyquilt.operators.band_stats import cube_moments
 from skyquilt.operators.encodings import image_files, npy_arrays, pack_bands, unpack_bands
 from skyquilt.operators.expectations import require_same_rows
@@ -32,24 +34,29 @@ def png_export(spark: SparkSession, data: Data, out_dir: str | None = None) -> D
 
 
 def npy_export_reload(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Write one .npy file per sound cube to ``npy_image_files``, scan them back and check that none changed."""
+    """Write one .npy file per sound cube to ``npy_image_files``, scan them back and check that none changed.
+
+    A key that the scan would miss as a file name, such as one with a leading dot, is percent-encoded.
+    """
     out = output_folder(spark, out_dir, "npy_export_reload")
     cubes = load(spark, data, "patch_cubes")
     make_folder(spark, f"{out}/npy_image_files")
-    write_files(image_files(cubes, "npy", "npy_image_files", F.col("image_prefix")), out)
+    write_files(image_files(cubes, "npy", "npy_image_files", escape_name(F.col("image_prefix"))), out)
     reloaded = pin(npy_arrays(read_small_files(spark, f"{out}/npy_image_files", "*.npy")))
     shape = F.array("height", "width", F.lit(len(BANDS))).alias("shape")
     require_same_rows(cubes.where(is_sound()).select("image_prefix", shape, "pixels"), reloaded, "no value changed")
     return reloaded
 
 
-def compressed_band_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def compressed_band_table(
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, decode: Decoder = decode_tiff
+) -> DataFrame:
     """Pack each complete patch into one Parquet row of three compressed bands, and read them back unchanged.
 
     Overwrites the table ``compressed_bands``, and returns what it decodes to, one row per band.
     """
     out = output_folder(spark, out_dir, "compressed_band_table")
-    cubes = pin(complete_cubes(load(spark, data, "band_files")))
+    cubes = pin(complete_cubes(load(spark, data, "band_files"), decode))
     decoded = unpack_bands(overwrite_parquet(pack_bands(cubes), f"{out}/compressed_bands"))
     require_same_rows(split_planes(cubes).withColumnRenamed("image_prefix", "image_name"), decoded, "no value changed")
     return decoded

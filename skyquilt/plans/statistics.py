@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import quotient, rows_of
 from skyquilt.functions.pixels import has_side, is_sound
-from skyquilt.operators.band_files import current_file_moments, file_versions, visible_versions
+from skyquilt.imaging.codecs import decode_tiff
+from skyquilt.operators.band_files import Decoder, current_file_moments, file_versions, visible_versions
 from skyquilt.operators.band_stats import (
     STATISTICS,
     BandProfile,
@@ -107,16 +108,16 @@ def band_stats_difference(spark: SparkSession, data: Data) -> DataFrame:
     return compared.select("comparison", "band", "stat", "stat_value", "base_value", difference.alias("pct_difference"))
 
 
-def band_file_stats(spark: SparkSession, data: Data) -> DataFrame:
+def band_file_stats(spark: SparkSession, data: Data, *, decode: Decoder = decode_tiff) -> DataFrame:
     """Compute per-band statistics straight from the latest readable TIFF files, without stacking them."""
-    files = current_file_moments(visible_versions(load(spark, data, "band_files")))
+    files = current_file_moments(visible_versions(load(spark, data, "band_files")), decode)
     return describe(pool(files.where(F.col("n_pixels").isNotNull()))).withColumnRenamed("n_patches", "n_files")
 
 
-def pixel_totals(spark: SparkSession, data: Data) -> DataFrame:
+def pixel_totals(spark: SparkSession, data: Data, *, decode: Decoder = decode_tiff) -> DataFrame:
     """Walk all patch folders, total their visible bands, and count the band files that are absent or unreadable."""
     # A folder's other files merge into its one row without a band, which keeps the folder in the count.
-    files = current_file_moments(file_versions(load(spark, data, "band_files")))
+    files = current_file_moments(file_versions(load(spark, data, "band_files")), decode)
     n_folders, n_present, n_readable = F.count_distinct("image_prefix"), F.count("band"), F.count("total")
     return files.agg(
         n_folders.alias("n_folders"),

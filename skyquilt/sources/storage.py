@@ -77,3 +77,8 @@ class Folder:
     def _resolve(self, name: str) -> str:
         """Names come from the data, so a '..' in one is escaped rather than followed out of the folder."""
         return "/".join([self._root, *("%2E%2E" if part == ".." else part for part in name.split("/"))])
+
+
+def folder_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    parent, name = posixpath.split(path)
+    return Folder(spark, parent or "."), name

@@ -1,5 +1,6 @@
 """Where the input tables lie, and how each is read with its declared schema."""
 
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -54,17 +55,31 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     if location.endswith(".parquet"):
         return spark.read.schema(TABLES[table]).parquet(location)
     if folders := current_folders(spark, location):
-        if matching_paths(spark, f"{folders[0]}/status=*"):
-            return read_accepted(spark, location, TABLES[table])
-        return KeyedTable(spark, location, TABLES[table], "image_prefix").read()
-    if table == "patch_cubes":
-        return npy_cubes(read_small_files(spark, location, "*.npy"))
-    if table == "key_lists":
-        return read_key_lists(spark, location)
+        return _load_written(spark, location, folders[-1], table)
+    return _load_files(spark, location, table)
+
+
+def _load_written(spark: SparkSession, location: str, last_write: str, table: str) -> DataFrame:
     if table == "split_rows":
-        return read_manifests(spark, location)
-    read = read_files if table == "archive_files" else read_small_files
-    return _as_file_table(read(spark, location), table)
+        # A written manifest is one dataset, which goes by the name of its folder.
+        return read_manifests(spark, last_write).withColumn("dataset", F.lit(posixpath.basename(location)))
+    if matching_paths(spark, f"{last_write}/status=*"):
+        return read_accepted(spark, location, TABLES[table])
+    return KeyedTable(spark, location, TABLES[table], "image_prefix").read()
+
+
+def _load_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    match table:
+        case "patch_cubes":
+            return npy_cubes(read_small_files(spark, folder, "*.npy"))
+        case "key_lists":
+            return read_key_lists(spark, folder)
+        case "split_rows":
+            return read_manifests(spark, folder)
+        case "archive_files":
+            return _as_file_table(read_files(spark, folder), table)
+        case _:
+            return _as_file_table(read_small_files(spark, folder), table)
 
 
 def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: int = 8 << 30) -> DataFrame:

@@ -5,15 +5,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyquilt.learning.features import onnx_backbone
 from skyquilt.learning.logistic import fit_logistic
 from skyquilt.learning.network import Layer, gradient, layer_outputs
 from skyquilt.learning.search import SearchSpace
 from skyquilt.learning.shards import FAN_IN, Features, Shards
 from skyquilt.plans import training
+from skyquilt.plans.datasets import balanced_dataset_build
 from skyquilt.plans.evaluation import classification_metrics
 from skyquilt.plans.experiments import experiment_catalog, experiment_name_audit, trial_table
 from skyquilt.plans.patches import patch_metadata_table
 from skyquilt.plans.serving import convnet_batch_scoring
+from skyquilt.sources.storage import Folder
 from skyquilt.sources.tables import Locations
 from tests import brute_force
 from tests.helpers import assert_same, csv_rows, cube_row, rows_of, table_rows, write_tables
@@ -120,6 +123,39 @@ def test_training_output_is_input_for_the_other_jobs(spark, supplied, out):
     assert all(scores[row["image_prefix"]] == pytest.approx(row["y_prob"], abs=1e-5) for row in rows)
 
 
+def test_model_trains_on_a_manifest_that_another_job_wrote(spark, supplied, out):
+    drawn = {row["image_prefix"]: row["set_name"] for row in rows_of(balanced_dataset_build(spark, supplied, out))}
+    data = Locations(supplied, {"split_rows": out / "manifest"})
+    rows = rows_of(training.sgd_classifier_train(spark, data, dataset="manifest", max_epochs=1))
+    expected = {key: drawn[key] for key in drawn.keys() & brute_force.sound_cubes(supplied, 16)}
+    assert {row["image_prefix"]: row["set_name"] for row in rows} == expected
+
+
+def rectifier_onnx(side: int) -> bytes:
+    """An ONNX file, written field by field, whose network only sets negative inputs to zero."""
+
+    def field(number: int, value: int | bytes) -> bytes:
+        return bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+
+    sizes = b"".join(field(1, size) for size in (field(2, b"n"), field(1, side), field(1, side), field(1, 3)))
+    tensor = field(2, field(1, field(1, 1) + field(2, sizes)))
+    node = field(1, b"x") + field(2, b"y") + field(4, b"Relu")
+    graph = field(1, node) + field(2, b"g") + field(11, field(1, b"x") + tensor) + field(12, field(1, b"y") + tensor)
+    return field(1, 8) + field(7, graph) + field(8, field(2, 13))
+
+
+def test_backbone_may_be_an_onnx_file(spark, awkward, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "net.onnx").write_bytes(rectifier_onnx(30))
+    cube = brute_force.sound_cubes(awkward)["S_0_0"] + 1000
+    enlarged = brute_force.resize(cube)
+    expected = ((enlarged - enlarged.min()) / np.ptp(enlarged) * 2 - 1).clip(0).mean(axis=(0, 1))
+    features = onnx_backbone(Folder(spark, str(tmp_path)), "net.onnx")
+    np.testing.assert_allclose(features.extract(np.array([cube] * 20)), [expected] * 20, atol=2e-3)
+    trained = training.transfer_learning_train(spark, awkward, backbone=str(tmp_path / "net.onnx"), max_epochs=1)
+    assert trained.count() == len(examples(awkward, None))
+
+
 def test_search_reports_and_records_every_trial(spark, data_root, out):
     data = str(data_root / "sf0.1")
     rows = sorted(rows_of(training.hyperparameter_search(spark, data, out)), key=lambda row: row["trial_num"])
