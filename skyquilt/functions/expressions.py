@@ -1,7 +1,7 @@
 """Small building blocks for other expressions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,12 @@ def literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(column: str, texts: Collection[str]) -> Column:
+    """Like ``isin`` for many texts, built in one call to the JVM. Written in hex, no text needs quoting."""
+    constants = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in sorted(texts))
+    return F.expr(f"`{column}` IN ({constants})") if texts else F.lit(False)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, even if ``body`` uses it per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,7 +5,6 @@ The small side is checkpointed and measured first. It is broadcast only if it is
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +29,20 @@ def _measure(rows: DataFrame) -> tuple[int, bool]:
     return count, (size or 0) <= limit
 
 
-def _filter_place(key: str, n_words: int) -> tuple[Column, Column]:
-    """The word of a Bloom filter to which a key belongs, and the three bits that it sets in that word."""
+def _key_filter(keys: DataFrame, on: str, count: int) -> tuple[DataFrame, Column]:
+    """A Bloom filter with three bits per key, as a table of words, and the join condition of passing it."""
+    word = F.pmod(F.xxhash64(on), F.lit(min(count // 4 + 1, _MAX_FILTER_WORDS)))
     # A shift uses only the lowest six bits of its distance.
-    distances = [F.shiftright(F.hash(key), start) for start in (0, 6, 12)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances]
-    return F.pmod(F.xxhash64(key), F.lit(n_words)), reduce(lambda first, second: first.bitwiseOR(second), bits)
+    distances = [F.shiftright(F.hash(on), start) for start in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
+def screen(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Without a shuffle, all ``rows`` whose key is among ``keys``, and a few others for a later join to drop."""
+    return rows.join(*_key_filter(keys, on, keys.count()), "left_semi")
 
 
 def join_wide(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -51,9 +58,7 @@ def join_wide(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -
     if count > _MAX_KEYS_PER_WORD * _MAX_FILTER_WORDS:
         return wide.join(narrow, on, how)
 
-    word, bits = _filter_place(on, min(count // 4 + 1, _MAX_FILTER_WORDS))
-    words = narrow.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    key_filter, passes = F.broadcast(pin(words)), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    key_filter, passes = _key_filter(narrow, on, count)
     joined = wide.join(key_filter, passes, "left_semi").join(narrow, on, how)
     if how in ("inner", "left_semi"):
         return joined

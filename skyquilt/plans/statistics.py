@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import quotient, rows_of
+from skyquilt.functions.expressions import is_among, quotient, rows_of
 from skyquilt.functions.pixels import has_side, is_sound
 from skyquilt.imaging.codecs import decode_tiff
 from skyquilt.operators.band_files import Decoder, current_file_moments, file_versions, visible_versions
@@ -20,7 +20,7 @@ from skyquilt.operators.band_stats import (
     standardised_moments,
     value_counts,
 )
-from skyquilt.operators.joins import join_wide, lookup_join
+from skyquilt.operators.joins import lookup_join
 from skyquilt.operators.key_lists import keys_on, with_cloud_flag_on_cubes, with_flags
 from skyquilt.operators.manifests import keyed_lines, memberships
 from skyquilt.operators.ordering import row_numbers
@@ -145,17 +145,17 @@ def sampled_band_stats(
 ) -> DataFrame:
     """Estimate the training band statistics from sound cubes of one size, picked at random with replacement.
 
-    Keys are drawn before any pixel is looked at, with some to spare in place of those that prove unsound.
-    Only if too many do is the whole population checked, and drawn from anew.
+    Keys are drawn first and become a filter of the scan, so Parquet can skip the row groups without a pick.
+    Some are drawn to spare, for those that prove unsound; only if too many do is the whole population checked.
     """
     cubes = load(spark, data, "patch_cubes").where(has_side(side))
     training = keys_on(load(spark, data, "key_lists"), TRAIN_LIST)
 
     def sound_picks(candidates: DataFrame) -> DataFrame:
         population = candidates.select("image_prefix").join(training, "image_prefix", "left_semi")
-        drawn = picks(population, "image_prefix", n_picks + n_picks // 4 + 10, seed)
-        measured = cube_moments(join_wide(cubes, drawn, "image_prefix"), keep=("pick_no",))
-        return pin(measured.orderBy("pick_no").limit(n_picks))
+        drawn = pin(picks(population, "image_prefix", n_picks + n_picks // 4 + 10, seed))
+        picked = cubes.where(is_among("image_prefix", {row.image_prefix for row in drawn.collect()}))
+        return pin(cube_moments(picked).join(drawn, "image_prefix").orderBy("pick_no").limit(n_picks))
 
     measured = sound_picks(cubes)
     if measured.count() < n_picks:

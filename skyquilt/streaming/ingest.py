@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyquilt.operators.joins import join_wide
+from skyquilt.operators.joins import screen
 from skyquilt.operators.metadata import enrich, parse_bodies, patch_versions
 from skyquilt.operators.scoring import answer_requests
 from skyquilt.operators.versions import latest
@@ -46,7 +46,7 @@ def stream_metadata_ingest(
                 invalid.distinct().write.parquet(new_folder(session, quarantine, overwrite=False, number=batch_no))
             newest = latest(parsed.where(is_valid).drop("content"), "image_prefix")
             # A batch is small beside the key lists, so only their lines for its patches are shuffled.
-            lines = join_wide(load(session, data, "key_lists"), newest.select("image_prefix"), "image_prefix")
+            lines = screen(load(session, data, "key_lists"), parsed, "image_prefix")
             ingested_patches(session, out).upsert(enrich(newest, lines, vocabulary), batch_no)
         finally:
             parsed.unpersist()

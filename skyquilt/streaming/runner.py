@@ -23,8 +23,8 @@ def append_to_table(rows: DataFrame, out: str, table: str, every: str | None) ->
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first row, however late its copies come.
 
-    Spark's stateful step has no partial form, so copies within a task are dropped before the shuffle. A row
-    that is sent a million times then reaches the task that holds its state only a few times.
+    Spark's stateful step has no partial form, so copies are dropped within each Arrow batch before the shuffle.
+    A row that is sent very often then reaches the task that holds its state only once per batch of thousands.
     """
     key = list(key)
 

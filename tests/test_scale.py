@@ -7,9 +7,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyquilt.functions.expressions import is_among
 from skyquilt.imaging.codecs import decode_tiff
 from skyquilt.jobs import all_jobs, duckdb_statements
-from skyquilt.operators.joins import join_wide, lookup_join
+from skyquilt.operators.joins import join_wide, lookup_join, screen
 from skyquilt.operators.ordering import row_numbers, running_totals
 from skyquilt.plans.cubes import cube_assembly
 from skyquilt.sources.tables import SCAN_BATCH_SETTING, load
@@ -86,6 +87,11 @@ def test_wide_join_stays_exact_behind_its_key_filter(spark, without_broadcasts,
     assert joined.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
 
 
+def test_key_filter_keeps_every_match_and_few_others(spark):
+    kept = {row.id for row in screen(spark.range(100_000), spark.range(0, 100_000, 50), "id").collect()}
+    assert kept >= set(range(0, 100_000, 50)) and len(kept) < 2000 + 0.02 * 100_000
+
+
 def test_job_gives_the_same_when_tasks_fail_and_are_retried(spark, supplied):
     def flaky_decode(payload: bytes | None):
         if TaskContext.get().attemptNumber() == 0:
@@ -123,6 +129,8 @@ def test_loading_images_bounds_scan_batches_unless_the_session_has_its_own_size(
 def test_filters_and_column_choices_reach_the_scan(spark, supplied, capsys):
     plan = plan_of(all_jobs()["operating_points"](spark, supplied), capsys)
     assert "EqualTo(set_name,TEST)" in plan and "image_prefix" not in plan
+    picked = load(spark, supplied, "patch_cubes").where(is_among("image_prefix", [f"it's {n}" for n in range(99)]))
+    assert re.search(r"PushedFilters: \[In\(image_prefix, \[it's", plan_of(picked, capsys))
     assert "pixels" not in plan_of(all_jobs()["holdout_split"](spark, supplied), capsys)
     assert "body" not in plan_of(all_jobs()["split_audit"](spark, supplied), capsys)
 
