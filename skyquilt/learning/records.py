@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyquilt.functions.scores import THRESHOLD
 from skyquilt.learning.network import Layer, Model
-from skyquilt.learning.trainer import Run, Schedule, Tally
+from skyquilt.learning.runs import Run, Schedule, Tally
 from skyquilt.schemas import TRAIN, VALIDATION
 from skyquilt.sources.storage import Folder
 
@@ -65,6 +65,8 @@ class RunStore:
         content = self.folder.read(f"models/{run.name}.npz")
         if content is not None:
             saved = np.load(io.BytesIO(content))
+            if saved["state"].shape[1:] != self.model.parameters.shape:
+                raise ValueError(f"The checkpoint of {run.name} is of another network; start afresh or elsewhere.")
             run.tallies = [(Tally(*training), Tally(*validation)) for training, validation in saved["tallies"].tolist()]
             run.best_epoch, run.best_state = run.last_epoch, saved["state"]
             run.started_at = float(saved["started_at"])

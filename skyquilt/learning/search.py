@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 
 from skyquilt.learning.optimizers import OPTIMIZERS
-from skyquilt.learning.trainer import Run
+from skyquilt.learning.runs import Run
 
 
 def experiment_name(project: str, rate: float, optimizer: str, day: date) -> str:

@@ -25,7 +25,8 @@ _MAX_SHARD_VALUES = 16 << 20
 FAN_IN = 32
 MERGE_BYTES = 512 << 20
 
-Sums = list[np.ndarray]
+# Numbers and arrays, in lists that may be nested.
+Sums = list
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,13 @@ class Shard:
         return self.inputs[chosen], self.targets[chosen]
 
 
+def _add(first: Sums, second: Sums) -> Sums:
+    return [_add(a, b) if isinstance(a, list) else a + b for a, b in zip(first, second, strict=True)]
+
+
 def _add_up(partials: Iterable[tuple[int, bytes]]) -> Sums:
     """Adds in the order of the shards, so that the sums do not depend on which task ended first."""
-    ordered = (pickle.loads(sums) for _, sums in sorted(partials))
-    return reduce(lambda first, second: [a + b for a, b in zip(first, second)], ordered)
+    return reduce(_add, (pickle.loads(sums) for _, sums in sorted(partials)))
 
 
 def _merge(group: tuple[pa.Scalar], partials: pa.Table) -> pa.Table:
@@ -128,7 +132,7 @@ class Shards:
 
         def sums(shard: Shard) -> Sums:
             values = shard.part(TRAIN)[0].reshape(-1, shard.inputs.shape[-1]).T.astype(np.float64, order="C")
-            return [np.array(values.shape[1]), values.sum(axis=1), np.square(values).sum(axis=1)]
+            return [values.shape[1], values.sum(axis=1), np.square(values).sum(axis=1)]
 
         count, total, squares = self.total(sums)
         means = total / max(count, 1)

@@ -8,6 +8,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many steps, whose generated code Spark's cache of 100 classes would soon drop.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 # These apply unless the cluster or the caller has chosen another value.
