@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from skyquilt.functions.scores import THRESHOLD
 from skyquilt.learning.network import Layer, Model
 from skyquilt.learning.runs import Run, Schedule, Tally
+from skyquilt.learning.shards import Shards
+from skyquilt.learning.trainer import train
 from skyquilt.schemas import TRAIN, VALIDATION
 from skyquilt.sources.storage import Folder
 
@@ -60,6 +62,13 @@ class RunStore:
     dataset: str
     schedule: Schedule
 
+    def train(self, shards: Shards, runs: Sequence[Run], resume: bool) -> None:
+        """Train the runs with checkpoints; with ``resume``, each from its saved one."""
+        if resume:
+            for run in runs:
+                self.restore(run)
+        train(shards, self.model, runs, self.schedule, on_new_best=self.checkpoint)
+
     def restore(self, run: Run) -> None:
         """Put ``run`` back to its saved best epoch, if it has one."""
         content = self.folder.read(f"models/{run.name}.npz")

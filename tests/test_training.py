@@ -19,7 +19,8 @@ from skyquilt.plans.serving import convnet_batch_scoring
 from skyquilt.sources.storage import Folder
 from skyquilt.sources.tables import Locations
 from tests import brute_force
-from tests.helpers import assert_same, csv_rows, cube_row, rows_of, table_rows, write_tables
+from tests.awkward import CLASSES, awkward_tables, metadata_path
+from tests.helpers import assert_same, at, csv_rows, cube_row, rows_of, table_rows, write_tables
 
 
 def examples(data: str, side: int | None = 16) -> list[tuple]:
@@ -90,6 +91,47 @@ def test_classifier_learns_and_keeps_its_best_epoch(spark, data_root, out, scale
     assert len(curve) == rows[0]["last_epoch"] and max(curve) == pytest.approx(accuracy(rows, "VALIDATION"))
 
 
+def easy_tables(folder, test_truth_flipped: bool = False) -> str:
+    """Bright patches that are cloudy bogs and dark ones that are clear woods, beside rows that are no examples."""
+    random, keys = np.random.default_rng(0), [f"K{number}" for number in range(120)]
+    sets = [("TRAIN", "TRAIN", "TRAIN", "VALIDATION", "TEST")[number % 5] for number in range(120)]
+    cloudy = [bool(number % 2) != (test_truth_flipped and sets[number] == "TEST") for number in range(120)]
+    cubes = [cube_row(key, random.integers(0, 900, (16, 16, 3)) + number % 2 * 3000) for number, key in enumerate(keys)]
+    unsound = {"short": [1], "holed": [None] * 768, "bare": None}
+    cubes += [(key, "scene", 16, 16, pixels) for key, pixels in unsound.items()]
+    lines = [*zip(sets, keys), ("TEST", "K0"), ("train", "K1"), *[("TRAIN", key) for key in ("short", "holed", "no")]]
+    labels = {key: ["bog" if flag else "Woods", "unknown"] for key, flag in zip([*keys, "bare"], [*cloudy, True])}
+    return write_tables(
+        folder,
+        patch_cubes=cubes,
+        split_rows=[(number, "large", name, f"x/{key}.png", None) for number, (name, key) in enumerate(lines)],
+        key_lists=[("cloud_and_shadow", key if flag else None) for key, flag in zip(keys, cloudy)] * 2
+        + [("train", key) for key, name in zip(keys, sets) if name != "TEST"],
+        metadata_files=[(metadata_path(key), at(0), json.dumps({"labels": own})) for key, own in labels.items()],
+        land_classes=CLASSES,
+        saved_models=awkward_tables()["saved_models"],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_patch"),
+    [
+        (training.sgd_classifier_train, 1),
+        (training.convnet_train, 1),
+        (training.transfer_learning_train, 1),
+        (training.logistic_cloud_classifier, 1),
+        (training.land_cover_classifier, len(CLASSES)),
+    ],
+)
+def test_held_out_patches_are_told_apart_without_their_truth_being_seen(spark, tmp_path, job, rows_per_patch):
+    def held_out(data: str) -> list[dict]:
+        return [row for row in in_key_order(job(spark, data)) if row.get("set_name", "TEST") == "TEST"]
+
+    rows, misled = held_out(easy_tables(tmp_path / "true")), held_out(easy_tables(tmp_path / "flipped", True))
+    assert len(rows) == 24 * rows_per_patch and all(row["y_pred"] == row["y_actual"] for row in rows)
+    assert [row["y_prob"] for row in misled] == [row["y_prob"] for row in rows]
+
+
 @pytest.mark.parametrize("job", [training.sgd_classifier_train, training.convnet_train])
 def test_resumed_training_ends_where_unbroken_training_does(spark, supplied, out, job):
     settings = {"epochs_per_pass": 1, "max_epochs": 8, "monitor": "loss"}
