@@ -58,7 +58,12 @@ LONG_FIELDS = (
     "history",
     "confusion_matrix",
     "precision_recall_curve",
-    *(f"{vector}_{part}" for part in ("train", "valid") for vector in ("y_actual", "y_pred", "y_pred_probs")),
+    "y_actual_train",
+    "y_pred_train",
+    "y_pred_probs_train",
+    "y_actual_valid",
+    "y_pred_valid",
+    "y_pred_probs_valid",
 )
 REQUIRED_KEYS = (*SCALAR_FIELDS, *LONG_FIELDS)
 

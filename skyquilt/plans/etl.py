@@ -53,7 +53,9 @@ class _Stages:
         }
 
     def extract(self, table: str) -> None:
-        save_with_rejects(tar_members(load(self.spark, self.data, "archive_files")), table)
+        # JSON files get a column of their own, so that the metadata stage reads no image bytes.
+        body = F.when(F.col("member_path").endswith(".json"), F.try_validate_utf8(F.col("payload").cast("string")))
+        save_with_rejects(tar_members(load(self.spark, self.data, "archive_files")).withColumn("body", body), table)
 
     def publish(self, table: str) -> None:
         overwrite_csv(write_files(published_files(self._files(), self._files()), self.out), table)
@@ -95,11 +97,11 @@ class _Stages:
 
     def _files(self) -> DataFrame:
         """The extracted files as an arrival log, in which a file's place in the deliveries tells its version."""
-        return read_accepted(self.spark, self._output_of("members"), MEMBERS).select(
+        return read_accepted(self.spark, self._output_of("members"), f"{MEMBERS}, body string").select(
             F.col("member_path").alias("file_path"),
             F.struct("received_at", "archive_name", "member_no").alias("modified_at"),
             "payload",
-            F.try_validate_utf8(F.col("payload").cast("string")).alias("body"),
+            "body",
         )
 
     def _patches(self) -> DataFrame:

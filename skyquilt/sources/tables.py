@@ -19,6 +19,7 @@ from skyquilt.sources.writes import current_folders
 MAX_CLASSES = 10_000
 
 _IMAGE_TABLES = ("archive_files", "band_files", "patch_cubes")
+_JSON_TABLES = ("metadata_files", "experiment_files")
 SCAN_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
@@ -79,7 +80,7 @@ def _load_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
         case "archive_files":
             return _as_file_table(read_files(spark, folder), table)
         case _:
-            return _as_file_table(read_small_files(spark, folder), table)
+            return _as_file_table(read_small_files(spark, folder, _file_pattern(table)), table)
 
 
 def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: int = 8 << 30) -> DataFrame:
@@ -89,16 +90,20 @@ def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: in
     if location.endswith(".parquet"):
         # A stream must start from a folder or a pattern, and a table may be a single file.
         return spark.readStream.schema(TABLES[table]).options(**options).parquet(f"{location[:-1]}[t]")
-    return _as_file_table(read_files(spark, location, stream_options=options), table)
+    return _as_file_table(read_files(spark, location, _file_pattern(table), options), table)
+
+
+def _file_pattern(table: str) -> str:
+    """Applied while listing, so that the images beside a JSON file are never opened."""
+    return "*.json" if table in _JSON_TABLES else "*"
 
 
 def _as_file_table(files: DataFrame, table: str) -> DataFrame:
-    is_json = F.col("file_path").endswith(".json")
     if table == "band_files":
-        no_scene = F.lit(None).cast("string").alias("scene")
-        return files.where(~is_json).select("file_path", no_scene, "modified_at", "payload")
-    if table in ("metadata_files", "experiment_files"):
-        return files.where(is_json).select("file_path", "modified_at", F.col("payload").cast("string").alias("body"))
+        images = files.where(~F.col("file_path").endswith(".json"))
+        return images.select("file_path", F.lit(None).cast("string").alias("scene"), "modified_at", "payload")
+    if table in _JSON_TABLES:
+        return files.select("file_path", "modified_at", F.col("payload").cast("string").alias("body"))
     if table == "archive_files":
         return files.select("file_path", "modified_at", "payload").toDF("archive_name", "received_at", "payload")
     raise ValueError(f"Table {table} can be read from Parquet only.")

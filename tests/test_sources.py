@@ -1,4 +1,5 @@
 import json
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -143,6 +144,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert pinned.collect() == pinned.collect()
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        output_folder(SimpleNamespace(sparkContext=context, conf={}), None, "job")
+
+
 def test_command_line_runs_a_job_with_settings(spark, awkward, tmp_path, out, monkeypatch):
     monkeypatch.setattr("skyquilt.__main__.get_session", lambda master, settings: spark)
     places = ["--data", awkward, "--out", str(out), "--result", str(tmp_path / "rows")]
