@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyquilt.workspace import pin, shuffle_tasks
+from skyquilt.workspace import pin, pin_with_totals, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.skyquilt.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -22,11 +22,11 @@ _MAX_FILTER_WORDS = 1 << 22
 _MAX_KEYS_PER_WORD = 24
 
 
-def _measure(rows: DataFrame) -> tuple[int, bool]:
-    """The number of rows, and whether they are small enough, as JSON text, to be broadcast."""
+def _pin_and_measure(rows: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The pinned rows, their number, and whether they are small enough, as JSON text, to be broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return count, (size or 0) <= limit
+    pinned, (count, size) = pin_with_totals(rows, F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return pinned, count, (size or 0) <= limit
 
 
 def _key_filter(keys: DataFrame, on: str, count: int) -> tuple[DataFrame, Column]:
@@ -51,8 +51,7 @@ def join_wide(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -
     If ``narrow`` is too large to broadcast, a Bloom filter of its keys, whose size is fixed, is broadcast instead.
     Only the wide rows that pass it are then shuffled into the exact join.
     """
-    narrow = pin(narrow)
-    count, fits = _measure(narrow)
+    narrow, count, fits = _pin_and_measure(narrow)
     if fits:
         return wide.join(F.broadcast(narrow), on, how)
     if count > _MAX_KEYS_PER_WORD * _MAX_FILTER_WORDS:
@@ -70,8 +69,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     A lookup too large to broadcast is shuffled, and each hot key is spread over tasks by its share of the rows.
     """
-    on, lookup = list(on), pin(lookup)
-    _, fits = _measure(lookup)
+    on = list(on)
+    lookup, _, fits = _pin_and_measure(lookup)
     if fits:
         return rows.join(F.broadcast(lookup), on, how)
 

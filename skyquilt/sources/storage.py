@@ -2,7 +2,10 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -55,25 +58,31 @@ class Folder:
         with self._fs.open_input_file(path) as stream:
             return stream.read()
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file as a seekable stream, for those too large to hold in memory."""
+        return self._fs.open_input_file(self._resolve(name))
+
     def write(self, name: str, content: bytes) -> None:
-        path = self._resolve(name)
-        if self._fs.type_name not in ("local", "hdfs"):
-            # Object stores show an upload only once it is complete.
-            self._put(path, content)
-            return
-        # Readers skip hidden names, should a lost task leave its draft behind.
-        parent = posixpath.dirname(path)
-        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-        if parent != self._known_parent:
-            self._fs.create_dir(parent)
-            self._known_parent = parent
-        self._put(draft, content)
-        self._fs.move(draft, path)
-
-    def _put(self, path: str, content: bytes) -> None:
-        with self._fs.open_output_stream(path, compression=None) as stream:
+        with self.create(name) as stream:
             stream.write(content)
 
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream to a file that appears when the block ends."""
+        path = draft = self._resolve(name)
+        # Object stores show an upload only once it is complete.
+        if self._fs.type_name in ("local", "hdfs"):
+            # Readers skip hidden names, should a lost task leave its draft behind.
+            parent = posixpath.dirname(path)
+            draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+            if parent != self._known_parent:
+                self._fs.create_dir(parent)
+                self._known_parent = parent
+        with self._fs.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            yield stream
+        if draft != path:
+            self._fs.move(draft, path)
+
     def _resolve(self, name: str) -> str:
         """Names come from the data, so a '..' in one is escaped rather than followed out of the folder."""
         return "/".join([self._root, *("%2E%2E" if part == ".." else part for part in name.split("/"))])

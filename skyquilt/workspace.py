@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,9 +36,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Like ``pin``, and the values of some aggregates over all rows, which the same pass computes."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, *[total.alias(f"total{place}") for place, total in enumerate(totals)]))
+    return pinned, [observation.get[f"total{place}"] for place in range(len(totals))]
+
+
 def pin_as_table(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but as Parquet: for wide rows of which some steps need only a few columns."""
     spark = rows.sparkSession
     folder = output_folder(spark, None, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
