@@ -1,7 +1,9 @@
 """A naive Bayes classifier of documents into domains, in DataFrame operations only.
 
-Its features are the distinct words of a text, how often it repeats them, and the document's source. Only those that
-tell the domains apart by a chi-square test are kept, and at most a stated number, so the model can be broadcast.
+A document's features are its distinct words, how often it repeats them, and its source. A domain's *markers* are the
+features that its examples have significantly more often than those of the largest domain, the baseline. Counting
+only these keeps the many common words, which come and go together, from drowning the evidence. Their number is
+bounded, so the model can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -13,47 +15,77 @@ from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import bind
 from skyquilt.llm.corpus import text_hash, words_of
-from skyquilt.workspace import pin, pin_with_totals
+from skyquilt.workspace import pin, pin_as_table, pin_with_totals
 
-# Every document has this feature, so its counts are the domains' sizes and its weights their priors.
+# Every document has this feature, so counting it counts documents.
 _CONSTANT = ""
-_MIN_CHI_SQUARE = 20.0
-# Each domain is given this many average documents, so that no feature rules it out.
-_SMOOTHING = 10.0
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` has a row per ``feature``, with a log-likelihood for each of the ``domains`` in ``weights``."""
+    """``markers`` has a ``feature`` and its ``weights``: per domain a log-likelihood ratio, or 0 if it is no marker.
 
-    domains: tuple[str, ...]
-    weights: DataFrame
+    ``unmarked`` holds, per domain, the log-likelihood ratio of a document that has none of the domain's markers.
+    """
+
+    domains: Sequence[str]
+    log_priors: Sequence[float]
+    unmarked: Sequence[float]
+    markers: DataFrame
 
 
-def _features(docs: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per document and distinct feature, with the document's number of words."""
+def _with_features(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id``, ``text_hash`` and the ``carried`` columns, with each text's ``n_tokens`` and ``features``."""
     source = F.col("source") if "source" in docs.columns else F.lit(None)
-    split = docs.select(*carried, words_of(F.col("text")).alias("words"), source.alias("source"))
-    kept = split.columns[:-2]
+    split = docs.select("doc_id", text_hash(), *carried, words_of(F.col("text")).alias("words"), source.alias("source"))
 
     def with_traits(distinct: Column) -> Column:
         # The spaces keep these features apart from every word.
-        repetition = F.floor(F.log2((F.size("words") + 1) / (F.size(distinct) + 1)))
-        traits = F.concat(F.lit("source "), "source"), F.concat(F.lit("repetition "), repetition)
+        repetition = F.floor(F.log2((F.size("words") + 1) / (F.size(distinct) + 1)) / 2)
+        traits = F.concat_ws(" ", F.lit("source "), "source"), F.concat(F.lit("repetition "), repetition)
         return F.concat(distinct, F.array(F.lit(_CONSTANT), *traits))
 
-    features = bind(F.array_distinct("words"), with_traits)
-    counted = split.select(*kept, F.size("words").cast("bigint").alias("n_tokens"), features.alias("features"))
-    return counted.select(*kept, "n_tokens", F.explode_outer("features").alias("feature"))
+    features = bind(F.array_distinct("words"), with_traits).alias("features")
+    return split.select("doc_id", "text_hash", *carried, F.size("words").cast("bigint").alias("n_tokens"), features)
+
+
+def _evidence(featured: DataFrame, markers: DataFrame, n_domains: int) -> DataFrame:
+    """Replace ``features`` by the summed weights of their markers. Equal rows become one, with their ``n_rows``."""
+    keys = featured.drop("features").columns
+    found = featured.select(*keys, F.explode_outer("features").alias("feature")).join(F.broadcast(markers), "feature")
+    n_rows = F.count_if(F.col("feature") == _CONSTANT)
+    sums = F.array([F.sum(F.col("weights")[place]) / n_rows for place in range(n_domains)])
+    return found.groupBy(*keys).agg(n_rows.alias("n_rows"), sums.alias("evidence"))
+
+
+def _log_likelihood(count: Column, size: int) -> Column:
+    """Of ``count`` successes in ``size`` trials, at the rate that fits them best."""
+    return sum(F.when(part > 0, part * F.log(part / size)).otherwise(0.0) for part in (count, size - count))
+
+
+def _markers(examples: DataFrame, sizes: dict[str, int], max_markers: int) -> DataFrame:
+    """A feature is a marker if a rate of its own is likelier than a shared one by the number of features tried."""
+    by_domain = F.array([F.count_if(F.col("domain") == domain) for domain in sizes])
+    met = examples.select("domain", F.explode("features").alias("feature"))
+    counts, (n_features,) = pin_with_totals(met.groupBy("feature").agg(by_domain.alias("n")), F.count("*"))
+
+    tallies = [(F.col("n")[place], size) for place, size in enumerate(sizes.values())]
+    base_count, base_size = max(tallies, key=lambda tally: tally[1])
+    gains, weights = [], []
+    for count, size in tallies:
+        apart = _log_likelihood(count, size) + _log_likelihood(base_count, base_size)
+        ratio = F.log((count + 0.5) / (size + 1) * (base_size + 1) / (base_count + 0.5))
+        gains.append(F.when(ratio > 0, apart - _log_likelihood(count + base_count, size + base_size)).otherwise(0.0))
+        weights.append(F.when(gains[-1] > log(n_features), ratio).otherwise(0.0))
+
+    merit = F.when(F.col("feature") == _CONSTANT, float("inf")).otherwise(F.array_max(F.array(gains)))
+    rated = counts.select("feature", F.array(weights).alias("weights"), merit.alias("merit"))
+    best = rated.where(F.col("merit") > log(n_features)).orderBy(F.desc("merit"), "feature").limit(max_markers + 1)
+    return pin(best.drop("merit"))
 
 
 def fit_domain_classifier(
-    docs: DataFrame,
-    labelled: DataFrame,
-    domains: Sequence[str],
-    *,
-    max_examples: int = 20_000,
-    max_features: int = 8192,
+    docs: DataFrame, labelled: DataFrame, domains: Sequence[str], *, max_examples: int = 20_000, max_markers: int = 8192
 ) -> DomainClassifier:
     """Learn from ``labelled`` rows of ``doc_id`` and ``domain``, of which at most ``max_examples`` are drawn by hash.
 
@@ -62,42 +94,36 @@ def fit_domain_classifier(
     """
     usable = labelled.where(F.col("domain").isin(list(domains))).select("doc_id", "domain").distinct()
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
-    examples = docs.select([name for name in ("doc_id", "text", "source") if name in docs.columns])
-    met = _features(examples.join(F.broadcast(drawn), "doc_id"), "domain").where("feature IS NOT NULL")
-    counts = met.groupBy("feature").agg(F.array([F.count_if(F.col("domain") == name) for name in domains]).alias("n"))
-    is_constant = F.col("feature") == _CONSTANT
-    counts, found = pin_with_totals(counts, *[F.max(F.when(is_constant, F.col("n")[at])) for at in range(len(domains))])
-
-    sizes = {place: size for place, size in enumerate(found) if size}
-    if not sizes:
-        even = F.lit(_CONSTANT).alias("feature"), F.lit([0.0] * len(domains)).alias("weights")
-        return DomainClassifier(tuple(domains), docs.sparkSession.range(1).select(*even))
-
-    n, total = F.col("n"), sum(sizes.values())
-    share = sum(n[place] for place in sizes) / total
-    deviation = sum((n[place] - size * share) ** 2 / size for place, size in sizes.items())
-    chi_square = F.when(is_constant, float("inf")).otherwise(F.try_divide(deviation, share * (1 - share)))
-    weights = [
-        F.when(is_constant, log(size / total)).otherwise(F.log((n[place] + _SMOOTHING * share) / (size + _SMOOTHING)))
-        for place, size in sizes.items()
-    ]
-    telling = counts.where(chi_square >= _MIN_CHI_SQUARE).orderBy(chi_square.desc(), "feature").limit(max_features + 1)
-    model = pin(telling.select("feature", F.array(weights).alias("weights")))
-    return DomainClassifier(tuple(domains[place] for place in sizes), model)
+    texts = docs.select([name for name in ("doc_id", "text", "source") if name in docs.columns])
+    examples = pin_as_table(_with_features(texts.join(F.broadcast(drawn), "doc_id"), "domain"))
+    found = dict(examples.groupBy("domain").count().collect())
+    if not found:
+        nothing = [0.0] * len(domains)
+        constant = F.lit(_CONSTANT).alias("feature"), F.lit(nothing).alias("weights")
+        return DomainClassifier(list(domains), nothing, nothing, docs.sparkSession.range(1).select(*constant))
+
+    sizes = {domain: found[domain] for domain in domains if domain in found}
+    markers = _markers(examples, sizes, max_markers)
+    shares = [(F.count_if(F.col("evidence")[place] == 0) + 0.5) / (F.count("*") + 0.5) for place in range(len(sizes))]
+    without = dict(_evidence(examples, markers, len(sizes)).groupBy("domain").agg(F.array(shares)).collect())
+    baseline = without[max(sizes, key=sizes.get)]
+    unmarked = [log(without[domain][place] / baseline[place]) for place, domain in enumerate(sizes)]
+    return DomainClassifier(list(sizes), [log(size) for size in sizes.values()], unmarked, markers)
 
 
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """Per ``doc_id`` and ``text_hash``: its ``n_rows``, ``n_tokens`` (words) and ``posteriors``, one per domain.
 
-    A document without a known feature, such as one with a null or empty text, gets the priors. Words are summed up
-    in the task that reads them, so only one row per document is shuffled.
+    A null text counts as an empty one. Words are summed up in the task that reads them, so only one row per document
+    is shuffled.
     """
     places = range(len(classifier.domains))
-    known = _features(docs, "doc_id", text_hash()).join(F.broadcast(classifier.weights), "feature")
-    n_rows = F.count_if(F.col("feature") == _CONSTANT)
-    scored = known.groupBy("doc_id", "text_hash", "n_tokens").agg(
-        n_rows.alias("n_rows"), F.array([F.sum(F.col("weights")[place]) / n_rows for place in places]).alias("scores")
-    )
+    evidence = [F.nullif(F.col("evidence")[place], F.lit(0.0)) for place in places]
+    scores = [
+        prior + F.coalesce(marked, F.lit(unmarked))
+        for prior, marked, unmarked in zip(classifier.log_priors, evidence, classifier.unmarked)
+    ]
+    scored = _evidence(_with_features(docs), classifier.markers, len(places)).withColumn("scores", F.array(scores))
     odds = F.array([F.exp(F.col("scores")[place] - F.array_max("scores")) for place in places])
     summed = scored.withColumn("odds", odds).withColumn("total", sum(F.col("odds")[place] for place in places))
     posteriors = F.array([F.col("odds")[place] / F.col("total") for place in places])

@@ -20,7 +20,7 @@ from skyquilt.sources.tables import Data
 from skyquilt.workspace import output_folder
 
 # The share of a training mix's tokens that each grade of text should have.
-GRADE_WEIGHTS = {"clean": 0.93, "low_quality": 0.04, "toxic": 0.03}
+GRADE_WEIGHTS = {"clean": 0.9, "low_quality": 0.05, "toxic": 0.05}
 
 
 def _held_out(folds: int) -> Column:
