@@ -4,6 +4,7 @@ Spark's JSON reader turns any value into a string on request and keeps the reada
 document. Here fields are first read as variants, which remember their JSON type, and converted one by one.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,25 +13,34 @@ from pyspark.sql import functions as F
 from skyquilt.functions.expressions import bind
 
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# A key that no document can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def parse_whole(body: Column, data_type: str) -> Column:
-    """``body`` read as ``data_type``; null unless it is one complete JSON value of that kind."""
-    # The parser reaches the field after the document only if the document is well-formed to its end.
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean", {"allowSingleQuotes": "false"})
-    return bind(parsed, lambda result: F.when(result["complete"], result["document"]))
+def _parse_whole(body: Column, object_type: str) -> Column:
+    """``body`` read as a struct or map that can hold the seal; null unless it is exactly one JSON object.
+
+    It is read as the first element of an array. Only if it is well-formed to its end is the seal the second.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_SEAL}":true}}]'))
+    parsed = F.from_json(wrapped, f"array<{object_type}>", {"allowSingleQuotes": "false"})
+    return bind(parsed, lambda objects: F.when(F.get(objects, 1)[_SEAL].isNotNull(), F.get(objects, 0)))
+
+
+def parse_fields(body: Column, fields: str) -> Column:
+    """A struct with the declared ``fields``; null unless ``body`` is a JSON object."""
+    return _parse_whole(body, f"struct<{fields}, {_SEAL} boolean>")
 
 
 def parse_object(body: Column, keys: Iterable[str]) -> Column:
-    """A struct with one variant per declared key; null unless ``body`` is a JSON object."""
-    return parse_whole(body, f"struct<{', '.join(f'`{key}` variant' for key in keys)}>")
+    """``parse_fields`` with one variant per key."""
+    return _parse_whole(body, f"struct<{', '.join(f'`{key}` variant' for key in [*keys, _SEAL])}>")
 
 
 def other_members(body: Column, keys: Iterable[str]) -> Column:
     """The JSON object ``body`` without ``keys``, as JSON text."""
     dropped = list(keys)
-    members = parse_whole(body, "map<string, variant>")
+    members = _parse_whole(body, "map<string, variant>")
     return F.to_json(F.map_filter(members, lambda key, _: ~key.isin(dropped)))
 
 

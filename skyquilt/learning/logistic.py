@@ -1,9 +1,8 @@
-"""The logistic model that minimises summed log-loss plus half the sum of squared weights."""
+"""The logistic model that minimises summed log-loss plus half the sum of squared weights, fitted by MLlib."""
 
 import math
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,73 +11,42 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from skyquilt.learning.architectures import linear
-from skyquilt.learning.network import Model, sigmoid
-from skyquilt.learning.shards import Shard, Shards, Sums
+from skyquilt.learning.examples import Block, Examples
+from skyquilt.learning.network import Model
 from skyquilt.operators.arrow_maps import to_arrow
 from skyquilt.schemas import TRAIN
 
-# Up to this many inputs, a shard's curvature matrix takes at most 16 MB.
-NEWTON_MAX_INPUTS = 2048
-_MAX_NEWTON_PASSES = 200
-_TOLERANCE = 1e-7
+# The fit has converged if no slope of the objective is steeper than this, per training row.
+_MAX_SLOPE = 1e-5
 
 
-def fit_logistic(shards: Shards, newton_max_inputs: int = NEWTON_MAX_INPUTS) -> Model:
-    """Fit the training set, which must hold both classes, to convergence. The intercept is not penalised.
-
-    Neighbouring pixels are so alike that L-BFGS needs hundreds of passes where Newton's method needs about
-    ten. So Newton's method is used while its matrix is small, and MLlib's L-BFGS for larger images.
-    """
-    n_inputs = math.prod(shards.features.shape)
-    model = Model(linear(n_inputs), np.zeros(n_inputs + 1), *shards.training_profile(), side=shards.features.shape[0])
-    solve = _newton if n_inputs <= newton_max_inputs else _quasi_newton
-    return replace(model, parameters=solve(shards, model))
-
-
-def _loss_and_derivatives(model: Model, shard: Shard) -> Sums:
-    inputs, targets = shard.part(TRAIN)
-    design = np.ones((len(inputs), len(model.parameters)))
-    design[:, :-1] = model.standardise(inputs).reshape(design[:, :-1].shape)
-    logits, actual = design @ model.parameters, targets[:, 0]
-    scores = sigmoid(logits)
-    slope = design.T @ (scores - actual)
-    design *= np.sqrt(scores * sigmoid(-logits))[:, None]
-    lower_triangle = (design.T @ design)[np.tri(design.shape[1], dtype=bool)]
-    return [np.sum(np.logaddexp(0, logits) - actual * logits), slope, lower_triangle]
-
-
-def _newton(shards: Shards, model: Model) -> np.ndarray:
-    size = len(model.parameters)
-    penalised = np.append(np.ones(size - 1), 0)
-    accepted, lowest, step = model.parameters, math.inf, np.zeros(size)
-    for _ in range(_MAX_NEWTON_PASSES):
-        trial = accepted - step
-        loss, slope, lower_triangle = shards.total(partial(_loss_and_derivatives, replace(model, parameters=trial)))
-        objective, slope = loss + penalised @ trial**2 / 2, slope + penalised * trial
-        if objective > lowest:
-            step = step / 2
-            continue
-        curvature = np.zeros((size, size))
-        curvature[np.tri(size, dtype=bool)] = lower_triangle
-        curvature += np.tril(curvature, -1).T + np.diag(penalised)
-        accepted, lowest, step = trial, objective, np.linalg.solve(curvature, slope)
-        if slope @ step <= _TOLERANCE * objective:
-            return accepted - step
-    raise RuntimeError(f"The logistic fit did not converge in {_MAX_NEWTON_PASSES} passes.")
-
-
-def _quasi_newton(shards: Shards, model: Model) -> np.ndarray:
-    features = shards.features
+def fit_logistic(examples: Examples, max_iterations: int = 10_000) -> Model:
+    """Fit the training set, which must hold both classes, or raise if it does not converge. The intercept is free."""
+    features, n_inputs = examples.features, math.prod(examples.features.shape)
+    untrained = Model(linear(n_inputs), np.zeros(n_inputs + 1), *examples.training_profile(), side=features.shape[0])
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = model.standardise(features.unpack(batch["features"]))
+            inputs = untrained.standardise(features.unpack(batch["stored"].to_pylist()))
             values = to_arrow(inputs, pa.list_(pa.float64()), len(batch))
             yield pa.record_batch({"label": batch["targets"].flatten(), "values": values})
 
-    training = shards.rows.where(F.col("set_name") == TRAIN)
-    vectors = training.mapInArrow(flatten, "label int, values array<double>")
+    vectors = examples.rows.where(F.col("set_name") == TRAIN).mapInArrow(flatten, "label int, values array<double>")
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-    estimator = LogisticRegression(regParam=1 / training.count(), standardization=False, maxIter=10_000, tol=1e-10)
-    fitted = estimator.fit(vectors.select("label", array_to_vector(F.col("values")).alias("features")))
-    return np.append(fitted.coefficients.toArray(), fitted.intercept)
+    settings = {"regParam": 1 / examples.n_training, "standardization": False, "maxIter": max_iterations, "tol": 1e-15}
+    fitted = LogisticRegression(**settings).fit(vectors.select("label", array_to_vector("values").alias("features")))
+    model = replace(untrained, parameters=np.append(fitted.coefficients.toArray(), fitted.intercept))
+    if _steepest_slope(examples, model) > _MAX_SLOPE * examples.n_training:
+        raise RuntimeError(f"The logistic fit did not converge in {max_iterations} iterations.")
+    return model
+
+
+def _steepest_slope(examples: Examples, model: Model) -> float:
+    def slopes(_: int, blocks: Iterator[Block]) -> list:
+        total = np.zeros_like(model.parameters)
+        for block in (block for block in blocks if block.set_name == TRAIN):
+            residuals = (model.predict(block.inputs) - block.targets)[:, 0]
+            total += np.append(np.tensordot(residuals, model.standardise(block.inputs), 1), residuals.sum())
+        return [total]
+
+    return np.abs(examples.total(slopes)[0] + np.append(model.parameters[:-1], 0)).max()

@@ -1,7 +1,7 @@
 """Small feed-forward networks with logistic outputs: what a task computes for one batch of examples."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,7 +86,7 @@ def layer_outputs(
             is_conv = layer.kind == "conv"
             given = _windows(values, layer.shape[:2], _margins(layer)) if is_conv else values.reshape(len(values), -1)
             values = _times(given, weights) + bias
-            if place < len(layers):
+            if is_conv or place < len(layers):
                 np.maximum(values, 0, out=values)
             if layer.dropout and random is not None:
                 values *= (random.random(values.shape) >= layer.dropout) / (1 - layer.dropout)
@@ -134,17 +134,23 @@ def gradient(
 
 @dataclass(frozen=True)
 class Model:
-    """A network with the means and stds by which the last axis of its input is standardised."""
+    """A network with the means and stds by which the last axis of its input is standardised.
+
+    A ``processor`` of the inputs, means and stds takes the place of that step.
+    """
 
     layers: Layers
     parameters: np.ndarray
     means: np.ndarray
     stds: np.ndarray
     side: int = 16
+    processor: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None
 
     def standardise(self, inputs: np.ndarray) -> np.ndarray:
         """Z-scores in the precision of the parameters. An input that does not vary gives 0."""
         precision = self.parameters.dtype
+        if self.processor is not None:
+            return np.nan_to_num(self.processor(inputs, self.means, self.stds)).astype(precision)
         # Tiled to a whole example, the constants give NumPy long inner loops.
         means, stds = (np.full(inputs.shape[1:], values, precision) for values in (self.means, self.stds))
         return (inputs.astype(precision) - means) / np.where(stds > 0, stds, np.inf)

@@ -3,26 +3,24 @@
 import io
 import json
 import time
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from skyquilt.functions.scores import THRESHOLD
+from skyquilt.learning.examples import Examples
 from skyquilt.learning.network import Layer, Model
 from skyquilt.learning.runs import Run, Schedule, Tally
-from skyquilt.learning.shards import Shards
 from skyquilt.learning.trainer import train
-from skyquilt.schemas import TRAIN, VALIDATION
+from skyquilt.operators.images import ImageProcessor
 from skyquilt.sources.storage import Folder
 
-# All predictions go to this table. A record names it, and repeats a few of each set for a first look.
-PREDICTIONS_TABLE = "predictions"
-_EXCERPT_ROWS = 32
+# A finished record names, under this key, the Parquet folder with all its predictions.
+PREDICTIONS_KEY = "predictions"
+# The arrays in which other trainers' records hold their predictions. They are left empty.
+_PREDICTION_ARRAYS = [f"y_{kind}_{part}" for kind in ("actual", "pred", "pred_probs") for part in ("train", "valid")]
 
 
 def _sized(values: Sequence, dtype: str) -> str:
@@ -45,77 +43,91 @@ def _class_curve(tally: Tally) -> dict[str, str]:
     }
 
 
-def checkpoint_model(content: bytes) -> Model:
-    """The model in a checkpoint file, ready for scoring."""
+def _name_of(processor: ImageProcessor | None) -> str | None:
+    return processor and getattr(processor, "__name__", type(processor).__name__)
+
+
+def checkpoint_model(content: bytes, processor: ImageProcessor | None = None) -> Model:
+    """The model in a checkpoint file, ready for scoring. One that was trained with a ``processor`` needs it again."""
     saved = np.load(io.BytesIO(content))
-    layers = tuple(Layer(**{**layer, "shape": tuple(layer["shape"])}) for layer in json.loads(str(saved["layers"])))
-    return Model(layers, saved["state"][0], saved["means"], saved["stds"], int(saved["side"]))
+    setup = json.loads(str(saved["setup"]))
+    if setup["processor"] != _name_of(processor):
+        raise ValueError(f"The model was trained with the image processor {setup['processor']}.")
+    layers = tuple(Layer(**{**layer, "shape": tuple(layer["shape"])}) for layer in setup["layers"])
+    return Model(layers, saved["state"][0], *saved["statistics"], setup["side"], processor)
 
 
 @dataclass(frozen=True)
 class RunStore:
-    """Keeps ``models/NAME.npz`` and ``models/NAME_metadata.json`` for runs that share a model and a dataset."""
+    """Keeps ``models/NAME.npz`` and ``models/NAME_metadata.json`` for runs that share a model and examples."""
 
     folder: Folder
+    examples: Examples
     model: Model
     model_kind: str
     dataset: str
     schedule: Schedule
 
-    def train(self, shards: Shards, runs: Sequence[Run], resume: bool) -> None:
-        """Train the runs with checkpoints; with ``resume``, each from its saved one."""
+    def train(self, runs: Sequence[Run], resume: bool) -> None:
+        """Train the runs, saving each new best; with ``resume``, each from its saved one."""
         if resume:
             for run in runs:
                 self.restore(run)
-        train(shards, self.model, runs, self.schedule, on_new_best=self.checkpoint)
+        train(self.examples, self.model, runs, self.schedule, on_new_best=self.save)
 
     def restore(self, run: Run) -> None:
-        """Put ``run`` back to its saved best epoch, if it has one."""
+        """Put ``run`` back to its saved best epoch, if it has one. A checkpoint of another experiment is refused."""
         content = self.folder.read(f"models/{run.name}.npz")
-        if content is not None:
-            saved = np.load(io.BytesIO(content))
-            if saved["state"].shape[1:] != self.model.parameters.shape:
-                raise ValueError(f"The checkpoint of {run.name} is of another network; start afresh or elsewhere.")
-            run.tallies = [(Tally(*training), Tally(*validation)) for training, validation in saved["tallies"].tolist()]
-            run.best_epoch, run.best_state = run.last_epoch, saved["state"]
-            run.started_at = float(saved["started_at"])
-
-    def checkpoint(self, run: Run) -> None:
-        if time.monotonic() - run.saved_at >= self.schedule.seconds_between_saves:
-            self.save(run)
-            run.saved_at = time.monotonic()
-
-    def save(self, run: Run, **more_fields: object) -> None:
+        if content is None:
+            return
+        saved = np.load(io.BytesIO(content))
+        then, now = json.loads(str(saved["setup"])), json.loads(self._setup(run))
+        differing = [key for key in now if then.get(key) != now[key]]
+        if not differing and not np.allclose(saved["statistics"], [self.model.means, self.model.stds], rtol=1e-4):
+            differing = ["input statistics"]
+        if differing:
+            raise ValueError(f"The saved {run.name} differs in {', '.join(differing)}; start afresh or elsewhere.")
+        run.tallies = [(Tally(*training), Tally(*validation)) for training, validation in saved["tallies"].tolist()]
+        run.best_epoch, run.best_state = run.last_epoch, saved["state"]
+        run.started_at = float(saved["started_at"])
+
+    def save(self, run: Run) -> None:
         """Save the run's best model, with all that a restart needs in one file, and then its record."""
         content = io.BytesIO()
         np.savez(
             content,
             state=run.best_state,
-            tallies=np.array(run.tallies[: run.best_epoch]),
+            tallies=run.tallies[: run.best_epoch],
             started_at=run.started_at,
-            layers=json.dumps([asdict(layer) for layer in self.model.layers]),
-            means=self.model.means,
-            stds=self.model.stds,
-            side=self.model.side,
+            setup=self._setup(run),
+            statistics=[self.model.means, self.model.stds],
         )
         self.folder.write(f"models/{run.name}.npz", content.getvalue())
+        self._write_record(run, {})
+
+    def finish(self, run: Run, predictions: str) -> None:
+        """Write the run's record once more, now finished and with the place of its predictions."""
+        self._write_record(run, {PREDICTIONS_KEY: predictions, **dict.fromkeys(_PREDICTION_ARRAYS, [])})
+
+    def _write_record(self, run: Run, more_fields: dict[str, object]) -> None:
         record = {**self.scalars(run), **self._long_fields(run), **more_fields}
         self.folder.write(f"models/{run.name}_metadata.json", json.dumps(record).encode())
 
-    def finish(self, runs: Sequence[Run], predictions: DataFrame) -> None:
-        """Save each run once more, now with the keys that mark its record as finished."""
-        place = F.row_number().over(Window.partitionBy("experiment_name", "set_name").orderBy("image_prefix"))
-        excerpts = defaultdict(list)
-        for row in predictions.withColumn("place", place).where(F.col("place") <= _EXCERPT_ROWS).collect():
-            excerpts[row.experiment_name, row.set_name].append(row)
-        for run in runs:
-            fields = {"predictions": PREDICTIONS_TABLE}
-            for part, set_name in (("train", TRAIN), ("valid", VALIDATION)):
-                rows = excerpts[run.name, set_name]
-                fields[f"y_actual_{part}"] = [row.y_actual for row in rows]
-                fields[f"y_pred_{part}"] = [int(row.y_prob >= THRESHOLD) for row in rows]
-                fields[f"y_pred_probs_{part}"] = [row.y_prob for row in rows]
-            self.save(run, **fields)
+    @cached_property
+    def _common_setup(self) -> dict[str, object]:
+        return {
+            "dataset": self.dataset,
+            "examples": self.examples.digest,
+            "model": self.model_kind,
+            "layers": [asdict(layer) for layer in self.model.layers],
+            "side": self.model.side,
+            "processor": _name_of(self.model.processor),
+            "replicas": self.examples.replicas,
+        }
+
+    def _setup(self, run: Run) -> str:
+        """What must not change between the sessions of one experiment, as JSON."""
+        return json.dumps(self._common_setup | {"optimizer": run.optimizer, "learning_rate": run.learning_rate})
 
     def scalars(self, run: Run) -> dict[str, object]:
         """The run's settings, and the figures of its best epoch."""
@@ -133,6 +145,8 @@ class RunStore:
             "n_epochs": self.schedule.max_epochs,
             "early_stopping_patience": self.schedule.patience,
             "learning_rate": run.learning_rate,
+            "batch_size": self.schedule.batch_size,
+            "replicas": self.examples.replicas,
             "elapsed_train_time": time.time() - run.started_at,
             "accuracy_train": training["accuracy"],
             "f1_score_train": training["f1_score"],

@@ -14,14 +14,17 @@ from skyquilt.workspace import pin
 _SKETCH_ACCURACY = 1000
 
 
-def exact_curves(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One point per group and distinct score, for predicting 1 at or above that ``threshold``."""
-    scored = predictions.select(
-        *by, F.col("y_prob").alias("threshold"), F.lit(1).alias("n_tied"), F.col("y_actual").alias("n_tied_true")
-    )
-    ties = scored.groupBy(*by, "threshold").agg(*[F.sum(name).alias(name) for name in ("n_tied", "n_tied_true")])
+def tie_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and distinct ``y_prob``, its rows and its positives. This is the only scan of the predictions."""
+    counts = F.count("*").alias("n_tied"), F.sum("y_actual").alias("n_tied_true")
+    return pin(predictions.groupBy(*by, "y_prob").agg(*counts))
+
+
+def exact_curves(ties: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One point per row of ``tie_counts``, for predicting 1 at or above that ``threshold``."""
     amounts = {"n_predicted": F.col("n_tied"), "n_true": F.col("n_tied_true")}
-    return running_totals(ties, amounts, by=by, order=[-F.col("threshold")], spread_like=scored).select(
+    points = ties.withColumnRenamed("y_prob", "threshold")
+    return running_totals(points, amounts, by=by, order=[-F.col("threshold")]).select(
         *by,
         "threshold",
         "n_predicted",
@@ -32,10 +35,10 @@ def exact_curves(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def average_precisions(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the sum of precision times the gain in recall, without interpolation."""
+def average_precisions(ties: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of ``tie_counts``, the sum of precision times the gain in recall, without interpolation."""
     gain = F.col("n_tied_true")
-    return exact_curves(predictions, by).groupBy(*by).agg(
+    return exact_curves(ties, by).groupBy(*by).agg(
         F.sum(gain).alias("n_positives"),
         F.count("*").alias("n_thresholds"),
         F.try_divide(F.sum(gain * F.col("precision_score")), F.sum(gain)).alias("average_precision_score"),

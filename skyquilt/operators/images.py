@@ -51,13 +51,19 @@ def stretch_to_unit_range(cubes: DataFrame) -> DataFrame:
     return map_cubes(cubes, stretch, "scaled array<double>")
 
 
-def own_bounds_to_8bit(cubes: DataFrame) -> DataFrame:
-    """Spread each cube's values below its greatest over 0..255; the greatest gives 255, a constant cube null."""
+def bounds_to_8bit(cubes: DataFrame, lower: int | None = None, upper: int | None = None) -> DataFrame:
+    """Spread the values from ``lower`` to below ``upper`` over 0..255, and clip the others.
+
+    A bound that is not given is the cube's own least or greatest value. Bounds that enclose nothing give null.
+    """
+    if any(bound is not None and not 0 <= bound <= MAX_VALUE for bound in (lower, upper)):
+        raise ValueError(f"Bounds must lie in 0..{MAX_VALUE}.")
 
     def spread(images: np.ndarray) -> Iterator[dict]:
         values = images.reshape(len(images), -1)
-        low, high = values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True)
-        mapped = np.minimum((values - low) * 255 // np.maximum(high - low - 1, 1), 255)
+        low = values.min(axis=1, keepdims=True) if lower is None else np.full((len(values), 1), lower)
+        high = values.max(axis=1, keepdims=True) if upper is None else np.full((len(values), 1), upper)
+        mapped = ((values - low) * 255 // np.maximum(high - low - 1, 1)).clip(0, 255)
         yield {"lower_bound": low[:, 0], "upper_bound": high[:, 0], "mapped": mapped}
 
     result = map_cubes(cubes, spread, "lower_bound int, upper_bound int, mapped array<int>")

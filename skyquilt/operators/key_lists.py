@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyquilt.functions.expressions import literal
 from skyquilt.functions.labels import cloud_label
 from skyquilt.operators.joins import join_wide
 from skyquilt.schemas import CLOUD_LIST, SNOW_LIST
@@ -36,7 +37,7 @@ def with_cloud_label(patches: DataFrame, key_lists: DataFrame, name: str = "clas
 def with_cloud_flag_on_cubes(cubes: DataFrame, key_lists: DataFrame, name: str) -> DataFrame:
     """Add the cloud flag to rows so wide that it pays to measure the list in order to spare them a shuffle."""
     listed = keys_on(key_lists, CLOUD_LIST).withColumn(name, F.lit(1))
-    return join_wide(cubes, listed, "image_prefix", "left").fillna(0, [name]).select(*cubes.columns, name)
+    return join_wide(cubes, listed, "image_prefix", "left", store=True).fillna(0, [name]).select(*cubes.columns, name)
 
 
 def audit_lists(key_lists: DataFrame, patches: DataFrame) -> DataFrame:
@@ -59,15 +60,13 @@ def quality_lists(key_lists: DataFrame) -> DataFrame:
     return key_lists.where(F.col("list_name").isin(*QUALITY_FLAGS.values()))
 
 
-def flag_shortfalls(key_lists: DataFrame, patches: DataFrame) -> DataFrame:
-    """The snow and cloud lists whose length differs from the total of their flag in ``patches``."""
-    lengths = quality_lists(key_lists).select("list_name", F.lit(1).alias("line"), F.lit(0).alias("flag"))
-    totals = patches.agg(*[F.sum(flag).alias(name) for flag, name in QUALITY_FLAGS.items()])
-    flagged = totals.unpivot([], None, "list_name", "flag").withColumn("line", F.lit(0))
-    return (
-        lengths.unionByName(flagged)
-        .groupBy("list_name")
-        .agg(F.sum("line").alias("list_length"), F.sum("flag").alias("flag_total"))
-        .withColumn("difference", F.col("list_length") - F.col("flag_total"))
-        .where("difference != 0")
-    )
+def flag_totals() -> list[Column]:
+    """The sum of each quality flag, under the name of its list."""
+    return [F.count_if(F.col(flag) == 1).alias(name) for flag, name in QUALITY_FLAGS.items()]
+
+
+def flag_shortfalls(key_lists: DataFrame, totals: Mapping[str, int]) -> DataFrame:
+    """The snow and cloud lists whose length differs from their value in ``flag_totals``."""
+    lengths = quality_lists(key_lists).groupBy("list_name").agg(F.count("*").alias("list_length"))
+    compared = lengths.withColumn("flag_total", literal(dict(totals), "map<string, bigint>")[F.col("list_name")])
+    return compared.withColumn("difference", F.col("list_length") - F.col("flag_total")).where("difference != 0")

@@ -9,6 +9,7 @@ from skyquilt.functions import scores
 from skyquilt.functions.expressions import rows_of
 from skyquilt.functions.json_fields import sized_array_json
 from skyquilt.operators.joins import lookup_join
+from skyquilt.workspace import pin
 
 # The cells of a confusion matrix as (actual, predicted), in the order in which they are shown.
 _CELLS = {"tp": (1, 1), "fn": (1, 0), "fp": (0, 1), "tn": (0, 0)}
@@ -115,3 +116,47 @@ def histograms(rows: DataFrame, value: str, by: Sequence[str], bins: int = 10) -
     unfolded = counted.select("*", F.posexplode("counts").alias("bin_no", "n_rows"))
     bin_start = F.col("start") + F.col("bin_no") * F.col("bin_width")
     return unfolded.select(*by, "bin_no", bin_start.alias("bin_start"), "bin_width", "n_rows")
+
+
+def _quality_scores(hits: Column, n_predicted: Column, n_actual: Column) -> dict[str, Column]:
+    """Precision, recall and F1, each 0 where it would divide by 0."""
+    parts = {"precision": (hits, n_predicted), "recall": (hits, n_actual), "f1": (2 * hits, n_predicted + n_actual)}
+    return {f"{name}_score": F.coalesce(F.try_divide(*pair), F.lit(0.0)) for name, pair in parts.items()}
+
+
+def multi_label_report(rows: DataFrame, classes: Column) -> DataFrame:
+    """From the arrays of distinct ``actual`` and ``predicted`` classes: scores per class, and four averages.
+
+    One pass counts each class's outcomes and, in a row without a class, sums the scores of the single rows.
+    """
+    actual, predicted, name = F.col("actual"), F.col("predicted"), F.col("class_name")
+    own = _quality_scores(F.size(F.array_intersect(actual, predicted)), F.size(predicted), F.size(actual))
+    named = F.explode(F.array_append(F.array_union(actual, predicted), F.lit(None).cast("string")))
+    met = rows.withColumns(own).withColumn("class_name", named)
+    unmet = rows.sparkSession.range(1).select(F.explode(classes).alias("class_name"))
+    is_actual, is_predicted = F.array_contains(actual, name), F.array_contains(predicted, name)
+    counted = (
+        met.unionByName(unmet, allowMissingColumns=True)
+        .groupBy("class_name")
+        .agg(
+            F.count_if(is_actual & is_predicted).alias("hits"),
+            F.count_if(is_predicted).alias("n_predicted"),
+            F.count_if(is_actual).alias("support"),
+            *[F.avg(F.when(name.isNull(), F.col(score))).alias(f"mean_{score}") for score in own],
+        )
+    )
+    table = pin(counted.withColumns(_quality_scores(F.col("hits"), F.col("n_predicted"), F.col("support"))))
+
+    def mean(score: str, weight: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum(weight * F.col(score)), F.sum(weight)), F.lit(0.0))
+
+    averages = {
+        "micro": _quality_scores(F.sum("hits"), F.sum("n_predicted"), F.sum("support")),
+        "macro": {score: mean(score, name.isNotNull().cast("int")) for score in own},
+        "weighted": {score: mean(score, F.col("support")) for score in own},
+        "samples": {score: mean(f"mean_{score}", name.isNull().cast("int")) for score in own},
+    }
+    common = {"class_name": "", "support": F.coalesce(F.sum("support"), F.lit(0))}
+    summed = table.select(rows_of(*[{"average": kind, **common, **figures} for kind, figures in averages.items()]))
+    by_class = table.where(name.isNotNull()).select(F.lit("none").alias("average"), "class_name", "support", *own)
+    return by_class.unionByName(summed)

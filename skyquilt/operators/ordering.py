@@ -71,19 +71,17 @@ def running_totals(
     *,
     order: Sequence[Column | str],
     by: Sequence[str] = (),
-    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per name in ``amounts``, its sum up to each row and, as ``NAME_overall``, over the row's group.
 
-    ``order`` ascends and must tell the rows of a group apart. ``rows`` is read four times, so pin it if it is
-    costly. If it sums up a cheaper table with the same columns, pass that as ``spread_like`` for three of them.
+    ``order`` ascends and must tell the rows of a group apart. ``rows`` is read four times, so pin it if it is costly.
     """
-    by, source = list(by), rows if spread_like is None else spread_like
-    locate = _range_finder(source, [*by, *order])
+    by = list(by)
+    locate = _range_finder(rows, [*by, *order])
     group_key = F.struct(F.lit(0).alias("_all"), *by)
 
     # One row per range and group; a window over a group now sees at most one row per range.
-    cells = locate(source).groupBy("_range", *by).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    cells = locate(rows).groupBy("_range", *by).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     group = Window.partitionBy("_group").orderBy("_range")
     whole, earlier = (group.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, -1))
     carried = cells.withColumn("_group", group_key).select(

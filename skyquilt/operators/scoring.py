@@ -1,18 +1,13 @@
-"""Applying trained models to cubes and to classification requests, in the tasks that read them."""
+"""Applying trained models to cubes, in the tasks that read them."""
 
-import json
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyquilt.functions.pixels import has_side
-from skyquilt.learning.network import Model, layer_outputs
+from skyquilt.learning.network import Layers, Model, layer_outputs
 from skyquilt.operators.arrow_maps import map_cubes
-from skyquilt.schemas import BANDS, MAX_VALUE
 
 # A feature map whose values differ by no more than this holds only rounding noise.
 _FLAT = 1e-9
@@ -28,12 +23,28 @@ def score_cubes(cubes: DataFrame, *models: Model, keep: Sequence[str] = ("image_
     return map_cubes(cubes.where(has_side(side)), score, "probabilities array<double>", keep=keep)
 
 
+def _fitting_layers(layers: Layers, size: Sequence[int]) -> Layers:
+    """The layers before the first dense one, as far as an image of that height and width leaves them any output."""
+    for depth, layer in enumerate(layers):
+        if layer.kind == "pool":
+            size = [side // 2 for side in size]
+        elif layer.kind == "conv" and not layer.padded:
+            size = [side - window + 1 for side, window in zip(size, layer.shape)]
+        if layer.kind == "dense" or min(size) < 1:
+            return layers[:depth]
+    return layers
+
+
 def feature_maps(cubes: DataFrame, model: Model) -> DataFrame:
-    """One row per sound cube and filter of each convolution: its output as a picture with mean 128 and std 64."""
+    """One row per sound cube and filter of each convolution: its output as a picture with mean 128 and std 64.
+
+    Cubes may have any size. One that is smaller than a convolution's window has no rows from that layer on.
+    """
 
     def draw(images: np.ndarray) -> Iterator[dict]:
-        outputs = layer_outputs(model.layers, model.parameters, model.standardise(images))
-        for layer_no, (layer, (_, maps)) in enumerate(zip(model.layers, outputs), start=1):
+        layers = _fitting_layers(model.layers, images.shape[1:3])
+        outputs = layer_outputs(layers, model.parameters, model.standardise(images))
+        for layer_no, (layer, (_, maps)) in enumerate(zip(layers, outputs), start=1):
             if layer.kind == "conv":
                 planes = np.ascontiguousarray(maps.transpose(3, 0, 1, 2)).reshape(maps.shape[3], len(maps), -1)
                 means, varies = planes.mean(axis=2, keepdims=True), np.ptp(planes, axis=2, keepdims=True) > _FLAT
@@ -43,36 +54,4 @@ def feature_maps(cubes: DataFrame, model: Model) -> DataFrame:
                     yield {**place, "filter_no": filter_no, "mean_activation": mean, "plane": plane}
 
     returns = "layer_no int, filter_no int, height int, width int, mean_activation double, plane array<int>"
-    return map_cubes(cubes.where(has_side(model.side)), draw, returns)
-
-
-def _request_image(body: bytes | None, shape: tuple[int, ...]) -> list[int] | None:
-    """The values of a request's ``image``; None unless it is an array of numbers, flat or nested as ``shape``."""
-    try:
-        image = np.array(json.loads(body)["image"], dtype=object)
-        values = image.ravel().tolist()
-        if image.shape in (shape, (math.prod(shape),)) and set(map(type, values)) <= {int, float}:
-            # Like a cast to unsigned 16 bits: fractions are cut off and the rest wraps around.
-            return [int(value) & MAX_VALUE for value in values]
-    except (TypeError, ValueError, KeyError, OverflowError, RecursionError):
-        pass
-    return None
-
-
-def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
-    """Replace each request's ``body`` by ``success`` and ``is_cloud_probability``. Works on streams too."""
-    shape = (model.side, model.side, len(BANDS))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Equal bodies in a batch are read and scored once.
-            bodies = batch["body"].dictionary_encode()
-            images = [_request_image(body, shape) for body in bodies.dictionary.to_pylist()]
-            valid, scores = np.array([image is not None for image in images], bool), np.zeros(len(images))
-            scores[valid] = model.predict(np.reshape(list(filter(None, images)), (-1, *shape)))[:, 0]
-            probability = pa.array(scores, mask=~valid).take(bodies.indices)
-            answered = batch.drop_columns(["body"]).append_column("success", probability.is_valid())
-            yield answered.append_column("is_cloud_probability", probability)
-
-    returns = f"{requests.drop('body').schema.toDDL()}, success boolean, is_cloud_probability double"
-    return requests.withColumn("body", F.col("body").cast("binary")).mapInArrow(answer, returns)
+    return map_cubes(cubes, draw, returns)

@@ -38,7 +38,7 @@ def cube_store(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def merge_cubes(store: KeyedTable, cubes: DataFrame) -> DataFrame:
-    """Upsert ``cubes``, writing only those that differ from the stored ones. Returns each key's ``outcome``."""
+    """Upsert ``cubes``, writing only those that differ from the stored ones. Returns them with their ``outcome``."""
     cubes, stored = pin(cubes), F.col("stored")
     outcome = F.when(stored.isNull(), "inserted").when(stored == F.struct(*_CONTENT), "unchanged").otherwise("updated")
     compared = cubes.join(_content(store.look_up(cubes), "stored"), "image_prefix", "left")
@@ -46,10 +46,12 @@ def merge_cubes(store: KeyedTable, cubes: DataFrame) -> DataFrame:
     changes = judged.where(F.col("outcome") != "unchanged")
     if not changes.isEmpty():
         store.upsert(changes.withColumn("scene", scene_of(F.col("image_prefix"))))
-    return judged.select("image_prefix", "outcome")
+    return judged
 
 
-def cube_store_merge(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def cube_store_merge(
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, decode: Decoder = decode_tiff
+) -> DataFrame:
     """Merge the cubes of newly delivered band files into the store, replacing older cubes of the same key.
 
     The store is ``cube_store``, which starts as a copy of the cube table. Merging the same files again writes
@@ -59,14 +61,16 @@ def cube_store_merge(spark: SparkSession, data: Data, out_dir: str | None = None
     store = cube_store(spark, output_folder(spark, out_dir, "cube_store_merge"))
     if not store.is_started():
         store.overwrite(load(spark, data, "patch_cubes"))
-    outcomes = merge_cubes(store, complete_cubes(load(spark, data, "band_files")))
-    merged = join_wide(store.read(), outcomes, "image_prefix", "left")
-    return merged.select("image_prefix", F.coalesce("outcome", F.lit("kept")).alias("outcome"), *_CONTENT)
+    earlier = store.read()
+    delivered = merge_cubes(store, complete_cubes(load(spark, data, "band_files"), decode))
+    kept = join_wide(earlier, delivered.select("image_prefix"), "image_prefix", "left_anti", store=True)
+    columns = "image_prefix", "outcome", *_CONTENT
+    return kept.withColumn("outcome", F.lit("kept")).select(*columns).union(delivered.select(*columns))
 
 
-def cube_diff(spark: SparkSession, data: Data) -> DataFrame:
+def cube_diff(spark: SparkSession, data: Data, *, decode: Decoder = decode_tiff) -> DataFrame:
     """Compare sound stored cubes, position by position, with the band files delivered for the same patches."""
-    delivered = pin(complete_cubes(load(spark, data, "band_files")))
+    delivered = pin(complete_cubes(load(spark, data, "band_files"), decode))
     wanted = delivered.select("image_prefix")
     stored = pin(join_wide(load(spark, data, "patch_cubes"), wanted, "image_prefix", "left_semi")).where(is_sound())
     new, size = F.col("new"), F.col("height") * F.col("width")

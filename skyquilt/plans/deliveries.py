@@ -9,10 +9,10 @@ from skyquilt.operators.key_lists import with_cloud_flag_on_cubes
 from skyquilt.operators.publishing import published_files
 from skyquilt.operators.versions import latest
 from skyquilt.schemas import BANDS
-from skyquilt.sources.archives import npz_cubes, tar_members
+from skyquilt.sources.archives import MEMBERS, npz_cubes, read_members, tar_members
 from skyquilt.sources.loose_files import write_files
-from skyquilt.sources.sinks import read_accepted, save_with_rejects
-from skyquilt.sources.tables import Data, load
+from skyquilt.sources.sinks import read_rejected, save_with_rejects
+from skyquilt.sources.tables import Data, load, load_archives
 from skyquilt.sources.writes import current_folders
 from skyquilt.workspace import output_folder
 
@@ -20,17 +20,23 @@ from skyquilt.workspace import output_folder
 def archive_extract(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Unpack the delivered tar archives into a table of their files.
 
-    Adds them to ``members``, with the bytes unchanged; a rerun unpacks only the archives that the table lacks.
-    Archives that cannot be read to their end give no files and are listed among its rejects. One task unpacks
-    each archive, which may take up to 2 GB. Returns each file's place, size and SHA-256.
+    Adds them to ``members``, with the bytes unchanged. Archives that cannot be read to their end give no files and
+    are listed among its rejects. A rerun opens only new archives, and rejected ones that were delivered again.
+    One task streams each archive, whatever its size. Returns each file's place, size and SHA-256.
     """
     table = f"{output_folder(spark, out_dir, 'archive_extract')}/members"
-    archives = load(spark, data, "archive_files")
+    archives, folder = load_archives(spark, data)
     if current_folders(spark, table):
-        unpacked = read_accepted(spark, table, "archive_name string").distinct()
-        archives = join_wide(archives, unpacked, "archive_name", "left_anti")
-    members = save_with_rejects(tar_members(archives), table, overwrite=False)
-    return members.select(
+        unpacked = read_members(spark, table).select("archive_name", F.lit(True).alias("whole"))
+        tried = (
+            unpacked.unionByName(read_rejected(spark, table, MEMBERS), allowMissingColumns=True)
+            .groupBy("archive_name")
+            .agg(F.max("whole").alias("whole"), F.max("received_at").alias("rejected_at"))
+        )
+        is_newer = F.coalesce(F.col("received_at") > F.col("rejected_at"), F.lit(True))
+        archives = join_wide(archives, tried, "archive_name", "left").where(F.col("whole").isNull() & is_newer)
+    save_with_rejects(tar_members(archives, folder), table, overwrite=False)
+    return read_members(spark, table).select(
         "archive_name",
         "member_no",
         "member_path",
@@ -41,7 +47,7 @@ def archive_extract(spark: SparkSession, data: Data, out_dir: str | None = None)
 
 def npz_member_table(spark: SparkSession, data: Data) -> DataFrame:
     """Unpack bundles of band-first arrays into cubes, each with its bundle's name and its cloud flag."""
-    cubes = npz_cubes(load(spark, data, "archive_files"))
+    cubes = npz_cubes(*load_archives(spark, data))
     return with_cloud_flag_on_cubes(cubes, load(spark, data, "key_lists"), "has_cloud_and_shadow")
 
 

@@ -17,11 +17,11 @@ from skyquilt.operators.key_lists import QUALITY_FLAGS, keys_on, quality_lists
 from skyquilt.operators.metadata import PATCH_TABLE, current_metadata, metadata_problem, patch_table
 from skyquilt.operators.publishing import published_files
 from skyquilt.schemas import CUBE, TRAIN_LIST
-from skyquilt.sources.archives import MEMBERS, tar_members
+from skyquilt.sources.archives import MEMBERS, read_members, tar_members
 from skyquilt.sources.csv_files import read_csv
 from skyquilt.sources.loose_files import write_files
 from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet, read_accepted, report, save_with_rejects
-from skyquilt.sources.tables import Data, load, load_vocabulary
+from skyquilt.sources.tables import Data, load, load_archives, load_vocabulary
 from skyquilt.sources.writes import current_folders
 from skyquilt.workspace import output_folder
 
@@ -55,7 +55,7 @@ class _Stages:
     def extract(self, table: str) -> None:
         # JSON files get a column of their own, so that the metadata stage reads no image bytes.
         body = F.when(F.col("member_path").endswith(".json"), F.try_validate_utf8(F.col("payload").cast("string")))
-        save_with_rejects(tar_members(load(self.spark, self.data, "archive_files")).withColumn("body", body), table)
+        save_with_rejects(tar_members(*load_archives(self.spark, self.data)).withColumn("body", body), table)
 
     def publish(self, table: str) -> None:
         overwrite_csv(write_files(published_files(self._files(), self._files()), self.out), table)
@@ -97,7 +97,7 @@ class _Stages:
 
     def _files(self) -> DataFrame:
         """The extracted files as an arrival log, in which a file's place in the deliveries tells its version."""
-        return read_accepted(self.spark, self._output_of("members"), f"{MEMBERS}, body string").select(
+        return read_members(self.spark, self._output_of("members"), f"{MEMBERS}, body string").select(
             F.col("member_path").alias("file_path"),
             F.struct("received_at", "archive_name", "member_no").alias("modified_at"),
             "payload",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import rows_of
-from skyquilt.functions.scores import THRESHOLD, has_score, is_usable, predicted_class
+from skyquilt.functions.scores import THRESHOLD, clipped_score, has_score, is_usable, predicted_class
 from skyquilt.operators import curves, metrics
 from skyquilt.operators.joins import lookup_join
 from skyquilt.operators.metadata import labelled_patches
@@ -41,12 +41,14 @@ def classification_metrics(spark: SparkSession, data: Data, *, threshold: float
 
 def precision_recall_curves(spark: SparkSession, data: Data) -> DataFrame:
     """Compute the full precision-recall curve of each experiment and set, one point per distinct score."""
-    return curves.exact_curves(_predictions(spark, data), _EXPERIMENT_AND_SET).drop("n_tied_true")
+    ties = curves.tie_counts(_predictions(spark, data), _EXPERIMENT_AND_SET)
+    return curves.exact_curves(ties, _EXPERIMENT_AND_SET).drop("n_tied_true")
 
 
 def average_precision(spark: SparkSession, data: Data) -> DataFrame:
     """Sum up the precision-recall curve of each experiment and set as its exact average precision."""
-    return curves.average_precisions(_predictions(spark, data), _EXPERIMENT_AND_SET)
+    ties = curves.tie_counts(_predictions(spark, data), _EXPERIMENT_AND_SET)
+    return curves.average_precisions(ties, _EXPERIMENT_AND_SET)
 
 
 def approx_precision_recall(spark: SparkSession, data: Data, *, n_points: int = 100) -> DataFrame:
@@ -56,7 +58,7 @@ def approx_precision_recall(spark: SparkSession, data: Data, *, n_points: int =
 
 def precision_recall_long(spark: SparkSession, data: Data) -> DataFrame:
     """Give test precision and recall against the threshold as two stacked series, for choosing a threshold."""
-    points = curves.exact_curves(_predictions(spark, data, TEST), _EXPERIMENT)
+    points = curves.exact_curves(curves.tie_counts(_predictions(spark, data, TEST), _EXPERIMENT), _EXPERIMENT)
     series = [F.col(f"{name}_score").alias(name) for name in ("precision", "recall")]
     return points.unpivot([*_EXPERIMENT, "threshold"], series, "stat_name", "stat_value")
 
@@ -90,20 +92,23 @@ def experiment_results_table(spark: SparkSession, data: Data, out_dir: str | Non
 
     Writes ``results`` as CSV.
     """
-
-    def figure(name: str, set_name: str) -> Column:
-        return F.max(F.when(F.col("set_name") == set_name, F.col(name)))
-
-    figures = (
-        metrics.summary(_predictions(spark, data, TRAIN, VALIDATION), _EXPERIMENT_AND_SET)
-        .groupBy("experiment_name")
-        .agg(
-            figure("accuracy", TRAIN).alias("accuracy_train"),
-            figure("accuracy", VALIDATION).alias("accuracy_valid"),
-            figure("log_loss", VALIDATION).alias("loss_valid"),
-        )
+    # Of a training score only the class matters, so these merge into two rows per experiment.
+    score = F.when(F.col("set_name") == TRAIN, predicted_class()).otherwise(F.col("y_prob"))
+    scored = _predictions(spark, data, TRAIN, VALIDATION).withColumn("y_prob", score)
+    ties = curves.tie_counts(scored, _EXPERIMENT_AND_SET)
+    positives, negatives = F.col("n_tied_true"), F.col("n_tied") - F.col("n_tied_true")
+
+    def mean(total: Column, set_name: str) -> Column:
+        return F.try_divide(*[F.sum(F.when(F.col("set_name") == set_name, part)) for part in (total, F.col("n_tied"))])
+
+    right = F.when(predicted_class() == 1, positives).otherwise(negatives)
+    loss = -positives * F.log(clipped_score()) - negatives * F.log(1 - clipped_score())
+    figures = ties.groupBy("experiment_name").agg(
+        mean(right, TRAIN).alias("accuracy_train"),
+        mean(right, VALIDATION).alias("accuracy_valid"),
+        mean(loss, VALIDATION).alias("loss_valid"),
     )
-    precisions = curves.average_precisions(_predictions(spark, data, VALIDATION), _EXPERIMENT)
+    precisions = curves.average_precisions(ties.where(F.col("set_name") == VALIDATION), _EXPERIMENT)
     results = pin(figures.join(precisions, "experiment_name", "left").drop("n_positives", "n_thresholds"))
     best_first = F.coalesce(-F.col("accuracy_valid"), F.lit(1.0))
     ranked = row_numbers(results, "rank_no", order=[best_first, "experiment_name"], start=1).drop("group_size")

@@ -5,24 +5,26 @@ A good experiment has a finished record, more than ``min_epochs`` planned epochs
 above ``min_accuracy``.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyquilt.functions.expressions import bind
+from skyquilt.functions.expressions import bind, literal
 from skyquilt.functions.json_fields import as_loose_number, as_number, as_numbers, as_text, member
-from skyquilt.functions.scores import histogram_axis, histogram_bin, is_usable
+from skyquilt.functions.scores import has_score, histogram_axis, histogram_bin, is_usable
+from skyquilt.learning.records import PREDICTIONS_KEY
 from skyquilt.operators import experiments, histories
 from skyquilt.operators.experiments import REQUIRED_KEYS, SCALAR_FIELDS
-from skyquilt.operators.metrics import record_fields
+from skyquilt.operators.metrics import histograms, record_fields
 from skyquilt.operators.ordering import row_numbers
 from skyquilt.operators.versions import latest
-from skyquilt.schemas import VALIDATION
+from skyquilt.schemas import TABLES, VALIDATION
 from skyquilt.sources.keyed_table import KeyedTable
 from skyquilt.sources.sinks import save_with_rejects
 from skyquilt.sources.tables import Data, load
-from skyquilt.workspace import output_folder, pin
+from skyquilt.workspace import output_folder, pin, pin_with_totals
 
 MIN_EPOCHS = 2
 MIN_ACCURACY = 0.77
@@ -68,24 +70,40 @@ def _bin_counts(values: Column, bins: int) -> Column:
     return bind(bind(axis, lambda own: F.transform(values, lambda value: histogram_bin(value, own, bins))), count)
 
 
+def _stored_bin_counts(spark: SparkSession, predictions: str, bins: int) -> list[int]:
+    """The histogram of the validation scores in a Parquet folder of predictions."""
+    stored = spark.read.schema(TABLES["predictions"]).parquet(predictions)
+    scores = stored.where((F.col("set_name") == VALIDATION) & has_score())
+    counts = dict(histograms(scores, "y_prob", ["set_name"], bins).select("bin_no", "n_rows").collect())
+    return [counts.get(number, 0) for number in range(bins)]
+
+
 def best_experiment_report(
     spark: SparkSession, data: Data, *, top: int = 2, min_epochs: int = MIN_EPOCHS, min_accuracy: float = MIN_ACCURACY
 ) -> DataFrame:
-    """Report the best good experiments with their learning curves and a ten-bin histogram of their scores."""
-    shown = ("accuracy", "val_accuracy", "loss", "val_loss")
+    """Report the best good experiments with their learning curves and a ten-bin histogram of their scores.
+
+    The scores are those in the table of predictions that a record names, or else those in the record itself.
+    """
+    shown, bins = ("accuracy", "val_accuracy", "loss", "val_loss"), 10
     fields = {
         "history": lambda history: F.struct(*[as_numbers(member(history, name)).alias(name) for name in shown]),
         "y_pred_probs_valid": lambda scores: F.coalesce(F.array_compact(as_numbers(scores)), F.array()),
+        PREDICTIONS_KEY: as_text,
     }
     good = experiments.good_experiments(load(spark, data, "experiment_files"), min_epochs, min_accuracy, fields)
     best = good.orderBy(F.desc("accuracy_valid"), "experiment_name").limit(top)
+    best, (tables,) = pin_with_totals(best, F.to_json(F.collect_set(PREDICTIONS_KEY)))
+    stored = {table: _stored_bin_counts(spark, table, bins) for table in json.loads(tables)}
+    counts = F.try_element_at(literal(stored, "map<string, array<bigint>>"), F.col("record")[PREDICTIONS_KEY])
+
     in_order = best.agg(F.sort_array(F.collect_list(F.struct(-F.col("accuracy_valid"), *good.columns))).alias("best"))
     return in_order.select(F.posexplode("best").alias("place", "record")).select(
         (F.col("place") + 1).alias("rank_no"),
         "record.experiment_name",
         "record.accuracy_valid",
         "record.history.*",
-        _bin_counts(F.col("record.y_pred_probs_valid"), 10).alias("score_counts"),
+        F.coalesce(counts, _bin_counts(F.col("record.y_pred_probs_valid"), bins)).alias("score_counts"),
     )
 
 
@@ -160,28 +178,29 @@ def record_store(spark: SparkSession, out_dir: str) -> KeyedTable:
 def evaluation_record_merge(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Write fresh validation metrics into each experiment's JSON record, keeping its other fields.
 
-    The records live in ``records``, which starts as a copy of the readable ones; merging again writes nothing.
-    Returns the merged figures with each ``outcome``: updated, inserted or, without predictions, kept.
+    The merged records live in ``records``. Each run starts from the latest versions, and writes only the records that
+    come out differently; one whose latest version is unreadable loses its body. Returns the merged figures with each
+    ``outcome``: updated, inserted or, without predictions, kept.
     """
     store = record_store(spark, output_folder(spark, out_dir, "evaluation_record_merge"))
-    if not store.is_started():
-        versions = experiments.read_fields(experiments.record_versions(load(spark, data, "experiment_files")), {})
-        readable = latest(versions, "name").where(F.col("problem").isNull())
-        store.overwrite(readable.withColumnRenamed("name", "experiment_name"))
+    versions = experiments.read_fields(experiments.record_versions(load(spark, data, "experiment_files")), {})
+    readable = F.when(F.col("problem").isNull(), F.col("body")).alias("body")
+    records = latest(versions, "name").select(F.col("name").alias("experiment_name"), readable)
 
     validation = load(spark, data, "predictions").where(is_usable() & (F.col("set_name") == VALIDATION))
     fresh = record_fields(validation, ["experiment_name"])
+    has_figures, has_record = F.col("accuracy_valid").isNotNull(), F.col("body").isNotNull()
     body = experiments.with_fields_replaced(F.col("body"), fresh.drop("experiment_name").columns)
     merged = pin(
-        fresh.join(store.read(), "experiment_name", "left").select(
+        fresh.join(records, "experiment_name", "full").select(
             "experiment_name",
-            F.when(F.col("body").isNull(), "inserted").otherwise("updated").alias("outcome"),
-            F.nullif(body, F.col("body")).alias("body"),
+            F.when(~has_figures, "kept").when(has_record, "updated").otherwise("inserted").alias("outcome"),
+            F.when(has_figures, body).otherwise(F.col("body")).alias("body"),
         )
     )
-    changes = merged.where(F.col("body").isNotNull())
-    if not changes.isEmpty():
+    compared = merged.join(store.read().withColumnRenamed("body", "stored"), "experiment_name", "left")
+    changes, (n_changes,) = pin_with_totals(compared.where("body IS DISTINCT FROM stored"), F.count("*"))
+    if n_changes:
         store.upsert(changes)
-
-    records = experiments.read_fields(store.read(), _MERGED_FIELDS).join(merged, "experiment_name", "left")
-    return records.select("experiment_name", F.coalesce("outcome", F.lit("kept")).alias("outcome"), *_MERGED_FIELDS)
+    current = experiments.read_fields(merged.where(has_record), _MERGED_FIELDS)
+    return current.select("experiment_name", "outcome", *_MERGED_FIELDS)

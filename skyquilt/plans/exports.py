@@ -14,7 +14,7 @@ from skyquilt.operators.expectations import require_same_rows
 from skyquilt.operators.images import split_planes
 from skyquilt.operators.ordering import count_cuts, row_numbers
 from skyquilt.schemas import BANDS
-from skyquilt.sources.loose_files import read_small_files, write_files
+from skyquilt.sources.loose_files import read_files, write_files
 from skyquilt.sources.sinks import overwrite_parquet
 from skyquilt.sources.storage import make_folder, matching_paths
 from skyquilt.sources.tables import Data, load
@@ -28,9 +28,9 @@ def png_export(spark: SparkSession, data: Data, out_dir: str | None = None) -> D
     A restart writes only the files that are missing.
     """
     files = image_files(load(spark, data, "patch_cubes"), "png", "png_image_files", F.col("image_prefix"))
-    write_files(files, output_folder(spark, out_dir, "png_export"))
+    written = write_files(files, output_folder(spark, out_dir, "png_export"), keep_payload=True)
     content_type = F.lit("image/png").alias("content_type")
-    return files.select("image_prefix", "target_path", content_type, F.col("payload").alias("png"))
+    return written.select("image_prefix", "target_path", content_type, F.col("payload").alias("png"))
 
 
 def npy_export_reload(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def npy_export_reload(spark: SparkSession, data: Data, out_dir: str | None = Non
     cubes = load(spark, data, "patch_cubes")
     make_folder(spark, f"{out}/npy_image_files")
     write_files(image_files(cubes, "npy", "npy_image_files", escape_name(F.col("image_prefix"))), out)
-    reloaded = pin(npy_arrays(read_small_files(spark, f"{out}/npy_image_files", "*.npy")))
+    reloaded = pin(npy_arrays(read_files(spark, f"{out}/npy_image_files", "*.npy")))
     shape = F.array("height", "width", F.lit(len(BANDS))).alias("shape")
     require_same_rows(cubes.where(is_sound()).select("image_prefix", shape, "pixels"), reloaded, "no value changed")
     return reloaded
@@ -96,7 +96,13 @@ def cube_shard_store(spark: SparkSession, data: Data, out_dir: str | None = None
 
 
 def flat_image_chunks(
-    spark: SparkSession, data: Data, out_dir: str | None = None, *, chunk_size: int = 40_000, block_size: int = 50
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    *,
+    chunk_size: int = 40_000,
+    block_size: int = 50,
+    decode: Decoder = decode_tiff,
 ) -> DataFrame:
     """Publish the complete patches, in key order, as named datasets of flat vectors for later jobs.
 
@@ -104,7 +110,7 @@ def flat_image_chunks(
     ``published_chunks`` and ``read_chunk``. Returns each published vector's place, length and sum.
     """
     out = output_folder(spark, out_dir, "flat_image_chunks")
-    vectors = pin_as_table(complete_cubes(load(spark, data, "band_files")).select("image_prefix", "pixels"))
+    vectors = pin_as_table(complete_cubes(load(spark, data, "band_files"), decode).select("image_prefix", "pixels"))
     place = F.col("place")
     chunks = row_numbers(vectors, "place", order=["image_prefix"]).select(
         "image_prefix",

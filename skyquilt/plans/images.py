@@ -67,9 +67,12 @@ def plane_rescale(spark: SparkSession, data: Data) -> DataFrame:
     return images.grey_planes(load(spark, data, "patch_cubes"))
 
 
-def lookup_8bit(spark: SparkSession, data: Data) -> DataFrame:
-    """Map each cube to 8 bits between its own least and greatest value. A constant cube maps to null."""
-    return images.own_bounds_to_8bit(load(spark, data, "patch_cubes"))
+def lookup_8bit(spark: SparkSession, data: Data, *, lower: int | None = None, upper: int | None = None) -> DataFrame:
+    """Map each cube to 8 bits between two bounds, by default its own least and greatest value.
+
+    A cube whose lower bound is not below its upper, such as a constant one, maps to null.
+    """
+    return images.bounds_to_8bit(load(spark, data, "patch_cubes"), lower, upper)
 
 
 def display_window_8bit(spark: SparkSession, data: Data, *, low: int = 100, high: int = 4000) -> DataFrame:
@@ -116,7 +119,8 @@ def augmented_image_export(
     out = output_folder(spark, out_dir, "augmented_image_export")
     wanted = assignments(load(spark, data, "split_rows"), dataset).drop("class_label")
     cubes = join_wide(load(spark, data, "patch_cubes").drop("scene"), wanted, "image_prefix")
-    variants, name_parts = augment_variants(cubes, seed), ("image_prefix", "suffix")
-    written = write_files(image_files(variants, "png", "augmented", F.concat(*name_parts), keep=name_parts), out)
+    columns = "image_prefix", "suffix", "set_name", "flip_mode", "angle", "pixels"
+    files = image_files(augment_variants(cubes, seed), "png", "augmented", F.concat("image_prefix", "suffix"), columns)
+    written = write_files(files, out)
     report(wanted.join(written, "image_prefix", "left_anti"), f"{out}/missing_cubes")
-    return variants.select("image_prefix", "suffix", "set_name", "flip_mode", "angle", "pixels")
+    return written.select(*columns)

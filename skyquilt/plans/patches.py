@@ -1,11 +1,11 @@
 """The patch table, and what its labels and flags add up to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.functions.labels import label_set_hash, label_text
 from skyquilt.functions.paths import METADATA_ENDING, file_name, is_resource_fork, name_between
-from skyquilt.operators.key_lists import audit_lists, flag_shortfalls, with_flags
+from skyquilt.operators.key_lists import audit_lists, flag_shortfalls, flag_totals, with_flags
 from skyquilt.operators.metadata import (
     current_metadata,
     enrich,
@@ -31,8 +31,9 @@ def patch_metadata_table(spark: SparkSession, data: Data, out_dir: str | None =
     key_lists = load(spark, data, "key_lists")
     parsed = current_metadata(load(spark, data, "metadata_files"), all_fields=True)
     patches = save_with_rejects(parsed.withColumn("problem", metadata_problem()), f"{out}/parsed_metadata")
-    table = overwrite_csv(patch_table(patches, key_lists, load_vocabulary(spark, data)), f"{out}/metadata")
-    report(flag_shortfalls(key_lists, table), f"{out}/flag_differences")
+    flagged, totals = patch_table(patches, key_lists, load_vocabulary(spark, data)), Observation()
+    table = overwrite_csv(flagged.observe(totals, *flag_totals()), f"{out}/metadata")
+    report(flag_shortfalls(key_lists, totals.get), f"{out}/flag_differences")
     return table.drop(*patches.drop("image_prefix", "labels").columns)
 
 

@@ -1,52 +1,57 @@
 """Scoring with the saved models, and the timings of the scoring service.
 
-A model name is one in the table of saved models, or the path of a .npz checkpoint that a training job wrote.
+A model name is one in the table of saved models, whose image size is the setting ``side``, or the path of a .npz
+checkpoint that a training job wrote, which knows its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyquilt.functions.expressions import finite, rows_of
 from skyquilt.functions.scores import THRESHOLD, clipped_score, predicted_class
+from skyquilt.operators.arrow_maps import map_cubes
 from skyquilt.operators.augmentation import augment_epochs
-from skyquilt.operators.curves import average_precisions
+from skyquilt.operators.curves import average_precisions, tie_counts
 from skyquilt.operators.joins import join_wide, lookup_join
-from skyquilt.operators.key_lists import with_flags
+from skyquilt.operators.key_lists import keys_on, with_flags
 from skyquilt.operators.manifests import assignments, usable_lines
-from skyquilt.operators.metrics import summary
-from skyquilt.operators.scoring import answer_requests, feature_maps, score_cubes
-from skyquilt.schemas import CLOUD_LIST, TABLES
-from skyquilt.sources.models import load_model
-from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet
+from skyquilt.operators.metadata import labelled_patches
+from skyquilt.operators.metrics import multi_label_report, summary
+from skyquilt.operators.requests import TIMES, answer_requests
+from skyquilt.operators.scoring import feature_maps, score_cubes
+from skyquilt.schemas import CLOUD_LIST, TABLES, TRAIN_LIST
+from skyquilt.sources.models import load_backbone, load_model
+from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet, report
 from skyquilt.sources.tables import Data, load, load_vocabulary
 from skyquilt.workspace import output_folder, pin
 
-_TIMES = ("inference_time", "processing_time", "request_time")
+_PROFILED_TIMES = ("inference_time", "processing_time", "request_time")
 
 
-def _cloud_scores(spark: SparkSession, data: Data, model_name: str, threshold: float) -> DataFrame:
-    scored = score_cubes(load(spark, data, "patch_cubes"), load_model(spark, data, model_name))
+def _cloud_scores(spark: SparkSession, data: Data, model_name: str, side: int, threshold: float) -> DataFrame:
+    scored = score_cubes(load(spark, data, "patch_cubes"), load_model(spark, data, model_name, side))
     scores = scored.select("image_prefix", F.col("probabilities")[0].alias("y_prob"))
     return scores.withColumn("y_pred", predicted_class(threshold))
 
 
 def linear_batch_scoring(
-    spark: SparkSession, data: Data, *, model_name: str = "cloud_linear", threshold: float = THRESHOLD
+    spark: SparkSession, data: Data, *, model_name: str = "cloud_linear", side: int = 16, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Score every sound 16x16 cube with the saved linear cloud model, keeping the truth beside each prediction."""
-    scores = _cloud_scores(spark, data, model_name, threshold)
+    """Score every sound cube of its size with the saved linear cloud model, keeping the truth beside each score."""
+    scores = _cloud_scores(spark, data, model_name, side, threshold)
     flagged = with_flags(scores, load(spark, data, "key_lists"), {"y_actual": CLOUD_LIST})
     return flagged.select("image_prefix", "y_actual", "y_prob", "y_pred")
 
 
 def convnet_batch_scoring(
-    spark: SparkSession, data: Data, *, model_name: str = "cloud_convnet", threshold: float = THRESHOLD
+    spark: SparkSession, data: Data, *, model_name: str = "cloud_convnet", side: int = 16, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Score every sound 16x16 cube with the saved convolutional cloud model."""
-    return _cloud_scores(spark, data, model_name, threshold)
+    """Score every sound cube of its size with the saved convolutional cloud model."""
+    return _cloud_scores(spark, data, model_name, side, threshold)
 
 
 def land_cover_decode(
@@ -54,16 +59,48 @@ def land_cover_decode(
     data: Data,
     *,
     model_name: str = "land_cover",
+    side: int = 16,
     thresholds: float | Mapping[str, float] = THRESHOLD,
 ) -> DataFrame:
     """Score cubes with the saved multi-label model and name the classes that lie strictly above their threshold."""
-    scored = score_cubes(load(spark, data, "patch_cubes"), load_model(spark, data, model_name))
+    scored = score_cubes(load(spark, data, "patch_cubes"), load_model(spark, data, model_name, side))
     named = scored.withColumn("classes", load_vocabulary(spark, data).above(F.col("probabilities"), thresholds))
     return named.select(
         "image_prefix", F.array_join("classes", " ").alias("predicted_labels"), F.size("classes").alias("n_labels")
     )
 
 
+def land_cover_report(
+    spark: SparkSession,
+    data: Data,
+    *,
+    model_name: str = "land_cover",
+    side: int = 16,
+    thresholds: float | Mapping[str, float] = THRESHOLD,
+) -> DataFrame:
+    """Judge the saved multi-label model on the patches off the training list: precision, recall and F1 per class.
+
+    Four further rows hold their micro, macro, support-weighted and per-patch ('samples') averages.
+    """
+    vocabulary, training = load_vocabulary(spark, data), keys_on(load(spark, data, "key_lists"), TRAIN_LIST)
+    held_out = labelled_patches(load(spark, data, "metadata_files")).join(training, "image_prefix", "left_anti")
+    truths = held_out.select("image_prefix", vocabulary.known(F.col("labels")).alias("actual"))
+    cubes = join_wide(load(spark, data, "patch_cubes"), truths, "image_prefix")
+    scored = score_cubes(cubes, load_model(spark, data, model_name, side), keep=["actual"])
+    predicted = vocabulary.above(F.col("probabilities"), thresholds).alias("predicted")
+    return multi_label_report(scored.select("actual", predicted), vocabulary.names())
+
+
+def backbone_features(spark: SparkSession, data: Data, *, backbone: str = "pattern_backbone") -> DataFrame:
+    """Turn every sound cube, whatever its size, into the feature vector of a frozen, pretrained network."""
+    network = load_backbone(spark, data, backbone)
+
+    def embed(images: np.ndarray) -> Iterator[dict]:
+        yield {"features": network.embed(network.extract(images).astype(network.dtype))}
+
+    return map_cubes(load(spark, data, "patch_cubes"), embed, "features array<double>")
+
+
 def _score_rows(name_column: str, model_names: Sequence[str]) -> Column:
     """Unfolds the ``probabilities`` of several cloud models into one row each, with its name and ``y_prob``."""
     scores = F.col("probabilities")
@@ -76,6 +113,7 @@ def saved_model_evaluation(
     out_dir: str | None = None,
     *,
     model_names: Sequence[str] = ("cloud_linear", "cloud_convnet"),
+    side: int = 16,
     dataset: str = "small",
 ) -> DataFrame:
     """Score a dataset with each saved cloud model, and tabulate accuracy, loss and average precision per set.
@@ -86,14 +124,14 @@ def saved_model_evaluation(
     lines = usable_lines(load(spark, data, "split_rows"), dataset).select("image_prefix", "set_name")
     named = lines.select("image_prefix").distinct()
     cubes = join_wide(load(spark, data, "patch_cubes"), named, "image_prefix", "left_semi")
-    scored = score_cubes(cubes, *[load_model(spark, data, name) for name in model_names])
+    scored = score_cubes(cubes, *[load_model(spark, data, name, side) for name in model_names])
     truths = with_flags(scored, load(spark, data, "key_lists"), {"y_actual": CLOUD_LIST})
     by_model = _score_rows("model_name", model_names)
     unclipped = lookup_join(lines, truths, ["image_prefix"]).select("set_name", "y_actual", by_model)
     predictions = pin(unclipped.withColumn("y_prob", clipped_score()))
 
     by = ["model_name", "set_name"]
-    table = summary(predictions, by).join(average_precisions(predictions, by), by)
+    table = summary(predictions, by).join(average_precisions(tie_counts(predictions, by), by), by)
     folder = f"{output_folder(spark, out_dir, 'saved_model_evaluation')}/evaluation"
     return overwrite_csv(table.select(*by, "n_rows", "accuracy", "log_loss", "average_precision_score"), folder)
 
@@ -104,6 +142,7 @@ def dataset_predictions(
     out_dir: str | None = None,
     *,
     model_names: Sequence[str] = ("cloud_linear", "cloud_convnet"),
+    side: int = 16,
     dataset: str = "large",
     repeats: int = 2,
     probability: float = 0.5,
@@ -112,16 +151,19 @@ def dataset_predictions(
     """Score a dataset with the saved cloud models under random augmentation, as input for the evaluation jobs.
 
     Each patch is scored ``repeats`` times, flipped and turned anew with the given ``probability``; all models see
-    the same images. Overwrites the Parquet table ``predictions``.
+    the same images. Overwrites the Parquet table ``predictions``, and lists in ``missing_cubes`` the keys without a
+    sound cube of the models' size.
     """
     members = assignments(load(spark, data, "split_rows"), dataset).drop("class_label")
     truths = with_flags(members, load(spark, data, "key_lists"), {"y_actual": CLOUD_LIST})
     cubes = join_wide(load(spark, data, "patch_cubes").drop("scene"), truths, "image_prefix")
-    models = [load_model(spark, data, name) for name in model_names]
+    models = [load_model(spark, data, name, side) for name in model_names]
     scored = score_cubes(augment_epochs(cubes, repeats, seed, probability), *models, keep=truths.columns)
     predictions = scored.select("*", _score_rows("experiment_name", model_names))
-    table = f"{output_folder(spark, out_dir, 'dataset_predictions')}/predictions"
-    return overwrite_parquet(predictions.select(*StructType.fromDDL(TABLES["predictions"]).names), table)
+    out, columns = output_folder(spark, out_dir, "dataset_predictions"), StructType.fromDDL(TABLES["predictions"]).names
+    written = overwrite_parquet(predictions.select(*columns), f"{out}/predictions")
+    report(members.join(written, "image_prefix", "left_anti"), f"{out}/missing_cubes")
+    return written
 
 
 def convnet_activations(spark: SparkSession, data: Data, *, model_name: str = "cloud_convnet") -> DataFrame:
@@ -129,15 +171,31 @@ def convnet_activations(spark: SparkSession, data: Data, *, model_name: str = "c
     return feature_maps(load(spark, data, "patch_cubes"), load_model(spark, data, model_name))
 
 
-def request_scoring(spark: SparkSession, data: Data, *, model_name: str = "cloud_linear") -> DataFrame:
-    """Answer a table of classification requests: check, standardise and score each image. A bad one fails alone."""
-    requests = load(spark, data, "classify_requests").select("request_id", "body")
+def _answers(spark: SparkSession, data: Data, model_name: str, side: int) -> DataFrame:
+    answers = answer_requests(load(spark, data, "classify_requests"), load_model(spark, data, model_name, side))
     # Copies are merged after scoring, when a row is a few bytes rather than a whole image.
-    return answer_requests(requests, load_model(spark, data, model_name)).dropDuplicates(["request_id"])
+    return answers.dropDuplicates(["request_id"])
+
+
+def request_scoring(spark: SparkSession, data: Data, *, model_name: str = "cloud_linear", side: int = 16) -> DataFrame:
+    """Answer a table of classification requests: check, standardise and score each image. A bad one fails alone."""
+    return _answers(spark, data, model_name, side).drop("received_at", *TIMES)
+
+
+def request_timing_log(
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, model_name: str = "cloud_convnet", side: int = 16
+) -> DataFrame:
+    """Replay the kept requests against a model, and measure each one's processing, inference and total time.
+
+    Overwrites the Parquet table ``request_timings``, which the two profile jobs can read.
+    """
+    table = f"{output_folder(spark, out_dir, 'request_timing_log')}/request_timings"
+    return overwrite_parquet(_answers(spark, data, model_name, side), table)
 
 
 def _request_shares(spark: SparkSession, data: Data) -> DataFrame:
-    requests = load(spark, data, "request_timings").select("request_id", *_TIMES).dropDuplicates(["request_id"])
+    timings = load(spark, data, "request_timings")
+    requests = timings.select("request_id", *_PROFILED_TIMES).dropDuplicates(["request_id"])
     whole = finite(F.when(F.col("request_time") > 0, F.col("request_time")))
     return requests.withColumns(
         {f"{part}_pct_of_request": finite(F.col(f"{part}_time")) / whole * 100 for part in ("inference", "processing")}

@@ -17,6 +17,7 @@ CLEAR = "no_cloud_and_shadow"
 VARIANT_SUFFIXES = ("", "_flip", "_rotate", "_flip_and_rotate")
 
 CUBE = "image_prefix string, height int, width int, pixels array<int>"
+_LAYERS = "layers array<struct<kind string, shape array<int>, weights array<double>, bias array<double>>>"
 
 TABLES = {
     "archive_files": "archive_name string, received_at timestamp, payload binary",
@@ -28,10 +29,8 @@ TABLES = {
     "split_rows": "line_no bigint, dataset string, set_name string, image_uri string, class_label string",
     "predictions": "experiment_name string, set_name string, image_prefix string, y_actual int, y_prob double",
     "experiment_files": "file_path string, modified_at timestamp, body string",
-    "saved_models": (
-        "model_name string, band_means array<double>, band_stds array<double>, "
-        "layers array<struct<kind string, shape array<int>, weights array<double>, bias array<double>>>"
-    ),
+    "saved_models": f"model_name string, band_means array<double>, band_stds array<double>, {_LAYERS}",
+    "pretrained_backbones": f"model_name string, input_side int, {_LAYERS}",
     "classify_requests": "request_id bigint, received_at timestamp, body string",
     "request_timings": (
         "request_id bigint, received_at timestamp, "

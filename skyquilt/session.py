@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SCAN_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes plans much slower to build.
@@ -15,6 +17,8 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster or the caller has chosen another value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's 4,096 rows per scan batch take gigabytes per task for 120x120 cubes, and no reader option changes it.
+    SCAN_BATCH_SETTING: "256",
     # Lets a task write accepted and rejected rows, or a few shards, without sorting pixels first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The streams remember every file that they have seen, which outgrows the heap.

@@ -1,63 +1,82 @@
-"""Delivered archives as rows. Each task unpacks the archives of its own input split."""
+"""Delivered archives as rows. A task streams each archive once, from its payload or from its file in a folder."""
 
 import gzip
 import io
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import BinaryIO, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.imaging.codecs import decode_npy
 from skyquilt.operators.arrow_maps import expand_rows
+from skyquilt.operators.joins import join_wide
 from skyquilt.schemas import BANDS, CUBE
+from skyquilt.sources.sinks import read_accepted, read_rejected
+from skyquilt.sources.storage import Folder
 
 MEMBERS = "archive_name string, received_at timestamp, member_no int, member_path string, payload binary"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+# Files are held back until this much has gathered, so a smaller archive that proves damaged passes none on.
 _BUFFER_BYTES = 64 << 20
-_UNREADABLE = (tarfile.TarError, zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError)
+_DAMAGED_TAR = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError, RuntimeError)
+_DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError)
 
 
-def _walk_tar(payload: bytes) -> Iterator[tuple[str, bytes]]:
+def _open(folder: Folder | None, archive_name: str, payload: bytes | None) -> BinaryIO:
+    return io.BytesIO(payload or b"") if folder is None else io.BufferedReader(folder.open(archive_name), 1 << 20)
+
+
+class _StrictHeader(tarfile.TarInfo):
+    """tarfile would take a missing or damaged header for the end of the archive."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> Self:
+        try:
+            return super().fromtarfile(archive)
+        except (tarfile.EmptyHeaderError, tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError) as error:
+            raise tarfile.ReadError(f"{error} before the end-of-archive block") from error
+
+
+def _walk_tar(source: BinaryIO) -> Iterator[tuple[str, bytes]]:
     """The regular files of a tar archive; raises, perhaps late, unless the archive is whole."""
-    stream = gzip.open(io.BytesIO(payload)) if payload.startswith(_GZIP_MAGIC) else io.BytesIO(payload)
-    with tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as archive:
-        for member in archive:
+    is_compressed = source.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    source.seek(0)
+    stream = gzip.open(source) if is_compressed else source
+    settings = {"tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace", "stream": True}
+    with tarfile.TarFile(fileobj=stream, **settings) as archive:
+        for member in iter(archive.next, None):
             if member.isreg():
                 yield member.name, archive.extractfile(member).read()
-        # tarfile takes a missing or damaged header for the end, and leaves the gzip checksum unread.
-        stream.seek(archive.offset)
-        if stream.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
-            raise tarfile.ReadError("no end-of-archive block")
-        while stream.read(1 << 20):
-            pass
+    # The gzip checksum comes last.
+    while stream.read(1 << 20):
+        pass
 
 
-def _verified_tar(payload: bytes) -> Iterable[tuple[str, bytes]]:
-    """The files of an archive that was read to its end. One too large to buffer is unpacked a second time."""
-    members, size = [], 0
-    for name, content in _walk_tar(payload):
-        size += len(content)
-        if size <= _BUFFER_BYTES:
-            members.append((name, content))
-    return members if size <= _BUFFER_BYTES else _walk_tar(payload)
+def tar_members(archives: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """One row per regular file of each .tar or .tar.gz, and one row with a ``problem`` per unreadable archive.
 
-
-def tar_members(archives: DataFrame) -> DataFrame:
-    """One row per regular file of each .tar or .tar.gz, and one row with a ``problem`` per unreadable archive."""
+    A large archive may prove damaged after some of its files were passed on. Its problem row then has their number
+    as ``member_no``, and ``read_members`` leaves them out.
+    """
 
     def unpack(archive_name: str, received_at: int, payload: bytes | None) -> Iterator[tuple]:
+        held, size, passed_on = [], 0, None
         try:
-            members = _verified_tar(payload or b"")
-        except _UNREADABLE as error:
-            yield archive_name, received_at, None, None, None, f"unreadable archive: {error}"
-            return
-        for member_no, (path, content) in enumerate(members, start=1):
-            yield archive_name, received_at, member_no, path, content, None
+            with _open(folder, archive_name, payload) as source:
+                for member_no, (path, content) in enumerate(_walk_tar(source), start=1):
+                    held.append((archive_name, received_at, member_no, path, content, None))
+                    if (size := size + tarfile.BLOCKSIZE + len(content)) > _BUFFER_BYTES:
+                        yield from held
+                        held, size, passed_on = [], 0, member_no
+        except _DAMAGED_TAR as error:
+            held = [(archive_name, received_at, passed_on, None, None, f"unreadable archive: {error}")]
+        yield from held
 
     name = F.col("archive_name")
     tars = archives.where(name.endswith(".tar") | name.endswith(".tar.gz"))
@@ -70,21 +89,36 @@ def tar_members(archives: DataFrame) -> DataFrame:
     return members.withColumn("received_at", F.timestamp_micros("received_at"))
 
 
-def npz_cubes(archives: DataFrame) -> DataFrame:
+def delivery() -> Column:
+    """What tells an archive from one that is sent again under the same name."""
+    return F.struct("archive_name", "received_at").alias("delivery")
+
+
+def read_members(spark: SparkSession, table: str, schema: str = MEMBERS) -> DataFrame:
+    """The files of whole archives in a table to which ``save_with_rejects`` wrote ``tar_members``."""
+    members = read_accepted(spark, table, schema)
+    withdrawn = read_rejected(spark, table, MEMBERS).where(F.col("member_no").isNotNull()).select(delivery())
+    if withdrawn.isEmpty():
+        return members
+    return join_wide(members.select("*", delivery()), withdrawn, "delivery", "left_anti").drop("delivery")
+
+
+def npz_cubes(archives: DataFrame, folder: Folder | None = None) -> DataFrame:
     """One cube, with its ``archive_name``, per band-first array ``K.npy`` in each readable .npz bundle."""
 
     def unpack(archive_name: str, payload: bytes | None) -> Iterator[tuple]:
-        try:
-            bundle = zipfile.ZipFile(io.BytesIO(payload or b""))
-            if bundle.testzip() is not None:
+        with _open(folder, archive_name, payload) as source:
+            try:
+                bundle = zipfile.ZipFile(source)
+                if bundle.testzip() is not None:
+                    return
+            except _DAMAGED_ZIP:
                 return
-        except _UNREADABLE:
-            return
-        for name in dict.fromkeys(bundle.namelist()):
-            planes = decode_npy(bundle.read(name)) if name.endswith(".npy") else None
-            if planes is not None and planes.ndim == 3 and len(planes) == len(BANDS):
-                pixels = np.moveaxis(planes, 0, -1).astype(np.int32).ravel()
-                yield archive_name, name.removesuffix(".npy"), *planes.shape[1:], pixels
+            for name in dict.fromkeys(bundle.namelist()):
+                planes = decode_npy(bundle.read(name)) if name.endswith(".npy") else None
+                if planes is not None and planes.ndim == 3 and len(planes) == len(BANDS):
+                    pixels = np.moveaxis(planes, 0, -1).astype(np.int32).ravel()
+                    yield archive_name, name.removesuffix(".npy"), *planes.shape[1:], pixels
 
     bundles = archives.where(F.col("archive_name").endswith(".npz")).select("archive_name", "payload")
     return expand_rows(bundles, unpack, f"archive_name string, {CUBE}")

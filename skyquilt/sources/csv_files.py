@@ -1,6 +1,6 @@
 """CSV files that keep every value: nested columns as JSON text, and empty text apart from null."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -18,14 +18,24 @@ def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, (ArrayType, MapType, StructType))
 
 
-def csv_reader(spark: SparkSession, schema: StructType | str, header: bool = True) -> DataFrameReader:
+def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
     """A reader for plain columns, which it matches with ``schema`` by position."""
-    return spark.read.format("csv").schema(schema).options(header=header, **_DIALECT, **_READING)
+    return spark.read.format("csv").schema(schema).options(header=True, **_DIALECT, **_READING)
 
 
-def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:
+def parse_line(line: Column, schema: str) -> Column:
+    """One line of CSV as a struct."""
+    return F.from_csv(line, schema, {name: str(value) for name, value in {**_DIALECT, **_READING}.items()})
+
+
+def format_line(fields: Column) -> Column:
+    """A struct as one line of CSV."""
+    return F.to_csv(fields, {name: str(value) for name, value in _DIALECT.items()})
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
     as_text = {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)}
-    return rows.withColumns(as_text).write.format("csv").options(header=header, **_DIALECT)
+    return rows.withColumns(as_text).write.format("csv").options(header=True, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:

@@ -1,31 +1,73 @@
 """Folders of ordinary files, read into the same columns as the tables, and written from tables."""
 
+import posixpath
 import re
 from collections.abc import Iterator, Mapping
+from fnmatch import fnmatchcase
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyquilt.functions.paths import unescape_name
-from skyquilt.sources.csv_files import csv_reader
+from skyquilt.operators.arrow_maps import expand_rows
+from skyquilt.operators.ordering import row_numbers
+from skyquilt.sources.csv_files import csv_reader, parse_line
 from skyquilt.sources.storage import Folder, make_folder, qualified
-from skyquilt.workspace import pin
+from skyquilt.workspace import pin, pin_with_totals, shuffle_tasks
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLITS_PER_TASK = 64
+_ENTRY = "file_path string, micros bigint, size_bytes bigint"
+# A task reads about this much, with each file counted as a little more for opening it.
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 64 << 10
 
 
-def read_files(
-    spark: SparkSession, folder: str, pattern: str = "*", stream_options: Mapping[str, object] | None = None
-) -> DataFrame:
-    """The files below ``folder`` as ``file_path`` (relative), ``modified_at``, ``size_bytes`` and ``payload``.
+def _entries(spark: SparkSession, folder: Folder, pattern: str) -> DataFrame:
+    """The files below a folder, spread over tasks by their sizes. Tasks list the subfolders, one level at a time."""
 
-    Contents are read only if ``payload`` is used. With ``stream_options`` the result is a stream of new files.
-    """
-    reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
-    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
+    def children(parent: str) -> Iterator[tuple]:
+        for path, micros, size in folder.entries(parent):
+            if size is None or fnmatchcase(posixpath.basename(path), pattern):
+                yield path, micros, size
+
+    size, levels, n_files, weight = F.col("size_bytes"), [], 0, 0
+    parents, n_parents = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), 1
+    while n_parents:
+        listed = expand_rows(parents.repartition(min(n_parents, shuffle_tasks(spark)), "file_path"), children, _ENTRY)
+        totals = F.count_if(size.isNull()), F.count(size), F.sum(size + _OPENING_BYTES)
+        level, (n_parents, more_files, more_weight) = pin_with_totals(listed, *totals)
+        levels.append(level.where(size.isNotNull()))
+        parents = level.where(size.isNull()).select("file_path")
+        n_files, weight = n_files + more_files, weight + (more_weight or 0)
+    n_tasks = min(n_files, max(spark.sparkContext.defaultParallelism, weight // _TASK_BYTES))
+    return reduce(DataFrame.union, levels).repartition(max(n_tasks, 1), "file_path")
+
+
+def _with_times(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "modified_at")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files below ``folder``, empty ones too, as ``file_path`` (relative), ``modified_at`` and ``size_bytes``."""
+    return _with_times(_entries(spark, Folder(spark, folder), pattern))
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``list_files``, with each file's content as ``payload``."""
+    source = Folder(spark, folder)
+
+    def with_content(path: str, micros: int, size: int) -> Iterator[tuple]:
+        yield path, micros, size, source.read(path)
+
+    return _with_times(expand_rows(_entries(spark, source, pattern), with_content, f"{_ENTRY}, payload binary"))
+
+
+def stream_files(spark: SparkSession, folder: str, pattern: str, options: Mapping[str, object]) -> DataFrame:
+    """``read_files`` as a stream of new files. Spark's file source leaves out empty and hidden ones."""
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+    return reader.load(folder, "binaryFile", _BINARY_FILE).select(
         F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
@@ -33,12 +75,6 @@ def read_files(
     )
 
 
-def read_small_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``read_files`` for files of a patch's size, of which Spark would give a task only a few dozen."""
-    files = read_files(spark, folder, pattern)
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
-
-
 def _entry_name(spark: SparkSession, folder: str) -> Column:
     """NAME, for a row read from ``NAME.csv``, ``NAME/...`` or ``column=NAME/...`` in ``folder``."""
     depth = len(re.split("/+", qualified(spark, folder)))
@@ -47,43 +83,46 @@ def _entry_name(spark: SparkSession, folder: str) -> Column:
 
 
 def read_key_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of headerless one-column CSV lists, each named after its file or subfolder."""
-    lines = csv_reader(spark, "image_prefix string", header=False).load(folder, recursiveFileLookup=True)
-    return lines.select(_entry_name(spark, folder).alias("list_name"), "image_prefix")
+    """A folder of headerless CSV lists with one key per line, each named after its file or subfolder.
+
+    A blank line gives a null key. A large list is read by many tasks.
+    """
+    lines, line = spark.read.text(folder, recursiveFileLookup=True), F.col("value")
+    key = F.when(line != "", parse_line(line, "key string")["key"])
+    return lines.select(_entry_name(spark, folder).alias("list_name"), key.alias("image_prefix"))
 
 
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of dataset manifests, each named after its file or subfolder.
 
     A manifest is CSV with a header: set, image URI, label and, in all files or in none, a line number.
-    Without that column, lines are numbered in the order in which each file holds them.
+    Without that column, lines are numbered by the name of their file and then by their place in it.
     """
     schema = "set_name string, image_uri string, class_label string, line_no bigint"
-    lines = csv_reader(spark, schema).load(folder, recursiveFileLookup=True)
-    return lines.select(
-        F.coalesce("line_no", F.monotonically_increasing_id()).alias("line_no"),
-        _entry_name(spark, folder).alias("dataset"),
-        "set_name",
-        "image_uri",
-        "class_label",
-    )
+    files = csv_reader(spark, schema).load(folder, recursiveFileLookup=True)
+    lines = files.select("*", _entry_name(spark, folder).alias("dataset"), "_metadata.file_path")
+    if not lines.limit(1).where(F.col("line_no").isNull()).isEmpty():
+        # One task reads each file, so these ids rise along it.
+        placed = pin(lines.drop("line_no").withColumn("place", F.monotonically_increasing_id()))
+        lines = row_numbers(placed, "line_no", order=["file_path", "place"])
+    return lines.select("line_no", "dataset", "set_name", "image_uri", "class_label")
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
+def write_files(files: DataFrame, folder: str, *, keep_payload: bool = False) -> DataFrame:
     """Have the tasks write each row's ``payload`` at its ``target_path`` below ``folder``.
 
     A file that already has the right content is left alone, so a restart only completes what is missing.
-    Returns the rows without their payloads, as a receipt.
+    Returns the rows, pinned and by default without their payloads, as a receipt.
     """
     make_folder(files.sparkSession, folder)
     target = Folder(files.sparkSession, folder)
-    receipt = files.drop("payload").schema
+    receipt = (files if keep_payload else files.drop("payload")).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["target_path"].to_pylist(), batch["payload"].to_pylist()):
                 if target.read(name) != content:
                     target.write(name, content)
-            yield batch.drop_columns(["payload"])
+            yield batch.select(receipt.names)
 
     return pin(files.mapInArrow(write, receipt))

@@ -1,4 +1,4 @@
-"""Writers for result tables and for the reports that go with them. Each returns what it wrote, as read back."""
+"""Writers for result tables and for the reports that go with them. Most return what they wrote, as read back."""
 
 import logging
 from collections.abc import Callable
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyquilt.sources.csv_files import csv_writer, read_csv
-from skyquilt.sources.storage import exists
+from skyquilt.sources.storage import exists, qualified
 from skyquilt.sources.writes import current_folders, new_folder
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,13 @@ def overwrite_parquet(rows: DataFrame, table: str, *partition_by: str) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def overwrite_parts(rows: DataFrame, table: str, by: str) -> str:
+    """Replace the parts of a Parquet table that the column ``by`` names. Part NAME goes to ``RESULT/part=NAME``."""
+    folder = qualified(rows.sparkSession, new_folder(rows.sparkSession, table, overwrite=False))
+    rows.withColumn("part", F.col(by)).write.parquet(folder, partitionBy="part")
+    return folder
+
+
 def overwrite_csv(rows: DataFrame, table: str) -> DataFrame:
     """Write one CSV file with a header per partition of ``rows``."""
     folder = new_folder(rows.sparkSession, table)
@@ -42,10 +49,19 @@ def save_with_rejects(rows: DataFrame, table: str, *, overwrite: bool = True) ->
     return read_accepted(spark, table, rows.drop("problem").schema)
 
 
+def _read_status(spark: SparkSession, table: str, schema: StructType | str, status: str) -> DataFrame:
+    folders = [f"{folder}/status={status}" for folder in current_folders(spark, table)]
+    return spark.read.schema(schema).parquet(*[folder for folder in folders if exists(spark, folder)])
+
+
 def read_accepted(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """The rows without a problem that ``save_with_rejects`` wrote."""
-    folders = [f"{folder}/status=accepted" for folder in current_folders(spark, table)]
-    return spark.read.schema(schema).parquet(*[folder for folder in folders if exists(spark, folder)])
+    return _read_status(spark, table, schema, "accepted")
+
+
+def read_rejected(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows with a problem that ``save_with_rejects`` wrote."""
+    return _read_status(spark, table, schema, "rejected")
 
 
 def report(findings: DataFrame, table: str) -> None:

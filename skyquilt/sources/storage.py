@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_DRAFT = ".draft-"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -40,7 +41,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class Folder:
-    """A folder whose files appear whole or not at all. It can be handed to tasks."""
+    """A folder whose files appear whole or not at all. It can be handed to tasks.
+
+    They reach it through Arrow, which takes an object store's credentials from the environment or the machine's role,
+    and not from Spark's Hadoop settings.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._known_parent = None
@@ -58,6 +63,16 @@ class Folder:
         with self._fs.open_input_file(path) as stream:
             return stream.read()
 
+    def entries(self, name: str = "") -> Iterator[tuple[str, int, int | None]]:
+        """The name, time of change in microseconds and, but for folders, the size of everything in a subfolder.
+
+        Unfinished drafts and Hadoop's checksum files are left out.
+        """
+        for entry in self._fs.get_file_info(arrow_fs.FileSelector(self._resolve(name).rstrip("/"))):
+            own = entry.base_name
+            if not own.startswith(_DRAFT) and not (own.startswith(".") and own.endswith(".crc")):
+                yield posixpath.join(name, own), (entry.mtime_ns or 0) // 1000, entry.size if entry.is_file else None
+
     def open(self, name: str) -> pa.NativeFile:
         """A file as a seekable stream, for those too large to hold in memory."""
         return self._fs.open_input_file(self._resolve(name))
@@ -74,7 +89,7 @@ class Folder:
         if self._fs.type_name in ("local", "hdfs"):
             # Readers skip hidden names, should a lost task leave its draft behind.
             parent = posixpath.dirname(path)
-            draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+            draft = f"{parent}/{_DRAFT}{uuid.uuid4().hex}"
             if parent != self._known_parent:
                 self._fs.create_dir(parent)
                 self._known_parent = parent

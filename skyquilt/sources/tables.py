@@ -11,16 +11,14 @@ from skyquilt.functions.labels import Vocabulary
 from skyquilt.operators.encodings import npy_cubes
 from skyquilt.schemas import TABLES
 from skyquilt.sources.keyed_table import KeyedTable
-from skyquilt.sources.loose_files import read_files, read_key_lists, read_manifests, read_small_files
+from skyquilt.sources.loose_files import list_files, read_files, read_key_lists, read_manifests, stream_files
 from skyquilt.sources.sinks import read_accepted
-from skyquilt.sources.storage import matching_paths
-from skyquilt.sources.writes import current_folders
+from skyquilt.sources.storage import Folder, matching_paths
+from skyquilt.sources.writes import current_folders, current_parts
 
 MAX_CLASSES = 10_000
 
-_IMAGE_TABLES = ("archive_files", "band_files", "patch_cubes")
 _JSON_TABLES = ("metadata_files", "experiment_files")
-SCAN_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 @dataclass(frozen=True)
@@ -45,13 +43,7 @@ def locate(data: Data, table: str) -> str:
 
 
 def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """A table with its declared schema.
-
-    Spark's default of 4,096 rows per scan batch takes gigabytes per task for 120x120 cubes, and no reader option
-    changes it. So loading images lowers it for the session, unless the session has a value of its own.
-    """
-    if table in _IMAGE_TABLES and spark.conf.get(SCAN_BATCH_SETTING, None) is None:
-        spark.conf.set(SCAN_BATCH_SETTING, 256)
+    """A table with its declared schema."""
     location = locate(data, table)
     if location.endswith(".parquet"):
         return spark.read.schema(TABLES[table]).parquet(location)
@@ -66,21 +58,30 @@ def _load_written(spark: SparkSession, location: str, last_write: str, table: st
         return read_manifests(spark, last_write).withColumn("dataset", F.lit(posixpath.basename(location)))
     if matching_paths(spark, f"{last_write}/status=*"):
         return read_accepted(spark, location, TABLES[table])
+    if parts := current_parts(spark, location):
+        return spark.read.schema(TABLES[table]).parquet(*parts.values())
     return KeyedTable(spark, location, TABLES[table], "image_prefix").read()
 
 
 def _load_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     match table:
         case "patch_cubes":
-            return npy_cubes(read_small_files(spark, folder, "*.npy"))
+            return npy_cubes(read_files(spark, folder, "*.npy"))
         case "key_lists":
             return read_key_lists(spark, folder)
         case "split_rows":
             return read_manifests(spark, folder)
-        case "archive_files":
-            return _as_file_table(read_files(spark, folder), table)
         case _:
-            return _as_file_table(read_small_files(spark, folder, _file_pattern(table)), table)
+            return _as_file_table(read_files(spark, folder, _file_pattern(table)), table)
+
+
+def load_archives(spark: SparkSession, data: Data) -> tuple[DataFrame, Folder | None]:
+    """The table of archives. Ordinary files may have any size, so they get no payload, but come with their folder."""
+    location = locate(data, "archive_files")
+    if location.endswith(".parquet"):
+        return load(spark, data, "archive_files"), None
+    listed = list_files(spark, location).withColumn("payload", F.lit(None).cast("binary"))
+    return _as_file_table(listed, "archive_files"), Folder(spark, location)
 
 
 def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: int = 8 << 30) -> DataFrame:
@@ -90,7 +91,7 @@ def load_stream(spark: SparkSession, data: Data, table: str, bytes_per_batch: in
     if location.endswith(".parquet"):
         # A stream must start from a folder or a pattern, and a table may be a single file.
         return spark.readStream.schema(TABLES[table]).options(**options).parquet(f"{location[:-1]}[t]")
-    return _as_file_table(read_files(spark, location, _file_pattern(table), options), table)
+    return _as_file_table(stream_files(spark, location, _file_pattern(table), options), table)
 
 
 def _file_pattern(table: str) -> str:

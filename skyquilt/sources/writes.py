@@ -39,6 +39,12 @@ def current_folders(spark: SparkSession, table: str) -> list[str]:
     return [write.folder for write in current_writes(spark, table)]
 
 
+def current_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """For a table whose writes each replace some named parts, the folder of each part's last write."""
+    folders = [part for folder in current_folders(spark, table) for part in matching_paths(spark, f"{folder}/part=*")]
+    return {folder.rpartition("/part=")[2]: folder for folder in folders}
+
+
 def last_number(spark: SparkSession, table: str) -> int:
     """The number of the last finished write, or -1."""
     return max((write.number for write in current_writes(spark, table)), default=-1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyquilt.operators.joins import screen
 from skyquilt.operators.metadata import enrich, parse_bodies, patch_versions
-from skyquilt.operators.scoring import answer_requests
+from skyquilt.operators.requests import TIMES, answer_requests
 from skyquilt.operators.versions import latest
 from skyquilt.sources.keyed_table import KeyedTable
 from skyquilt.sources.models import load_model
@@ -78,12 +78,13 @@ def stream_request_scoring(
     out_dir: str | None = None,
     *,
     model_name: str = "cloud_linear",
+    side: int = 16,
     every: str | None = None,
 ) -> DataFrame:
     """Score classification requests as they arrive, and append one answer per request to ``answers``.
 
-    A bad request is answered as failed and does not stop the stream.
+    A bad request is answered as failed and does not stop the stream. The table also keeps each answer's times.
     """
-    out = output_folder(spark, out_dir, "stream_request_scoring")
-    answers = answer_requests(load_stream(spark, data, "classify_requests"), load_model(spark, data, model_name))
-    return append_to_table(first_arrivals(answers, ["request_id"]), out, "answers", every)
+    out, model = output_folder(spark, out_dir, "stream_request_scoring"), load_model(spark, data, model_name, side)
+    answers = answer_requests(load_stream(spark, data, "classify_requests"), model)
+    return append_to_table(first_arrivals(answers, ["request_id"]), out, "answers", every).drop(*TIMES)

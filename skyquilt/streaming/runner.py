@@ -20,18 +20,24 @@ def append_to_table(rows: DataFrame, out: str, table: str, every: str | None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/{table}")
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first row, however late its copies come.
+def one_per_batch(rows: DataFrame, key: Sequence[str], newest_by: str | None = None) -> DataFrame:
+    """Of the rows of a key in one Arrow batch only the first, or the newest.
 
-    Spark's stateful step has no partial form, so copies are dropped within each Arrow batch before the shuffle.
-    A row that is sent very often then reaches the task that holds its state only once per batch of thousands.
+    Spark's stateful steps have no partial form. After this one, a key that is sent very often reaches the task that
+    holds its state only once per batch of thousands.
     """
     key = list(key)
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(batch.num_rows)))
+            ordered = batch.sort_by([(newest_by, "descending")]) if newest_by else batch
+            places = pa.table(ordered.select(key)).append_column("place", pa.array(np.arange(batch.num_rows)))
             firsts = places.group_by(key, use_threads=False).aggregate([("place", "min")])["place_min"]
-            yield batch.take(firsts.to_numpy())
+            yield ordered.take(firsts.to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
 
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(key)
+
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row, however late its copies come."""
+    return one_per_batch(rows, key).dropDuplicates(list(key))

@@ -2,64 +2,74 @@
 
 import json
 import logging
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyquilt.functions.expressions import quotient
-from skyquilt.operators.band_files import file_moments, visible_versions
+from skyquilt.imaging.codecs import decode_tiff
+from skyquilt.operators.band_files import Decoder, file_moments, visible_versions
 from skyquilt.operators.ordering import running_totals
-from skyquilt.operators.versions import latest
+from skyquilt.schemas import BANDS
 from skyquilt.sources.keyed_table import KeyedTable
 from skyquilt.sources.storage import Folder
 from skyquilt.sources.tables import Data, load_stream
-from skyquilt.streaming.runner import first_arrivals, run
+from skyquilt.streaming.runner import first_arrivals, one_per_batch, run
 from skyquilt.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-_FILES = "file struct<image_prefix string, band string>, modified_at timestamp, n_pixels bigint, total bigint"
 _TOTALS = "band string, num_images bigint, n_pixels bigint, pixel_sum bigint"
 _MINUTES = "minute_start timestamp, n_files bigint, n_bytes bigint"
+# Per band of a patch, the time, number of values and sum of its newest file; empty before the first.
+_STATE = ", ".join(f"band_{band} array<bigint>" for band in BANDS)
 
 
-def _contributions(files: DataFrame, sign: int) -> DataFrame:
-    """What the readable ones among ``files`` add to the totals, or take away from them."""
-    return files.where(F.col("n_pixels").isNotNull()).select(
-        "file.band",
-        F.lit(sign).alias("num_images"),
-        (sign * F.col("n_pixels")).alias("n_pixels"),
-        (sign * F.col("total")).alias("pixel_sum"),
-    )
+def _corrections(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a patch's new files change in the totals, given the files that its state remembers."""
+    newest, changes = dict(zip(BANDS, state.getOption or [[]] * len(BANDS))), []
+    for files in arrivals:
+        for band, *version in zip(*(files[name].tolist() for name in ("band", "micros", "n_pixels", "total"))):
+            if version[:1] > newest[band][:1]:
+                (_, n_old, old_sum), (_, n_new, new_sum) = newest[band] or (0, 0, 0), version
+                changes.append((band, (n_new > 0) - (n_old > 0), n_new - n_old, new_sum - old_sum))
+                newest[band] = version
+    if changes:
+        state.update(tuple(newest.values()))
+        yield pd.DataFrame(changes, columns=["band", "num_images", "n_pixels", "pixel_sum"])
 
 
 def stream_band_totals(
-    spark: SparkSession, data: Data, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    *,
+    decode: Decoder = decode_tiff,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep running image counts and pixel sums per band while band files arrive and are replaced.
 
-    Only the newest version of a file counts. ``files`` remembers what each one added, so that a batch can correct
-    ``totals`` by the difference, without reading old pixels again.
+    Only the newest version of a file counts. The stream's state remembers what each one added, so a batch corrects
+    ``totals`` by the difference, at a cost that depends on its own files only.
     """
     out = output_folder(spark, out_dir, "stream_band_totals")
 
-    def account(newest: DataFrame, batch_no: int) -> None:
-        files = KeyedTable(newest.sparkSession, f"{out}/files", _FILES, "file")
-        totals = KeyedTable(newest.sparkSession, f"{out}/totals", _TOTALS, "band")
-        newest.persist()
-        try:
-            # Both tables are read as they were before this batch, so repeating it gives the same result.
-            withdrawn = _contributions(files.look_up(newest, before=batch_no), -1)
-            entries = totals.read(before=batch_no).unionByName(withdrawn).unionByName(_contributions(newest, 1))
-            summed = entries.groupBy("band").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
-            totals.upsert(summed, batch_no)
-            files.upsert(newest, batch_no)
-        finally:
-            newest.unpersist()
-
-    measured = file_moments(visible_versions(load_stream(spark, data, "band_files")))
-    versions = measured.select(F.struct("image_prefix", "band").alias("file"), "modified_at", "n_pixels", "total")
-    run(latest(versions, "file").writeStream.outputMode("update").foreachBatch(account), out, every)
+    def account(corrections: DataFrame, batch_no: int) -> None:
+        totals = KeyedTable(corrections.sparkSession, f"{out}/totals", _TOTALS, "band")
+        # The totals are read as they were before this batch, so repeating it gives the same result.
+        entries = totals.read(before=batch_no).unionByName(corrections)
+        summed = entries.groupBy("band").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
+        totals.overwrite(summed, batch_no)
+
+    measured = file_moments(visible_versions(load_stream(spark, data, "band_files")), decode)
+    micros = F.unix_micros("modified_at").alias("micros")
+    versions = measured.select("image_prefix", "band", micros, "n_pixels", "total").fillna(0)
+    patches = one_per_batch(versions, ["image_prefix", "band"], newest_by="micros").groupBy("image_prefix")
+    changes = patches.applyInPandasWithState(_corrections, _TOTALS, _STATE, "append", GroupStateTimeout.NoTimeout)
+    run(changes.writeStream.foreachBatch(account), out, every)
     counted = KeyedTable(spark, f"{out}/totals", _TOTALS, "band").read().where(F.col("num_images") > 0)
     return counted.withColumn("mean", F.col("pixel_sum") / F.col("n_pixels"))
 

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Self
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -49,3 +51,22 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     folder = output_folder(spark, None, "table")
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Shared:
+    """A broadcast value that, like a task's function, travels with the code of its classes.
+
+    At the end of a ``with`` statement its copies are released.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get(self) -> object:
+        return cloudpickle.loads(self._broadcast.value)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._broadcast.destroy()
