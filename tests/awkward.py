@@ -3,6 +3,7 @@
 import json
 import math
 import warnings
+from functools import partial
 
 import numpy as np
 
@@ -249,14 +250,19 @@ def _experiment_files() -> list[tuple]:
     return rows + rows[::3]
 
 
-def _saved_models() -> list[tuple]:
-    random = np.random.default_rng(3)
+def random_layer(random: np.random.Generator, kind: str, *shape: int) -> dict:
+    n_weights, n_outputs = (0, 0) if kind == "pool" else (math.prod(shape), shape[-1])
+    weights = random.normal(0, math.prod(shape[:-1]) ** -0.5, n_weights)
+    return {"kind": kind, "shape": shape, "weights": weights, "bias": random.normal(0, 0.1, n_outputs)}
+
 
-    def layer(kind: str, *shape: int) -> dict:
-        n_weights, n_outputs = (0, 0) if kind == "pool" else (math.prod(shape), shape[-1])
-        weights = random.normal(0, math.prod(shape[:-1]) ** -0.5, n_weights)
-        return {"kind": kind, "shape": shape, "weights": weights, "bias": random.normal(0, 0.1, n_outputs)}
+def _backbones() -> list[tuple]:
+    layer = partial(random_layer, np.random.default_rng(4))
+    return [("pattern_backbone", 11, [layer("conv", 3, 3, 3, 6), layer("pool", 2, 2), layer("conv", 2, 3, 6, 12)])]
 
+
+def _saved_models() -> list[tuple]:
+    layer = partial(random_layer, np.random.default_rng(3))
     pool = layer("pool", 2, 2)
     convolutions = [layer("conv", 4, 3, 3, 4), pool, layer("conv", 2, 3, 4, 5), pool]
     models = {
@@ -277,6 +283,7 @@ def _classify_requests() -> list[tuple]:
     images += [[], None, "text", [None] * 16]
     bodies = [json.dumps({"id": [1], "image": value}) for value in images]
     bodies += [None, "", "{}", bodies[0][:-1], f"[{bodies[1]}]", bodies[1] + "x", json.dumps({"img": flat})]
+    bodies += [json.dumps({"box": [[1]], "image": flat}), json.dumps({"image": image.tolist(), "more": {}}, indent=1)]
     rows = [(2**40 + number, at(number), body) for number, body in enumerate(bodies)]
     return rows + rows[::2]
 
@@ -326,6 +333,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "predictions": _predictions(),
         "experiment_files": _experiment_files(),
         "saved_models": _saved_models(),
+        "pretrained_backbones": _backbones(),
         "classify_requests": _classify_requests(),
         "request_timings": [(number, at(number), *row) for number, row in enumerate(times)] * 2,
     }

@@ -128,12 +128,12 @@ def augment(image: np.ndarray, flip_mode: str | None, angle: float | None) -> np
     return image if angle is None else rotate(image, angle)
 
 
-def resize(image: np.ndarray) -> np.ndarray:
+def resize(image: np.ndarray, side: int | None = None) -> np.ndarray:
     def kernel(t: float) -> float:
         return 1.25 * t**3 - 2.25 * t**2 + 1 if t <= 1 else -0.75 * t**3 + 3.75 * t**2 - 6 * t + 3
 
     def stretch_rows(values: np.ndarray) -> np.ndarray:
-        old, new = len(values), -(-len(values) * 224 // 120)
+        old, new = len(values), side or -(-len(values) * 224 // 120)
         positions = [(index + 0.5) * old / new - 0.5 for index in range(new)]
         taps = [[(math.floor(at) + step, at) for step in (-1, 0, 1, 2)] for at in positions]
         return np.array([sum(kernel(abs(i - at)) * values[min(max(i, 0), old - 1)] for i, at in own) for own in taps])
@@ -161,19 +161,22 @@ def layer_values(model: dict, image: np.ndarray) -> list[np.ndarray]:
     values, outputs = (image - model["band_means"]) / model["band_stds"], []
     for layer in model["layers"]:
         shape = layer["shape"]
+        is_dense = layer["kind"] == "dense"
+        if values.size != shape[0] if is_dense else np.less(values.shape[:2], shape[:2]).any():
+            break
         if layer["kind"] == "pool":
             rows, columns = (range(0, side - 1, 2) for side in values.shape[:2])
             values = np.array([[values[y : y + 2, x : x + 2].max(axis=(0, 1)) for x in columns] for y in rows])
             outputs.append(values)
             continue
         weights = np.reshape(layer["weights"], (-1, shape[-1]))
-        if layer["kind"] == "dense":
+        if is_dense:
             values = values.ravel() @ weights
         else:
             rows, columns = (range(side - size + 1) for side, size in zip(values.shape, shape[:2]))
             values = [[values[y : y + shape[0], x : x + shape[1]].ravel() @ weights for x in columns] for y in rows]
         values = np.array(values) + layer["bias"]
-        values = values if layer is model["layers"][-1] else values.clip(0)
+        values = values if is_dense and layer is model["layers"][-1] else values.clip(0)
         outputs.append(values)
     return outputs
 
@@ -182,6 +185,12 @@ def model_output(model: dict, image: np.ndarray) -> float:
     return 1 / (1 + math.exp(-layer_values(model, image)[-1][0]))
 
 
+def backbone_features(backbone: dict, image: np.ndarray) -> np.ndarray:
+    resized = np.rint(resize(image, backbone["input_side"]).round(8))
+    scaled = np.rint((resized - resized.min()) * 255 / (np.ptp(resized) or 1)) / 127.5 - 1
+    return layer_values(backbone | {"band_means": 0, "band_stds": 1}, scaled)[-1].mean(axis=(0, 1))
+
+
 def log_loss(truths: list[int], scores: list[float]) -> float:
     clipped = np.clip(scores, 1e-7, 1 - 1e-7)
     return float(np.mean([-math.log(score if truth else 1 - score) for truth, score in zip(truths, clipped)]))

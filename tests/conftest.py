@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone far from UTC shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -45,7 +46,7 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """All tables without rows, but for the fixed ones."""
-    fixed = {name: awkward_tables()[name] for name in ("land_classes", "saved_models")}
+    fixed = {name: awkward_tables()[name] for name in ("land_classes", "saved_models", "pretrained_backbones")}
     return write_tables(tmp_path_factory.mktemp("empty"), **{**dict.fromkeys(TABLES, []), **fixed})
 
 

@@ -40,6 +40,7 @@ _COLUMNS = {
         "y_prob": pa.float64(),
     },
     "saved_models": {"model_name": _TEXT, "band_means": _NUMBERS, "band_stds": _NUMBERS, "layers": pa.list_(_LAYER)},
+    "pretrained_backbones": {"model_name": _TEXT, "input_side": pa.int32(), "layers": pa.list_(_LAYER)},
     "classify_requests": {"request_id": pa.int64(), "received_at": _TIME, "body": _TEXT},
     "request_timings": {
         "request_id": pa.int64(),

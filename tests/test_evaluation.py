@@ -105,10 +105,12 @@ def test_dataset_predictions_score_the_augmented_images(spark, awkward):
 
 
 def test_activations_equal_brute_force(spark, awkward):
-    model, cubes = saved_model(awkward, "cloud_convnet"), brute_force.sound_cubes(awkward, 16)
+    model, cubes = saved_model(awkward, "cloud_convnet"), brute_force.sound_cubes(awkward)
     outputs = {key: brute_force.layer_values(model, cube) for key, cube in cubes.items()}
     rows = rows_of(convnet_activations(spark, awkward))
-    assert len({(row["image_prefix"], row["layer_no"], row["filter_no"]) for row in rows}) == len(cubes) * (4 + 5)
+    n_maps = {key: sum(maps.shape[-1] for maps in own[:3:2]) for key, own in outputs.items()}
+    assert len({(row["image_prefix"], row["layer_no"], row["filter_no"]) for row in rows}) == sum(n_maps.values())
+    assert any(n_maps[key] and cube.shape != (16, 16, 3) for key, cube in cubes.items())
     for row in rows:
         values = outputs[row["image_prefix"]][row["layer_no"] - 1][..., row["filter_no"]]
         scores = (values - values.mean()) / values.std() if values.std() > 1e-9 else 0 * values
@@ -164,3 +166,17 @@ def test_merge_keeps_other_fields_and_a_second_one_writes_nothing(spark, tmp_pat
     before = file_states(out)
     assert_same(evaluation_record_merge(spark, data, out), first)
     assert file_states(out) == before
+
+
+def test_merge_takes_up_records_that_arrive_after_its_first_run(spark, tmp_path, out):
+    def merge(seconds: int, **bodies: str) -> list[tuple]:
+        files = [(f"models/{name}_metadata.json", at(seconds), body) for name, body in bodies.items()]
+        data = write_tables(tmp_path, experiment_files=files, predictions=[("a", "VALIDATION", None, 1, 0.9)])
+        return sorted(tuple(row)[:4] for row in evaluation_record_merge(spark, data, out).collect())
+
+    adam, sgd = (json.dumps({"optimizer": name}) for name in ("Adam", "SGD"))
+    assert merge(5, a=adam, b=adam) == [("a", "updated", "Adam", 1.0), ("b", "kept", "Adam", None)]
+    later = [("a", "updated", "SGD", 1.0), ("c", "kept", "SGD", None)]
+    assert merge(9, a=sgd, b="cut off", c=sgd) == later and merge(1, a=adam) == later
+    stored = {name: body and json.loads(body)["optimizer"] for name, body in record_store(spark, out).read().collect()}
+    assert stored == {"a": "SGD", "b": None, "c": "SGD"}

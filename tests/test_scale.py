@@ -1,6 +1,7 @@
 """What must hold for the jobs to work on large, skewed or empty tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -13,7 +14,8 @@ from skyquilt.jobs import all_jobs, duckdb_statements
 from skyquilt.operators.joins import join_wide, lookup_join, screen
 from skyquilt.operators.ordering import row_numbers, running_totals
 from skyquilt.plans.cubes import cube_assembly
-from skyquilt.sources.tables import SCAN_BATCH_SETTING, load
+from skyquilt.session import SCAN_BATCH_SETTING
+from skyquilt.sources.tables import load
 from tests.helpers import assert_same, rows_of, run_sql
 
 # Jobs that return rows even for empty tables, and how many.
@@ -22,6 +24,7 @@ ROWS_WITHOUT_INPUT = {
     "request_timing_summary": 5,
     "class_flag_counts": 6,
     "hyperparameter_search": 50,
+    "land_cover_report": 10,
 }
 
 
@@ -117,13 +120,53 @@ def test_per_cube_jobs_do_not_shuffle(spark, supplied, capsys, name):
     assert "Exchange" not in plan_of(all_jobs()[name](spark, supplied), capsys)
 
 
-def test_loading_images_bounds_scan_batches_unless_the_session_has_its_own_size(spark, supplied):
-    for own, expected in ((None, "256"), ("1000", "1000")):
-        session = spark.newSession()
-        if own:
-            session.conf.set(SCAN_BATCH_SETTING, own)
-        load(session, supplied, "patch_cubes")
-        assert session.conf.get(SCAN_BATCH_SETTING) == expected
+def test_sessions_bound_scan_batches_and_loading_changes_no_setting(spark, supplied):
+    assert spark.conf.get(SCAN_BATCH_SETTING) == "256"
+    plain = spark.newSession()
+    load(plain, supplied, "patch_cubes")
+    assert plain.conf.get(SCAN_BATCH_SETTING, None) is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_stored_rows_are_joined_where_they_are_read(spark, without_broadcasts, tmp_path, capsys, how):
+    key = F.nullif(F.col("id") % 50_000, F.lit(7)).cast("string").alias("key")
+    spark.range(0, 80_000, numPartitions=2).select(F.col("id").alias("pixels"), key).write.parquet(f"{tmp_path}/wide")
+    wide, narrow = spark.read.parquet(f"{tmp_path}/wide"), spark.range(7, 60_000, 20).select(key, "id")
+    joined, plain = join_wide(wide, narrow, "key", how), wide.join(narrow, "key", how)
+    assert "Exchange" not in plan_of(joined, capsys)
+    assert joined.columns == plain.columns and Counter(joined.collect()) == Counter(plain.collect())
+
+
+@pytest.mark.parametrize(
+    "name", ["pixel_quartiles", "pixel_value_counts", "epoch_augmentation", "npz_member_table", "cube_store_merge"]
+)
+def test_flags_reach_cubes_without_a_shuffle_or_a_second_scan(spark, awkward, request, capsys, name):
+    expected = rows_of(all_jobs()[name](spark, awkward))
+    request.getfixturevalue("without_broadcasts")
+    plan = plan_of(result := all_jobs()[name](spark, awkward), capsys)
+    assert not re.search(r"\) Exchange\nInput.*\b(pixels|payload)#", plan)
+    assert len(re.findall(r"ReadSchema.*\b(?:pixels|payload):", plan)) == 1
+    assert_same(result, expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["average_precision", "precision_recall_curves", "precision_recall_long", "experiment_results_table"]
+)
+def test_curve_jobs_scan_the_predictions_once(spark, awkward, monkeypatch, name):
+    n_read, predictions = spark.sparkContext.accumulator(0), load(spark, awkward, "predictions")
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("skyquilt.plans.evaluation.load", lambda *_: predictions.mapInArrow(count, predictions.schema))
+    assert rows_of(all_jobs()[name](spark, awkward)) and n_read.value == predictions.count()
+
+
+@pytest.mark.parametrize("name", ["png_export", "augmented_image_export"])
+def test_exports_do_not_compute_their_images_again_for_the_result(spark, awkward, capsys, name):
+    assert not re.search("MapInArrow|Scan parquet", plan_of(all_jobs()[name](spark, awkward), capsys))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, supplied, capsys):

@@ -1,4 +1,5 @@
 import json
+import os
 from types import SimpleNamespace
 
 import numpy as np
@@ -7,22 +8,33 @@ from pyspark.sql import functions as F
 
 from skyquilt.__main__ import main
 from skyquilt.operators.band_stats import band_statistics, cube_moments
-from skyquilt.plans.cubes import cube_assembly, cube_store_merge
+from skyquilt.plans.cubes import cube_assembly, cube_diff, cube_store_merge
 from skyquilt.plans.datasets import training_set_load
-from skyquilt.plans.deliveries import archive_extract
-from skyquilt.plans.exports import npy_export_reload
+from skyquilt.plans.deliveries import archive_extract, patch_folder_inventory
+from skyquilt.plans.exports import flat_image_chunks, npy_export_reload
 from skyquilt.plans.patches import metadata_csv_reload, metadata_hash_table, patch_metadata_table
 from skyquilt.plans.statistics import image_band_stats, pixel_totals
 from skyquilt.sources.keyed_table import KeyedTable
-from skyquilt.sources.loose_files import write_files
+from skyquilt.sources.loose_files import read_key_lists, read_manifests, write_files
 from skyquilt.sources.sinks import overwrite_csv, overwrite_parquet
-from skyquilt.sources.synthetic import random_cubes
 from skyquilt.sources.tables import Locations
 from skyquilt.sources.writes import current_folders
 from skyquilt.streaming.totals import stream_band_totals
 from skyquilt.workspace import output_folder, pin
 from tests.awkward import CLASSES, band_members, metadata_path
-from tests.helpers import assert_same, csv_rows, file_states, newest, parquet_rows, rejects, rows_of, tar, write_tables
+from tests.helpers import (
+    assert_same,
+    at,
+    csv_rows,
+    file_states,
+    newest,
+    parquet_rows,
+    rejects,
+    rows_of,
+    tar,
+    write_tables,
+)
+from tests.synthetic import random_cubes
 
 
 @pytest.fixture
@@ -57,6 +69,57 @@ def test_jobs_read_folders_of_ordinary_files(spark, loose):
     assert tuple(archive_extract(spark, loose).first())[:4] == ("one.tar", 1, "a.txt", 4)
 
 
+def test_folder_with_empty_and_hidden_files_equals_its_table(spark, tmp_path):
+    bands = dict(band_members("A", np.ones((2, 2, 3), int))) | {"A/A_B04.tif": b"", "B/._B_B02.tif": b"x", "C/d/e": b""}
+    for name, content in {**bands, metadata_path("A"): b""}.items():
+        (path := tmp_path / "patches" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (0, at(5).timestamp()))
+    band_rows = [(name, None, at(5), content) for name, content in bands.items()]
+    tables = write_tables(tmp_path, band_files=band_rows, metadata_files=[(metadata_path("A"), at(5), "")])
+    folder = Locations(tables, dict.fromkeys(("band_files", "metadata_files"), tmp_path / "patches"))
+    assert tuple(pixel_totals(spark, folder).first()) == (3, 2, 8, 6, 1)
+    for job in (pixel_totals, patch_folder_inventory):
+        assert_same(job(spark, folder), rows_of(job(spark, tables)))
+
+
+def test_manifest_parts_are_numbered_by_name_and_not_by_size(spark, tmp_path):
+    (tmp_path / "small").mkdir()
+    for number, uris in enumerate((["z"], ["y", "x", "w"] * 3, ["a", "b"])):
+        (tmp_path / f"small/part-{number}.csv").write_text("set,uri,label\n" + "".join(f"TEST,{u},\n" for u in uris))
+    assert "".join(row.image_uri for row in sorted(read_manifests(spark, str(tmp_path)).collect())) == "zyxwyxwyxwab"
+
+
+def test_large_key_list_is_split_and_keeps_its_blank_lines(spark, tmp_path):
+    (tmp_path / "train.csv").write_text(f'{"K" * 90}\n\n"a,""b"\n' * 100_000)
+    lines = read_key_lists(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 1
+    assert dict(lines.groupBy("image_prefix").count().collect()) == dict.fromkeys(("K" * 90, None, 'a,"b'), 100_000)
+
+
+def test_text_that_goes_on_after_an_object_is_no_json(spark, tmp_path):
+    endings = ["", " \n", ',"more":1', ',"complete":true}', "]", ",{}", ',{"labels":[]}]', "{}", "x"]
+    files = [(metadata_path(f"K{number}"), at(0), '{"labels":["x"]}' + end) for number, end in enumerate(endings)]
+    rows = sorted(metadata_hash_table(spark, write_tables(tmp_path, metadata_files=files)).collect())
+    assert [row.labels for row in rows] == [["x"]] * 2 + [None] * 7
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (cube_store_merge, "pixels", [[7, 7, 7]]),
+        (cube_diff, "n_unequal", [1]),
+        (flat_image_chunks, "value_sum", [21]),
+        (stream_band_totals, "pixel_sum", [7, 7, 7]),
+    ],
+)
+def test_band_jobs_take_another_decoder(spark, tmp_path, job, column, expected):
+    files = [(f"K/K_B{band}.tif", None, at(0), b"7") for band in ("02", "03", "04")]
+    data = write_tables(tmp_path, band_files=files, patch_cubes=[("K", "scene", 1, 1, [1, 2, 3])])
+    rows = rows_of(job(spark, data, decode=lambda payload: np.array([[int(payload)]], np.uint16)))
+    assert [row[column] for row in rows] == expected
+
+
 def test_written_cubes_are_input_for_other_jobs(spark, awkward, out):
     def statistics(place) -> list[dict]:
         return rows_of(image_band_stats(spark, Locations(awkward, {"patch_cubes": place})))

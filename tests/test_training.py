@@ -1,26 +1,35 @@
 import json
+import pickle
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from skyquilt.learning import examples as example_blocks
+from skyquilt.learning import trainer
+from skyquilt.learning.architectures import linear, shallow_convnet
+from skyquilt.learning.examples import Examples, Features
 from skyquilt.learning.features import onnx_backbone
+from skyquilt.learning.local_updates import Pass, Team
 from skyquilt.learning.logistic import fit_logistic
-from skyquilt.learning.network import Layer, gradient, layer_outputs
+from skyquilt.learning.network import Layer, Model, gradient, initial_parameters, layer_outputs
+from skyquilt.learning.records import RunStore
+from skyquilt.learning.runs import Schedule
 from skyquilt.learning.search import SearchSpace
-from skyquilt.learning.shards import FAN_IN, Features, Shards
 from skyquilt.plans import training
 from skyquilt.plans.datasets import balanced_dataset_build
 from skyquilt.plans.evaluation import classification_metrics
-from skyquilt.plans.experiments import experiment_catalog, experiment_name_audit, trial_table
+from skyquilt.plans.experiments import best_experiment_report, experiment_catalog, experiment_name_audit, trial_table
 from skyquilt.plans.patches import patch_metadata_table
-from skyquilt.plans.serving import convnet_batch_scoring
+from skyquilt.plans.serving import backbone_features, convnet_batch_scoring
 from skyquilt.sources.storage import Folder
 from skyquilt.sources.tables import Locations
 from tests import brute_force
 from tests.awkward import CLASSES, awkward_tables, metadata_path
-from tests.helpers import assert_same, at, csv_rows, cube_row, rows_of, table_rows, write_tables
+from tests.helpers import assert_same, at, csv_rows, cube_row, reordered, rows_of, table_rows, write_tables
 
 
 def examples(data: str, side: int | None = 16) -> list[tuple]:
@@ -73,6 +82,7 @@ def test_gradient_equals_finite_differences():
         (training.sgd_classifier_train, 15, 99, 16),
         (training.convnet_train, 6, 100, 16),
         (training.transfer_learning_train, 20, 100, None),
+        (training.saved_model_finetune, 20, 100, 16),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -82,8 +92,13 @@ def test_classifier_learns_and_keeps_its_best_epoch(spark, data_root, out, scale
     known = [example[:3] for example in examples(data, side)]
     assert [(row["image_prefix"], row["set_name"], row["y_actual"]) for row in rows] == known
     assert all(0 <= row["y_prob"] <= 1 and row["y_pred"] == (row["y_prob"] >= 0.5) for row in rows)
+    least = {training.transfer_learning_train: 0.75, training.saved_model_finetune: 0.8}.get(job, 0.7)
     for set_name in ("TRAIN", "VALIDATION", "TEST"):
-        assert sum(row["set_name"] == set_name for row in rows) < 100 or accuracy(rows, set_name) >= 0.7
+        assert sum(row["set_name"] == set_name for row in rows) < 100 or accuracy(rows, set_name) >= least
+    if job is training.saved_model_finetune:
+        trained = {name: [row[name] for row in rows if row["set_name"] == "TRAIN"] for name in rows[0]}
+        before, after = (brute_force.log_loss(trained["y_actual"], trained[name]) for name in ("start_prob", "y_prob"))
+        assert after < before
 
     curve = only_record(out)["history"]["val_accuracy"]
     best = curve.index(max(curve)) + 1
@@ -96,7 +111,8 @@ def easy_tables(folder, test_truth_flipped: bool = False) -> str:
     random, keys = np.random.default_rng(0), [f"K{number}" for number in range(120)]
     sets = [("TRAIN", "TRAIN", "TRAIN", "VALIDATION", "TEST")[number % 5] for number in range(120)]
     cloudy = [bool(number % 2) != (test_truth_flipped and sets[number] == "TEST") for number in range(120)]
-    cubes = [cube_row(key, random.integers(0, 900, (16, 16, 3)) + number % 2 * 3000) for number, key in enumerate(keys)]
+    glows = np.array([[0, 0, 0], [4000, 3000, 2000]])
+    cubes = [cube_row(key, random.integers(0, 900, (16, 16, 3)) + glows[number % 2]) for number, key in enumerate(keys)]
     unsound = {"short": [1], "holed": [None] * 768, "bare": None}
     cubes += [(key, "scene", 16, 16, pixels) for key, pixels in unsound.items()]
     lines = [*zip(sets, keys), ("TEST", "K0"), ("train", "K1"), *[("TRAIN", key) for key in ("short", "holed", "no")]]
@@ -109,7 +125,7 @@ def easy_tables(folder, test_truth_flipped: bool = False) -> str:
         + [("train", key) for key, name in zip(keys, sets) if name != "TEST"],
         metadata_files=[(metadata_path(key), at(0), json.dumps({"labels": own})) for key, own in labels.items()],
         land_classes=CLASSES,
-        saved_models=awkward_tables()["saved_models"],
+        pretrained_backbones=awkward_tables()["pretrained_backbones"],
     )
 
 
@@ -134,7 +150,7 @@ def test_held_out_patches_are_told_apart_without_their_truth_being_seen(spark, t
 
 @pytest.mark.parametrize("job", [training.sgd_classifier_train, training.convnet_train])
 def test_resumed_training_ends_where_unbroken_training_does(spark, supplied, out, job):
-    settings = {"epochs_per_pass": 1, "max_epochs": 8, "monitor": "loss"}
+    settings = {"max_epochs": 8, "monitor": "loss"}
     unbroken = rows_of(job(spark, supplied, **settings))
     job(spark, supplied, out, **settings | {"max_epochs": 2})
     assert unbroken[0]["best_epoch"] > 2
@@ -193,7 +209,7 @@ def test_backbone_may_be_an_onnx_file(spark, awkward, tmp_path):
     enlarged = brute_force.resize(cube)
     expected = ((enlarged - enlarged.min()) / np.ptp(enlarged) * 2 - 1).clip(0).mean(axis=(0, 1))
     features = onnx_backbone(Folder(spark, str(tmp_path)), "net.onnx")
-    np.testing.assert_allclose(features.extract(np.array([cube] * 20)), [expected] * 20, atol=2e-3)
+    np.testing.assert_allclose(features.embed(features.extract(np.array([cube] * 20))), [expected] * 20, atol=2e-3)
     trained = training.transfer_learning_train(spark, awkward, backbone=str(tmp_path / "net.onnx"), max_epochs=1)
     assert trained.count() == len(examples(awkward, None))
 
@@ -260,9 +276,9 @@ def test_logistic_scores_are_null_when_training_lacks_a_class(spark, tmp_path):
     assert rows == [("a", "TRAIN", 0, None, None), ("b", "TEST", 1, None, None)]
 
 
-def numbered_shards(spark, n_shards: int) -> Shards:
+def numbered_examples(spark, replicas: int, count: int = 200) -> Examples:
     pixels = F.array(*[(F.col("id") % size).cast("int") for size in (7, 11, 200)])
-    cubes = spark.range(200).select(
+    cubes = spark.range(count).select(
         F.col("id").cast("string").alias("image_prefix"),
         F.lit("TRAIN").alias("set_name"),
         F.array((F.col("id") % 7 + F.col("id") % 3 > 4).cast("int")).alias("targets"),
@@ -271,17 +287,111 @@ def numbered_shards(spark, n_shards: int) -> Shards:
         pixels.alias("pixels"),
     )
     features = Features((1, 1, 3))
-    return Shards(features.of(cubes, keep=cubes.columns[:3]), features, n_shards)
+    return Examples(features.of(cubes, keep=cubes.columns[:3]), features, replicas)
 
 
-def test_sums_over_many_shards_go_through_a_tree(spark):
-    means, stds = numbered_shards(spark, 3 * FAN_IN).training_profile()
+def test_sums_over_many_replicas_and_blocks_go_through_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(example_blocks, "_BLOCK_ROWS", 2)
+    means, stds = numbered_examples(spark, 96).training_profile()
     assert (means[2], stds[2]) == pytest.approx((99.5, np.arange(200).std()))
 
 
-def test_both_logistic_solvers_agree(spark):
-    shards = numbered_shards(spark, 2)
-    np.testing.assert_allclose(fit_logistic(shards, 0).parameters, fit_logistic(shards).parameters, atol=1e-4)
+def test_ten_times_the_rows_send_no_more_model_bytes(spark, monkeypatch):
+    monkeypatch.setattr(example_blocks, "_BLOCK_ROWS", 50)
+
+    def bytes_sent(count: int) -> int:
+        rows = numbered_examples(spark, 3, count)
+        model = trainer.untrained_model(rows, linear(3), Schedule())
+        team = Team("Adam", np.ones(1, np.float32), np.zeros((3, 4, 1), np.float32), epoch=1)
+        one_pass = Pass(model, rows.features, Schedule(), 1, [team])
+        assert rows.total(one_pass)[0][0, :4].sum() == count
+        return rows.total(lambda replica, blocks: [len(pickle.dumps(one_pass(replica, blocks)))])[0]
+
+    assert bytes_sent(2000) == bytes_sent(200)
+
+
+def test_logistic_fit_that_stops_early_is_refused(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(numbered_examples(spark, 2), max_iterations=2)
+
+
+def test_model_depends_neither_on_the_cores_nor_on_the_order_of_the_input(spark, supplied, tmp_path, monkeypatch):
+    first = in_key_order(training.sgd_classifier_train(spark, supplied, max_epochs=4))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    shuffled = reordered(supplied, tmp_path, "patch_cubes", "split_rows", "key_lists")
+    assert in_key_order(training.sgd_classifier_train(spark, shuffled, max_epochs=4)) == first
+
+
+def test_checkpoint_of_other_examples_or_settings_is_refused(spark, supplied, out):
+    training.sgd_classifier_train(spark, supplied, out, max_epochs=1)
+    for setting, value in {"dataset": "small", "replicas": 2, "learning_rate": 0.1}.items():
+        with pytest.raises(ValueError, match=setting):
+            training.sgd_classifier_train(spark, supplied, out, max_epochs=1, **{setting: value})
+    training.sgd_classifier_train(spark, supplied, out, max_epochs=1, dataset="small", resume=False)
+    assert only_record(out)["data"] == "small"
+
+
+def test_jobs_in_one_folder_keep_their_own_predictions_and_the_report_counts_them_all(spark, data_root, out):
+    data = str(data_root / "sf0.1")
+    for job in (training.sgd_classifier_train, training.saved_model_finetune, training.sgd_classifier_train):
+        scores = [row["y_prob"] for row in rows_of(job(spark, data, out, max_epochs=1)) if row["set_name"][0] == "V"]
+    written = Locations(data, {"experiment_files": out, "predictions": out / "predictions"})
+    sizes = classification_metrics(spark, written).where("set_name = 'VALIDATION'").select("experiment_name", "n_rows")
+    assert dict(sizes.collect()) == dict.fromkeys(("cloud_linear_sgd", "cloud_finetuned"), len(scores))
+    report = best_experiment_report(spark, written, min_epochs=0, min_accuracy=0)
+    counts = dict(report.select("experiment_name", "score_counts").collect())
+    assert len(scores) > 200 and counts["cloud_linear_sgd"] == np.histogram(scores, 10)[0].tolist()
+
+
+def test_search_restarted_on_a_later_day_goes_on_and_saves_every_new_best(spark, supplied, out, monkeypatch):
+    saved, save = [], RunStore.save
+    monkeypatch.setattr(RunStore, "save", lambda store, run: saved.append(run.best_epoch) or save(store, run))
+    for day, epochs in ((1, 2), (2, 4)):
+        monkeypatch.setattr(training, "_today", lambda day=day: date(2025, 3, day))
+        space = SearchSpace(1e-5, 1e-4, ("SGD",))
+        training.hyperparameter_search(spark, supplied, out, n_trials=2, space=space, max_epochs=epochs, monitor="loss")
+    assert [path.name[-12:] for path in (out / "models").glob("*.npz")] == ["2025_3_1.npz"] * 2
+    assert saved == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_trials_too_large_to_share_a_pass_train_in_waves(spark, supplied, monkeypatch):
+    layers, runs = shallow_convnet(120), SearchSpace().draw(50, 0, "large", date(2025, 3, 1))
+    full_size = Model(layers, initial_parameters(layers, 0), np.zeros(3), np.ones(3), 120)
+    assert list(trainer.waves(runs, full_size)) == [(run,) for run in runs]
+
+    together = rows_of(training.hyperparameter_search(spark, supplied, n_trials=3, max_epochs=2))
+    monkeypatch.setattr(trainer, "WAVE_BYTES", 1)
+    assert_same(training.hyperparameter_search(spark, supplied, n_trials=3, max_epochs=2), together)
+
+
+def test_trainers_take_a_processor_and_an_augmentation(spark, tmp_path, out):
+    def scores(job, folder=None, **settings) -> set[float]:
+        return {round(row["y_prob"], 6) for row in rows_of(job(spark, data, folder, max_epochs=1, **settings))}
+
+    def blank(images: np.ndarray, *_) -> np.ndarray:
+        return np.zeros_like(images)
+
+    data = easy_tables(tmp_path)
+    assert len(scores(training.convnet_train, out, processor=blank)) == 1
+    assert len(scores(training.transfer_learning_train, rescale=blank)) == 1
+    assert scores(training.transfer_learning_train, augmentation=blank) != scores(training.transfer_learning_train)
+    with pytest.raises(ValueError, match="processor blank"):
+        convnet_batch_scoring(spark, data, model_name=f"{out}/models/cloud_convnet.npz")
+
+
+def test_transfer_learning_returns_the_plain_features_and_reports_missing_cubes(spark, awkward, out):
+    rows = rows_of(training.transfer_learning_train(spark, awkward, out, max_epochs=1))
+    features = dict(backbone_features(spark, awkward).collect())
+    assert all(row["features"] == pytest.approx(features[row["image_prefix"]], abs=1e-5) for row in rows)
+    missing = brute_force.first_lines(awkward, "large").keys() - brute_force.sound_cubes(awkward)
+    assert missing and {row["image_prefix"] or "" for row in csv_rows(out / "missing_cubes")} == missing
+
+
+def test_finetuning_starts_from_the_saved_scores_and_saves_a_model_for_scoring(spark, awkward, out):
+    rows = rows_of(training.saved_model_finetune(spark, awkward, out, max_epochs=2))
+    for column, model_name in (("start_prob", "cloud_convnet"), ("y_prob", f"{out}/models/cloud_finetuned.npz")):
+        scores = dict(convnet_batch_scoring(spark, awkward, model_name=model_name).drop("y_pred").collect())
+        assert all(row[column] == pytest.approx(scores[row["image_prefix"]], abs=1e-5) for row in rows)
 
 
 def test_land_cover_model_beats_the_class_shares_on_held_out_patches(spark, data_root):
