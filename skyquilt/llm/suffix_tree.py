@@ -18,12 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.llm.texts import as_bytes, ranges, runs, word_hashes
-from skyquilt.workspace import pin_as_table
+from skyquilt.workspace import Shared, pin_as_table
 
 # The token that ends each text. It also stands before each, as the context of the first word.
 END = 0
@@ -96,9 +95,9 @@ class _Stream(NamedTuple):
         return located
 
 
-def _tally(batches: Iterable[pa.RecordBatch], known: Broadcast, least: int) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterable[pa.RecordBatch], known: Shared, least: int) -> Iterator[pa.RecordBatch]:
     """Partial counts of the candidates for the level after the ``known`` ones."""
-    levels = known.value
+    levels = known.get()
     indexes, pending = [pd.Index(level.keys) for level in levels], []
 
     def candidates(stream: _Stream) -> np.ndarray:
@@ -122,7 +121,7 @@ def _tally(batches: Iterable[pa.RecordBatch], known: Broadcast, least: int) -> I
 
 
 def _count(texts: DataFrame, levels: Sequence[Level], least: int) -> DataFrame:
-    known = texts.sparkSession.sparkContext.broadcast(list(levels))
+    known = Shared(texts.sparkSession, levels)
     partial_counts = texts.mapInArrow(partial(_tally, known=known, least=least), "key bigint, count bigint")
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
@@ -198,8 +197,8 @@ _PARTS_SCHEMA = (
 )
 
 
-def _walk(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    levels, all_nodes = shared.value
+def _walk(batches: Iterable[pa.RecordBatch], shared: Shared) -> Iterator[pa.RecordBatch]:
+    levels, all_nodes = shared.get()
     indexes = [pd.Index(level.keys) for level in levels]
     # The place -1, of a word that is not in the level, finds the last value.
     log_counts = np.append(np.log10(levels[0].counts + 1), 0.0)
@@ -238,7 +237,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``score`` is the log10 probability of the whole text, and ``base_score`` that by the root alone. ``mean_depth`` is
     the mean length of the states used. A null or empty text is just its end, and repeated rows are scored alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.levels, tree.nodes))
+    shared = Shared(docs.sparkSession, (tree.levels, tree.nodes))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     walked = texts.mapInArrow(partial(_walk, shared=shared), _PARTS_SCHEMA)
     # The numbers are read back from the written table, so a later retry cannot change them.

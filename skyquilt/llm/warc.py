@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyquilt.llm.texts import runs
 from skyquilt.llm.warc_records import encode_record, read_records, sha1_base32, with_header
 from skyquilt.operators.joins import lookup_join
-from skyquilt.sources.loose_files import read_files
+from skyquilt.sources.loose_files import list_files
 from skyquilt.sources.storage import Folder, exists
 from skyquilt.workspace import pin_with_totals
 
@@ -117,7 +117,7 @@ def read_warc(spark: SparkSession, folder: str, *, max_record_bytes: int = 1 <<
     if exists(spark, f"{folder}/{_MANIFEST}"):
         names = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}").select("archive")
     else:
-        names = read_files(spark, folder, "*.warc.gz").select(F.col("file_path").alias("archive"))
+        names = list_files(spark, folder, "*.warc.gz").select(F.col("file_path").alias("archive"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
