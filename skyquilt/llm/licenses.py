@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from skyquilt.llm.license_texts import TEMPLATES, Template
 from skyquilt.llm.texts import as_strings
 
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+# Version numbers are words, and so is the "v" before one, as in "GPLv2".
+_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_](?:(?![vV]\d)[^\W\d_])*+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "https": "http"}
 # A match may hold as many foreign words, such as names and years, as aligned ones.
 _MAX_STRETCH = 2
