@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from skyquilt.jobs import Job, all_jobs
 from skyquilt.schemas import TABLES
@@ -19,10 +20,10 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _table_place(text: str) -> tuple[str, str]:
+def _table_place(tables: Collection[str], text: str) -> tuple[str, str]:
     name, place = _assignment(text)
-    if name not in TABLES:
-        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(TABLES)}")
+    if name not in tables:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(tables)}")
     return name, place
 
 
@@ -34,7 +35,7 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
+def _add_job(commands: argparse._SubParsersAction, name: str, job: Job, tables: Collection[str]) -> None:
     description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
     plain = (str, int, float, tuple, type(None))
     defaults = [
@@ -44,14 +45,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     ]
     parser = commands.add_parser(
         name,
-        help=description.splitlines()[0],
+        help=description.splitlines()[0].replace("%", "%%"),
         description=description,
         epilog="\n  ".join(["settings and their defaults:", *defaults]) if defaults else None,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     repeated = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--data", default=".", help="the folder that holds the tables as NAME.parquet")
-    parser.add_argument("--table", type=_table_place, help="another place for one table", **repeated)
+    parser.add_argument("--table", type=partial(_table_place, tables), help="another place for one table", **repeated)
     if "out_dir" in parameters:
         parser.add_argument("--out", required=True, help="the folder below which the job keeps its outputs")
     parser.add_argument("--set", type=_setting, help="a setting of the job, as JSON or plain text", **repeated)
@@ -60,12 +61,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     parser.add_argument("--conf", type=_assignment, help="a Spark setting", **repeated)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None, tables: Collection[str] = tuple(TABLES)
+) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="skyquilt", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB")
     for name, job in jobs.items():
-        _add_job(commands, name, job)
+        _add_job(commands, name, job, tables)
     arguments = parser.parse_args(argv)
     if arguments.job is None:
         parser.print_help()

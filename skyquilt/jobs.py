@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,10 +30,15 @@ _MODEL_MODULES = (training, serving, evaluation, experiments)
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules whose first parameters are ``spark`` and ``data``."""
+    """The jobs on image patches."""
+    return jobs_in(*_DATA_MODULES, *_MODEL_MODULES, ingest, totals)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules whose first parameters are ``spark`` and ``data``."""
     return {
         name: function
-        for module in (*_DATA_MODULES, *_MODEL_MODULES, ingest, totals)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
