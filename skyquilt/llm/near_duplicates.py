@@ -35,6 +35,7 @@ _BLOCK_SHINGLES = 500_000
 _DOCUMENT_WEIGHT = 250
 # A tile has about this many documents on each side.
 _TILE_SIDE = 500
+_RELAYS = 1024
 # The shingles of this much text stay in the processor's cache while all hashes pass over them.
 _SKETCH_RUN_BYTES = 1 << 18
 
@@ -159,8 +160,10 @@ def _leader_tiles(followers: DataFrame, members: DataFrame) -> DataFrame:
     """Tiles of one leader against its followers in one block."""
     entry = _entry(F.col("doc_id"), F.lit(False))
     residents = followers.select("leader", "doc_id").distinct().join(members, "doc_id")
-    tiles = residents.groupBy("leader", "block").agg(F.collect_list(entry).alias("residents"))
-    return tiles.join(members.select(F.col("doc_id").alias("leader"), F.array(entry).alias("visitors")), "leader")
+    tiles = pin(residents.groupBy("leader", "block").agg(F.collect_list(entry).alias("residents")))
+    # Only the names of a leader's blocks meet in one task, not the followers in them.
+    leaders = members.select(F.col("doc_id").alias("leader"), F.array(entry).alias("visitors"))
+    return tiles.join(tiles.select("leader", "block").join(leaders, "leader"), ["leader", "block"])
 
 
 def _outsider_tiles(followers: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -207,7 +210,10 @@ def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     plausible = tiles.select("visitors", "residents").mapInArrow(partial(_verify, minhash=minhash), _VISIT_SCHEMA)
     partners = F.array_distinct(F.flatten(F.collect_list("partners")))
     visits = pin(plausible.groupBy("doc_id", "component", "block").agg(partners.alias("partners")))
-    visitors = join_wide(sets.drop("block"), visits, "doc_id")
+    # A set is copied to its blocks by way of relays, so that no task makes all the copies of a hub's.
+    relayed = visits.withColumn("relay", F.pmod("block", F.lit(_RELAYS)))
+    copies = screen(sets.drop("block"), visits, "doc_id").join(relayed.select("doc_id", "relay").distinct(), "doc_id")
+    visitors = relayed.join(copies, ["doc_id", "relay"]).drop("relay")
     meetings = screen(sets, visits, "block").unionByName(visitors, allowMissingColumns=True)
     residents_first = meetings.repartition("block").sortWithinPartitions("block", F.col("partners").isNotNull())
     return residents_first.mapInArrow(partial(_confirm, minhash=minhash), "a bigint, b bigint")
