@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.functions.draws import uniform
-from skyquilt.llm.corpus import free_name, join_verdicts
+from skyquilt.llm.corpus import free_name, keyed
 from skyquilt.llm.domains import DomainClassifier, domain_posteriors
+from skyquilt.operators.joins import lookup_join
 from skyquilt.workspace import pin_as_table
 
 log = logging.getLogger(__name__)
@@ -109,4 +110,5 @@ def apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     copies = free_name(docs, "copies")
     counts = plan.where("n_copies != 1").select("doc_id", "text_hash", F.col("n_copies").cast("int").alias(copies))
     repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1))))
-    return join_verdicts(docs, counts, "left").withColumn(copies, repeats).drop(copies)
+    rows, lookup, key = keyed(docs, counts)
+    return lookup_join(rows, lookup, [key], "left").withColumn(copies, repeats).drop(key, copies)
