@@ -13,6 +13,9 @@ _MAX_DEPTH = 8
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# A key begins with that, or with a sequence that begins with a version or another sequence.
+KEY_START = re.compile(re.escape(_OPENSSH_MAGIC) + rb"|\x30(?:[\x00-\x7f]|\x81.|\x82..)(?:\x02\x01|\x30)", re.S)
+
 # The lengths in bytes that a signature may have, by the algorithm that a token's header names (RFC 7518, 8037).
 _SIGNATURE_LENGTHS = {
     "HS256": (32,),
@@ -99,7 +102,7 @@ def private_key(data: bytes) -> tuple[str, int] | None:
     if data.startswith(_OPENSSH_MAGIC):
         return _openssh_key(data)
     try:
-        return _der_key(data) if data.startswith(bytes([_SEQUENCE])) else None
+        return _der_key(data) if KEY_START.match(data) else None
     except ValueError:
         return None
 
