@@ -45,8 +45,10 @@ class _Context(NamedTuple):
     block: str = ""
     unseen: bool = False
     furniture: bool = False
+    furniture_of_article: bool = False
     in_article: bool = False
     in_header: bool = False
+    in_link: bool = False
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
@@ -68,8 +70,10 @@ def _inner_context(outer: _Context, tag: str, attributes: dict[str, str | None])
         unseen=outer.unseen or is_hidden or (is_furniture and tag not in _BLOCKS),
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         furniture=is_furniture or (outer.furniture and "main" not in (tag, role)),
+        furniture_of_article=not is_article and (is_furniture or outer.furniture_of_article),
         in_article=outer.in_article or is_article,
         in_header=(outer.in_header and not is_article) or tag == "header" or (tag == "div" and "header" in words),
+        in_link=(outer.in_link and tag not in _BLOCKS) or (tag == "a" and "href" in attributes),
     )
 
 
@@ -102,15 +106,18 @@ class _LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append(data)
+            self._pieces.append((data, self._open[-1].in_link))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """As in browsers, ``<![`` begins a comment. The base class fails on sections that it does not know."""
         return self.parse_bogus_comment(i, report)
 
     def end_line(self) -> None:
-        if words := "".join(self._pieces).split():
-            self.lines.append((" ".join(words), self._open[-1]))
+        if words := "".join(data for data, _ in self._pieces).split():
+            only_links = any(in_link for _, in_link in self._pieces) and all(
+                in_link or not any(map(str.isalnum, data)) for data, in_link in self._pieces
+            )
+            self.lines.append((" ".join(words), self._open[-1]._replace(in_link=only_links)))
         self._pieces.clear()
 
 
@@ -119,7 +126,7 @@ def _mark(context: _Context, has_article: bool) -> int:
         return FURNITURE
     if context.in_article:
         return PROSE if context.block in _PROSE else UNMARKED
-    return FURNITURE if has_article and context.block != "h1" else UNMARKED
+    return FURNITURE if (has_article or context.in_link) and context.block != "h1" else UNMARKED
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
@@ -131,4 +138,9 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         parser.close()
     parser.end_line()
     has_article = any(context.in_article and not context.furniture for _, context in parser.lines)
-    return [(line, _mark(context, has_article)) for line, context in parser.lines]
+    marked = [(line, _mark(context, has_article)) for line, context in parser.lines]
+    if any(mark != FURNITURE for _, mark in marked):
+        return marked
+    # If nothing is left, a name such as "sidebar-left" on or around the article was misleading.
+    contexts = [own._replace(furniture=own.furniture_of_article) for _, own in parser.lines]
+    return [(line, _mark(context, has_article=True)) for (line, _), context in zip(marked, contexts)]

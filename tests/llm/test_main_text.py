@@ -66,6 +66,8 @@ def test_odd_pages(spark):
         ("x<article><header><h1>T</h1>by me</header><p>a<div class=comments><article>c</article></div>", ["T", "a"]),
         ("<ul><li class=ad>x<li>a<ul><li>b</ul></ul><table><tr><td>c<td>d<tr><td>e", list("abcde")),
         ("<form><main><h2 id=comments>T</h2></main></form>", ["T"]),
+        ('<div class="sidebar-left"><article><p>a<p class=ad>x</article><p>y</div>', ["a"]),
+        ("<div><a href=/>Home</a> | <a href=/n>News</a></div><p>See <a href=/>this</a>.", ["See this."]),
         ("<p>R&D <a href='cut", ["R&D"]),
         ("<p>1 < 2 at R&D", ["1 < 2 at R&D"]),
     ],
