@@ -1,19 +1,13 @@
-import inspect
 import re
 
 import pytest
 
 import corpus_pipeline
+from skyquilt.jobs import jobs_in
 from skyquilt.llm import queries
 from skyquilt.workspace import pin_as_table
 from tests.llm.corpora import LONG_TEXT, assert_columns_untouched, frame, prose, with_words_changed, write_corpus
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and "spark" in inspect.signature(function).parameters
-]
-
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     item = prose("item", 30)
@@ -43,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum("rudeword" in row.text for row in mixed) < len(rude) / 3
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*jobs_in(queries).values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, capsys, query):
     result = query(spark, write_corpus(tmp_path))
     result.explain()
