@@ -2,7 +2,7 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the data folder. It returns
 documents with the same columns. Each result is written as Parquet and read back, so a lost executor repeats work
-of the current stage only. What a stage does with nulls, empty texts and repeated rows is said at its operator.
+of the current stage only. Every stage reads whole texts, passes further columns on, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,39 @@ from skyquilt.workspace import pin_as_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that have no letter, or resemble none of the languages that the corpus is labelled with.
+
+    So null and empty texts go. Rows without a label or an id, and repeated rows, are judged like any other.
+    """
     return keep_identified(docs, fit_profiles(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the least id, of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document, that of the least id, of each group whose five-word shingles are at least 80% alike.
+
+    Of rows equal in id and text one stays. Texts without a word and rows without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark, even a slightly edited one."""
+    """Drop the documents that hold a passage of the benchmark, even a slightly edited one.
+
+    Null and empty texts stay. Rows without an id, and repeated rows, are judged by their text.
+    """
     return decontaminate(docs, load(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask passwords, access keys, private keys and signed tokens. Every document stays."""
+    """Mask passwords, access keys, private keys and signed tokens. Every row stays, and null texts stay null."""
     return mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that clean, low-quality and toxic text have their target shares of the tokens."""
+    """Repeat or drop documents so that clean, low-quality and toxic text have their target shares of the tokens.
+
+    Texts without a word go. Each of several repeated rows counts, and gets the same number of copies.
+    """
     classifier = grade_classifier(docs, load(spark, sf_dir, "labels"))
     return apply_plan(docs, mixing_plan(docs, classifier, GRADE_WEIGHTS))
 
