@@ -13,6 +13,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_FORMATTING = frozenset("b big code em font i s small strike strong tt u".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -36,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Python refuses to read very long numbers, and eight digits are beyond every character already.
+_DECIMAL_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class _Context(NamedTuple):
@@ -90,8 +93,10 @@ class _LineParser(HTMLParser):
                 self.handle_endtag(self._open[-1].block)
         if tag == "br":
             self.handle_data(" ")
-        if tag not in _VOID:
-            self._open.append(_inner_context(self._open[-1], tag, dict(attrs)))
+        inner = _inner_context(self._open[-1], tag, dict(attrs))
+        # Formatting is often closed in another block than it was opened in, and must not end that block.
+        if tag not in _VOID and (tag not in _FORMATTING or inner.unseen):
+            self._open.append(inner)
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,7 +137,7 @@ def _mark(context: _Context, has_article: bool) -> int:
 def text_lines(html: str) -> list[tuple[str, int]]:
     """The visible blocks in page order, with references decoded and white space collapsed, and the mark of each."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_DECIMAL_CHARACTER.sub(r"&#\1", html))
     # What the parser still holds is the page's last text, or a tag or comment that was cut off.
     if not parser.rawdata.startswith("<"):
         parser.close()

@@ -68,6 +68,7 @@ def test_odd_pages(spark):
         ("<form><main><h2 id=comments>T</h2></main></form>", ["T"]),
         ('<div class="sidebar-left"><article><p>a<p class=ad>x</article><p>y</div>', ["a"]),
         ("<div><a href=/>Home</a> | <a href=/n>News</a></div><p>See <a href=/>this</a>.", ["See this."]),
+        ("<b><article><p>a</b>b<i hidden>x</i><p>c", ["ab", "c"]),
         ("<p>R&D <a href='cut", ["R&D"]),
         ("<p>1 < 2 at R&D", ["1 < 2 at R&D"]),
     ],
@@ -76,6 +77,11 @@ def test_lines_of_a_page(page, lines):
     assert [line for line, mark in text_lines(page) if mark != FURNITURE] == lines
 
 
+@given(st.lists(st.sampled_from([*"<>/!-[]&#;='\" x1", "<p", "</p>", "<li>", "<script>", "<![", "&#x", "9" * 5000])))
+def test_any_text_can_be_parsed(pieces):
+    assert all(line == " ".join(line.split()) != "" for line, _ in text_lines("".join(pieces)))
+
+
 @given(*[st.lists(st.integers(0, 5), max_size=14)] * 2)
 def test_alignment_is_a_longest_common_subsequence(own, other):
     @cache
