@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyquilt.llm.corpus import join_verdicts, text_hash
+from skyquilt.llm.corpus import join_decisions, text_hash
 from skyquilt.llm.texts import Alphabet, as_strings, ranges, runs
 from skyquilt.workspace import output_folder
 
@@ -220,4 +220,4 @@ def benchmark_matches(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The documents, with all their columns, that hold no passage of any benchmark item."""
     leaks = benchmark_matches(docs, benchmark, tolerance).select("doc_id", "text_hash").distinct()
-    return join_verdicts(docs, leaks, "left_anti")
+    return join_decisions(docs, leaks, "left_anti")

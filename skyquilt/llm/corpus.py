@@ -39,19 +39,19 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def keyed(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+def keyed(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame, str]:
     """Documents and rows about them, each with one key of ``doc_id`` and ``text_hash``, and that key's name.
 
     In it, null ids equal each other.
     """
     key, doc_id = free_name(docs, "document"), F.col("doc_id").cast("bigint").alias("doc_id")
-    narrow = verdicts.withColumn(key, F.struct(doc_id, "text_hash")).drop("doc_id", "text_hash")
+    narrow = decisions.withColumn(key, F.struct(doc_id, "text_hash")).drop("doc_id", "text_hash")
     return docs.withColumn(key, F.struct(doc_id, text_hash())), narrow, key
 
 
-def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents with narrow rows about them. Texts that come from Parquet files are not shuffled."""
-    wide, narrow, key = keyed(docs, verdicts)
+    wide, narrow, key = keyed(docs, decisions)
     return join_wide(wide, narrow, key, how).drop(key)
 
 

@@ -2,7 +2,7 @@
 
 A document with n tokens, rate r and posterior p(d) adds r * n * p(d) expected tokens to domain d. The rates are the
 non-negative least-squares fit of those totals to the targets. There is one unknown per document, so the rates stay
-in a table, and each step of the projected gradient method sends the driver just one total per domain.
+in a table, and each step of the projected gradient method collects just one total per domain.
 """
 
 import logging

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.llm.components import connected_components
-from skyquilt.llm.corpus import join_verdicts, text_hash
+from skyquilt.llm.corpus import join_decisions, text_hash
 from skyquilt.llm.minhash import MinHash
 from skyquilt.llm.texts import as_bytes, runs
 from skyquilt.operators.joins import join_wide, lookup_join, screen
@@ -74,12 +74,12 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The document with the least id of each group, with all its columns. Of rows equal in id and text, one stays."""
-    verdicts = near_duplicate_groups(docs, minhash).groupBy("doc_id", "text_hash", "kept").count()
-    surplus, (n_repeated,) = pin_with_totals(verdicts.where("NOT kept OR count > 1"), F.count_if("kept"))
-    single = join_verdicts(docs, surplus.select("doc_id", "text_hash"), "left_anti")
+    decisions = near_duplicate_groups(docs, minhash).groupBy("doc_id", "text_hash", "kept").count()
+    surplus, (n_repeated,) = pin_with_totals(decisions.where("NOT kept OR count > 1"), F.count_if("kept"))
+    single = join_decisions(docs, surplus.select("doc_id", "text_hash"), "left_anti")
     if not n_repeated:
         return single
-    repeated = join_verdicts(docs, surplus.where("kept").select("doc_id", "text_hash"), "left_semi")
+    repeated = join_decisions(docs, surplus.where("kept").select("doc_id", "text_hash"), "left_semi")
     return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 

@@ -105,7 +105,7 @@ def _measures(text: Column, words: Column, lines: Column, rules: QualityRules) -
     )
 
 
-def _verdict(measures: Column, clean_text: Column, rules: QualityRules) -> Column:
+def _decision(measures: Column, clean_text: Column, rules: QualityRules) -> Column:
     def n_breaking(rule: str) -> Column:
         return F.size(F.filter(measures["judged"], lambda line: line["rule"] == rule))
 
@@ -128,7 +128,7 @@ def _verdict(measures: Column, clean_text: Column, rules: QualityRules) -> Colum
 
 
 def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
-    """A struct with the counts, the verdict and the cleaned form of a whole text.
+    """A struct with the counts, the decision and the cleaned form of a whole text.
 
     ``base_failed`` says that it has too few words, or too many in repeated three-word windows. ``clean_text`` joins
     the lines that have a word and break no rule, and ``lost_share`` is the share of characters that the others held.
@@ -141,7 +141,7 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
 
     def conclude(measures: Column) -> Column:
         passing = F.filter(measures["judged"], lambda line: line["rule"].isNull())["line"]
-        return bind(F.concat_ws("\n", passing), lambda clean_text: _verdict(measures, clean_text, rules))
+        return bind(F.concat_ws("\n", passing), lambda clean_text: _decision(measures, clean_text, rules))
 
     return bind(bind(parts, lambda split: _measures(text, split["words"], split["lines"], rules)), conclude)
 

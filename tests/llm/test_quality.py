@@ -29,10 +29,10 @@ def test_counts_equal_their_statement(spark, supplied, tmp_path, capsys):
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
 
 
-def test_verdicts_agree_with_the_labels(spark, supplied):
-    verdicts = {row.doc_id: row for row in queries.quality_rules(spark, supplied).collect()}
-    judged = [(verdicts[row["doc_id"]], row["quality"]) for row in table_rows(supplied, "labels")]
-    agree = [verdict.kept == bool(quality) for verdict, quality in judged if verdict.n_words >= 50]
+def test_decisions_agree_with_the_labels(spark, supplied):
+    decisions = {row.doc_id: row for row in queries.quality_rules(spark, supplied).collect()}
+    judged = [(decisions[row["doc_id"]], row["quality"]) for row in table_rows(supplied, "labels")]
+    agree = [decision.kept == bool(quality) for decision, quality in judged if decision.n_words >= 50]
     assert sum(agree) >= 0.99 * len(agree)
 
 
