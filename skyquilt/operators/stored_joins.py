@@ -22,9 +22,9 @@ _STRETCH_BITS = 15
 
 def with_stretches(rows: DataFrame) -> DataFrame | None:
     """``rows`` with their ``_stretch``, or None unless they come from one scan of Parquet files."""
-    stretch = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", _STRETCH_BITS))
     try:
-        return rows.withColumn("_stretch", stretch) if rows.metadataColumn("_metadata") is not None else None
+        origin = rows.metadataColumn("_metadata")
+        return rows.withColumn("_stretch", F.xxhash64(origin.file_path, F.shiftright(origin.row_index, _STRETCH_BITS)))
     except AnalysisException:
         return None
 

@@ -58,9 +58,9 @@ class KeyedTable:
         untouched = join_wide(base, changed_keys, self.key, "left_anti").drop("_version")
         return untouched.unionByName(self._newest(changes))
 
-    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+    def look_up(self, keys: DataFrame) -> DataFrame:
         """Like ``read``, for the given distinct keys only."""
-        rows = self._scan(current_writes(self.spark, self.folder, before))
+        rows = self._scan(current_writes(self.spark, self.folder))
         return self._newest(join_wide(rows, keys.select(self.key), self.key, "left_semi"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

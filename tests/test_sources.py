@@ -98,6 +98,7 @@ def test_large_key_list_is_split_and_keeps_its_blank_lines(spark, tmp_path):
 
 
 def test_text_that_goes_on_after_an_object_is_no_json(spark, tmp_path):
+    # The damaged bodies are made up for the test.
     endings = ["", " \n", ',"more":1', ',"complete":true}', "]", ",{}", ',{"labels":[]}]', "{}", "x"]
     files = [(metadata_path(f"K{number}"), at(0), '{"labels":["x"]}' + end) for number, end in enumerate(endings)]
     rows = sorted(metadata_hash_table(spark, write_tables(tmp_path, metadata_files=files)).collect())
