@@ -16,12 +16,24 @@ from skyquilt.llm.queries import GRADE_WEIGHTS, grade_classifier
 from skyquilt.llm.secret_scan import mask_secrets
 from skyquilt.workspace import pin_as_table
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a size of its own, hand texts to Python in batches of 4 MB, not 64.
+
+    Each task holds a batch several times over outside the JVM's heap, where small executors have little room.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or resemble none of the languages that the corpus is labelled with.
 
     So null and empty texts go. Rows without a label or an id, and repeated rows, are judged like any other.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_profiles(docs))
 
 
@@ -30,6 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows equal in id and text one stays. Texts without a word and rows without an id are in no group, and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,11 +51,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay. Rows without an id, and repeated rows, are judged by their text.
     """
+    _use_small_batches(spark)
     return decontaminate(docs, load(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask passwords, access keys, private keys and signed tokens. Every row stays, and null texts stay null."""
+    _use_small_batches(spark)
     return mask_secrets(docs)
 
 
