@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import bind
 from skyquilt.llm.corpus import text_hash, words_of
+from skyquilt.operators.versions import earliest
 from skyquilt.workspace import pin, pin_as_table, pin_with_totals
 
 # Every document has this feature, so counting it counts documents.
 _CONSTANT = ""
+# The features that follow the words: the constant, the source and the repetition.
+_N_TRAITS = 3
+_THINNINGS = 4
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,25 @@ def _evidence(featured: DataFrame, markers: DataFrame, n_domains: int) -> DataFr
     return found.groupBy(*keys).agg(n_rows.alias("n_rows"), sums.alias("evidence"))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """About one example of each group of near copies, whose every word would otherwise become a marker.
+
+    Near copies mostly agree in the least hash of their pairs of words. Each of a few hashes thins them out further.
+    """
+    words = F.slice("features", 1, F.size("features") - _N_TRAITS)
+    pairs = F.zip_with(words, F.slice(words, 2, F.size("features")), lambda first, second: F.xxhash64(first, second))
+
+    def least_hashes(hashes: Column) -> Column:
+        seeds = F.sequence(F.lit(1), F.lit(_THINNINGS))
+        return F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda own: F.xxhash64(seed, own))))
+
+    example = F.xxhash64("doc_id", "domain")
+    left = examples.select(example.alias("example"), "domain", bind(pairs, least_hashes).alias("least"))
+    for turn in range(_THINNINGS):
+        left = earliest(left.withColumn("key", F.col("least")[turn]), "domain", "key", by="example")
+    return examples.join(F.broadcast(pin(left.select("example"))), example == F.col("example"), "left_semi")
+
+
 def _log_likelihood(count: Column, size: int) -> Column:
     """Of ``count`` successes in ``size`` trials, at the rate that fits them best."""
     return sum(F.when(part > 0, part * F.log(part / size)).otherwise(0.0) for part in (count, size - count))
@@ -95,7 +118,7 @@ def fit_domain_classifier(
     usable = labelled.where(F.col("domain").isin(list(domains))).select("doc_id", "domain").distinct()
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
     texts = docs.select([name for name in ("doc_id", "text", "source") if name in docs.columns])
-    examples = pin_as_table(_with_features(texts.join(F.broadcast(drawn), "doc_id"), "domain"))
+    examples = _without_copies(pin_as_table(_with_features(texts.join(F.broadcast(drawn), "doc_id"), "domain")))
     found = dict(examples.groupBy("domain").count().collect())
     if not found:
         nothing = [0.0] * len(domains)

@@ -8,7 +8,7 @@ from skyquilt.llm import queries
 from skyquilt.llm.domains import domain_posteriors, fit_domain_classifier
 from skyquilt.llm.mixing import apply_plan, fit_rates, mixing_plan
 from tests.helpers import table_rows
-from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, frame, prose
+from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, frame, prose, with_words_changed
 
 
 def soft_members(spark, posteriors: np.ndarray, tokens: np.ndarray):
@@ -66,6 +66,15 @@ def test_sources_can_be_the_domains_and_odd_rows_have_a_plan(spark, capsys):
     assert Counter(row.doc_id for row in mixed) == copies | {0: 2 * copies[0]}
 
 
+def test_words_of_many_near_copies_do_not_become_markers(spark):
+    copies = [with_words_changed(prose("copied", 200), [number]) for number in range(100)]
+    rude = [f"{text} rudeword" for text in (*copies, *(prose(number, 200) for number in range(20)))]
+    texts = [*rude, *(prose(number, 200) for number in range(20, 220))]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"IF(id < {len(rude)}, 'rude', 'kind') AS domain")
+    classifier = fit_domain_classifier(frame(spark, enumerate(texts)), labels, ["kind", "rude"])
+    assert [row.feature for row in classifier.markers.collect() if any(row.weights)] == ["rudeword"]
+
+
 def test_without_any_label_every_text_with_a_word_stays_once(spark):
     docs = frame(spark, enumerate(ODD_TEXTS))
     classifier = queries.grade_classifier(docs, frame(spark, [], "labels").select("doc_id", "toxic", "quality"))
