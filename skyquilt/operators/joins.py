@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.operators.stored_joins import join_in_place, with_stretches
-from skyquilt.workspace import pin, pin_as_table, pin_with_totals, shuffle_tasks
+from skyquilt.workspace import compact, pin, pin_as_table, pin_with_totals, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.skyquilt.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -27,7 +27,8 @@ def _pin_and_measure(rows: DataFrame) -> tuple[DataFrame, int, bool]:
     """The pinned rows, their number, and whether they are small enough, as JSON text, to be broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     pinned, (count, size) = pin_with_totals(rows, F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return pinned, count, (size or 0) <= limit
+    fits = (size or 0) <= limit
+    return compact(pinned, count) if fits else pinned, count, fits
 
 
 def _key_filter(keys: DataFrame, on: str, count: int) -> tuple[DataFrame, Column]:
@@ -38,7 +39,8 @@ def _key_filter(keys: DataFrame, on: str, count: int) -> tuple[DataFrame, Column
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return F.broadcast(compact(words, count)), passes
 
 
 def screen(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_ROWS_PER_TASK = 100_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -32,6 +34,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compact(rows: DataFrame, at_most: int) -> DataFrame:
+    """Merge the partitions of ``at_most`` narrow rows, so that few rows do not take many nearly empty tasks."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, at_most // _ROWS_PER_TASK))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that several steps read."""
     shared_root(rows.sparkSession)
