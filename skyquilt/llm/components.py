@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyquilt.functions.expressions import rows_of
 from skyquilt.operators.joins import lookup_join
-from skyquilt.workspace import pin, pin_with_totals
+from skyquilt.workspace import compact, pin, pin_with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     so no list of neighbours is ever gathered, and the edges of a hub are spread over tasks.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    oriented = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    # No step adds an edge, so this count bounds all later tables.
+    edges, (count,) = pin_with_totals(oriented.distinct(), F.count("*"))
+    edges, is_unsettled = compact(edges, count), F.expr("least < node AND degree > 1")
     while True:
-        edges = pin(edges.distinct())
         # The graph is a set of stars once each node with a smaller neighbour has no other neighbour.
-        nodes, (unsettled,) = pin_with_totals(_nodes(edges), F.count_if(F.expr("least < node AND degree > 1")))
-        if not unsettled:
+        nodes, (n_unsettled,) = pin_with_totals(compact(_nodes(edges), count), F.count_if(is_unsettled))
+        if not n_unsettled:
             return nodes.select("node", F.col("least").alias("component"))
-        edges = _small_star(_large_star(edges, nodes))
+        moved = _small_star(_large_star(edges, nodes.where(is_unsettled)), count)
+        edges = pin(compact(moved.distinct(), count))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -32,15 +35,15 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.min("least").alias("least"), F.count("*").alias("degree"))
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its least one."""
-    moving = nodes.where("least < node AND degree > 1").select(F.col("node").alias("low"), "least")
+    moving = unsettled.select(F.col("node").alias("low"), "least")
     return lookup_join(edges, moving, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Each node keeps its least neighbour, and hands its other smaller neighbours over to that one."""
     spans = edges.groupBy("high").agg(F.min("low").alias("least"), F.max("low").alias("greatest"))
-    joined = lookup_join(edges, spans.where("least < greatest").drop("greatest"), ["high"], "left")
+    joined = lookup_join(edges, compact(spans.where("least < greatest").drop("greatest"), count), ["high"], "left")
     high = F.when(F.col("least") < F.col("low"), F.col("low")).otherwise(F.col("high"))
     return joined.select(high.alias("high"), F.coalesce("least", "low").alias("low"))

@@ -69,9 +69,8 @@ class MinHash:
 
     def similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """The exact test, on two shingle sets."""
-        both = np.concatenate([first, second])
-        union = len(_distinct(both))
-        return union > 0 and 100 * (len(both) - union) >= self.percent * union
+        common = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second) if len(first) else 0
+        return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -28,10 +28,10 @@ from skyquilt.llm.corpus import join_decisions, text_hash
 from skyquilt.llm.minhash import MinHash
 from skyquilt.llm.texts import as_bytes, runs
 from skyquilt.operators.joins import join_wide, lookup_join, screen
-from skyquilt.workspace import pin, pin_as_table, pin_with_totals
+from skyquilt.workspace import compact, pin, pin_as_table, pin_with_totals
 
 # A block holds about this many shingles. Each document counts for some more, which bounds their number too.
-_BLOCK_SHINGLES = 500_000
+_BLOCK_SHINGLES = 100_000
 _DOCUMENT_WEIGHT = 250
 # A tile has about this many documents on each side.
 _TILE_SIDE = 500
@@ -112,21 +112,27 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterat
 
 def _components(originals: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """``doc_id`` and ``component`` of the originals that have a link."""
-    seats = pin(_shared_buckets(originals))
-    members = pin(_blocks(seats).join(originals.select("doc_id", "signature"), "doc_id"))
+    seats, count = _pin_compactly(_shared_buckets(originals))
+    members = pin(compact(_blocks(seats).join(originals.select("doc_id", "signature"), "doc_id"), count))
     placed = join_wide(texts.drop("text_hash"), members.drop("signature"), "doc_id")
     sets = pin_as_table(
         placed.mapInArrow(partial(_shingle_sets, minhash=minhash), "doc_id bigint, block bigint, shingles binary")
     )
 
     followers = seats.where("doc_id != leader")
-    components = connected_components(_links(_leader_tiles(followers, members), sets, minhash))
-    further, (n_further,) = pin_with_totals(
-        _links(_outsider_tiles(followers.where("size > 2"), members, components), sets, minhash), F.count("*")
-    )
-    if n_further:
-        components = connected_components(components.union(further))
-    return components.toDF("doc_id", "component")
+    alone = sets.withColumn("component", F.col("doc_id"))
+    links = _links(_leader_tiles(followers, members), alone, minhash)
+    components = connected_components(links).toDF("doc_id", "component")
+
+    labelled = join_wide(sets, components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    tiles = _outsider_tiles(followers.where("size > 2"), members, components, count)
+    further, n_further = _pin_compactly(_links(tiles, labelled, minhash))
+    return connected_components(components.union(further)).toDF("doc_id", "component") if n_further else components
+
+
+def _pin_compactly(rows: DataFrame) -> tuple[DataFrame, int]:
+    pinned, (count,) = pin_with_totals(rows, F.count("*"))
+    return compact(pinned, count), count
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -160,16 +166,16 @@ def _leader_tiles(followers: DataFrame, members: DataFrame) -> DataFrame:
     """Tiles of one leader against its followers in one block."""
     entry = _entry(F.col("doc_id"), F.lit(False))
     residents = followers.select("leader", "doc_id").distinct().join(members, "doc_id")
-    tiles = pin(residents.groupBy("leader", "block").agg(F.collect_list(entry).alias("residents")))
+    tiles, _ = _pin_compactly(residents.groupBy("leader", "block").agg(F.collect_list(entry).alias("residents")))
     # Only the names of a leader's blocks meet in one task, not the followers in them.
     leaders = members.select(F.col("doc_id").alias("leader"), F.array(entry).alias("visitors"))
     return tiles.join(tiles.select("leader", "block").join(leaders, "leader"), ["leader", "block"])
 
 
-def _outsider_tiles(followers: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+def _outsider_tiles(followers: DataFrame, members: DataFrame, components: DataFrame, count: int) -> DataFrame:
     """Tiles of a bucket's followers outside its largest component against all of its followers."""
-    labelled = followers.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    seats = pin(labelled.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    labelled = followers.select("bucket", "doc_id").join(components, "doc_id", "left")
+    seats = pin(compact(labelled.withColumn("component", F.coalesce("component", "doc_id")), count))
     buckets = (
         seats.groupBy("bucket", "component")
         .count()
@@ -180,7 +186,7 @@ def _outsider_tiles(followers: DataFrame, members: DataFrame, components: DataFr
             F.ceil(F.sum("count") / _TILE_SIDE).alias("n_columns"),
         )
     )
-    mixed = lookup_join(seats, buckets.where("n_rows > 0"), ["bucket"]).join(members, "doc_id")
+    mixed = lookup_join(seats, compact(buckets.where("n_rows > 0"), count), ["bucket"]).join(members, "doc_id")
 
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))
@@ -200,16 +206,14 @@ def _outsider_tiles(followers: DataFrame, members: DataFrame, components: DataFr
     )
 
 
-_PARTNERS = pa.list_(pa.struct({"doc_id": pa.int64(), "component": pa.int64()}))
-_VISITS = pa.schema({"doc_id": pa.int64(), "component": pa.int64(), "block": pa.int64(), "partners": _PARTNERS})
-_VISIT_SCHEMA = "doc_id bigint, component bigint, block bigint, partners array<struct<doc_id bigint, component bigint>>"
+_VISIT_SCHEMA = "doc_id bigint, block bigint, partners array<bigint>"
 
 
 def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components that connect them as all the similar pairs of the tiles would."""
     plausible = tiles.select("visitors", "residents").mapInArrow(partial(_verify, minhash=minhash), _VISIT_SCHEMA)
     partners = F.array_distinct(F.flatten(F.collect_list("partners")))
-    visits = pin(plausible.groupBy("doc_id", "component", "block").agg(partners.alias("partners")))
+    visits, _ = _pin_compactly(plausible.groupBy("doc_id", "block").agg(partners.alias("partners")))
     # A set is copied to its blocks by way of relays, so that no task makes all the copies of a hub's.
     relayed = visits.withColumn("relay", F.pmod("block", F.lit(_RELAYS)))
     copies = screen(sets.drop("block"), visits, "doc_id").join(relayed.select("doc_id", "relay").distinct(), "doc_id")
@@ -222,26 +226,22 @@ def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
 def _verify(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
     least_agreement = minhash.least_agreement()
     tiles = (tile for batch in batches for tile in zip(batch["visitors"], batch["residents"]))
-    visits = (visit for rows, columns in tiles for visit in _visits(rows.as_py(), columns.as_py(), least_agreement))
-    for some in batched(visits, 200):
-        yield pa.RecordBatch.from_pylist(some, _VISITS)
+    visits = (visit for rows, columns in tiles for visit in _visits(rows.as_py(), columns.values, least_agreement))
+    for some in batched(visits, 1000):
+        yield pa.record_batch([list(values) for values in zip(*some)], names=["doc_id", "block", "partners"])
 
 
-def _visits(visitors: list[dict], residents: list[dict], least_agreement: int) -> Iterator[dict]:
+def _visits(visitors: list[dict], residents: pa.StructArray, least_agreement: int) -> Iterator[tuple]:
     """Per visitor and block, the residents of other components whose signature is close enough to the visitor's."""
-    if not residents:
-        return
-    signatures = np.stack([np.frombuffer(resident["signature"], np.uint8) for resident in residents])
+    ids, blocks, signatures, components, outside = (part.to_numpy(zero_copy_only=False) for part in residents.flatten())
+    signatures = np.frombuffer(b"".join(signatures), np.uint8)
     for visitor in visitors:
-        agreement = (signatures == np.frombuffer(visitor["signature"], np.uint8)).sum(axis=1, dtype=np.uint16)
-        by_block = {}
-        for place in np.flatnonzero(agreement >= least_agreement).tolist():
-            resident = residents[place]
-            visits_back = resident["is_outsider"] and resident["doc_id"] < visitor["doc_id"]
-            if resident["component"] != visitor["component"] and not visits_back:
-                by_block.setdefault(resident["block"], []).append(resident)
-        for block, partners in by_block.items():
-            yield visitor | {"block": block, "partners": partners}
+        own = np.frombuffer(visitor["signature"], np.uint8)
+        is_close = (signatures.reshape(-1, len(own)) == own).sum(axis=1, dtype=np.uint16) >= least_agreement
+        visits_back = outside & (ids < visitor["doc_id"])
+        partners = np.flatnonzero(is_close & (components != visitor["component"]) & ~visits_back)
+        for block in set(blocks[partners].tolist()):
+            yield visitor["doc_id"], block, ids[partners[blocks[partners] == block]]
 
 
 def _confirm(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
@@ -253,7 +253,7 @@ def _confirm(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa
 
 def _block_links(rows: Iterable[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
     """Hold a block's sets while its visitors pass. Partners that are connected already need no comparison."""
-    sets, merged_into = {}, {}
+    sets, components, merged_into = {}, {}, {}
 
     def root_of(component: int) -> int:
         while (parent := merged_into.get(component)) is not None:
@@ -265,12 +265,13 @@ def _block_links(rows: Iterable[dict], minhash: MinHash) -> Iterator[tuple[int,
         shingles = np.frombuffer(row["shingles"], np.uint64)
         if row["partners"] is None:
             sets.setdefault(row["doc_id"], {})[row["shingles"]] = shingles
+            components[row["doc_id"]] = row["component"]
             continue
         own, reached = root_of(row["component"]), None
         for partner in row["partners"]:
-            root, others = root_of(partner["component"]), sets[partner["doc_id"]].values()
+            root, others = root_of(components[partner]), sets[partner].values()
             if root not in (own, reached) and any(minhash.similar(shingles, other) for other in others):
-                yield row["component"], partner["component"]
+                yield row["component"], components[partner]
                 if reached is None:
                     reached = root
                 else:
