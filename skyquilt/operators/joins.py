@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyquilt.operators.stored_joins import join_in_place, with_stretches
-from skyquilt.workspace import compact, pin, pin_as_table, pin_with_totals, shuffle_tasks
+from skyquilt.sources.storage import tasks_can_open
+from skyquilt.workspace import compact, pin, pin_as_table, pin_with_totals, shared_root, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.skyquilt.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -52,16 +53,18 @@ def join_wide(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner", *
     """An inner, left, left_semi or left_anti join for ``wide`` rows that are costly to shuffle, such as cubes.
 
     If ``narrow`` is too large to broadcast, wide rows from Parquet files are joined in place, by a shuffle of their
-    keys alone. With ``store``, others are first written as such files. Without, a Bloom filter of fixed size is
-    broadcast, and only the wide rows that pass it are shuffled into the exact join.
+    keys alone. With ``store``, others are first written as such files. Without, or if only Spark itself can open the
+    shared storage, a Bloom filter of fixed size is broadcast, and only the wide rows that pass it are shuffled into
+    the exact join.
     """
     narrow, count, fits = _pin_and_measure(narrow)
     if fits:
         return wide.join(F.broadcast(narrow), on, how)
-    if (placed := with_stretches(wide)) is not None:
-        return join_in_place(placed, narrow, on, how)
-    if store:
-        return join_in_place(with_stretches(pin_as_table(wide)), narrow, on, how)
+    if tasks_can_open(wide.sparkSession, shared_root(wide.sparkSession)):
+        if (placed := with_stretches(wide)) is not None:
+            return join_in_place(placed, narrow, on, how)
+        if store:
+            return join_in_place(with_stretches(pin_as_table(wide)), narrow, on, how)
     if count > _MAX_KEYS_PER_WORD * _MAX_FILTER_WORDS:
         return wide.join(narrow, on, how)
 

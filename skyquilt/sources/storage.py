@@ -9,8 +9,15 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# Hadoop's settings below fs.s3a, and Arrow's names for them.
+_S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 _DRAFT = ".draft-"
 
 
@@ -40,20 +47,61 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def _behind_mounts(spark: SparkSession, path: str) -> str:
+    """``qualified``, but for a ViewFs path the place that its mount table leads to. It need not exist yet."""
+    path = qualified(spark, path)
+    if not path.startswith("viewfs:"):
+        return path
+    file_system, location = _hadoop_path(spark, path)
+    if file_system.exists(location):
+        return file_system.resolvePath(location).toString().rstrip("/")
+    return f"{_behind_mounts(spark, location.getParent().toString())}/{location.getName()}"
+
+
+def s3_file_system(spark: SparkSession, bucket: str) -> arrow_fs.FileSystem:
+    """A bucket with the keys, endpoint and region that Spark has for it. Those of the bucket win over general ones."""
+    hadoop = spark._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}", hadoop.get(f"fs.s3a.{name}"))
+
+    options = {option: value for name, option in _S3_SETTINGS.items() if (value := setting(name))}
+    if not options.keys() & {"region", "endpoint_override"}:
+        options["region"] = arrow_fs.resolve_s3_region(bucket)
+    return arrow_fs.S3FileSystem(scheme="http" if setting("connection.ssl.enabled") == "false" else "https", **options)
+
+
+def _arrow_path(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
+    uri = _behind_mounts(spark, path)
+    scheme, _, rest = uri.partition(":")
+    rest = rest.lstrip("/")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), f"/{rest}"
+    if scheme in _S3_SCHEMES:
+        return s3_file_system(spark, rest.partition("/")[0]), rest
+    return arrow_fs.FileSystem.from_uri(uri)
+
+
+def tasks_can_open(spark: SparkSession, path: str) -> bool:
+    """Whether a ``Folder`` reaches ``path``. Some stores are open to Spark's own readers and writers only."""
+    try:
+        file_system, location = _arrow_path(spark, path)
+        file_system.get_file_info(location)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 class Folder:
     """A folder whose files appear whole or not at all. It can be handed to tasks.
 
-    They reach it through Arrow, which takes an object store's credentials from the environment or the machine's role,
-    and not from Spark's Hadoop settings.
+    They reach it through Arrow, with Spark's settings for S3 and its ViewFs mounts. For other object stores, Arrow
+    takes the credentials from the environment or the machine's role.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._known_parent = None
-        scheme, _, rest = qualified(spark, path).partition(":")
-        if scheme == "file":
-            self._fs, self._root = arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
-        else:
-            self._fs, self._root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+        self._fs, self._root = _arrow_path(spark, path)
 
     def read(self, name: str) -> bytes | None:
         """The content of a file, or None if there is no such file."""
