@@ -1,17 +1,18 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root is the add-one distribution of all training tokens. It grows with the corpus, and stays a table. A deeper
-node is a context of some words whose next token diverges from what the context's suffix, its parent, predicts.
-The tree grows a level per pass: a sequence is counted, over all documents, if it is frequent both without its first
-and without its last token. A level has at most ``1 / min_share`` frequent sequences, so the levels can be broadcast.
+The root is the add-one distribution of all training tokens. A deeper node is a context of some words whose next token
+diverges from what the context's suffix, its parent, predicts. The tree grows a level per pass: a sequence is counted,
+over all documents, if it may be frequent both without its first and without its last token. Every level grows with
+the corpus, and stays a table. Sequences, like words, are known by a 64-bit hash.
 
 A token's log probability in its longest state is that at the root plus a correction for each node on the path to
-the state. Tasks sum the corrections where they read the texts, and only uncommon words are joined with the root.
+the state. So a text's score is a sum over the sequences in it. Tasks add up the commonest sequences where they read
+the texts, and all others are joined with their table.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import log, log10
 from typing import NamedTuple
 
@@ -21,43 +22,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyquilt.llm.texts import as_bytes, ranges, runs, word_hashes
+from skyquilt.llm.texts import as_bytes, ranges, runs, scramble, word_hashes
 from skyquilt.workspace import Shared, pin_as_table
 
 # The token that ends each text. It also stands before each, as the context of the first word.
 END = 0
-# A task counts this many sequences by itself before it sends the counts on.
+# A task counts this many keys by itself before it sends the counts on.
 _TALLY_SIZE = 1 << 22
+# A sieve has at most this many 64-bit words. A crowded one lets more absent keys pass, which changes no result.
+_MAX_SIEVE_WORDS = 1 << 22
+# What each occurrence of a sequence adds to the totals of its text.
+_TERMS = ("known", "log_count", "correction", "depth")
 
 
-class Level(NamedTuple):
-    """The sequences of one length. A word's key is its hash. A longer sequence's key is ``head * size + tail``, with
-    the places of the sequence without its last and without its first token in the level before, of that size."""
+@dataclass(frozen=True)
+class SuffixTree:
+    """``terms`` has the ``key`` and the terms of each sequence that bears on a score. ``common`` repeats a few."""
 
-    keys: np.ndarray
-    counts: np.ndarray
+    terms: DataFrame
+    common: DataFrame
+    n_tokens: int
+    n_distinct: int
+    depth: int
 
 
-class Nodes(NamedTuple):
-    """The contexts of one length: whether each is in the tree, and the corrections in log10 that it makes.
+class _Sieve(NamedTuple):
+    """Two bits per key of a table. All its keys pass, and a few others for a later count or join to drop."""
 
-    ``listed`` has one for each sequence of the next level, and ``others`` one per context for all other tokens.
-    """
+    words: np.ndarray
 
-    in_tree: np.ndarray
-    listed: np.ndarray
-    others: np.ndarray
+    @classmethod
+    def of(cls, table: DataFrame) -> "_Sieve":
+        words = np.zeros(min(1 << (table.count() // 4).bit_length(), _MAX_SIEVE_WORDS), np.int64)
+        word = F.shiftright("key", 12).bitwiseAND(len(words) - 1).alias("word")
+        bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
+        filled = table.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words)
 
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        words = self.words.take((keys >> 12) & (len(self.words) - 1))
+        return ((words >> (keys & 63)) & (words >> ((keys >> 6) & 63)) & 1).astype(bool)
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """``root`` has the ``count`` of every token's ``key``. The first level repeats the commonest, in falling order."""
 
-    root: DataFrame
-    n_tokens: int
-    n_distinct: int
-    levels: Sequence[Level]
-    nodes: Sequence[Nodes]
+def _key(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from their keys without the last token and without the first."""
+    return scramble(scramble(heads.view(np.uint64) + 0x9E3779B97F4A7C15) + tails.view(np.uint64)).view(np.int64)
 
 
 class _Stream(NamedTuple):
@@ -74,159 +84,175 @@ class _Stream(NamedTuple):
         tokens[ranges(starts + 1, counts)] = words.view(np.int64)
         return cls(tokens, starts)
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Per text, the sum of a value of each token."""
-        return np.add.reduceat(values, self.starts) - values[self.starts]
-
-    def longer_keys(self, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where sequences end whose head and tail both have ``places`` in a level of that ``size``, and their keys."""
-        both = np.append(False, (places[:-1] >= 0) & (places[1:] >= 0))
+    def joins(self, chosen: np.ndarray) -> np.ndarray:
+        """Per token, whether it and the one before it in its text are both ``chosen``."""
+        both = np.append(False, chosen[:-1] & chosen[1:])
         both[self.starts] = False
-        ends = np.flatnonzero(both)
-        return ends, places[ends - 1] * size + places[ends]
-
-    def locate(self, indexes: Sequence[pd.Index]) -> list[np.ndarray]:
-        """Per level and token, the place in the level of the sequence that ends with the token, or -1."""
-        located = [indexes[0].get_indexer(self.tokens)]
-        for shorter, index in zip(indexes, indexes[1:]):
-            ends, keys = self.longer_keys(located[-1], len(shorter))
-            located.append(np.full(len(self.tokens), -1))
-            located[-1][ends] = index.get_indexer(keys)
-        return located
+        return both
 
+    def sequences(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per length and token, the key of the sequence that ends with the token, and whether it lies in one text."""
+        keys, whole = self.tokens, np.ones(len(self.tokens), bool)
+        yield keys, whole
+        for _ in range(1, longest):
+            keys, whole = _key(np.roll(keys, 1), keys), self.joins(whole)
+            yield keys, whole
 
-def _tally(batches: Iterable[pa.RecordBatch], known: Shared, least: int) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the candidates for the level after the ``known`` ones."""
-    levels = known.get()
-    indexes, pending = [pd.Index(level.keys) for level in levels], []
 
-    def candidates(stream: _Stream) -> np.ndarray:
-        if not levels:
-            return np.delete(stream.tokens, stream.starts)
-        places = stream.locate(indexes)[-1]
-        places[levels[-1].counts[places] < least] = -1
-        return stream.longer_keys(places, len(indexes[-1]))[1]
+def _tally(candidates: Iterable[np.ndarray], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the columns of arrays that have one row of keys, or a row of heads and one of tails."""
+    pending = []
 
     def flush() -> pa.RecordBatch:
-        keys = np.concatenate(pending)
+        rows = np.concatenate(pending, axis=1)
         pending.clear()
-        return pa.record_batch(list(np.unique(keys, return_counts=True)), names=["key", "count"])
-
-    for run in runs(batches):
-        pending.append(candidates(_Stream.of(run)))
-        if sum(map(len, pending)) >= _TALLY_SIZE:
+        places, distinct = pd.factorize(reduce(_key, rows))
+        counted = np.empty((len(rows), len(distinct)), np.int64)
+        counted[:, places] = rows
+        return pa.record_batch([*counted, np.bincount(places)], names=[*names, "count"])
+
+    for some in candidates:
+        pending.append(some)
+        if sum(map(np.size, pending)) >= _TALLY_SIZE:
             yield flush()
     if pending:
         yield flush()
 
 
-def _count(texts: DataFrame, levels: Sequence[Level], least: int) -> DataFrame:
-    known = Shared(texts.sparkSession, levels)
-    partial_counts = texts.mapInArrow(partial(_tally, known=known, least=least), "key bigint, count bigint")
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
+def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    streams = map(_Stream.of, runs(batches))
+    return _tally((np.delete(stream.tokens, stream.starts)[None] for stream in streams), ["key"])
+
+
+def _tally_longer(batches: Iterable[pa.RecordBatch], frequent: Shared, length: int) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the sequences whose head and tail, of that ``length``, both pass the sieve ``frequent``."""
+    sieve = frequent.get()
+
+    def candidates(stream: _Stream) -> np.ndarray:
+        *_, (keys, whole) = stream.sequences(length)
+        ends = np.flatnonzero(stream.joins(whole & sieve.passes(keys)))
+        return np.stack([keys[ends - 1], keys[ends]])
+
+    return _tally((candidates(_Stream.of(run)) for run in runs(batches)), ["head", "tail"])
 
 
-def _level(counts: DataFrame, least: int) -> Level:
-    table = counts.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    return Level(table["key"].to_numpy(), table["count"].to_numpy())
+def _add_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("key", pa.array(_key(batch["head"].to_numpy(), batch["tail"].to_numpy())))
 
 
-def _grow(levels: Sequence[Level], root: np.ndarray, prior: float, penalty: float) -> list[Nodes]:
-    """Smooth each context's distribution toward its parent's, and retain those that diverge from it.
+def _next_level(texts: DataFrame, levels: Sequence[DataFrame], min_count: int, prior: float) -> DataFrame:
+    """The frequent sequences that are a token longer, each with the ``probability`` of its last token.
 
-    A listed token gets its count plus ``prior`` times the parent's probability; the other tokens share what is left
-    in the parent's proportions. A context is retained if its count times the Kullback-Leibler divergence exceeds
-    ``penalty`` for each listed token, or if it is the suffix of a retained one.
+    That is smoothed toward the one ``inherited`` from the parent: a token gets its count plus ``prior`` times that.
+    """
+    heads = levels[-1].selectExpr("key AS head", "count AS head_count", "tail AS parent")
+    tails = levels[-1].selectExpr("key AS tail", "probability AS inherited")
+    probability = (F.col("count") + prior * F.col("inherited")) / (F.col("head_count") + prior)
+    schema = "head bigint, tail bigint, count bigint"
+    with Shared(texts.sparkSession, _Sieve.of(levels[-1])) as sieve:
+        tallies = texts.mapInArrow(partial(_tally_longer, frequent=sieve, length=len(levels)), schema)
+        counts = tallies.groupBy("head", "tail").agg(F.sum("count").alias("count"))
+        frequent = counts.where(F.col("count") >= min_count).mapInArrow(_add_keys, f"{schema}, key bigint")
+        return pin_as_table(frequent.join(heads, "head").join(tails, "tail").withColumn("probability", probability))
+
+
+def _corrections(levels: Sequence[DataFrame], penalty: float) -> Iterator[DataFrame]:
+    """The terms of the retained contexts, and of the sequences that they list.
+
+    The tokens that a context does not list share what is left in the parent's proportions. A context is retained if
+    its count times the Kullback-Leibler divergence exceeds ``penalty`` for each listed token, or if it is the suffix
+    of a retained one. It adds the correction for unlisted tokens, which a listed sequence exchanges for its own.
     """
-    candidates, probabilities = [], root
-    for contexts, sequences in zip(levels, levels[1:]):
-        size = len(contexts.keys)
-        heads, tails = np.divmod(sequences.keys, size)
-        inherited = probabilities[tails]
-        probabilities = (sequences.counts + prior * inherited) / (contexts.counts[heads] + prior)
-        left, parent_left = (np.maximum(1 - np.bincount(heads, p, size), 1e-15) for p in (probabilities, inherited))
-        listed, others = np.log(probabilities / inherited), np.log(left / parent_left)
-        divergence = np.bincount(heads, probabilities * listed, size) + left * others
-        diverges = contexts.counts * divergence > penalty * np.bincount(heads, minlength=size)
-        candidates.append((heads, diverges, listed / log(10), others / log(10)))
-
-    nodes = []
-    for depth, (heads, in_tree, listed, others) in reversed(list(enumerate(candidates))):
-        if nodes:
-            in_tree[levels[depth + 1].keys[nodes[0].in_tree] % len(in_tree)] = True
-        nodes.insert(0, Nodes(in_tree, listed * in_tree[heads], others * in_tree))
-    return nodes
+    own, inherited = F.col("probability"), F.col("inherited")
+    left, parent_left = (F.greatest(1 - F.sum(share), F.lit(1e-15)) for share in (own, inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + left * F.log(left / parent_left)
+    nodes = None
+    for sequences in reversed(levels[1:]):
+        contexts = sequences.groupBy("head", "head_count", "parent").agg(
+            F.log10(left / parent_left).alias("others"),
+            (F.col("head_count") * divergence > penalty * F.count("*")).alias("diverges"),
+        )
+        if nodes is None:
+            retained = contexts.where("diverges")
+        else:
+            suffixes = nodes.selectExpr("parent AS head", "true AS is_suffix").distinct()
+            retained = contexts.join(suffixes, "head", "left").where("diverges OR is_suffix")
+        nodes = pin_as_table(retained)
+        yield nodes.selectExpr("head AS key", "head_count AS count", "others AS correction", "1 AS depth")
+        listed = sequences.join(nodes.select("head", "others"), "head")
+        yield listed.select("key", "count", (F.log10(own / inherited) - F.col("others")).alias("correction"))
+
+
+def _commonest(terms: DataFrame, at_most: int) -> DataFrame:
+    """The rows whose ``count`` reaches the lowest power of two that leaves ``at_most`` of them."""
+    magnitude = F.length(F.bin("count"))
+    histogram = sorted(terms.groupBy(magnitude).count().collect(), reverse=True)
+    at_least = np.cumsum([row[1] for row in histogram])
+    return terms.where(magnitude.isin([row[0] for row, number in zip(histogram, at_least) if number <= at_most]))
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     *,
     depth: int = 3,
-    min_share: float = 2e-6,
     min_count: int = 5,
     prior: float = 20.0,
     common_words: int = 500_000,
+    common_sequences: int = 1_500_000,
 ) -> SuffixTree:
     """Learn from every whole ``text``. Its tokens are its words, with A to Z in lower case, and then one end.
 
-    Contexts have up to ``depth`` tokens. A sequence is frequent if it makes up ``min_share`` of the tokens and occurs
-    ``min_count`` times; the divergence test is the Bayesian information criterion. The counts of up to
-    ``common_words`` further words are broadcast too, which spares joins and changes no score.
+    Contexts have up to ``depth`` tokens. A sequence is frequent if it occurs ``min_count`` times, in a corpus of any
+    size; the divergence test is the Bayesian information criterion. Up to ``common_words`` words and
+    ``common_sequences`` longer sequences are broadcast for scoring, which spares joins and changes no score.
     A null text is an empty one, repeated rows count each time, and no rows give a tree that knows no token.
     """
-    texts = docs.select("text")
-    root = pin_as_table(_count(texts, [], 1))
-    magnitude = F.length(F.bin("count")).alias("magnitude")
-    histogram = sorted(root.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    n_distinct, n_tokens = (sum(row[column] for row in histogram) for column in (1, 2))
+    texts, count = docs.select("text"), F.col("count")
+    tallies = texts.mapInArrow(_tally_words, "key bigint, count bigint")
+    root = pin_as_table(tallies.groupBy("key").agg(F.sum(count).alias("count")))
+    n_distinct, n_tokens = (total or 0 for total in root.agg(F.count("*"), F.sum(count)).first())
 
-    least = max(min_count, int(np.ceil(min_share * n_tokens)))
-    at_least = np.cumsum([row[1] for row in histogram])
-    affordable = [1 << (row.magnitude - 1) for row, number in zip(histogram, at_least) if number <= common_words]
-    levels = [_level(root, min([least, *affordable]))]
-    while len(levels) <= depth and levels[-1].counts.max(initial=0) >= least:
-        levels.append(_level(_count(texts, levels, least), least))
+    at_root = {"tail": F.lit(None).cast("bigint"), "probability": (count + 1) / (n_tokens + n_distinct + 1)}
+    levels = [root.where(count >= min_count).withColumns(at_root)]
+    while len(levels) <= depth and not levels[-1].isEmpty():
+        levels.append(_next_level(texts, levels, min_count, prior))
 
-    root_probabilities = (levels[0].counts + 1) / (n_tokens + n_distinct + 1)
-    nodes = _grow(levels, root_probabilities, prior, penalty=log(max(n_tokens, 1)) / 2)
-    return SuffixTree(root, n_tokens, n_distinct, levels, nodes)
+    words = root.selectExpr("*", "1 AS known", "log10(count + 1) AS log_count", "0D AS correction", "0 AS depth")
+    corrections = _corrections(levels, penalty=log(max(n_tokens, 1)) / 2)
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), corrections, words).fillna(0)
+    sums = [F.sum(name).cast("double").alias(name) for name in _TERMS]
+    terms = pin_as_table(parts.groupBy("key").agg(F.max(count).alias("count"), *sums))
+    common = _commonest(terms.where("known > 0"), common_words)
+    common = common.union(_commonest(terms.where("known = 0"), common_sequences))
+    return SuffixTree(terms, common, n_tokens, n_distinct, len(levels) - 1)
 
 
-_PARTS_SCHEMA = (
-    "doc_id bigint, n_tokens bigint, log_counts double, correction double, mean_depth double, uncommon array<bigint>"
-)
+_PARTS_SCHEMA = f"doc_id bigint, n_tokens bigint, {' double, '.join(_TERMS)} double, uncommon array<bigint>"
 
 
-def _walk(batches: Iterable[pa.RecordBatch], shared: Shared) -> Iterator[pa.RecordBatch]:
-    levels, all_nodes = shared.get()
-    indexes = [pd.Index(level.keys) for level in levels]
-    # The place -1, of a word that is not in the level, finds the last value.
-    log_counts = np.append(np.log10(levels[0].counts + 1), 0.0)
+def _walk(batches: Iterable[pa.RecordBatch], shared: Shared, depth: int) -> Iterator[pa.RecordBatch]:
+    sieve, common = shared.get()
+    index = pd.Index(common["key"])
     for run in runs(batches):
         stream = _Stream.of(run)
-        located = stream.locate(indexes)
-        corrections, depths = np.zeros(len(stream.tokens)), np.zeros(len(stream.tokens))
-        for nodes, contexts, sequences in zip(all_nodes, located, located[1:]):
-            ends = np.flatnonzero(contexts[:-1] >= 0)
-            ends = ends[nodes.in_tree[contexts[ends]]]
-            steps, listed = nodes.others[contexts[ends]], sequences[ends + 1]
-            steps[listed >= 0] = nodes.listed[listed[listed >= 0]]
-            corrections[ends + 1] += steps
-            depths[ends + 1] += 1
-
-        n_tokens = np.diff(stream.starts, append=len(stream.tokens)) - 1
-        is_uncommon = located[0] < 0
-        is_uncommon[stream.starts] = False
-        uncommon = np.flatnonzero(is_uncommon)
-        offsets = np.append(np.searchsorted(uncommon, stream.starts), len(uncommon))
+        keys, whole = (np.stack(part, axis=1) for part in zip(*stream.sequences(depth + 1)))
+        # A text has END once as a context and once as a token. Its last END brings the terms of both.
+        whole[stream.starts] = False
+        ends, lengths = np.nonzero(whole & sieve.passes(keys))
+        sizes = np.diff(stream.starts, append=len(stream.tokens))
+        keys, rows = keys[ends, lengths], np.repeat(np.arange(len(run)), sizes)[ends]
+
+        places = index.get_indexer(keys)
+        found = places >= 0
+        offsets = np.searchsorted(rows[~found], np.arange(len(run) + 1))
+        rows, places = rows[found], places[found]
         yield pa.record_batch(
             {
                 "doc_id": run["doc_id"],
-                "n_tokens": n_tokens,
-                "log_counts": stream.sums(log_counts[located[0]]),
-                "correction": stream.sums(corrections),
-                "mean_depth": stream.sums(depths) / n_tokens,
-                "uncommon": pa.ListArray.from_arrays(offsets.astype(np.int32), stream.tokens[uncommon]),
+                "n_tokens": sizes - 1,
+                **{name: np.bincount(rows, common[name][places], len(run)).astype(float) for name in _TERMS},
+                "uncommon": pa.ListArray.from_arrays(offsets.astype(np.int32), keys[~found]),
             }
         )
 
@@ -237,23 +263,25 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``score`` is the log10 probability of the whole text, and ``base_score`` that by the root alone. ``mean_depth`` is
     the mean length of the states used. A null or empty text is just its end, and repeated rows are scored alike.
     """
-    shared = Shared(docs.sparkSession, (tree.levels, tree.nodes))
+    common = tree.common.select("key", *_TERMS).toArrow()
+    common = {name: common[name].to_numpy() for name in common.column_names}
+    shared = Shared(docs.sparkSession, (_Sieve.of(tree.terms), common))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    walked = texts.mapInArrow(partial(_walk, shared=shared), _PARTS_SCHEMA)
+    walked = texts.mapInArrow(partial(_walk, shared=shared, depth=tree.depth), _PARTS_SCHEMA)
     # The numbers are read back from the written table, so a later retry cannot change them.
     parts = pin_as_table(walked.withColumn("row", F.monotonically_increasing_id()))
 
-    # Words that were frequent in training are broadcast, so they make no hot keys here.
-    met = parts.select("row", F.explode("uncommon").alias("key")).join(tree.root, "key")
-    looked_up = met.groupBy("row").agg(F.count("*").alias("n_met"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
-    log_total = log10(tree.n_tokens + tree.n_distinct + 1)
-    base_score = F.col("log_counts") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * log_total
-    sized = parts.withColumn("n_common", F.col("n_tokens") - F.size("uncommon")).drop("uncommon")
-    return sized.join(looked_up, "row", "left").select(
+    # The sequences that were commonest in training are broadcast, so they make no hot keys here.
+    met = parts.select("row", F.explode("uncommon").alias("key")).join(tree.terms, "key")
+    looked_up = met.groupBy("row").agg(*[F.sum(name).alias(f"more_{name}") for name in _TERMS])
+    known, log_counts, correction, depths = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in _TERMS)
+    base_score = log_counts - F.col("n_tokens") * log10(tree.n_tokens + tree.n_distinct + 1)
+    joined = parts.drop("uncommon").join(looked_up, "row", "left")
+    return joined.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_met", F.lit(0))).alias("n_known"),
+        known.cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("correction")).alias("score"),
-        "mean_depth",
+        (base_score + correction).alias("score"),
+        (depths / F.col("n_tokens")).alias("mean_depth"),
     )
