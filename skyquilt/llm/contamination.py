@@ -2,7 +2,9 @@
 
 By the q-gram lemma, a passage of w characters and a text within k edits of it share at least w + 1 - q(k + 1)
 q-grams, and these lie on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals,
-and only the bands that reach the bound are aligned. The filter loses no match.
+in a window that slides over every offset of an item. Neighbouring windows that reach the bound are merged, and the
+core that they have in common is aligned once. Only if that is within k edits is each of them aligned. Neither step
+loses a match.
 """
 
 from collections import defaultdict
@@ -32,13 +34,14 @@ _ALIGNMENTS_AT_ONCE = 1 << 13
 class Tolerance:
     """What counts as a match. Case is ignored, and any run of other than letters and digits is one space.
 
-    An item is cut into passages of ``passage`` characters, one every ``stride`` and one at its end; a shorter item
-    is one passage. A passage is found if some stretch of a text lies within its budget of edits: ``error_rate``
-    times its length, but never so many that it need share no q-gram. So an item shorter than ``q`` matches nothing.
+    Any ``passage`` consecutive characters of an item are a passage; a shorter item is one passage. A ``stride`` above
+    1 keeps only those at its multiples and the last. A passage is found if some stretch of a text lies within its
+    budget of edits: ``error_rate`` times its length, but never so many that it need share no q-gram. So an item
+    shorter than ``q`` matches nothing.
     """
 
     passage: int = 80
-    stride: int = 20
+    stride: int = 1
     error_rate: float = 0.1
     q: int = 8
 
@@ -64,7 +67,8 @@ class _Index:
         self._starts, self._widths = starts[self.item_of] + offsets, widths[self.item_of]
         self._gram_ends = self._starts + self._widths - self._q + 1
         self._budgets = tolerance.budget(self._widths)
-        self._bounds = self._widths + 1 - self._q * (self._budgets + 1)
+        # So many neighbouring passages have at least half of their characters in common.
+        self._region_size = tolerance.passage // (2 * tolerance.stride) + 1
         # A band is two neighbouring strips of diagonals, so any k + 1 diagonals lie in one band.
         self.strip = max(int(tolerance.budget(tolerance.passage)), 1)
         self._reach = tolerance.passage + self.strip
@@ -84,10 +88,9 @@ class _Index:
     def search(self, codes: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays with the rows passage, start, end and edits, for the stretches of ``codes`` that match."""
         for hits in self._hits(codes):
-            passages, bands = self._regions(hits)
-            for first in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-                some = slice(first, first + _ALIGNMENTS_AT_ONCE)
-                yield self._align(codes, passages[some], bands[some])
+            regions = self._regions(hits)
+            for first in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
+                yield from self._verify(codes, *regions[:, first : first + _ALIGNMENTS_AT_ONCE])
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - self._q + 1, 0), np.uint32)
@@ -109,41 +112,72 @@ class _Index:
             diagonals = np.repeat(places[part] + size, counts[part]) - in_items
             yield np.sort(diagonals // self.strip * size + in_items)
 
-    def _regions(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages, and the first strips of the bands, whose shared q-grams reach the lemma's bound."""
+    def _regions(self, hits: np.ndarray) -> np.ndarray:
+        """Runs of passages that reach the lemma's bound in a band: the first, their number, the band's first strip."""
         size = len(self._codes)
-        strips = hits // size
-        places = hits - strips * size
+        hits = np.sort(np.concatenate([hits - size, hits]), kind="stable")
+        bands = hits // size
+        places = hits - bands * size
         items = self._item_at[places]
-        firsts = np.flatnonzero(np.diff(strips * len(self.item_ids) + items, prepend=-1))
-        lasts = np.append(firsts[1:], len(hits)) - 1
-
-        # One strip of such a band holds at least half of the q-grams, and the passage overlaps those.
-        heavy = 2 * (lasts - firsts + 1) >= self._item_bounds[items[firsts]]
-        firsts, lasts = firsts[heavy], lasts[heavy]
-        lowest = np.searchsorted(self._gram_ends, places[firsts], "right")
-        counts = np.searchsorted(self._starts, places[lasts], "right") - lowest
-        passages, middle = ranges(lowest, counts), np.repeat(strips[firsts], counts)
-
-        before, inside, after = (
-            np.searchsorted(hits, strip * size + self._gram_ends[passages])
-            - np.searchsorted(hits, strip * size + self._starts[passages])
-            for strip in (middle - 1, middle, middle + 1)
-        )
-        lacking = self._bounds[passages] - inside
-        regions = np.stack([np.tile(passages, 2), np.concatenate([middle - 1, middle])])
-        return tuple(np.unique(regions[:, np.concatenate([before >= lacking, after >= lacking])], axis=1))
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Edit distances inside the bands, widened by a strip on each side, for all regions side by side.
 
-        A cell holds its edits times the band's width plus the diagonal on which its alignment began.
+        # A passage reaches the bound if it holds that many consecutive hits of the band.
+        lasts = np.arange(len(hits)) + self._item_bounds[items] - 1
+        firsts = np.flatnonzero((lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits < self._reach))
+        firsts = firsts[bands[firsts] == bands[lasts[firsts]]]
+        lows = np.searchsorted(self._gram_ends, places[lasts[firsts]], "right")
+        highs = np.searchsorted(self._starts, places[firsts], "right")
+        lows, highs, bands, items = (values[lows < highs] for values in (lows, highs, bands[firsts], items[firsts]))
+
+        opens = np.ones(len(lows), bool)
+        opens[1:] = (bands[1:] != bands[:-1]) | (items[1:] != items[:-1]) | (lows[1:] > highs[:-1])
+        lows, highs, bands = lows[opens], highs[np.roll(opens, -1)], bands[opens]
+        pieces = -((lows - highs) // self._region_size)
+        lows = np.repeat(lows, pieces) + ranges(0, pieces) * self._region_size
+        return np.stack([lows, np.minimum(highs.repeat(pieces) - lows, self._region_size), bands.repeat(pieces)])
+
+    def _verify(
+        self, codes: np.ndarray, firsts: np.ndarray, counts: np.ndarray, bands: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The matches in some regions. No passage takes fewer edits than the core that all of its region share."""
+        cores = self._starts[firsts + counts - 1]
+        *_, edits = self._align(codes, cores, self._starts[firsts] + self._widths[firsts] - cores, bands)
+        counts = counts * (edits <= self._budgets[firsts])
+        candidates = np.stack([ranges(firsts, counts), np.repeat(bands, counts)])
+        for first in range(0, candidates.shape[1], _ALIGNMENTS_AT_ONCE):
+            passages, bands = candidates[:, first : first + _ALIGNMENTS_AT_ONCE]
+            found = np.vstack([passages, self._align(codes, self._starts[passages], self._widths[passages], bands)])
+            yield found[:, found[3] <= self._budgets[passages]]
+
+    def _align(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Start, end and edits of the best match of each piece of an item in its band, widened by a strip each side.
+
+        A piece that stands there unchanged needs no table of edit distances.
         """
-        width, starts, lengths = 4 * self.strip, self._starts[passages], self._widths[passages]
         origins = starts + (bands - 1) * self.strip - len(self._codes)
+        heads = codes.take(origins[:, None] + np.arange(4 * self.strip), mode="clip")
+        pieces, shifts = np.nonzero(heads == self._codes[starts, None])
+        for step in range(1, lengths.max()):
+            same = codes.take(origins[pieces] + shifts + step, mode="clip") == self._codes[starts[pieces] + step]
+            same |= step >= lengths[pieces]
+            pieces, shifts = pieces[same], shifts[same]
+        pieces, earliest = np.unique(pieces, return_index=True)
+
+        found, changed = np.zeros((3, len(starts)), int), np.ones(len(starts), bool)
+        found[0, pieces], changed[pieces] = origins[pieces] + shifts[earliest], False
+        found[1] = found[0] + lengths
+        if changed.any():
+            found[:, changed] = self._distances(codes, starts[changed], lengths[changed], origins[changed])
+        return found
+
+    def _distances(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """Edit distances inside the widened bands that begin at ``origins``, for all pieces side by side.
+
+        A cell holds its edits times the band's width plus the diagonal on which its alignment began.
+        """
+        width = 4 * self.strip
         stretches = codes.take(np.arange(lengths.max() + width)[:, None] + origins, mode="clip")
         diagonals = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(diagonals, len(passages), axis=1)
+        cells = np.repeat(diagonals, len(starts), axis=1)
         last_cells, one_edit = np.empty_like(cells), np.int32(width)
         for row in range(lengths.max()):
             reached = cells + (stretches[row : row + width] != self._codes[starts + row]) * one_edit
@@ -151,8 +185,7 @@ class _Index:
             cells = np.minimum.accumulate(reached - diagonals * one_edit) + diagonals * one_edit
             np.copyto(last_cells, cells, where=lengths == row + 1)
         edits, began = np.divmod(last_cells.min(axis=0), width)
-        found = np.stack([passages, origins + began, origins + lengths + last_cells.argmin(axis=0), edits])
-        return found[:, edits <= self._budgets[passages]]
+        return np.stack([origins + began, origins + lengths + last_cells.argmin(axis=0), edits])
 
 
 def _matches(batches: Iterable[pa.RecordBatch], items: Broadcast, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,37 @@ def test_filter_loses_no_match_of_the_full_alignment(spark, monkeypatch, hits_at
     assert 50 < len(expected) < 190
 
 
+def test_an_excerpt_with_all_allowed_edits_is_found_at_every_offset(spark):
+    draw = random.Random(0)
+    item = "".join(draw.choices("abcdefghijklmnop", k=200))
+    # Made up for the test: excerpts with 8 characters corrupted, and some with one too many.
+    cases = [(start, draw.sample(range(80), n_edits)) for n_edits in (8, 9) for start in range(121)]
+    texts = ["".join("z" if at in wrong else item[start + at] for at in range(80)) for start, wrong in cases]
+    found = benchmark_matches(frame(spark, enumerate(texts)), frame(spark, [(1, item)], "benchmark"))
+    assert sorted(found.select("doc_id", "edits").collect()) == [(start, 8) for start in range(121)]
+
+
+@pytest.mark.parametrize("block_chars", [10_000, 100])
+def test_matches_equal_the_full_alignment_of_all_offsets(spark, block_chars):
+    draw = random.Random(1)
+    items = ["".join(draw.choices("abc", k=count)) for count in (12, 25, 30, 47, 90)] + ["ab" * 20]
+    # Made up for the test: corrupted excerpts.
+    excerpts = [item[draw.randrange(max(len(item) - 30, 1)) :][:45] for item in draw.choices(items, k=100)]
+    texts = ["c" * draw.randrange(9) + edited(text, draw.randrange(9), draw) for text in excerpts]
+    expected = []
+    for item_id, item in enumerate(items):
+        width = min(len(item), 30)
+        passages = [item[start : start + width] for start in range(len(item) - width + 1)]
+        for doc_id, text in enumerate(texts):
+            if within := [edits for passage in passages if (edits := fewest_edits(passage, text)) <= width * 0.15]:
+                expected.append((doc_id, item_id, min(within), len(within) / len(passages)))
+
+    docs, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark")
+    found = benchmark_matches(docs, benchmark, Tolerance(30, error_rate=0.15, q=5), block_chars=block_chars)
+    assert sorted(found.select("doc_id", "item_id", "edits", "coverage").collect()) == sorted(expected)
+    assert 40 < len(expected) < 100
+
+
 def test_supplied_leaks_are_found_and_clean_documents_left_alone(spark, supplied):
     items = {row["item_id"]: row["text"].upper() for row in table_rows(supplied, "benchmark")}
     texts = {row["doc_id"]: row["text"].upper() for row in table_rows(supplied, "documents")}
