@@ -21,13 +21,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyquilt.llm.corpus import join_decisions, text_hash
 from skyquilt.llm.texts import Alphabet, as_strings, ranges, runs
-from skyquilt.workspace import output_folder
+from skyquilt.workspace import pin_as_table
 
 _WHOLE_NUMBERS = ("doc_id", "text_hash", "item_id", "start", "end", "edits")
 _MATCHES = pa.schema({**dict.fromkeys(_WHOLE_NUMBERS, pa.int64()), "coverage": pa.float64()})
 # A task works on about this many shared q-grams, and this many alignments, at a time.
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 13
+# With a large benchmark, a task holds this many of its blocks, and pairs them with bundles of texts of this size.
+_BLOCKS_PER_TASK = 32
+_BUNDLE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -188,8 +191,7 @@ class _Index:
         return np.stack([origins + began, origins + lengths + last_cells.argmin(axis=0), edits])
 
 
-def _matches(batches: Iterable[pa.RecordBatch], items: Broadcast, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
-    index = _Index(items.value, tolerance)
+def _matches(batches: Iterable[pa.RecordBatch], index: _Index) -> Iterator[pa.RecordBatch]:
     # No alignment can afford to cross this from one text into the next.
     barrier = np.zeros(index.strip + 1, np.uint32)
     for run in runs(batches):
@@ -215,17 +217,20 @@ def _summary(index: _Index, text: str, item: int, best: dict[int, tuple[int, int
     return {"item_id": index.item_ids[item], "start": first, "end": last + 1, "edits": min(edits), "coverage": coverage}
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in at least one block, each of at most ``block_chars`` characters or of one longer item."""
-    block, size = [], 0
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''")
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
+def _match_all(batches: Iterable[pa.RecordBatch], items: Broadcast, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
+    return _matches(batches, _Index(items.value, tolerance))
+
+
+def _bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in runs(batches, size=_BUNDLE_BYTES):
+        yield pa.record_batch({"texts": pa.ListArray.from_arrays([0, len(run)], run.to_struct_array())})
+
+
+def _match_pairs(batches: Iterable[pa.RecordBatch], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts, items in zip(batch["texts"], batch["items"]):
+            index = _Index([(item["item_id"], item["text"]) for item in items.as_py()], tolerance)
+            yield from _matches([pa.RecordBatch.from_struct_array(texts.values)], index)
 
 
 def benchmark_matches(
@@ -237,17 +242,24 @@ def benchmark_matches(
     ``edits`` are the fewest of any passage, and ``coverage`` is the share of the item's passages that were found.
     Null and empty texts match nothing, on either side; repeated rows count once; texts of any length count in full.
 
-    The benchmark is broadcast in blocks of ``block_chars`` characters. Each block takes one scan of the documents,
-    and no text is shuffled.
+    A benchmark of up to ``block_chars`` characters is broadcast. A larger one stays a table, of blocks of about that
+    size, and is joined with bundles of documents. Either way no document is shuffled.
     """
-    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), text_hash(), "text")
-    folder, schema = output_folder(spark, None, "matches"), from_arrow_schema(_MATCHES)
-    for block in _item_blocks(benchmark, block_chars):
-        items = spark.sparkContext.broadcast(block)
-        matches = texts.mapInArrow(partial(_matches, items=items, tolerance=tolerance), schema)
-        matches.write.parquet(folder, mode="append")
-        items.destroy()
-    return spark.read.schema(schema).parquet(folder).distinct()
+    texts, schema = docs.select(F.col("doc_id").cast("bigint"), text_hash(), "text"), from_arrow_schema(_MATCHES)
+    items = pin_as_table(benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''"))
+    n_blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
+    if n_blocks <= 1:
+        block = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in items.collect()])
+        matches = pin_as_table(texts.mapInArrow(partial(_match_all, items=block, tolerance=tolerance), schema))
+        block.destroy()
+        return matches.distinct()
+
+    dealt = items.groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    item = F.struct("item_id", F.make_valid_utf8("text").alias("text"))
+    blocks = dealt.agg(F.collect_list(item).alias("items")).repartition(-(-n_blocks // _BLOCKS_PER_TASK))
+    bundles = texts.mapInArrow(_bundle, f"texts array<{texts.schema.simpleString()}>")
+    pairs = bundles.crossJoin(blocks.select("items").hint("shuffle_replicate_nl"))
+    return pin_as_table(pairs.mapInArrow(partial(_match_pairs, tolerance=tolerance), schema)).distinct()
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

@@ -82,6 +82,22 @@ def test_matches_equal_the_full_alignment_of_all_offsets(spark, block_chars):
     assert 40 < len(expected) < 100
 
 
+def test_a_benchmark_of_many_blocks_does_not_take_a_scan_for_each(spark):
+    items = [prose(number, 20) for number in range(12)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, enumerate([*items, *ODD_TEXTS]))
+    benchmark = frame(spark, enumerate(items), "benchmark")
+    found = benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark, block_chars=150)
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(number, number) for number in range(12)]
+    assert rows_read.value == docs.count()
+
+
 def test_supplied_leaks_are_found_and_clean_documents_left_alone(spark, supplied):
     items = {row["item_id"]: row["text"].upper() for row in table_rows(supplied, "benchmark")}
     texts = {row["doc_id"]: row["text"].upper() for row in table_rows(supplied, "documents")}
