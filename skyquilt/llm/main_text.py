@@ -3,28 +3,34 @@
 Pages of one site share a template. Their lines are aligned by a longest common subsequence, and what a page shares
 with its neighbours is deleted. Only hashes of lines are shuffled for this. Pages are numbered along host and path in
 ranges of equal size, and compared in blocks of bounded size, so a large host is spread over many tasks.
+Equal pages of a host are compared once. The search widens until a page has its neighbours or its host ends.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyquilt.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from skyquilt.llm.texts import as_strings, runs
 from skyquilt.operators.joins import join_wide
-from skyquilt.operators.ordering import row_numbers
+from skyquilt.operators.ordering import running_totals
 from skyquilt.workspace import pin_as_table
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
 _BLOCK_PAGES = 256
-# A page's neighbours are chosen from this many pages before it and after it.
-_REACH = 3
+# Neighbours are first sought this many pages away, and then this many times as far, again and again.
+_WIDENING = 16
 # With two, a line that an article shares by chance with one neighbour is not taken for the template.
 _NEIGHBOURS = 2
+_ALIGNMENTS = pa.schema({"outline": pa.int64(), "distance": pa.list_(pa.int64()), "shared": pa.list_(pa.int32())})
 
 
 def _lcs_lengths(rows: list[int], columns: list[int]) -> np.ndarray:
@@ -48,8 +54,8 @@ def common_subsequence(own: list[int], other: list[int]) -> list[int]:
     return [places[place] for place in first] + [places[half + place] for place in second]
 
 
-def _shared_lines(page: dict, nearby: list[dict]) -> list[int]:
-    """The places of the lines that a page shares with each of its nearest neighbours.
+def _alignments(page: dict, nearby: list[dict], reach: int) -> Iterator[dict]:
+    """The places of the lines that a page shares with each neighbour, nearest first; None where ``reach`` ends.
 
     Another fetch of the same path is no neighbour, and neither is a copy, which would leave nothing of the page.
     """
@@ -59,22 +65,21 @@ def _shared_lines(page: dict, nearby: list[dict]) -> list[int]:
 
     content = {place for place, mark in enumerate(page["marks"]) if mark != FURNITURE}
     others = (other for other in nearby if other["host"] == page["host"] and other["path"] != page["path"])
-    alignments = []
     for other in sorted(others, key=distance):
-        if not content <= (shared := set(common_subsequence(page["hashes"], other["hashes"]))):
-            alignments.append(shared)
-        if len(alignments) == _NEIGHBOURS:
-            break
-    return sorted(set.intersection(*alignments)) if alignments else []
+        if abs(other["rank"] - page["rank"]) == reach:
+            yield {"outline": page["outline"], "distance": distance(other), "shared": None}
+        elif not content <= set(shared := common_subsequence(page["hashes"], other["hashes"])):
+            yield {"outline": page["outline"], "distance": distance(other), "shared": shared}
 
 
-def _difference_block(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+def _align_block(table: pa.Table, reach: int) -> pa.Table:
     pages, found = table.sort_by("rank").to_pylist(), []
-    for place, page in enumerate(pages):
-        if page["rank"] // _BLOCK_PAGES == key[0].as_py():
-            if shared := _shared_lines(page, pages[max(place - _REACH, 0) : place + _REACH + 1]):
-                found.append({"row": page["row"], "shared": shared})
-    return pa.Table.from_pylist(found, pa.schema({"row": pa.int64(), "shared": pa.list_(pa.int32())}))
+    offered = [page for page in pages if not page["seeks"]]
+    ranks = [page["rank"] for page in offered]
+    for page in (page for page in pages if page["seeks"]):
+        first, end = (bisect_left(ranks, page["rank"] + step) for step in (-reach, reach + 1))
+        found += islice(_alignments(page, offered[first:end], reach), _NEIGHBOURS)
+    return pa.Table.from_pylist(found, _ALIGNMENTS)
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,15 +90,69 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page_id": run["page_id"], "url": run["url"], "lines": lines, "marks": marks})
 
 
+def _host() -> Column:
+    return F.lower(F.regexp_extract("url", _HOST_AND_PATH, 1))
+
+
+def _ranked_outlines(parsed: DataFrame) -> DataFrame:
+    """One page per ``outline``, in a ``tile`` of bounded size. ``rank`` counts those that can be neighbours.
+
+    These are the first fetch of each path and, where such differ only in furniture, the first. All others are spare.
+    """
+
+    def firsts(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min(F.struct(*rows.columns)).alias("first")).select("first.*")
+
+    content = F.filter("hashes", lambda _, place: F.col("marks")[place] != FURNITURE)
+    pages = parsed.where((_host() != "") & (F.size("marks") > 0)).select(
+        F.lit(True).alias("spare"),
+        _host().alias("host"),
+        F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"),
+        "page_id",
+        "outline",
+        "row",
+        F.xxhash64(content).alias("content"),
+    )
+    offered = firsts(firsts(pages, "host", "path"), "host", "content").withColumn("spare", F.lit(False))
+    outlines = pin_as_table(firsts(pages.union(offered), "outline").drop("content"))
+    amounts = {"rank": (~F.col("spare")).cast("int"), "number": F.lit(1)}
+    ranked = running_totals(outlines, amounts, order=["host", "path", "spare", "outline"])
+    tile = F.floor(F.col("number") / _BLOCK_PAGES).alias("tile")
+    ranked = ranked.select("row", "host", "path", "spare", "rank", tile)
+    return pin_as_table(join_wide(parsed.select("row", "outline", "hashes", "marks"), ranked, "row"))
+
+
+def _search(seekers: DataFrame, offered: DataFrame, reach: int) -> DataFrame:
+    """Per ``outline``, what it has ``shared`` with its nearest neighbours, and whether ``reach`` has ``settled`` it."""
+
+    def align(table: pa.Table) -> pa.Table:
+        return _align_block(table, reach)
+
+    rank = F.col("rank")
+    first, own, last = (F.floor(F.greatest(rank + step, F.lit(0)) / _BLOCK_PAGES) for step in (-reach, 0, reach))
+    visits = seekers.withColumn("block", F.explode(F.sequence(first, last)))
+    spans = visits.groupBy("tile", "block").agg(F.min(rank - reach).alias("low"), F.max(rank + reach).alias("high"))
+    visited = offered.drop("tile").withColumn("block", own).join(spans, "block").where("rank BETWEEN low AND high")
+    both = visits.selectExpr("*", "true AS seeks").union(visited.selectExpr(*visits.columns, "false AS seeks"))
+    aligned = both.groupBy("tile", "block").applyInArrow(align, from_arrow_schema(_ALIGNMENTS))
+
+    nearness = F.row_number().over(Window.partitionBy("outline").orderBy("distance"))
+    nearest = aligned.withColumn("nearness", nearness).where(F.col("nearness") <= _NEIGHBOURS).groupBy("outline")
+    found = nearest.agg(F.collect_list("shared").alias("each"), F.every(F.isnotnull("shared")).alias("settled"))
+    shared = F.reduce("each", F.get("each", 0), lambda common, own: F.array_intersect(common, own))
+    return found.select("outline", shared.alias("shared"), "settled")
+
+
 def _differences(parsed: DataFrame) -> DataFrame:
-    """``row`` and ``shared``, the places of its shared lines, for each page that has some."""
-    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
-    outlines = parsed.select("row", "page_id", F.lower(host).alias("host"), path.alias("path"), "hashes", "marks")
-    comparable = outlines.where("host != '' AND size(marks) > 0")
-    ranked = row_numbers(comparable, "rank", order=["host", "path", "page_id", "row"])
-    reached = [F.floor((F.col("rank") + step) / _BLOCK_PAGES) for step in (-_REACH, 0, _REACH)]
-    blocks = ranked.withColumn("block", F.explode(F.array_distinct(F.array(reached)))).groupBy("block")
-    return blocks.applyInArrow(_difference_block, "row bigint, shared array<int>")
+    """``outline`` and ``shared``, the places of its shared lines, for each outline that has some."""
+    ranked = _ranked_outlines(parsed)
+    seekers, searches = ranked.where(F.exists("marks", lambda mark: mark != FURNITURE)), []
+    while True:
+        searches.append(pin_as_table(_search(seekers, ranked.where("NOT spare"), _WIDENING ** (len(searches) + 1))))
+        unsettled = searches[-1].where("NOT settled")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, searches).where("settled AND size(shared) > 0").drop("settled")
+        seekers = ranked.join(unsettled, "outline", "left_semi")
 
 
 def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFrame:
@@ -105,7 +164,7 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
 
     A null or empty html gives an empty text. A page without a host in its url, or alone on its host, shares nothing.
     Equally near pages are taken in the order of their paths, and repeated rows are no neighbours of each other.
-    Pages of any length count in full.
+    Pages of a host with equal lines and markup get the same text. Pages of any length count in full.
     """
     source = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     parsed = source.mapInArrow(_parse, "page_id bigint, url string, lines array<string>, marks array<tinyint>")
@@ -113,12 +172,13 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
         parsed = parsed.withColumn("marks", F.array_repeat(F.lit(UNMARKED), F.size("marks")))
     # The numbers are read back from the written table, so a later retry cannot change them.
     numbered = parsed.withColumn("row", F.monotonically_increasing_id())
-    parsed = pin_as_table(numbered.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line))))
+    hashed = numbered.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    parsed = pin_as_table(hashed.withColumn("outline", F.xxhash64(_host(), "hashes", "marks")))
 
     marks, shared = F.col("marks"), F.coalesce("shared", F.array())
     places = F.filter(F.transform(marks, lambda _, place: place), lambda place: marks[place] != FURNITURE)
     remaining = F.array_except(places, F.filter(shared, lambda place: marks[place] != PROSE))
     text = F.concat_ws("\n", F.transform(remaining, lambda place: F.col("lines")[place]))
-    joined = join_wide(parsed.drop("hashes"), _differences(parsed), "row", "left")
+    joined = join_wide(parsed.drop("hashes"), _differences(parsed), "outline", "left")
     texts = joined.select("page_id", "url", text.alias("text"), F.size(shared).cast("bigint").alias("n_shared_lines"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared_lines")

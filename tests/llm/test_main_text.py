@@ -41,6 +41,23 @@ def test_differencing_removes_the_template_of_the_nearest_paths(spark, monkeypat
     assert sorted(found) == sorted([*enumerate(texts), (12, texts[12])])
 
 
+def test_long_runs_of_refetches_and_copies_lose_their_template(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "_BLOCK_PAGES", 8)
+    pages = [("//refetched/m", f"version {n}") for n in range(40)] + [(f"//copied/m{n}", "copy") for n in range(40)]
+    pages += [(f"//{host}/{path}", f"about {path}") for host in ("refetched", "copied") for path in "az"]
+    rows = [(number, url, unmarked_page("news", line)) for number, (url, line) in enumerate(pages)]
+    found = sorted(extract_main_text(frame(spark, rows, "pages")).collect())
+    assert [row.text for row in found] == [line for _, line in pages]
+
+
+def test_search_goes_on_past_pages_that_hold_the_whole_page_until_the_host_ends(spark):
+    pages = {"m": ["story"], **{f"m{n}": ["story", f"reply {n}"] for n in range(40)}}
+    pages = {f"//{host}/{path}": lines for host in ("one", "two") for path, lines in pages.items()} | {"//one/z": ["z"]}
+    rows = [(number, url, unmarked_page("news", *lines)) for number, (url, lines) in enumerate(pages.items())]
+    texts = {row.url: row.text for row in extract_main_text(frame(spark, rows, "pages")).collect()}
+    assert texts["//one/m"] == "story" and texts["//two/m"] == "Site\nAll news\nstory\nImprint"
+
+
 def test_markup_keeps_shared_prose_and_drops_changing_furniture_unless_it_is_distrusted(spark):
     page = "<nav>Menu {0}</nav><article><p>Own {0}</p><p>Common</p><div>Print</div></article>"
     pages = frame(spark, [(number, f"//host/{number}", page.format(number)) for number in range(3)], "pages")
