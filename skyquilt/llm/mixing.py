@@ -7,6 +7,7 @@ in a table, and each step of the projected gradient method collects just one tot
 
 import logging
 from collections.abc import Mapping, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def fit_rates(
     shares: Sequence[float],
     *,
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> DataFrame:
@@ -36,6 +37,7 @@ def fit_rates(
     The fit starts from equal rates, and uses momentum. Weighting each domain's squared error by one over its mass,
     and each rate by its tokens, makes 1 a safe step size. It ends when every total is within ``tolerance`` of its
     target, relative to the whole, or when the bounds 0 and ``max_rate`` let it come no closer; that is logged.
+    Rates have no upper bound unless the caller gives one.
     """
     posteriors = [F.col("posteriors")[place] for place in range(len(shares))]
     expected = [F.sum(F.col("rate") * F.col("n_rows") * F.col("n_tokens") * posterior) for posterior in posteriors]
@@ -82,7 +84,7 @@ def mixing_plan(
     weights: Mapping[str, float],
     *,
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     seed: int = 0,
 ) -> DataFrame:
     """Per document: its ``posteriors``, likeliest ``domain`` (the first on a tie), ``rate`` and ``n_copies``.

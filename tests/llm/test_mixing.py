@@ -33,6 +33,15 @@ def test_targets_out_of_reach_give_the_closest_mix_and_a_warning(spark, caplog):
     assert expected_tokens(plan) == pytest.approx([10, 40]) and "closest mix" in caplog.text
 
 
+def test_a_scarce_domain_is_repeated_as_often_as_its_target_needs(spark):
+    rows = [(number, prose(number, 10), None, "books" if number < 20 else "web") for number in range(200)]
+    labels = spark.createDataFrame([(row[0], row[3]) for row in rows], "doc_id bigint, domain string")
+    docs, weights = frame(spark, rows), {"web": 0.1, "books": 0.9}
+    classifier = fit_domain_classifier(docs, labels, [*weights])
+    reached = expected_tokens(mixing_plan(docs, classifier, weights).collect()) / 2000
+    assert dict(zip(classifier.domains, reached)) == pytest.approx(weights, abs=1e-3)
+
+
 def test_supplied_corpus_reaches_its_weights_and_held_out_grades_are_recognised(spark, data_root):
     data = str(data_root / "sf0.1")
     docs, labels = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("documents", "labels"))
