@@ -310,6 +310,20 @@ def test_ten_times_the_rows_send_no_more_model_bytes(spark, monkeypatch):
     assert bytes_sent(2000) == bytes_sent(200)
 
 
+@pytest.mark.parametrize("job", [training.convnet_train, training.sgd_classifier_train, training.land_cover_classifier])
+def test_larger_training_set_gets_more_replicas_unless_their_number_is_stated(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(example_blocks, "_REPLICA_ROWS", 0.25)
+    data = easy_tables(tmp_path / "tables")
+    for name, settings, expected in (("grown", {}, 12), ("stated", {"replicas": 3}, 3)):
+        job(spark, data, tmp_path / name, max_epochs=1, **settings)
+        assert only_record(tmp_path / name)["replicas"] == expected
+
+
+def test_replicas_and_their_rows_both_grow_with_the_training_set():
+    sizes = [0, 20_000, 200_000, 800_000, 3_200_000]
+    assert list(map(example_blocks.replicas_for, sizes)) == [4, 4, 12, 24, 48]
+
+
 def test_logistic_fit_that_stops_early_is_refused(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_logistic(numbered_examples(spark, 2), max_iterations=2)
