@@ -8,6 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from skyquilt.imaging.geometry import flip_and_rotate
 from skyquilt.learning import examples as example_blocks
 from skyquilt.learning import trainer
 from skyquilt.learning.architectures import linear, shallow_convnet
@@ -393,6 +394,23 @@ def test_trainers_take_a_processor_and_an_augmentation(spark, tmp_path, out):
         convnet_batch_scoring(spark, data, model_name=f"{out}/models/cloud_convnet.npz")
 
 
+def test_backbone_sees_again_only_the_images_that_augmentation_changed():
+    seen, images = [], np.random.default_rng(0).random((200, 4, 4, 3), np.float32)
+    features = Features((4, 4, 3), "float32", embed=lambda some: seen.append(len(some)) or some[:, 0, 0])
+    block = example_blocks.Block("TRAIN", images, images[:, 0, 0], images[:, 0, 0, :1].round())
+    model = Model(linear(3), np.zeros(4, np.float32), np.zeros(3), np.ones(3))
+    team = Team("SGD", np.ones(1, np.float32), np.zeros((3, 4, 1), np.float32), epoch=0)
+
+    def trained(dtype: str) -> tuple[np.ndarray, int]:
+        seen.clear()
+        schedule = Schedule(augment=0.5, augmentation=lambda *drawn: flip_and_rotate(*drawn).astype(dtype))
+        return Pass(model, features, schedule, 7, [team])(0, iter([block]))[1], sum(seen)
+
+    (state, n_changed), (expected, n_all) = trained("float32"), trained("float64")
+    assert 120 < n_changed < 180 and n_all == 200
+    np.testing.assert_array_equal(state, expected)
+
+
 def test_transfer_learning_returns_the_plain_features_and_reports_missing_cubes(spark, awkward, out):
     rows = rows_of(training.transfer_learning_train(spark, awkward, out, max_epochs=1))
     features = dict(backbone_features(spark, awkward).collect())
