@@ -1,4 +1,8 @@
-"""The logistic model that minimises summed log-loss plus half the sum of squared weights, fitted by MLlib."""
+"""The logistic model that minimises summed log-loss plus half the sum of squared weights.
+
+Neighbouring pixels are so alike that methods which see only slopes need hundreds of passes over the rows.
+Newton's method needs about ten, but sums a matrix of inputs by inputs, so very wide inputs are left to MLlib.
+"""
 
 import math
 from collections.abc import Iterator
@@ -11,19 +15,74 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from skyquilt.learning.architectures import linear
-from skyquilt.learning.examples import Block, Examples
-from skyquilt.learning.network import Model
+from skyquilt.learning.examples import Block, Examples, Features
+from skyquilt.learning.network import Model, sigmoid
 from skyquilt.operators.arrow_maps import to_arrow
 from skyquilt.schemas import TRAIN
 
 # The fit has converged if no slope of the objective is steeper than this, per training row.
 _MAX_SLOPE = 1e-5
+# With this many inputs, the matrix that a task sums takes 32 MB.
+_MAX_NEWTON_INPUTS = 2048
+# A Newton step that promises to lower the objective by less than this is the last.
+_LEAST_GAIN = 1e-9
+_ROWS_PER_STEP = 2048
+
+
+def is_wide(features: Features) -> bool:
+    return math.prod(features.shape) > _MAX_NEWTON_INPUTS
 
 
 def fit_logistic(examples: Examples, max_iterations: int = 10_000) -> Model:
     """Fit the training set, which must hold both classes, or raise if it does not converge. The intercept is free."""
     features, n_inputs = examples.features, math.prod(examples.features.shape)
     untrained = Model(linear(n_inputs), np.zeros(n_inputs + 1), *examples.training_profile(), side=features.shape[0])
+    model = (_fit_by_mllib if is_wide(features) else _fit_by_newton)(examples, untrained, max_iterations)
+    if _steepest_slope(examples, model) > _MAX_SLOPE * examples.n_training:
+        raise RuntimeError(f"The logistic fit did not converge in {max_iterations} iterations.")
+    return model
+
+
+def _fit_by_newton(examples: Examples, model: Model, max_iterations: int) -> Model:
+    """One pass per step. A step that raises the objective by more than rounding could is halved."""
+    least = math.inf
+    for _ in range(max_iterations):
+        value, slopes, curvature = _objective(examples, model)
+        if value <= least * (1 + 1e-12):
+            least, start, step = value, model.parameters, np.linalg.solve(curvature, slopes)
+            if slopes @ step < _LEAST_GAIN:
+                return replace(model, parameters=start - step)
+        else:
+            step /= 2
+        model = replace(model, parameters=start - step)
+    return model
+
+
+def _objective(examples: Examples, model: Model) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective over all training rows, with its first and second derivatives by the model's parameters."""
+    size = len(model.parameters)
+
+    def sums(_: int, blocks: Iterator[Block]) -> list:
+        loss, slopes, curvature = 0.0, np.zeros(size), np.zeros((size, size))
+        for block in (block for block in blocks if block.set_name == TRAIN):
+            for start in range(0, len(block.inputs), _ROWS_PER_STEP):
+                inputs, targets = (part[start : start + _ROWS_PER_STEP] for part in (block.inputs, block.targets[:, 0]))
+                rows = np.column_stack([model.standardise(inputs).reshape(len(inputs), -1), np.ones(len(inputs))])
+                logits = rows @ model.parameters
+                loss += np.logaddexp(0, np.where(targets == 1, -logits, logits)).sum()
+                slopes += (sigmoid(logits) - targets) @ rows
+                rows *= np.sqrt(sigmoid(logits) * sigmoid(-logits))[:, None]
+                curvature += rows.T @ rows
+        return [loss, slopes, curvature]
+
+    loss, slopes, curvature = examples.total(sums)
+    penalised = np.append(np.ones(size - 1), 0)
+    weights = penalised * model.parameters
+    return loss + weights @ weights / 2, slopes + weights, curvature + np.diag(penalised)
+
+
+def _fit_by_mllib(examples: Examples, untrained: Model, max_iterations: int) -> Model:
+    features = examples.features
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,10 +94,7 @@ def fit_logistic(examples: Examples, max_iterations: int = 10_000) -> Model:
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
     settings = {"regParam": 1 / examples.n_training, "standardization": False, "maxIter": max_iterations, "tol": 1e-15}
     fitted = LogisticRegression(**settings).fit(vectors.select("label", array_to_vector("values").alias("features")))
-    model = replace(untrained, parameters=np.append(fitted.coefficients.toArray(), fitted.intercept))
-    if _steepest_slope(examples, model) > _MAX_SLOPE * examples.n_training:
-        raise RuntimeError(f"The logistic fit did not converge in {max_iterations} iterations.")
-    return model
+    return replace(untrained, parameters=np.append(fitted.coefficients.toArray(), fitted.intercept))
 
 
 def _steepest_slope(examples: Examples, model: Model) -> float:

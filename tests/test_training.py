@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyquilt.imaging.geometry import flip_and_rotate
 from skyquilt.learning import examples as example_blocks
-from skyquilt.learning import trainer
+from skyquilt.learning import logistic, trainer
 from skyquilt.learning.architectures import linear, shallow_convnet
 from skyquilt.learning.examples import Examples, Features
 from skyquilt.learning.features import onnx_backbone
@@ -325,6 +325,23 @@ def test_replicas_and_their_rows_both_grow_with_the_training_set():
     assert list(map(example_blocks.replicas_for, sizes)) == [4, 4, 12, 24, 48]
 
 
+def test_logistic_fit_takes_few_passes_over_the_examples(spark, supplied):
+    context = spark.sparkContext
+    context.setJobGroup("logistic", "Counts the jobs of one fit")
+    try:
+        training.logistic_cloud_classifier(spark, supplied)
+    finally:
+        context.setJobGroup(None, None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("logistic")) < 50
+
+
+def test_inputs_too_wide_for_newton_steps_get_the_same_logistic_model(spark, monkeypatch):
+    rows = numbered_examples(spark, 2)
+    expected = fit_logistic(rows).parameters
+    monkeypatch.setattr(logistic, "_MAX_NEWTON_INPUTS", 2)
+    np.testing.assert_allclose(fit_logistic(rows).parameters, expected, atol=1e-6)
+
+
 def test_logistic_fit_that_stops_early_is_refused(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_logistic(numbered_examples(spark, 2), max_iterations=2)
