@@ -75,7 +75,7 @@ def _objective(examples: Examples, model: Model) -> tuple[float, np.ndarray, np.
                 curvature += rows.T @ rows
         return [loss, slopes, curvature]
 
-    loss, slopes, curvature = examples.total(sums)
+    loss, slopes, curvature = examples.total(sums, result_bytes=size * model.parameters.nbytes)
     penalised = np.append(np.ones(size - 1), 0)
     weights = penalised * model.parameters
     return loss + weights @ weights / 2, slopes + weights, curvature + np.diag(penalised)

@@ -5,7 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from skyquilt.imaging.geometry import flip_and_rotate
@@ -320,6 +320,19 @@ def test_larger_training_set_gets_more_replicas_unless_their_number_is_stated(sp
         assert only_record(tmp_path / name)["replicas"] == expected
 
 
+def test_finetuning_a_larger_set_takes_more_tasks_and_no_shuffle_per_epoch(spark, supplied, out, monkeypatch):
+    sums, aggregate = [], RDD.treeAggregate
+
+    def recorded(results: RDD, *arguments) -> list:
+        sums.append((results.getNumPartitions(), arguments[-1]))
+        return aggregate(results, *arguments)
+
+    monkeypatch.setattr(RDD, "treeAggregate", recorded)
+    monkeypatch.setattr(example_blocks, "_REPLICA_ROWS", 0.5)
+    training.saved_model_finetune(spark, supplied, out, max_epochs=2)
+    assert sums == [(12, 1)] * 3
+
+
 def test_replicas_and_their_rows_both_grow_with_the_training_set():
     sizes = [0, 20_000, 200_000, 800_000, 3_200_000]
     assert list(map(example_blocks.replicas_for, sizes)) == [4, 4, 12, 24, 48]
