@@ -244,6 +244,16 @@ def test_trials_that_train_side_by_side_equal_trials_that_train_alone(spark, sup
         np.testing.assert_allclose(trial["valid_scores"], scores, atol=1e-5)
 
 
+def test_search_spreads_its_predictions_over_more_tasks_as_they_grow(spark, tmp_path, out, monkeypatch):
+    data, settings = easy_tables(tmp_path / "tables"), {"n_trials": 5, "max_epochs": 1}
+    expected = rows_of(training.hyperparameter_search(spark, data, **settings))
+    monkeypatch.setattr(training, "_PREDICTIONS_PER_TASK", 50)
+    assert_same(training.hyperparameter_search(spark, data, out, **settings), expected)
+    written = spark.read.parquet(str(out / "predictions"), recursiveFileLookup=True)
+    by_task = dict(written.groupBy(F.substring_index("_metadata.file_name", "-", 2)).count().collect())
+    assert sum(by_task.values()) == 600 and max(by_task.values()) <= 100
+
+
 def test_search_can_train_convolutional_networks(spark, awkward):
     trials = rows_of(training.hyperparameter_search(spark, awkward, kind="convnet", n_trials=4, max_epochs=2))
     assert [trial["epochs_trained"] for trial in trials] == [2] * 4 and len({trial["loss"] for trial in trials}) == 4
